@@ -1,0 +1,51 @@
+"""Take in measured errors as they arrive, despite late and repeated deliveries."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewrank.functions.dates import utc_date
+from reviewrank.operators.results import latest_errors, merge_errors, nan_as_null
+from reviewrank.plans.inputs import Inputs
+from reviewrank.sources.scratch import output_folder
+from reviewrank.sources.store import KeyedTable
+from reviewrank.sources.tables import stream_table
+from reviewrank.streaming.runner import maintain_aggregate, run_stream
+
+
+def stream_results_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Merge arriving errors into a results table that starts from ``prior_results``.
+
+    The stream's state holds each query's latest measurements, so an older one that comes in a later
+    batch changes nothing. After the first batch, only the rows of measured queries are written.
+    """
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/live_results", ["row_id"])
+    prior = Inputs(spark, data_dir).results()
+
+    def merge(errors: DataFrame, batch_id: int | None) -> None:
+        how = "right" if table.store.exists() else "full"
+        table.upsert(merge_errors(prior, errors, how), batch_id)
+
+    latest = latest_errors(stream_table(spark, data_dir, "metric_updates"))
+    run_stream(latest, table.store, merge, "update", interval)
+    return table.read()
+
+
+def stream_daily_model_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Watch each model's mean error and failed measurements by day.
+
+    A measurement may be delivered again after any delay, so the ids seen so far are never expired.
+    """
+    key = ["model_name", "finished_on"]
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/daily_errors", key)
+    updates = stream_table(spark, data_dir, "metric_updates").dropDuplicates(["update_id"])
+    days = nan_as_null(updates, "mse").withColumn("finished_on", utc_date(F.col("finished_at")))
+    errors = days.groupBy(*key).agg(
+        F.count("mse").alias("n"),
+        F.count_if(F.isnull("mse")).alias("n_failed"),
+        F.avg("mse").alias("mean_mse"),
+    )
+    return maintain_aggregate(errors, table, interval)

@@ -1,0 +1,11 @@
+"""DuckDB SQL for the tables that the streams in ``reviews`` end with."""
+
+from reviewrank.plans.reviews_sql import KEPT_CTES
+
+REVIEW_VERDICTS = f"WITH {KEPT_CTES} SELECT review_id, offering_id, verdict FROM judged"
+
+MONTHLY_RATINGS = f"""
+WITH {KEPT_CTES}
+SELECT offering_id, date_trunc('month', make_timestamp(epoch_us(posted_at)))::DATE AS month_start,
+       count(*) AS n_reviews, avg(overall) AS overall
+FROM placed WHERE posted_at IS NOT NULL GROUP BY 1, 2"""
