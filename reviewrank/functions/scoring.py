@@ -34,10 +34,11 @@ def saturated_tf(tf, dl, avgdl, k1: float, b: float):
     return tf * (k1 + 1) / (tf + (dl * (k1 * b) / avgdl + k1 * (1 - b)))
 
 
-def rating_mse(left: str, right: str, size: int = len(ASPECTS)) -> str:
-    """Mean squared difference of two array columns of ratings; null if any rating is null.
+def per_aspect(template: str) -> list[str]:
+    """The template once for each aspect, whose name stands in for ``{0}``."""
+    return [template.format(aspect) for aspect in ASPECTS]
 
-    The sum is written out because array lambdas would fall out of generated code.
-    """
-    gaps = (f"({left}[{i}] - {right}[{i}])" for i in range(size))
-    return f"(({' + '.join(f'{gap} * {gap}' for gap in gaps)}) / {size})"
+
+def rating_mse(left: str, right: str) -> str:
+    """The mean squared difference of two ``per_aspect`` templates; null if any rating is null."""
+    return f"(({' + '.join(per_aspect(f'pow({left} - {right}, 2)'))}) / {len(ASPECTS)})"

@@ -42,7 +42,7 @@ def fill_missing_text(text: Column | str, fill: str = "") -> Column:
 
 def whitespace_terms(text: Column | str) -> Column:
     """The pieces between white space, with their case and punctuation. BM25 matches on these."""
-    return _matches(text, rf"[!-~[^{_SPACE}]]+")
+    return _matches(text, rf"[^{_SPACE}]+")
 
 
 def word_terms(text: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""The rating errors of a random and of the best possible recommendation, without pairing all places.
+"""The rating errors of a random and of the best possible pick, without pairing all places.
 
 The first follows from the ratings' means and variances. The second is an exact nearest-neighbor
 search: places are split into cells of bounded size, a neighbor in a place's own cell sets how far
@@ -8,83 +8,78 @@ it has to look, and it then visits only the cells whose bounding box lies within
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.functions.scoring import SCORE_TOLERANCE, rating_mse
+from reviewrank.functions.scoring import SCORE_TOLERANCE, per_aspect, rating_mse
 from reviewrank.operators.joins import lookup, spread
 from reviewrank.operators.ordering import top_k
-from reviewrank.operators.ranking import RATINGS
 from reviewrank.schemas import ASPECTS
 from reviewrank.session import setting
 from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure
 
-# A cell is cut at its quartiles, and its number gains two bits per level.
+# A cell is cut at its quartiles, so its number gains two bits per level.
 _MAX_LEVELS = 30
 
-_AXES = range(len(ASPECTS))
-
 
 def rating_baselines(means: DataFrame) -> DataFrame:
     """``(offering_id, random_mse, best_id, best_mse)`` among the places that have all means."""
     places, moments = stage_and_measure(
-        means.dropna(subset=list(ASPECTS)).selectExpr("offering_id", f"{RATINGS} AS ratings"),
+        means.select("offering_id", *ASPECTS).dropna(),
         "count(*) AS n",
-        f"{_per_axis('avg(ratings[{i}])')} AS center",
-        f"({' + '.join(f'var_pop(ratings[{i}])' for i in _AXES)}) / {len(_AXES)} AS variance",
+        f"({' + '.join(per_aspect('var_pop({0})'))}) / {len(ASPECTS)} AS variance",
+        *per_aspect("avg({0}) AS mean_{0}"),
     )
-    center = F.lit(moments.center).cast("array<double>")
-    to_all = (F.expr(rating_mse("ratings", "center")) + moments.variance) * moments.n
+    constants = {name: F.lit(value).cast("double") for name, value in moments.asDict().items()}
+    random_mse = f"try_divide(n * ({rating_mse('{0}', 'mean_{0}')} + variance), n - 1)"
     return (
         nearest_places(places)
-        .withColumn("center", center)
-        .withColumn("random_mse", F.try_divide(to_all, F.lit(moments.n - 1)))
-        .select("offering_id", "random_mse", "best_id", "best_mse")
+        .withColumns(constants)
+        .selectExpr("offering_id", f"{random_mse} AS random_mse", "best_id", "best_mse")
     )
 
 
 def nearest_places(places: DataFrame) -> DataFrame:
-    """Add ``best_id`` and ``best_mse`` to staged ``(offering_id, ratings)``; low ids win ties."""
-    # Of places with equal ratings only the first two can win. All later ones share the second's answer.
-    copy = F.expr("row_number() OVER (PARTITION BY ratings ORDER BY offering_id)")
+    """Add ``best_id`` and ``best_mse`` to a staged table of means; the lowest id wins ties."""
+    # Of places with equal means only the first two can win. Later ones share the second's answer.
+    copy = F.expr(f"row_number() OVER (PARTITION BY {', '.join(ASPECTS)} ORDER BY offering_id)")
     points = places.withColumn("copy", copy).where("copy <= 2")
     points, levels = _split_into_cells(points.withColumnRenamed("offering_id", "point_id"))
 
-    nearby = _others_in_cell(spread(points), points).groupBy("point_id").agg(F.expr("min(mse) AS near"))
-    reach = F.expr(f"coalesce(near, double('inf')) + {SCORE_TOLERANCE}")
-    probes = lookup(spread(points), nearby, "point_id", "left", bound=points)
-    probes = probes.withColumns({"reach": reach, "cell": F.lit(0)})
-    nearest_corner = _per_axis("least(greatest(ratings[{i}], low[{i}]), high[{i}])")
+    # A point that is alone in its cell has to look everywhere.
+    reach = f"min(if(other_id = point_id, double('inf'), mse)) + {SCORE_TOLERANCE} AS reach"
+    probe = ["point_id", "copy", *ASPECTS]
+    probes = _meet_cell(spread(points, "point_id"), points).groupBy(*probe).agg(F.expr(reach))
+    probes = probes.withColumn("cell", F.expr("0L"))
+    to_box = rating_mse("{0}", "least(greatest({0}, low_{0}), high_{0})")
     for cells in levels:
-        boxes = cells.selectExpr("cell div 4 AS parent", "cell", "low", "high")
-        probes = (
-            lookup(probes.withColumnRenamed("cell", "parent"), boxes, "parent", bound=cells)
-            .withColumn("corner", F.expr(nearest_corner))
-            .where(f"{rating_mse('ratings', 'corner')} <= reach")
-            .select("point_id", "copy", "ratings", "reach", "cell")
-        )
-
-    within_reach = _others_in_cell(probes, points).where("mse <= reach")
-    best = top_k(within_reach, ["point_id"], 1, "-mse", "other_id")
+        quarters = probes.withColumn("cell", F.expr("explode(sequence(cell * 4, cell * 4 + 3))"))
+        boxes = lookup(quarters, cells, "cell", bound=cells, load="n")
+        probes = boxes.where(f"{to_box} <= reach").select(*probe, "reach", "cell")
+
+    met = _meet_cell(spread(stage(probes), "point_id"), points)
+    in_reach = met.where("other_id != point_id AND mse <= reach")
+    best = top_k(in_reach, ["point_id"], 1, "-mse", "other_id")
     return (
-        lookup(places, best, "ratings", bound=points)
-        .where("(copy = 1) = (offering_id = point_id)")
-        .selectExpr("offering_id", "ratings", "other_id AS best_id", "mse AS best_mse")
+        lookup(places, best, ASPECTS, bound=points)
+        .where("offering_id = point_id OR (copy = 2 AND offering_id > point_id)")
+        .selectExpr(*places.columns, "other_id AS best_id", "mse AS best_mse")
     )
 
 
 def _split_into_cells(points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Quarter crowded cells along their widest axis. Returns the points and each level's boxes."""
     limit = setting(points.sparkSession, "cellPlaces")
-    points, largest = stage_and_count(points.withColumn("cell", F.expr("0L")))
-    if largest <= limit:
+    points, n_points = stage_and_count(points.withColumn("cell", F.expr("0L")))
+    if n_points <= limit:
         return points, []
     summary = (
         "count(*) AS n",
-        f"{_per_axis('min(ratings[{i}])')} AS low",
-        f"{_per_axis('max(ratings[{i}])')} AS high",
-        f"{_per_axis('var_pop(ratings[{i}])')} AS variance",
-        f"{_per_axis('percentile_approx(ratings[{i}], array(0.25, 0.5, 0.75), 100)')} AS cuts",
+        *per_aspect("min({0}) AS low_{0}"),
+        *per_aspect("max({0}) AS high_{0}"),
+        f"{_array('var_pop({0})')} AS variances",
+        f"{_array('percentile_approx({0}, array(0.25, 0.5, 0.75), 100)')} AS cuts",
     )
-    # The highest value always goes beyond a cut, so that even a lopsided cell is split.
-    beyond = "cut -> ratings[axis] > cut OR ratings[axis] = high[axis]"
+    widest = F.expr("int(array_position(variances, array_max(variances))) - 1")
+    # The highest value goes beyond all cuts, so that even a lopsided cell is split.
+    beyond = f"cut -> {_array('{0}')}[axis] > cut OR {_array('{0} = high_{0}')}[axis]"
     quarter = F.expr(f"cell * 4 + if(n > {limit}, size(filter(cuts[axis], {beyond})), 0)")
     levels = []
     while True:
@@ -93,19 +88,16 @@ def _split_into_cells(points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         levels.append(cells)
         if sizes.largest <= limit or len(levels) > _MAX_LEVELS:
             return points, levels[1:]
-        points = stage(
-            lookup(points, cells, "cell", bound=cells, load="n")
-            .withColumn("axis", F.expr("int(array_position(variance, array_max(variance))) - 1"))
-            .withColumn("cell", quarter)
-            .select(*points.columns)
-        )
+        located = lookup(points, cells, "cell", bound=cells, load="n").withColumn("axis", widest)
+        points = stage(located.withColumn("cell", quarter).select(*points.columns))
 
 
-def _others_in_cell(probes: DataFrame, points: DataFrame) -> DataFrame:
-    others = points.selectExpr("cell", "point_id AS other_id", "ratings AS other_ratings")
-    met = lookup(probes, others, "cell", bound=points).where("other_id != point_id")
-    return met.withColumn("mse", F.expr(rating_mse("ratings", "other_ratings")))
+def _meet_cell(probes: DataFrame, points: DataFrame) -> DataFrame:
+    """Each probe's ``mse`` to the bounded number of points in its ``cell``, named ``other_id``."""
+    others = points.selectExpr("cell", "point_id AS other_id", *per_aspect("{0} AS other_{0}"))
+    met = lookup(probes, others, "cell", bound=points)
+    return met.withColumn("mse", F.expr(rating_mse("{0}", "other_{0}")))
 
 
-def _per_axis(template: str) -> str:
-    return f"array({', '.join(template.format(i=i) for i in _AXES)})"
+def _array(template: str) -> str:
+    return f"array({', '.join(per_aspect(template))})"

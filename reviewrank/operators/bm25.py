@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import okapi_idf, saturated_tf
 from reviewrank.functions.text import whitespace_terms
-from reviewrank.operators.index import IS_BLANK, TermIndex, of_query_places
+from reviewrank.operators.index import IS_BLANK, TermIndex, of_query_places, shared_terms
 from reviewrank.operators.joins import lookup
 from reviewrank.operators.ranking import PAIR, grade, top_match
 from reviewrank.operators.tiles import TileSearch
 from reviewrank.session import setting
 from reviewrank.sources.scratch import stage, stage_and_measure
 
+_WEIGHTS = ("row_id", "offering_id", "term", "weight", "avgdl")
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -49,7 +51,9 @@ class Bm25:
         stats = self._stats_without(
             of_query_places(index.places, queries), of_query_places(index.postings, queries)
         )
-        terms = index.query_terms(queries, whitespace_terms).where(f"df > 0 OR {IS_BLANK}")
+        can_match = f"df > 0 OR {IS_BLANK}"
+        in_corpus = index.query_terms(queries, whitespace_terms).where(can_match)
+        terms = index.leave_own_place_out(in_corpus, queries).where(can_match)
         return index.by_place(terms, stats).selectExpr(
             "row_id",
             "offering_id",
@@ -65,19 +69,20 @@ class Bm25:
 
     def scores(self, queries: DataFrame) -> DataFrame:
         """``n_shared`` and ``score`` of every query and other place that share a term."""
-        return self._scores(stage(self.query_weights(queries)), self.index.postings)
+        weights = stage(self.query_weights(queries).select(*_WEIGHTS))
+        return self._scores(weights)
 
     def scores_with_zeros(self, queries: DataFrame, k: int) -> DataFrame:
         """``scores``, and a score of 0 for enough other places to fill a top ``k``."""
         batch = self._prepare(queries, k)
-        return self._scores(batch.weights, batch.postings).drop("n_shared")
+        return self._scores(batch.weights, batch.blanks).drop("n_shared")
 
     def top_matches(self, queries: DataFrame, k: int = 1) -> DataFrame:
         """``(row_id, offering_id, match_id, score, match_rank)`` of each query's ``k`` best."""
         batch = self._prepare(queries, k)
         if batch.n_entries > setting(queries.sparkSession, "joinQueryTerms"):
             return top_match(self._in_tiles(batch).contenders(k), k)
-        return top_match(self._scores(batch.weights, batch.postings).drop("n_shared"), k)
+        return top_match(self._scores(batch.weights, batch.blanks).drop("n_shared"), k)
 
     def recommend(self, queries: DataFrame, k: int = 1) -> DataFrame:
         """``top_matches``, graded by the ratings of the two places."""
@@ -89,8 +94,8 @@ class Bm25:
 
     def explain(self, queries: DataFrame) -> DataFrame:
         """Each term's ``contribution`` to the score of its query's best match, ``match_id``."""
-        index, batch = self.index, self._prepare(queries, 1)
-        best = top_match(self._scores(batch.weights, batch.postings)).select("row_id", "match_id")
+        index, batch = self.index, self._prepare(queries, 1, "query_tf", "idf")
+        best = top_match(self._scores(batch.weights, batch.blanks)).select("row_id", "match_id")
         picks = lookup(best, batch.weights.drop("offering_id"), "row_id", bound=batch.weights)
         picks = picks.withColumn("offering_id", F.col("match_id"))
         shared = lookup(index.postings, picks, ["offering_id", "term"], bound=batch.weights)
@@ -106,29 +111,34 @@ class Bm25:
 
         batch = self._prepare(queries, 1)
         scores = (
-            self.index.shared_terms(batch.weights, batch.postings, self.index.lengths)
+            self._shared_terms(batch.weights, batch.blanks)
             .groupBy(*PAIR)
             .agg(F.array(*(outcome(k1, b) for k1, b in grid)).alias("outcomes"))
             .select(*PAIR, F.inline("outcomes"))
         )
         return top_match(scores, per=("row_id", "k1", "b"))
 
-    def _prepare(self, queries: DataFrame, k: int) -> "_Batch":
-        weights, seen = stage_and_measure(
-            self.query_weights(queries), "count(*) AS n", "count_if(weight < 0) AS n_negative"
-        )
-        blanks = self.index.blank_postings(k, signed=seen.n_negative > 0)
-        return _Batch(weights, seen.n, self.index.postings.unionByName(blanks))
+    def _prepare(self, queries: DataFrame, k: int, *details: str) -> "_Batch":
+        weights = self.query_weights(queries).select(*_WEIGHTS, *details)
+        weights, seen = stage_and_measure(weights, "count(*) AS n", "min(weight) AS least")
+        blanks = self.index.blank_postings(k, signed=(seen.least or 0) < 0)
+        return _Batch(weights, seen.n, blanks)
+
+    def _shared_terms(self, weights: DataFrame, blanks: DataFrame | None = None) -> DataFrame:
+        index = self.index
+        holders = index.by_place(index.holders(weights, blanks), index.lengths, key="candidate_id")
+        return shared_terms(holders, weights)
 
-    def _scores(self, weights: DataFrame, postings: DataFrame) -> DataFrame:
-        shared = self.index.shared_terms(weights, postings, self.index.lengths)
+    def _scores(self, weights: DataFrame, blanks: DataFrame | None = None) -> DataFrame:
+        shared = self._shared_terms(weights, blanks)
         score = F.sum(_contribution(self.k1, self.b))
         return shared.groupBy(*PAIR).agg(F.expr("count(*) AS n_shared"), score.alias("score"))
 
     def _in_tiles(self, batch: "_Batch") -> TileSearch:
-        postings = self.index.by_place(batch.postings, self.index.lengths)
+        postings = self.index.postings.unionByName(batch.blanks)
+        postings = self.index.by_place(postings, self.index.lengths)
         return TileSearch(
-            weights=batch.weights.select("row_id", "offering_id", "term", "weight", "avgdl"),
+            weights=batch.weights,
             postings=postings.withColumnsRenamed({"offering_id": "candidate_id", "tf": "value"}),
             n_entries=batch.n_entries,
             n_postings=self.index.totals.n_postings,
@@ -159,11 +169,11 @@ class Bm25:
 
 @dataclass(frozen=True)
 class _Batch:
-    """Staged query weights, their number, and the postings with the blank term that they need."""
+    """Staged query weights, their number, and the blank postings that they need."""
 
     weights: DataFrame
     n_entries: int
-    postings: DataFrame
+    blanks: DataFrame
 
 
 def _contribution(k1: float, b: float) -> Column:

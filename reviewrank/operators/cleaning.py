@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.functions.text import words
@@ -21,7 +22,15 @@ NOUN_ENDINGS = (
     ("ies", "y"),
 )
 
-MAX_STOP_WORDS = 100_000
+# How the default stop list differs from Spark's English one: modal verbs stay in the text, and the
+# stubs that contractions leave behind go.
+MODAL_VERBS = ("could", "ought", "would")
+CONTRACTION_STUBS = (
+    "d ll m o re ve y ain aren couldn didn doesn hadn hasn haven isn ma mightn mustn needn shan "
+    "shouldn wasn weren won wouldn"
+).split()
+
+MAX_INLINED_STOP_WORDS = 5000
 
 
 @dataclass(frozen=True)
@@ -110,12 +119,22 @@ def _own_and_regular_forms(nouns: DataFrame) -> DataFrame:
     )
 
 
-def remove_stop_words(rows: DataFrame, stop_words: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``: the array ``source`` without stop words, keeping order and repeats.
+def default_stop_words(spark: SparkSession) -> DataFrame:
+    """A ``stop_words(word)`` table of English function words."""
+    listed = {*StopWordsRemover.loadDefaultStopWords("english"), *CONTRACTION_STUBS}
+    each_word = F.explode(F.lit(sorted(listed.difference(MODAL_VERBS))))
+    return spark.range(1, numPartitions=1).select(each_word.alias("word"))
+
+
+def remove_stop_words(rows: DataFrame, stop_words: DataFrame, key: str) -> DataFrame:
+    """Add ``content_words``: the array ``words`` without stop words, keeping order and repeats.
 
-    The list becomes a set inside the plan, so the rows are neither exploded nor shuffled.
+    A list of ordinary length becomes a set inside the plan, so that nothing is shuffled. A longer
+    one is joined, and the words are regrouped by the unique ``key``.
     """
-    listed = [row.word for row in stop_words.dropna().limit(MAX_STOP_WORDS + 1).collect()]
-    if len(listed) > MAX_STOP_WORDS:
-        raise ValueError(f"More than {MAX_STOP_WORDS} stop words; use a Cleaner, which joins them")
-    return rows.withColumn(target, F.filter(source, lambda word: ~word.isin(listed)))
+    listed = [row.word for row in stop_words.dropna().take(MAX_INLINED_STOP_WORDS + 1)]
+    if len(listed) <= MAX_INLINED_STOP_WORDS:
+        return rows.withColumn("content_words", F.filter("words", lambda word: ~word.isin(listed)))
+    texts = rows.select(key, F.array_join("words", " ").alias("text"))
+    remaining = Cleaner.from_stop_words(stop_words).clean(texts)
+    return rows.join(remaining.withColumnRenamed("lemmas", "content_words"), key)

@@ -21,10 +21,11 @@ COSINE_DISTANCE = "1 - {dot} / sqrt({vector} * {center})"
 SQUARED_DISTANCE = "greatest({vector} - 2 * {dot} + {center}, 0)"
 
 # A clustering has settled when at most this share of places is this much closer to another center.
-_UNSETTLED_SHARE = 0.008
+_UNSETTLED_SHARE = 0.009
 _CLOSER_BY = 1e-7
 
-# Vectors this close count as equal.
+# Distances are compared at this many decimals, and vectors ten times that close count as equal.
+_DECIMALS = 12
 _SAME = 1e-11
 
 _MAX_PASSES = 200
@@ -38,7 +39,7 @@ def cluster_dense(places: DataFrame, columns: Sequence[str], k: int, seed: int =
     if n_places <= k:
         return clustering.from_seeds(seed)
     features = vectors.withColumn("features", array_to_vector("x"))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(features)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster").fit(features)
     return clustering.from_members(model.transform(features).select("offering_id", "cluster"))
 
 
@@ -56,60 +57,66 @@ class Clustering:
 
     def from_seeds(self, seed: int = 42) -> DataFrame:
         """Start with ``k`` places, drawn by a seeded hash, as the centers."""
-        order = f"xxhash64({seed}, offering_id), offering_id"
-        places = self.entries.select("offering_id").distinct()
-        drawn = places.orderBy(F.expr(f"({order})")).limit(self.k)
-        cluster = F.expr(f"row_number() OVER (ORDER BY {order}) - 1")
-        return self.from_members(drawn.withColumn("cluster", cluster))
+        seeds = (
+            self.entries.select("offering_id")
+            .distinct()
+            .orderBy(F.xxhash64(F.lit(seed), "offering_id"))
+            .limit(self.k)
+            .selectExpr("sort_array(collect_list(offering_id)) AS drawn")
+        )
+        return self.from_members(seeds.selectExpr("posexplode(drawn) AS (cluster, offering_id)"))
 
     def from_members(self, members: DataFrame) -> DataFrame:
         """Start with the means of the given ``(offering_id, cluster)`` as the centers."""
-        members, seen = stage_and_measure(members, self._sizes("cluster"))
-        sizes = seen.sizes
+        members, sizes = self._staged_with_sizes(members)
         for _ in range(_MAX_PASSES):
-            fits, seen = self._fit(members, sizes)
-            is_full = all(sizes) or (seen.worst or 0) <= _SAME
-            if is_full and not seen.n_unplaced and seen.n_unsettled <= _UNSETTLED_SHARE * seen.n:
-                if all(after or not before for before, after in zip(sizes, seen.sizes)):
-                    return _named(fits)
-            members, sizes = self._reassign(fits, seen.sizes)
+            fits, outcome = stage_and_measure(
+                self._fits(members, sizes),
+                "count(*) AS n",
+                "count_if(cluster IS NULL) AS n_unplaced",
+                f"count_if(least < distance - {_CLOSER_BY}) AS n_unsettled",
+                "coalesce(max(distance), 0) AS worst",
+                self._sizes("nearest"),
+            )
+            if _has_settled(sizes, outcome):
+                return _named(fits)
+            members, sizes = self._reassign(fits, outcome.sizes)
         raise RuntimeError(f"The clustering did not settle in {_MAX_PASSES} passes")
 
-    def _fit(self, members: DataFrame, sizes: list[int]) -> tuple[DataFrame, Row]:
-        """Each place's ``distance`` to its cluster's center, and its ``nearest`` center."""
-        clusters = [cluster for cluster, size in enumerate(sizes) if size] or [0]
-        means = (f"sum(if(cluster = {c}, weight, 0)) / {sizes[c] or 1} AS center_{c}" for c in clusters)
-        weighed = lookup(self.entries, members, "offering_id", bound=members)
-        centers, lengths = stage_and_measure(
-            weighed.groupBy("term").agg(*map(F.expr, means)),
-            *(f"coalesce(sum(center_{c} * center_{c}), 1) AS length_{c}" for c in clusters),
-        )
-
-        def distance_to(cluster: int, length: float) -> str:
-            dot = f"coalesce(sum(weight * center_{cluster}), 0)"
-            return self.distance.format(dot=dot, vector="sum(weight * weight)", center=f"{length!r}D")
-
-        distances = ", ".join(f"{c}, {distance_to(c, length)}" for c, length in zip(clusters, lengths))
-        per_place = (
-            lookup(self.entries, centers, "term", "left", bound=centers)
-            .groupBy("offering_id")
-            .agg(F.expr(f"map({distances}) AS distances"))
-        )
-        ranked = f"transform(map_entries(distances), e -> ({comparable('e.value', 12)}, e.key AS key))"
-        fits = lookup(per_place, members, "offering_id", "left", bound=members).selectExpr(
+    def _fits(self, members: DataFrame, sizes: list[int]) -> DataFrame:
+        """Each place's ``distance`` to its own center, and the ``least`` one to the ``nearest``."""
+        by_distance = f"e -> ({comparable('e.value', _DECIMALS)}, e.key AS cluster)"
+        distances = self._distances(members, sizes)
+        return lookup(distances, members, "offering_id", "left", bound=members).selectExpr(
             "offering_id",
             "cluster",
             "distances[cluster] AS distance",
-            f"array_min({ranked}).key AS nearest",
+            f"array_min(transform(map_entries(distances), {by_distance})).cluster AS nearest",
             "array_min(map_values(distances)) AS least",
         )
-        return stage_and_measure(
-            fits,
-            "count(*) AS n",
-            "count_if(cluster IS NULL) AS n_unplaced",
-            f"count_if(least < distance - {_CLOSER_BY}) AS n_unsettled",
-            "max(distance) AS worst",
-            self._sizes("nearest"),
+
+    def _distances(self, members: DataFrame, sizes: list[int]) -> DataFrame:
+        """Per place, the map ``distances`` from each non-empty cluster to its mean's distance."""
+        size_of = {cluster: size for cluster, size in enumerate(sizes) if size} or {0: 1}
+        means = (f"sum(if(cluster = {c}, weight, 0)) / {n} AS mean_{c}" for c, n in size_of.items())
+        of_members = lookup(self.entries, members, "offering_id", bound=members)
+        centers, squared_lengths = stage_and_measure(
+            of_members.groupBy("term").agg(F.expr("count(*) AS df"), *map(F.expr, means)),
+            *(f"coalesce(sum(mean_{c} * mean_{c}), 1) AS length_{c}" for c in size_of),
+        )
+
+        def map_entry(cluster: int, squared_length: float) -> str:
+            distance = self.distance.format(
+                dot=f"coalesce(sum(weight * mean_{cluster}), 0)",
+                vector="sum(weight * weight)",
+                center=f"double('{squared_length}')",
+            )
+            return f"{cluster}, {distance}"
+
+        return (
+            lookup(self.entries, centers, "term", "left", bound=centers, load="df")
+            .groupBy("offering_id")
+            .agg(F.expr(f"map({', '.join(map(map_entry, size_of, squared_lengths))}) AS distances"))
         )
 
     def _reassign(self, fits: DataFrame, sizes: list[int]) -> tuple[DataFrame, list[int]]:
@@ -117,23 +124,35 @@ class Clustering:
         empty = [cluster for cluster, size in enumerate(sizes) if not size]
         if not empty:
             return fits.selectExpr("offering_id", "nearest AS cluster"), sizes
-        # Equal vectors fit equally badly, and so move together.
-        misfit = F.expr(comparable("least", 12))
-        worst = fits.where(f"least > {_SAME}").groupBy(misfit.alias("misfit")).min("offering_id")
-        movers = worst.orderBy(F.desc("misfit")).limit(len(empty)).collect()
-        cluster = F.col("nearest")
-        for (_, place), target in zip(movers, empty):
+
+        # Copies fit equally badly, so one place per misfit gives each cluster a different vector.
+        fits = fits.withColumn("misfit", F.expr(comparable("least", _DECIMALS)))
+        one_each = fits.where(f"least > {_SAME}").groupBy("misfit").min("offering_id")
+        movers = dict(one_each.orderBy(F.desc("misfit")).limit(len(empty)).collect())
+        # A mover's copies sit this pass out, so that the next one has to place them afresh.
+        cluster = F.when(~F.col("misfit").isin(*movers), F.col("nearest"))
+        for place, target in zip(movers.values(), empty):
             cluster = F.when(F.col("offering_id") == place, target).otherwise(cluster)
-        # The others of that fit are left out, so that the next pass has to place them afresh.
-        stays = ~misfit.isin([row[0] for row in movers]) | (cluster != F.col("nearest"))
-        members = fits.where(stays).select("offering_id", cluster.alias("cluster"))
-        members, seen = stage_and_measure(members, self._sizes("cluster"))
-        return members, seen.sizes
+        members = fits.select("offering_id", cluster.alias("cluster"))
+        return self._staged_with_sizes(members.dropna())
+
+    def _staged_with_sizes(self, members: DataFrame) -> tuple[DataFrame, list[int]]:
+        staged, measured = stage_and_measure(members, self._sizes("cluster"))
+        return staged, measured.sizes
 
     def _sizes(self, column: str) -> str:
         return f"array({', '.join(f'count_if({column} = {c})' for c in range(self.k))}) AS sizes"
 
 
+def _has_settled(sizes: list[int], outcome: Row) -> bool:
+    """Whether clusters of these sizes are final, given the outcome of a pass over them."""
+    could_fill_more = not all(sizes) and outcome.worst > _SAME
+    # A cluster that nobody finds nearest duplicates another one.
+    has_duplicate = any(before and not after for before, after in zip(sizes, outcome.sizes))
+    still_moving = outcome.n_unplaced or outcome.n_unsettled > _UNSETTLED_SHARE * outcome.n
+    return not (could_fill_more or has_duplicate or still_moving)
+
+
 def _named(fits: DataFrame) -> DataFrame:
     names = fits.groupBy("cluster").agg(F.expr("min(offering_id) AS cluster_id"))
     return fits.join(F.broadcast(names), "cluster").select("offering_id", "cluster_id", "distance")

@@ -4,163 +4,125 @@ A space is a tall matrix with one short vector per term. Places and queries are
 of their terms' vectors, weighted by TF-IDF, and compared by cosine.
 """
 
-import logging
-
-import numpy as np
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.functions.text import word_terms
 from reviewrank.operators.index import TermIndex
 from reviewrank.operators.joins import spread
-from reviewrank.operators.matrices import SparseMatrix, gram, times_local
+from reviewrank.operators.matrices import SparseMatrix
 from reviewrank.operators.ranking import top_match
+from reviewrank.operators.singular import scaled_left_vectors
 from reviewrank.operators.tiles import TileSearch
 from reviewrank.operators.vectors import as_postings, place_vectors, text_vectors
-from reviewrank.session import parallelism
+from reviewrank.session import at_once, parallelism
 from reviewrank.sources.scratch import stage, stage_and_count
 
-log = logging.getLogger(__name__)
-
 # Matrices know a term by a 64-bit hash. A rare collision merges two terms' vectors.
 _TERM_ID = "xxhash64(term)"
 
-# The search for singular vectors stops when each leaves at most this relative residual.
-_RESIDUAL = 0.02
-_MAX_KRYLOV_BLOCKS = 16
-
-# Squared lengths below this, relative to the largest, are rounding noise.
-_NEGLIGIBLE = 1e-12
-
 # MLlib copies all word vectors to every task, so only this many frequent words get one.
 MAX_WORD_VECTORS = 200_000
+MIN_WORD_USES = 5
 
 
 class EmbeddingSearch:
-    """Learns spaces from an index of word terms, and ranks its places in them."""
+    """Ranks the places of an index of word terms in a space, and can learn one from them."""
 
     def __init__(self, index: TermIndex):
         self.index = index
-        self._entries = stage(place_vectors(index).select("offering_id", "term", "weight"))
-        self._places = SparseMatrix(self._entries, "offering_id", _TERM_ID, "weight", index.n_places)
+        self.shape = (index.n_places, index.totals.n_terms)
+        self.entries = stage(
+            place_vectors(index).selectExpr("offering_id", f"{_TERM_ID} AS term", "weight", "df")
+        )
 
     def latent_space(self, size: int, seed: int = 42) -> DataFrame:
         """The ``size`` leading right singular vectors of the place-by-term matrix.
 
-        This is a block Krylov method (Musco and Musco, 2015). A basis over the places grows by one
-        block per product with the matrix and its transpose, until it holds the leading left
-        singular vectors. Dimensions beyond the matrix's rank are 0.
+        Dimensions beyond the matrix's rank are 0.
         """
-        n_terms = self.index.totals.n_terms
-        terms = SparseMatrix(self._entries, _TERM_ID, "offering_id", "weight", n_terms)
-        width = n_new = 2 * size
-        noise = f"transform(sequence(1, {width}), i -> xxhash64({seed}, i, offering_id) / 9.3e18)"
-        basis = self.index.places.selectExpr("offering_id AS id", f"{noise} AS vector")
-        projected = np.zeros((0, 0))
-        for n_blocks in range(1, _MAX_KRYLOV_BLOCKS + 1):
-            newest = basis.selectExpr("id", f"slice(vector, -{n_new}, {n_new}) AS vector")
-            image = self._places.times(terms.times(newest)).toDF("id", "image")
-            extended = stage(basis.join(image, "id").selectExpr("id", "vector || image AS vector"))
-            products = gram(extended, width + n_new)
-            projected = np.pad(projected, (0, n_new))
-            projected[:, -n_new:] = products[:width, width:]
-            projected[-n_new:, :] = products[width:, :width]
-
-            singular, fresh, residual = _rayleigh_ritz(products, projected, size)
-            log.info("With %d blocks the largest relative residual is %.4f", n_blocks, residual)
-            if residual <= _RESIDUAL or not fresh.size:
-                break
-            basis = times_local(extended, np.hstack([np.eye(width + n_new, width), fresh]))
-            width, n_new = width + fresh.shape[1], fresh.shape[1]
-        else:
-            log.warning("The latent space has a relative residual of %.4f", residual)
-        return stage(terms.times(times_local(extended, singular)))
+        # The terms that only one place holds act on the other places like a single term. Folding
+        # them into one leaves the left singular vectors as they are and spares most of the rows.
+        folded_term = F.expr("if(df > 1, term, offering_id) AS term")
+        folded_weight = F.expr("sqrt(sum(weight * weight)) AS weight")
+        folded = stage(self.entries.groupBy("offering_id", folded_term).agg(folded_weight))
+
+        def transposed(entries: DataFrame) -> SparseMatrix:
+            return SparseMatrix(entries.select("term", "offering_id", "weight"), *self.shape[::-1])
+
+        matrix, transpose, full_transpose = at_once(
+            folded.sparkSession,
+            lambda: SparseMatrix(folded, *self.shape),
+            lambda: transposed(folded),
+            lambda: transposed(self.entries),
+        )
+        ids = self.index.places.selectExpr("offering_id AS id")
+        return stage(full_transpose.times(scaled_left_vectors(matrix, transpose, ids, size, seed)))
 
     def top_matches(self, queries: DataFrame, space: DataFrame, size: int, k: int = 1) -> DataFrame:
         """Each cleaned query's ``k`` closest other places, in the columns of ``top_match``."""
-        index = self.index
-        asked = index.by_place(queries, index.places, "semi")
-        asked, n_queries = stage_and_count(asked)
-        asking = SparseMatrix(text_vectors(index, asked), "row_id", _TERM_ID, "weight", n_queries)
-        weights = _unit_entries(asked.drop("text"), "row_id", asking.times(space), size)
-        places = index.places.select("offering_id")
-        postings = as_postings(_unit_entries(places, "offering_id", self._places.times(space), size))
-        search = TileSearch(weights, postings, n_queries * size, index.n_places * size, index.n_places)
+        n_places = self.index.n_places
+        (weights, n_queries), postings = at_once(
+            space.sparkSession,
+            lambda: self._embed_queries(queries, space, size),
+            lambda: self._embed_places(space, size),
+        )
+        search = TileSearch(weights, postings, n_queries * size, n_places * size, n_places)
         return top_match(search.contenders(k), k)
 
+    def _embed_queries(
+        self, queries: DataFrame, space: DataFrame, size: int
+    ) -> tuple[DataFrame, int]:
+        index = self.index
+        asked, n_queries = stage_and_count(index.by_place(queries, index.places, "semi"))
+        entries = text_vectors(index, asked).selectExpr("row_id", _TERM_ID, "weight")
+        embedded = SparseMatrix(entries, n_queries, index.totals.n_terms).times(space)
+        return _unit_entries(asked.drop("text"), "row_id", embedded, size), n_queries
+
+    def _embed_places(self, space: DataFrame, size: int) -> DataFrame:
+        embedded = SparseMatrix(self.entries.drop("df"), *self.shape).times(space)
+        places = self.index.places.select("offering_id")
+        return as_postings(_unit_entries(places, "offering_id", embedded, size))
+
 
 def word_space(texts: DataFrame, index: TermIndex, size: int, seed: int = 42) -> DataFrame:
     """Skip-gram vectors learned from staged, cleaned ``text``, whose terms ``index`` holds.
 
     The mean vector of running text is taken off, as it would make all places point the same way.
     """
-    terms = index.terms
-    counts = terms.orderBy(F.desc("n_uses")).offset(MAX_WORD_VECTORS).select("n_uses").first()
-    min_count = max(counts.n_uses + 1 if counts else 0, 5 if index.totals.n_uses > 50_000 else 1)
-    if terms.where(F.col("n_uses") >= min_count).limit(2).count() < 2:
-        return terms.limit(0).selectExpr(f"{_TERM_ID} AS id", "array(0D) AS vector")
+    frequent = index.terms.where(F.col("n_uses") >= MIN_WORD_USES)
+    n_words, least_uses = (
+        frequent.orderBy(F.desc("n_uses"))
+        .limit(MAX_WORD_VECTORS + 1)
+        .selectExpr("count(*)", "min(n_uses)")
+        .first()
+    )
+    if n_words < 2:
+        return frequent.limit(0).selectExpr(f"{_TERM_ID} AS id", "array(0D) AS vector")
     learner = Word2Vec(
         vectorSize=size,
-        minCount=min_count,
+        minCount=least_uses + 1 if n_words > MAX_WORD_VECTORS else least_uses,
         numPartitions=parallelism(texts.sparkSession),
         stepSize=0.05,
         seed=seed,
         inputCol="terms",
     )
-    learned = learner.fit(spread(texts).select(word_terms("text").alias("terms"))).getVectors()
-    vectors = learned.select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
-    vectors = stage(vectors.join(terms, "term"))
-    mean = (
-        vectors.selectExpr("n_uses", "posexplode(vector)")
-        .groupBy("pos")
-        .agg(F.expr("sum(col * n_uses) / sum(n_uses) AS mean"))
-        .selectExpr("sort_array(collect_list((pos, mean))).mean")
-    )
-    centered = "zip_with(vector, mean, (x, m) -> x - m) AS vector"
-    return stage(vectors.withColumn("mean", mean.scalar()).selectExpr(f"{_TERM_ID} AS id", centered))
+    model = learner.fit(spread(texts).select(word_terms("text").alias("terms")))
+    vectors = stage(model.getVectors().withColumnRenamed("word", "term").join(frequent, "term"))
+    (mean,) = vectors.agg(Summarizer.mean(F.col("vector"), F.col("n_uses"))).first()
+    centered = F.zip_with(vector_to_array("vector"), F.lit(mean.toArray()), lambda x, m: x - m)
+    return vectors.select(F.expr(f"{_TERM_ID} AS id"), centered.alias("vector"))
 
 
 def _unit_entries(rows: DataFrame, key: str, embedded: DataFrame, size: int) -> DataFrame:
-    """Each row's vector at length one, as ``term`` (the dimension) and ``weight``; zeros if none."""
+    """Each row's unit vector, or zeros if it has none, as ``term`` (dimension) and ``weight``."""
     return (
-        rows.join(embedded.toDF(key, "vector"), key, "left")
+        rows.join(embedded.toDF(key, "vector").hint("merge"), key, "left")
         .withColumn("vector", F.expr(f"coalesce(vector, array_repeat(0D, {size}))"))
         .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
         .selectExpr(*rows.columns, "length", "posexplode(vector) AS (term, x)")
         .selectExpr(*rows.columns, "term", "if(length > 1e-9, x / length, 0D) AS weight")
     )
-
-
-def _rayleigh_ritz(
-    products: np.ndarray, projected: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Solve the small problem for a basis that is extended by the image of its newest block.
-
-    ``products`` are the inner products of all those columns, and ``projected`` those of the basis
-    with its whole image. Returns two maps from the columns, to the leading left singular vectors
-    divided by their singular values and to the next block, and the largest relative residual.
-    """
-    width = len(projected)
-    n_new = len(products) - width
-    to_orthonormal = _whitening(products[:width, :width])
-    values, vectors = np.linalg.eigh(to_orthonormal.T @ projected @ to_orthonormal)
-    leading = np.flatnonzero(values > _NEGLIGIBLE * values.max(initial=0))[-size:]
-    values, vectors = values[leading], to_orthonormal @ vectors[:, leading]
-    singular = np.pad(vectors / np.sqrt(values), ((0, n_new), (0, size - len(values))))
-
-    inside = to_orthonormal @ (to_orthonormal.T @ products[:width, width:])
-    to_outside = np.vstack([-inside, np.eye(n_new)])
-    outside = to_outside.T @ products @ to_outside
-    newest = vectors[-n_new:]
-    residuals = np.sqrt(np.abs(np.sum(newest * (outside @ newest), axis=0))) / values
-    fresh = to_outside @ _whitening(outside, scale=products.diagonal()[width:].max())
-    return singular, fresh, residuals.max(initial=0)
-
-
-def _whitening(products: np.ndarray, scale: float | None = None) -> np.ndarray:
-    """The map that makes columns with these inner products orthonormal, dropping dependent ones."""
-    values, vectors = np.linalg.eigh(products)
-    independent = values > _NEGLIGIBLE * (values.max() if scale is None else scale)
-    return vectors[:, independent] / np.sqrt(values[independent])

@@ -1,16 +1,15 @@
 """The inverted index that both recommenders search."""
 
 from dataclasses import dataclass
-from operator import call
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import okapi_idf
 from reviewrank.functions.text import Splitter
-from reviewrank.operators.joins import is_small, lookup, stored_bytes
+from reviewrank.operators.joins import is_small, lookup, stored_bytes, with_key_in
 from reviewrank.operators.ranking import exclude_own_place
-from reviewrank.session import parallelism, side_by_side
+from reviewrank.session import at_once, parallelism
 from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure
 from reviewrank.sources.store import Store
 
@@ -19,7 +18,7 @@ from reviewrank.sources.store import Store
 IS_BLANK = "term = ''"
 
 # Every posting meets many queries, so a task takes fewer of them than a scan would give it.
-_POSTING_BYTES_PER_TASK = 16 << 20
+_POSTING_BYTES_PER_TASK = 4 << 20
 
 
 def count_terms(texts: DataFrame, split: Splitter) -> DataFrame:
@@ -33,12 +32,17 @@ def count_terms(texts: DataFrame, split: Splitter) -> DataFrame:
 
 
 def count_query_terms(queries: DataFrame, split: Splitter) -> DataFrame:
-    """``(row_id, offering_id, term, query_tf)`` of the queries, with the blank term added."""
-    terms = F.concat(split("text"), F.expr("array('')"))
+    """``(row_id, offering_id, term, query_tf)`` of the queries, with the blank term added.
+
+    A query is one row, so its terms are counted there, as runs of a sorted array, with no shuffle.
+    """
+    terms = F.sort_array(F.concat(split("text"), F.expr("array('')")))
+    run_ends = "filter(sequence(1, size(terms)), i -> i = size(terms) OR terms[i] != terms[i - 1])"
+    runs = "transform(ends, (i, n) -> (terms[i - 1], bigint(i - if(n = 0, 0, ends[n - 1]))))"
     return (
-        queries.select("row_id", "offering_id", F.explode(terms).alias("term"))
-        .groupBy("row_id", "offering_id", "term")
-        .agg(F.expr("count(*) AS query_tf"))
+        queries.withColumn("terms", terms)
+        .withColumn("ends", F.expr(run_ends))
+        .selectExpr("row_id", "offering_id", f"inline({runs}) AS (term, query_tf)")
     )
 
 
@@ -78,8 +82,9 @@ class TermIndex:
     @classmethod
     def build(cls, postings: DataFrame, places: DataFrame) -> "TermIndex":
         """Stage the postings and the places, and derive their statistics."""
-        steps = [lambda: stage(postings), lambda: stage_and_count(places)]
-        staged_postings, (staged_places, n_places) = side_by_side(places.sparkSession, call, steps)
+        staged_postings, (staged_places, n_places) = at_once(
+            places.sparkSession, lambda: stage(postings), lambda: stage_and_count(places)
+        )
         return cls._complete(staged_postings, staged_places, n_places)
 
     @classmethod
@@ -113,17 +118,25 @@ class TermIndex:
         """Add ``df``, the number of places that hold each row's ``term``."""
         return lookup(rows, self.terms.drop("n_uses"), "term", how, bound=self.terms, load="df")
 
-    def by_place(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Look ``rows`` up in a table that has at most one row per place."""
-        return lookup(rows, table, "offering_id", how, bound=self.places, load="n_reviews")
+    def by_place(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", key: str = "offering_id"
+    ) -> DataFrame:
+        """Look the place in column ``key`` up in a table that has at most one row per place."""
+        places = self.places
+        if key != "offering_id":
+            table, places = (t.withColumnRenamed("offering_id", key) for t in (table, places))
+        return lookup(rows, table, key, how, bound=places, load="n_reviews")
 
     def query_terms(self, queries: DataFrame, split: Splitter) -> DataFrame:
-        """``count_query_terms`` with ``df``, the places besides its own that hold the term."""
+        """``count_query_terms`` with ``df``, which is 0 for a term that no place holds."""
         terms = self.with_df(count_query_terms(queries, split), "left")
-        own = of_query_places(self.postings, queries)
-        joined = lookup(terms, own, ["offering_id", "term"], "left", bound=self.postings, load="tf")
-        elsewhere = "coalesce(df, 0) - int(tf IS NOT NULL) AS df"
-        return joined.selectExpr("row_id", "offering_id", "term", "query_tf", elsewhere)
+        return terms.withColumn("df", F.expr("coalesce(df, 0)"))
+
+    def leave_own_place_out(self, query_terms: DataFrame, queries: DataFrame) -> DataFrame:
+        """Lower ``df`` by one where the query's own place holds the term."""
+        own, keys = of_query_places(self.postings, queries), ["offering_id", "term"]
+        joined = lookup(query_terms, own, keys, "left", bound=self.postings, load="tf")
+        return joined.withColumn("df", F.expr("df - int(tf IS NOT NULL)")).drop("tf")
 
     def blank_postings(self, k: int, signed: bool = False) -> DataFrame:
         """Postings that give the blank term to the places that may rank with a score of 0.
@@ -134,24 +147,28 @@ class TermIndex:
         places = self.places if signed else self.places.orderBy("offering_id").limit(k + 1)
         return places.selectExpr("offering_id", "'' AS term", "1L AS tf")
 
-    def shared_terms(self, asking: DataFrame, postings: DataFrame, per_place: DataFrame) -> DataFrame:
-        """Join staged ``(offering_id, term, ...)`` rows to other places' postings of the term.
+    def holders(self, asking: DataFrame, blanks: DataFrame | None = None) -> DataFrame:
+        """``(candidate_id, term, tf)``: the postings of a staged table's terms, and any blanks."""
+        held = with_key_in(self.postings, asking, "term")
+        if blanks is not None:
+            held = held.unionByName(blanks)
+        held = held.withColumnRenamed("offering_id", "candidate_id")
+        if not is_small(asking):
+            return held
+        # With a candidate's few asked terms side by side in one task, its sums need no shuffle.
+        n_tasks = stored_bytes(self.postings) // _POSTING_BYTES_PER_TASK
+        together = held.repartition(max(n_tasks, parallelism(held.sparkSession)), "candidate_id")
+        return together.sortWithinPartitions("candidate_id")
 
-        The other place is ``candidate_id``, and brings its columns from ``per_place``.
-        """
-        held = lookup(postings, asking, "term", "semi", bound=asking)
-        if is_small(asking):
-            # A candidate's few asked terms now meet in one task, so its sums need no shuffle.
-            n_tasks = stored_bytes(self.postings) // _POSTING_BYTES_PER_TASK
-            held = held.repartition(max(n_tasks, parallelism(held.sparkSession)), "offering_id")
-        candidates = self.by_place(held, per_place).withColumnRenamed("offering_id", "candidate_id")
-        return exclude_own_place(lookup(candidates, asking, "term", bound=asking))
+
+def shared_terms(holders: DataFrame, asking: DataFrame) -> DataFrame:
+    """Join staged ``(offering_id, term, ...)`` rows to the other places that hold the term."""
+    return exclude_own_place(lookup(holders, asking, "term", bound=asking))
 
 
 def of_query_places(rows: DataFrame, queries: DataFrame) -> DataFrame:
     """The rows whose ``offering_id`` is the place of some query."""
-    asked = queries if is_small(queries) else queries.select("offering_id").distinct()
-    return lookup(rows, asked, "offering_id", "semi", bound=queries)
+    return with_key_in(rows, queries, "offering_id")
 
 
 def _totals(n_places: int) -> list[str]:

@@ -71,3 +71,9 @@ def lookup(
     salted_rows = rows.join(hot, keys, "left").withColumn("salt", one_salt).drop("n_salts")
     copies = table.join(hot, keys, "left").withColumn("salt", every_salt).drop("n_salts")
     return salted_rows.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in a stored or staged table, however often it occurs there."""
+    keys = table.select(key)
+    return rows.join(F.broadcast(keys) if is_small(table) else keys.distinct(), key, "semi")

@@ -13,13 +13,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.operators.joins import bucket
+from reviewrank.operators.joins import bucket, is_small
 from reviewrank.session import parallelism, setting
 from reviewrank.sources.scratch import stage
 
 # Entries are multiplied out this many at a time, which keeps the products in the CPU's cache.
 _ENTRIES_AT_ONCE = 2048
 
+# Blocks are not made smaller than this just to occupy idle cores.
+_MIN_BLOCK_CELLS = 8_000_000
+
+_MAX_SALTS = 256
+
 _TALL = "id bigint, vector array<double>"
 
 
@@ -28,21 +33,29 @@ class SparseMatrix:
 
     Rows are hashed into blocks, and a column's entries within a block are packed into one run. A
     product joins each run to its column's vector, so a vector travels once per block that needs
-    it, not once per entry.
+    it, not once per entry. One row may have an entry in every column, so in a wide matrix each
+    block is shared among several tasks.
     """
 
-    def __init__(self, entries: DataFrame, row: str, column: str, value: str, n_rows: int):
+    def __init__(self, entries: DataFrame, n_rows: int, n_columns: int):
         spark = entries.sparkSession
-        self.n_blocks = max(parallelism(spark), ceil(n_rows / setting(spark, "matrixBlockRows")))
-        named = entries.selectExpr(f"{row} AS target", f"{column} AS id", f"{value} AS value")
-        runs = named.groupBy("id", bucket("target", self.n_blocks).cast("int").alias("block"))
+        block_rows = setting(spark, "matrixBlockRows")
+        to_fill_cores = min(parallelism(spark), n_rows * n_columns // _MIN_BLOCK_CELLS)
+        self.n_blocks = max(1, to_fill_cores, ceil(n_rows / block_rows))
+        self.n_salts = min(_MAX_SALTS, max(1, ceil(n_columns / setting(spark, "rowsPerSalt"))))
+        task = bucket("target", self.n_blocks) * self.n_salts + bucket("id", self.n_salts)
+        runs = entries.toDF("target", "id", "value").groupBy("id", task.cast("int").alias("task"))
         packed = runs.agg(F.expr("collect_list((target, value)) AS run"))
-        self.runs = stage(packed.select("id", "block", "run.target", "run.value"))
+        self.runs = stage(packed.select("id", "task", "run.target", "run.value"))
 
     def times(self, tall: DataFrame) -> DataFrame:
         """The product with a tall matrix whose ids are columns. Rows that meet none are absent."""
-        joined = self.runs.join(tall.hint("shuffle_hash"), "id").drop("id")
-        return joined.repartitionById(self.n_blocks, "block").mapInArrow(_add_up_block, _TALL)
+        # Spark underrates the size of arrays, so it is never left to broadcast the vectors.
+        runs = self.runs.hint("broadcast" if is_small(self.runs) else "merge")
+        joined = tall.join(runs, "id").drop("id")
+        by_task = joined.repartitionById(self.n_blocks * self.n_salts, "task")
+        sums = by_task.mapInArrow(_add_up_block, _TALL)
+        return sums if self.n_salts == 1 else _add_up(sums, self.n_blocks)
 
 
 def times_local(tall: DataFrame, matrix: np.ndarray) -> DataFrame:
@@ -62,12 +75,17 @@ def gram(tall: DataFrame, width: int) -> np.ndarray:
         total = sum((x.T @ x for x in map(_vectors, batches)), np.zeros((width, width)))
         yield _as_batch(np.arange(width), total)
 
-    shares = tall.mapInArrow(per_task, _TALL).repartition("id")
-    as_runs = shares.selectExpr("array(id) AS target", "array(1D) AS value", "vector")
-    rows = as_runs.mapInArrow(_add_up_block, _TALL).toArrow().sort_by("id")
+    rows = _add_up(tall.mapInArrow(per_task, _TALL)).toArrow().sort_by("id")
     return _vectors(rows) if len(rows) else np.zeros((width, width))
 
 
+def _add_up(shares: DataFrame, *n_tasks: int) -> DataFrame:
+    """Sum the vectors that have the same id."""
+    together = shares.repartition(*n_tasks, "id")
+    runs = together.selectExpr("array(id) AS target", "array(1D) AS value", "vector")
+    return runs.mapInArrow(_add_up_block, _TALL)
+
+
 def _add_up_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum ``value * vector`` by ``target``, holding one batch and one sum per target in memory."""
     ids, sums = np.empty(0, np.int64), None
@@ -97,4 +115,5 @@ def _vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 def _as_batch(ids, vectors: np.ndarray) -> pa.RecordBatch:
     offsets = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
-    return pa.record_batch([ids, pa.ListArray.from_arrays(offsets, vectors.ravel())], ["id", "vector"])
+    lists = pa.ListArray.from_arrays(offsets, vectors.ravel())
+    return pa.record_batch([ids, lists], ["id", "vector"])

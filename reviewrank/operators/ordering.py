@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import SCORE_DECIMALS, comparable
+from reviewrank.operators.joins import lookup
+from reviewrank.sources.scratch import stage
 
 
 def top_k(
@@ -57,6 +59,18 @@ def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
     return running_totals(rows, key, {name: F.lit(1)})
 
 
+def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
+    """Number the records of a ``scan_csv`` from 0, by file name and position in the file."""
+    located = stage(
+        scanned.withColumns({"file": F.input_file_name(), "seen": F.monotonically_increasing_id()})
+    )
+    # One task read each file, so its records have consecutive values of seen.
+    per_file = located.groupBy("file").agg(F.expr("min(seen) AS first"), F.expr("count(*) AS n"))
+    shifts = stage(per_file.selectExpr("*", "sum(n) OVER (ORDER BY file) - n - first AS shift"))
+    numbered = lookup(located, shifts, "file", bound=shifts, load="n")
+    return numbered.selectExpr(f"seen + shift AS {name}", *scanned.columns)
+
+
 def position_among(rows: DataFrame, key: str, wanted: Sequence[int]) -> Column:
     """What ``number_rows`` would give a few wanted keys, as an expression of the key column.
 

@@ -46,7 +46,7 @@ def means_from_totals(totals: DataFrame, *more: Column) -> DataFrame:
 
 
 def profile_parts(reviews: DataFrame, cleaner: Cleaner | None = None) -> DataFrame:
-    """Group kept reviews that name a place into parts, cleaning their text if a cleaner is given."""
+    """Group kept reviews that name a place into parts, with raw or with cleaned text."""
     reviews = _with_part(reviews.select("offering_id", "review_id", *ASPECTS, "text"))
     if cleaner is not None:
         # One shuffle serves both the regrouping of words into reviews and of reviews into parts.
@@ -84,7 +84,7 @@ class ProfileTable(KeyedTable):
             self.replace(profile_parts(reviews, cleaner))
 
     def merge(self, reviews: DataFrame, cleaner: Cleaner) -> None:
-        """Clean and add the reviews that are not stored yet, rewriting only the parts they touch."""
+        """Clean and add the reviews not stored yet, rewriting only the parts they touch."""
         batch = _with_part(reviews)
         touched = self.read().join(batch.select(*_PART_KEY).distinct(), _PART_KEY, "semi")
         added = profile_parts(batch.join(passages(touched), "review_id", "anti"), cleaner)

@@ -1,15 +1,16 @@
 """Turn scores into ranked matches, and grade matches by the ratings of the two places."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.functions.scoring import rating_mse
+from reviewrank.functions.scoring import per_aspect, rating_mse
 from reviewrank.operators.joins import bucket, lookup
 from reviewrank.operators.ordering import top_k
-from reviewrank.schemas import ASPECTS
-from reviewrank.session import parallelism, side_by_side
+from reviewrank.session import parallelism
+from reviewrank.sources.scratch import stage_and_count
 
 # The key of a score.
 PAIR = ("row_id", "offering_id", "candidate_id")
@@ -19,14 +20,15 @@ ANSWER = ("row_id", "offering_id", "match_id", "score", "mse")
 RANKED_ANSWER = ("row_id", "match_rank", "match_id", "score", "mse")
 REVIEW_ANSWER = ("row_id AS review_id", "offering_id", "match_id", "score", "mse")
 
-# A place's means as one array.
-RATINGS = f"array({', '.join(ASPECTS)})"
+_MSE = rating_mse("{0}", "match_{0}")
 
-_MSE = rating_mse("own_ratings", "match_ratings")
-_PAIRS_PER_SHARD = 1_000_000
+_PAIRS_PER_TASK = 4_000_000
 
+# Several shards per task even out the luck of hashing them to tasks.
+_SHARDS_PER_TASK = 8
 
-def top_match(scores: DataFrame, k: int = 1, per: tuple[str, ...] = ("row_id",)) -> DataFrame:
+
+def top_match(scores: DataFrame, k: int = 1, per: Sequence[str] = ("row_id",)) -> DataFrame:
     """Each query's ``k`` best candidates as ``match_rank`` and ``match_id``; low ids win ties."""
     ranked = top_k(scores, per, k, "score", "candidate_id", "match_rank")
     return ranked.withColumnRenamed("candidate_id", "match_id")
@@ -37,45 +39,41 @@ def exclude_own_place(pairs: DataFrame) -> DataFrame:
     return pairs.where("candidate_id != offering_id")
 
 
-def attach_ratings(rows: DataFrame, places: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the means of the place in column ``key`` as the array ``name``; drop rows without one.
-
-    ``places`` is a stored or staged table of means.
-    """
-    places = places.withColumnRenamed("offering_id", key)
-    ratings = places.selectExpr(key, f"{RATINGS} AS {name}")
-    return lookup(rows, ratings, key, bound=places, load="n_reviews")
-
-
 def attach_query_ratings(queries: DataFrame, places: DataFrame) -> DataFrame:
-    """Add ``own_ratings``: the means of the query's place, not the stars of its review."""
-    return attach_ratings(queries, places, "offering_id", "own_ratings")
+    """Add the means of each query's place from staged ``places``; drop queries without one."""
+    means = places.select("offering_id", *per_aspect("{0}"))
+    return lookup(queries, means, "offering_id", bound=places, load="n_reviews")
 
 
 def attach_match_ratings(matches: DataFrame, places: DataFrame) -> DataFrame:
-    """Add ``match_ratings``: the means of the recommended place."""
-    return attach_ratings(matches, places, "match_id", "match_ratings")
+    """Add the means of each recommended place as ``match_<aspect>``."""
+    places = places.withColumnRenamed("offering_id", "match_id")
+    means = places.selectExpr("match_id", *per_aspect("{0} AS match_{0}"))
+    return lookup(matches, means, "match_id", bound=places, load="n_reviews")
 
 
 def grade(matches: DataFrame, places: DataFrame) -> DataFrame:
-    """Add both places' ratings and ``mse``, their mean squared difference. Ratings never rank."""
+    """Add both places' means and ``mse``, their mean squared difference. Ratings never rank."""
     rated = attach_match_ratings(attach_query_ratings(matches, places), places)
     return rated.withColumn("mse", F.expr(_MSE))
 
 
-def grade_all_candidates(queries: DataFrame, places: DataFrame) -> DataFrame:
+def grade_all_candidates(queries: DataFrame, means: DataFrame) -> DataFrame:
     """``(row_id, candidate_id, mse)`` for each query and every place but its own.
 
     The result itself has queries times places rows, so no recommender uses it. Places are sharded
-    and each query is sent to every shard, which gives all tasks an equal, bounded part of it.
+    and each query is sent to every shard, which gives all tasks an even, bounded part of it.
     """
-    spark = queries.sparkSession
-    n_queries, n_places = side_by_side(spark, DataFrame.count, [queries, places])
-    n_shards = max(4 * parallelism(spark), ceil(n_queries * n_places / _PAIRS_PER_SHARD))
-    visits = attach_query_ratings(queries.select("row_id", "offering_id"), places).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
+    places, n_places = stage_and_count(means)
+    n_pairs = queries.count() * n_places
+    n_tasks = max(parallelism(queries.sparkSession), ceil(n_pairs / _PAIRS_PER_TASK))
+    n_shards = n_tasks * _SHARDS_PER_TASK
+    rated = attach_query_ratings(queries.select("row_id", "offering_id"), places)
+    visits = rated.withColumn("shard", F.expr(f"explode(sequence(0L, {n_shards - 1}L))"))
+    shards = (
+        places.selectExpr("offering_id AS candidate_id", *per_aspect("{0} AS match_{0}"))
+        .withColumn("shard", bucket("candidate_id", n_shards))
+        .repartition(n_tasks, "shard")
     )
-    candidates = places.selectExpr("offering_id AS candidate_id", f"{RATINGS} AS match_ratings")
-    sharded = candidates.withColumn("shard", bucket("candidate_id", n_shards).cast("int"))
-    pairs = visits.join(sharded.repartition(n_shards // 4, "shard").hint("shuffle_hash"), "shard")
-    return exclude_own_place(pairs).selectExpr("row_id", "candidate_id", f"{_MSE} AS mse")
+    pairs = exclude_own_place(visits.join(shards.hint("shuffle_hash"), "shard"))
+    return pairs.selectExpr("row_id", "candidate_id", f"{_MSE} AS mse")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.schemas import ERROR_SUFFIX, MODELS, error_column
-from reviewrank.sources.scratch import stage
 from reviewrank.sources.store import KeyedTable
 
 
@@ -43,7 +42,7 @@ def unfinished_work(
     stored = results.drop("offering_id").withColumn("has_row", F.lit(True))
     joined = queries.select("row_id", "offering_id").join(stored, "row_id", "left")
     errors = errors_by_model(joined.fillna({"has_row": False}), models)
-    return errors.where(F.col("mse").isNull()).select("model_name", "row_id", "offering_id", "has_row")
+    return errors.where("mse IS NULL").select("model_name", "row_id", "offering_id", "has_row")
 
 
 def errors_by_model(results: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
@@ -117,16 +116,11 @@ class ResultsTable:
         unwritten = results.limit(0) if self.table.store.exists() else results
         self.table.upsert(unwritten.unionByName(unknown, allowMissingColumns=True))
 
-    def evaluate(
-        self, model: str, queries: DataFrame, recommend: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Store the ``mse`` that ``recommend`` gives the queries which the model has not finished.
-
-        With nothing left to do, ``recommend`` is not called and nothing is written.
-        """
-        pending = stage(queries.join(completed_ids(self.read(), model), "row_id", "anti"))
-        if not pending.isEmpty():
-            mse = F.col("mse").alias(error_column(model))
-            self.merge(recommend(pending).select("row_id", "offering_id", mse))
-        elif not self.table.store.exists():
-            self.table.replace(self.read([model]))
+    def pending(self, queries: DataFrame, model: str) -> DataFrame:
+        """The queries for which the model has no error stored."""
+        return queries.join(completed_ids(self.read(), model), "row_id", "anti")
+
+    def create(self, models: Sequence[str]) -> None:
+        """Store the initial results with a column for these models, unless a table is stored."""
+        if not self.table.store.exists():
+            self.table.replace(self.read(models))

@@ -1,6 +1,6 @@
 """Summaries of a results table whose missing errors are null, and tests of the models' gap."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,24 +9,23 @@ from pyspark.sql import functions as F
 from reviewrank.operators.ordering import number_rows, running_totals
 from reviewrank.operators.results import errors_by_model
 from reviewrank.schemas import MODELS, error_column
-from reviewrank.sources.scratch import stage
+from reviewrank.sources.scratch import stage, stage_and_count
 
 _QUANTILE_ACCURACY = 10_000
 
 
-def _per_model(
-    results: DataFrame, models: Sequence[str], summary: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
-    """One row of aggregates per model from a single pass, even if the table is empty."""
-
-    def row(model: str) -> Column:
-        values = summary(F.col(error_column(model))).items()
-        return F.struct(F.lit(model).alias("model_name"), *(v.alias(name) for name, v in values))
+def _per_model(results: DataFrame, models: Sequence[str], summary: str) -> DataFrame:
+    """One row of aggregates per model from a single pass, even if the table is empty.
 
-    return results.agg(F.array(*map(row, models)).alias("rows")).select(F.inline("rows"))
+    In the SQL of ``summary``, ``{0}`` stands for the model's error column.
+    """
+    rows = (f"struct('{m}' AS model_name, {summary.format(error_column(m))})" for m in models)
+    return results.selectExpr(f"array({', '.join(rows)}) AS models").select(F.inline("models"))
 
 
-def summarize_groups(rows: DataFrame, groups: Mapping[str, Sequence], *summary: Column) -> DataFrame:
+def summarize_groups(
+    rows: DataFrame, groups: Mapping[str, Sequence], *summary: Column
+) -> DataFrame:
     """Aggregate by the given columns, with a row for every combination of their listed values.
 
     An all-null row stands in for each combination, so the aggregates must skip nulls.
@@ -39,11 +38,8 @@ def summarize_groups(rows: DataFrame, groups: Mapping[str, Sequence], *summary:
 
 def mean_errors(results: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
     """``(model_name, n, n_missing, mean_mse)``; a model without data has a null mean."""
-    return _per_model(
-        results,
-        models,
-        lambda mse: {"n": F.count(mse), "n_missing": F.count_if(mse.isNull()), "mean_mse": F.avg(mse)},
-    )
+    summary = "count({0}) AS n, count_if({0} IS NULL) AS n_missing, avg({0}) AS mean_mse"
+    return _per_model(results, models, summary)
 
 
 def comparison(results: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
@@ -52,7 +48,7 @@ def comparison(results: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
     return (
         number_rows(results, "row_id", "position")
         .withColumns({"query_index": F.col("position") + 1, "means": results.agg(means).scalar()})
-        .select(*results.columns, "query_index", "means.*")
+        .select("row_id", "query_index", *results.drop("row_id").columns, "means.*")
     )
 
 
@@ -60,14 +56,13 @@ def approximate_quantiles(
     results: DataFrame, percents: Sequence[int], models: Sequence[str] = MODELS
 ) -> DataFrame:
     """``(model_name, pct, n, mse)``: stored errors within n/10,000 positions of each percentile."""
-    shares = [percent / 100 for percent in percents]
-    sketched = _per_model(
-        results,
-        models,
-        lambda mse: {"n": F.count(mse), "found": F.percentile_approx(mse, shares, _QUANTILE_ACCURACY)},
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    found = f"percentile_approx({{0}}, array({shares}), {_QUANTILE_ACCURACY}) AS found"
+    return (
+        _per_model(results, models, "count({0}) AS n, " + found)
+        .select("*", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
+        .select("model_name", "pct", "n", F.get("found", "at").alias("mse"))
     )
-    each = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
-    return each.select("model_name", "pct", "n", F.get("found", "at").alias("mse"))
 
 
 def distribution(results: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
@@ -76,20 +71,13 @@ def distribution(results: DataFrame, models: Sequence[str] = MODELS) -> DataFram
     Spark's own median gathers every value in one task. This one counts the distinct values, takes
     running totals over ranges of them, and picks the values that cover the middle positions.
     """
-    moments = _per_model(
-        results,
-        models,
-        lambda mse: {
-            "n": F.count(mse),
-            "min_mse": F.min(mse),
-            "max_mse": F.max(mse),
-            "stddev_mse": F.stddev_samp(mse),
-        },
-    )
-    errors = errors_by_model(results, models).where(F.col("mse").isNotNull())
-    copies = stage(errors.groupBy("mse").pivot("model_name", list(models)).count().fillna(0))
+    spread = "min({0}) AS min_mse, max({0}) AS max_mse, stddev_samp({0}) AS stddev_mse"
+    moments = _per_model(results, models, "count({0}) AS n, " + spread)
+    errors = errors_by_model(results, models).where("mse IS NOT NULL")
+    counts = (F.count_if(F.col("model_name") == model).alias(model) for model in models)
+    copies = stage(errors.groupBy("mse").agg(*counts))
     ranked = running_totals(copies, "mse", {f"{model}_below": F.col(model) for model in models})
-    spans = (f"named_struct('model_name', '{m}', 'below', {m}_below, 'copies', {m})" for m in models)
+    spans = (f"struct('{m}' AS model_name, {m}_below AS below, {m} AS copies)" for m in models)
     medians = (
         ranked.selectExpr("mse", f"inline(array({', '.join(spans)}))")
         .join(F.broadcast(moments.select("model_name", "n")), "model_name")
@@ -136,13 +124,15 @@ def bootstrap_gap(
     Draws are hashes too, so a rerun or a retried task gives the same interval.
     """
     group = F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(n_groups))
-    totals = _pairs(results, models).groupBy(group.alias("group"))
-    groups = stage(totals.agg(F.sum("gap").alias("total"), F.count("*").alias("n")))
-    slots = groups.withColumn("slot", F.row_number().over(Window.orderBy("group")) - 1)
-    n_slots = groups.count()
-
-    draws = results.sparkSession.range(replicates * n_slots if n_slots else 0).selectExpr(
-        f"id div {max(n_slots, 1)} AS replicate", f"pmod(xxhash64({seed}, id), {max(n_slots, 1)}) AS slot"
+    groups, n_filled = stage_and_count(
+        _pairs(results, models)
+        .groupBy(group.alias("group"))
+        .agg(F.sum("gap").alias("total"), F.count("*").alias("n"))
+    )
+    in_order = groups.selectExpr("sort_array(collect_list(struct(group, total, n))) AS groups")
+    slots = in_order.selectExpr("posexplode(groups) AS (slot, group)").select("slot", "group.*")
+    draws = results.sparkSession.range(replicates * n_filled).selectExpr(
+        f"id div {n_filled} AS replicate", f"pmod(xxhash64({seed}, id), {n_filled}) AS slot"
     )
     mean = F.try_divide(F.sum("total"), F.sum("n"))
     means = draws.join(F.broadcast(slots), "slot").groupBy("replicate").agg(mean.alias("mean"))

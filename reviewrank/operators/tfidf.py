@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import SCORE_TOLERANCE, smooth_idf
 from reviewrank.functions.text import word_terms
-from reviewrank.operators.index import IS_BLANK, TermIndex, of_query_places
+from reviewrank.operators.index import IS_BLANK, TermIndex, of_query_places, shared_terms
 from reviewrank.operators.joins import is_small, lookup
 from reviewrank.operators.ranking import PAIR, grade, top_match
 from reviewrank.sources.scratch import stage
@@ -43,17 +43,18 @@ class TfIdf:
         ``df`` counts the query too. The blank term is included, with weight 0.
         """
         index = self.index
-        terms = index.by_place(index.query_terms(queries, word_terms), index.places, "semi")
+        answerable = index.by_place(queries, index.places, "semi")
+        terms = index.leave_own_place_out(index.query_terms(answerable, word_terms), queries)
         raw_weight = f"query_tf * {smooth_idf('df', index.n_places)}"
         return unit_length(terms.withColumn("df", F.expr("df + 1")), raw_weight)
 
     def scores(self, queries: DataFrame) -> DataFrame:
         """``n_shared`` and ``score`` of every query and other place that share a term."""
-        return self._all_scores(queries, self.index.postings)
+        return self._all_scores(queries)
 
     def scores_with_zeros(self, queries: DataFrame, k: int) -> DataFrame:
         """``scores``, and a score of 0 for enough other places to fill a top ``k``."""
-        return self._all_scores(queries, self._postings_with_blank(k)).drop("n_shared")
+        return self._all_scores(queries, self.index.blank_postings(k)).drop("n_shared")
 
     def top_matches(self, queries: DataFrame, k: int = 1) -> DataFrame:
         """``(row_id, offering_id, match_id, score, match_rank)`` of each query's ``k`` best."""
@@ -66,29 +67,30 @@ class TfIdf:
         """``top_matches``, graded by the ratings of the two places."""
         return grade(self.top_matches(queries, k), self.index.places)
 
-    def _all_scores(self, queries: DataFrame, postings: DataFrame) -> DataFrame:
+    def _all_scores(self, queries: DataFrame, blanks: DataFrame | None = None) -> DataFrame:
         # Own places go through the same join as the queries, as rows with a null row_id.
         factors = self._query_factors(queries).unionByName(
             self._own_factors(queries), allowMissingColumns=True
         )
         own = f"max(if(row_id IS NULL, shift, 0)) OVER (PARTITION BY {', '.join(_PLACES)})"
         return (
-            self._sums(factors, postings)
+            self._sums(factors, blanks)
             .withColumn("own", F.expr(own))
             .where("row_id IS NOT NULL")
             .selectExpr(*PAIR, "n_shared", f"{_cosine('own')} AS score")
         )
 
     def _scores_of_contenders(self, queries: DataFrame, k: int) -> DataFrame:
-        pairs = stage(self._sums(self._query_factors(queries), self._postings_with_blank(k)))
+        pairs = stage(self._sums(self._query_factors(queries), self.index.blank_postings(k)))
         assured = top_match(pairs.withColumn("score", F.expr(_cosine("max_own"))), k)
         floors = assured.groupBy("row_id").agg(F.expr(f"min(score) - {SCORE_TOLERANCE} AS floor"))
         with_floor = lookup(pairs, floors, "row_id", bound=queries)
         contenders = stage(with_floor.where(f"{_cosine('0')} >= floor"))
 
         postings = self.index.postings.withColumnRenamed("offering_id", "candidate_id")
+        rivals = contenders.select(*_PLACES).distinct()
         own = (
-            lookup(postings, contenders.select(*_PLACES).distinct(), "candidate_id", bound=contenders)
+            lookup(postings, rivals, "candidate_id", bound=contenders)
             .join(self._own_factors(queries), ["offering_id", "term"])
             .groupBy(*_PLACES)
             .agg(F.expr("sum(shift_factor * tf * tf) AS own"))
@@ -96,9 +98,6 @@ class TfIdf:
         score = _cosine("coalesce(own, 0)")
         return contenders.join(own, _PLACES, "left").selectExpr(*PAIR, f"{score} AS score")
 
-    def _postings_with_blank(self, k: int) -> DataFrame:
-        return self.index.postings.unionByName(self.index.blank_postings(k))
-
     def _query_factors(self, queries: DataFrame) -> DataFrame:
         """What each query term adds to ``dot`` per ``tf``, and to ``shift`` per ``tf`` squared."""
         return self.query_weights(queries).selectExpr(
@@ -114,16 +113,19 @@ class TfIdf:
         held = self.index.with_df(of_query_places(self.index.postings, queries)).where("df > 1")
         return held.selectExpr("offering_id", "term", f"{self._rise_on_loss()} AS shift_factor")
 
-    def _sums(self, factors: DataFrame, postings: DataFrame) -> DataFrame:
+    def _sums(self, factors: DataFrame, blanks: DataFrame | None) -> DataFrame:
+        """Per pair, ``n_shared``, ``dot`` and ``shift``, and the candidate's squared lengths."""
+        factors = stage(factors)
         sums = (
-            "count(*) AS n_shared",
-            "sum(dot_factor * tf) AS dot",
-            "sum(shift_factor * tf * tf) AS shift",
-            "max(base) AS base",
-            "max(max_own) AS max_own",
+            shared_terms(self.index.holders(factors, blanks), factors)
+            .groupBy(*PAIR)
+            .agg(
+                F.expr("count(*) AS n_shared"),
+                F.expr("sum(dot_factor * tf) AS dot"),
+                F.expr("sum(shift_factor * tf * tf) AS shift"),
+            )
         )
-        shared = self.index.shared_terms(stage(factors), postings, self._squared_lengths())
-        return shared.groupBy(*PAIR).agg(*map(F.expr, sums))
+        return self.index.by_place(sums, self._squared_lengths(), key="candidate_id")
 
     def _squared_lengths(self) -> DataFrame:
         """``(offering_id, base, max_own)`` for every place."""

@@ -24,9 +24,9 @@ _EPSILON = float(np.finfo(np.float32).eps)
 _TINY = float(np.finfo(np.float32).tiny)
 
 
-def best_of_tile(tile: pa.Table, k: int, impact: Callable) -> pa.Table:
+def best_of_tile(tile: pa.Table, k: int, impact: Callable, zeros_compete: bool = True) -> pa.Table:
     """Each query's ``k`` best places with exact scores, from one row of runs per shared term."""
-    shard = _Shard(tile, impact)
+    shard = _Shard(tile, impact, zeros_compete)
     query, row_ids = pd.factorize(_flat(tile, "row_id"))
     own_ids = _per_owner(tile, "offering_id", query)
     avgdl = _per_owner(tile, "avgdl", query)
@@ -56,8 +56,8 @@ def best_of_tile(tile: pa.Table, k: int, impact: Callable) -> pa.Table:
 class _Shard:
     """A tile's postings by term, with places in id order and common terms also as dense rows."""
 
-    def __init__(self, tile: pa.Table, impact: Callable):
-        self.impact = impact
+    def __init__(self, tile: pa.Table, impact: Callable, zeros_compete: bool):
+        self.impact, self.zeros_compete = impact, zeros_compete
         self.place, self.ids = pd.factorize(_flat(tile, "candidate_id"), sort=True)
         self.value = _flat(tile, "value")
         self.dl = np.maximum(_per_owner(tile, "dl", self.place), 1)
@@ -112,13 +112,15 @@ class _Shard:
         own = np.minimum(np.searchsorted(self.ids, own_ids), len(self.ids) - 1)
         is_here = np.flatnonzero(self.ids[own] == own_ids)
         estimate[is_here, own[is_here]] = -np.inf
-        last = min(k, len(self.ids))
-        kth = estimate.max(axis=1) if k == 1 else np.partition(estimate, -last, axis=1)[:, -last]
+        # The k-th highest peak of a few stretches is a cheap bound on the k-th highest score.
+        stretch = max(1, len(self.ids) // (4 * k - 3))
+        peaks = np.maximum.reduceat(estimate, np.arange(0, len(self.ids), stretch), axis=1)
+        kth = np.sort(peaks, axis=1)[:, -min(k, len(self.ids))]
         floor = kth - 2 * error - 8 * _EPSILON * np.abs(kth) - SCORE_TOLERANCE
         # Where nothing scores below 0, the many places that tie at 0 lose to the lowest ids.
         zeros_tie = (floor <= 0) & ~may_be_negative
         reach = estimate >= np.where(zeros_tie, _TINY, floor).astype(np.float32)[:, None]
-        reach[zeros_tie, : k + 1] = True
+        reach[zeros_tie, : k + 1] |= self.zeros_compete
         reach[is_here, own[is_here]] = False
         return np.divmod(np.flatnonzero(reach), len(self.ids))
 

@@ -40,6 +40,7 @@ class TileSearch:
     ``weights`` is ``(row_id, offering_id, term, weight)`` and has ``n_entries`` rows. ``postings``
     is ``(candidate_id, term, value)``. If the impact needs them, they also hold ``avgdl`` per query
     and ``dl`` per place. It must be 0 for a value of 0, and change no faster than ``avgdl``.
+    Unless ``zeros_compete``, only places with a positive score are returned.
     """
 
     weights: DataFrame
@@ -48,6 +49,7 @@ class TileSearch:
     n_postings: int
     n_places: int
     impact: Callable = plain_value
+    zeros_compete: bool = True
 
     @property
     def n_shards(self) -> int:
@@ -88,10 +90,10 @@ class TileSearch:
         return self._multiply(query_runs.join(place_runs, ["term", "shard"]), n_tiles, k)
 
     def _multiply(self, tiles: DataFrame, n_tiles: int, k: int) -> DataFrame:
-        impact = self.impact
+        impact, zeros_compete = self.impact, self.zeros_compete
 
         def best(tile: pa.Table) -> pa.Table:
-            return best_of_tile(tile, k, impact)
+            return best_of_tile(tile, k, impact, zeros_compete)
 
         # Tiles are dealt out in turn; hashing so few keys would give some tasks several.
         n_tasks = min(n_tiles, 64 * parallelism(tiles.sparkSession))

@@ -15,9 +15,9 @@ from reviewrank.sources.scratch import stage
 # The model is copied to every task, so its vocabulary has a fixed size.
 VOCABULARY_SIZE = 4096
 
+# Training sees each place about once, and in a small corpus more often.
 _UPDATES = 20
 _PLACES_PER_UPDATE = 256
-_MIN_SHARE_PER_UPDATE = 1 / _UPDATES
 
 # How far a topic's leading words are chosen for being typical of it rather than frequent in it.
 _DISTINCTIVENESS = 0.6
@@ -31,16 +31,23 @@ def topic_mixes(index: TermIndex, n_topics: int, n_words: int = 8, seed: int = 4
     A place's shares sum to 1.
     """
     spark = index.places.sparkSession
+    # Terms tell topics apart best when many places hold them, but far from all.
     telling = F.expr(f"df * ln({index.n_places + 1}D / df)")
     chosen = index.terms.orderBy(telling.desc(), "term").limit(VOCABULARY_SIZE)
-    vocabulary = stage(chosen.selectExpr("term", "row_number() OVER (ORDER BY term) - 1 AS slot"))
-    terms = [row.term for row in sorted(vocabulary.collect(), key=lambda row: row.slot)]
+    listed = stage(chosen.selectExpr("sort_array(collect_list(term)) AS terms"))
+    terms = listed.first().terms
     if not terms:
         return spark.createDataFrame([], _MIXES)
 
+    vocabulary = listed.selectExpr("posexplode(terms) AS (slot, term)")
     counts = spread(_count_vectors(index.postings, vocabulary, len(terms)), "offering_id")
-    share = min(1.0, max(_MIN_SHARE_PER_UPDATE, _PLACES_PER_UPDATE / index.n_places))
-    learner = LDA(k=n_topics, maxIter=_UPDATES, subsamplingRate=share, learningOffset=1.0, seed=seed)
+    learner = LDA(
+        k=n_topics,
+        maxIter=_UPDATES,
+        subsamplingRate=min(1.0, max(1 / _UPDATES, _PLACES_PER_UPDATE / index.n_places)),
+        learningOffset=1.0,
+        seed=seed,
+    )
     model = learner.fit(counts.sortWithinPartitions("offering_id"))
 
     top_words = F.lit(_leading_words(model.topicsMatrix().toArray(), terms, n_words))

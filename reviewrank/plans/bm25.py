@@ -24,7 +24,9 @@ K1_GRID = (0.9, 1.5, 2.1)
 B_GRID = (0.4, 0.75, 1.0)
 
 
-def build_bm25_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_bm25_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the index that BM25 queries share, and return its term counts with place lengths."""
     store = Store(spark, f"{output_folder(spark, output_dir)}/bm25_index")
     Inputs(spark, data_dir).bm25_index().save(store)
@@ -33,7 +35,7 @@ def build_bm25_index(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def corpus_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each term's spread and frequency over all places, with the corpus size and mean length."""
+    """Give each term's spread and frequency, with the corpus size and mean length."""
     index = Inputs(spark, data_dir).bm25_index()
     avgdl = f"try_divide({index.totals.n_uses}L, n_places)"
     return index.terms.selectExpr("*", f"{index.n_places}L AS n_places", f"{avgdl} AS avgdl")
@@ -74,7 +76,9 @@ def explain_bm25_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show why BM25 picked each place: the part of the score that each query term brought."""
     inputs = Inputs(spark, data_dir)
     shares = Bm25(inputs.bm25_index()).explain(inputs.queries())
-    return shares.selectExpr("row_id", "term", "match_id", "query_tf", "tf AS match_tf", "idf", "contribution")
+    return shares.selectExpr(
+        "row_id", "term", "match_id", "query_tf", "tf AS match_tf", "idf", "contribution"
+    )
 
 
 def evaluate_all_reviews_bm25(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,24 @@
 """Resumable evaluations, and the upkeep of the results table that they share."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewrank.functions.text import Splitter, whitespace_terms, word_terms
 from reviewrank.operators import ranking
 from reviewrank.operators.bm25 import Bm25
+from reviewrank.operators.evaluation import Evaluation
 from reviewrank.operators.index import TermIndex, count_terms
 from reviewrank.operators.profiles import means_from_totals, passages
 from reviewrank.operators.results import ResultsTable, first_errors, latest_errors, unfinished_work
 from reviewrank.operators.reviews import SAMPLE_SEED, SAMPLE_SIZE
-from reviewrank.operators.statistics import comparison, mean_errors
+from reviewrank.operators.statistics import comparison
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.plans.inputs import Inputs
 from reviewrank.plans.profiles import stored_profile_parts
 from reviewrank.plans.reviews import sample_queries
-from reviewrank.schemas import ASPECTS, MODELS, error_column
+from reviewrank.schemas import ASPECTS
+from reviewrank.session import at_once
 from reviewrank.sources.csv import write_csv
 from reviewrank.sources.files import exists
 from reviewrank.sources.scratch import output_folder, stage
@@ -40,34 +41,46 @@ def run_model_comparison(
     the errors by query index, with each model's mean.
     """
     output_dir = output_folder(spark, output_dir)
-    parts = stored_profile_parts(Inputs(spark, data_dir), output_dir)
-    queries = sample_queries(spark, data_dir, size, seed).where("offering_id IS NOT NULL")
+    parts, sample = at_once(
+        spark,
+        lambda: stored_profile_parts(Inputs(spark, data_dir), output_dir),
+        lambda: sample_queries(spark, data_dir, size, seed),
+    )
+    queries = sample.where("offering_id IS NOT NULL")
 
     def index_by(split: Splitter) -> TermIndex:
         return TermIndex.build(count_terms(passages(parts), split), means_from_totals(parts))
 
+    # Both models score at once. BM25's errors are stored as soon as they are known.
     results = ResultsTable(spark, f"{output_dir}/results")
-    _evaluate(results, "bm25", queries, lambda: Bm25(index_by(whitespace_terms)))
-    _evaluate(results, "em1", queries, lambda: TfIdf(index_by(word_terms)))
+    bm25 = Evaluation(results, "bm25", lambda: Bm25(index_by(whitespace_terms)))
+    tfidf = Evaluation(results, "em1", lambda: TfIdf(index_by(word_terms)))
+    _, tfidf_errors = at_once(spark, lambda: bm25.run(queries), lambda: tfidf.score(queries))
+    errors = tfidf.store(tfidf_errors)
 
-    errors = results.read(MODELS)
-    log.info("Exported the results to %s", write_csv(errors, f"{output_dir}/results_csv"))
-    means = (f"{model}_mean" for model in MODELS)
-    return comparison(errors).select("row_id", "query_index", "offering_id", *map(error_column, MODELS), *means)
+    folder, report = at_once(
+        spark, lambda: write_csv(errors, f"{output_dir}/results_csv"), lambda: comparison(errors)
+    )
+    log.info("Exported the results to %s", folder)
+    return report
 
 
-def evaluate_bm25_resumable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_bm25_resumable(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score the queries that BM25 has not finished, and merge their errors into the results."""
     inputs = Inputs(spark, data_dir)
     results = open_results(inputs, output_dir)
-    return _evaluate(results, "bm25", inputs.queries(), lambda: Bm25(inputs.bm25_index()))
+    return Evaluation(results, "bm25", lambda: Bm25(inputs.bm25_index())).run(inputs.queries())
 
 
-def evaluate_tfidf_resumable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_tfidf_resumable(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score the queries that TF-IDF has not finished, and merge their errors into the results."""
     inputs = Inputs(spark, data_dir)
     results = open_results(inputs, output_dir)
-    return _evaluate(results, "em1", inputs.queries(), lambda: TfIdf(inputs.tfidf_index()))
+    return Evaluation(results, "em1", lambda: TfIdf(inputs.tfidf_index())).run(inputs.queries())
 
 
 def pending_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,32 +121,17 @@ def attach_query_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each query the mean ratings of its own place, against which its matches are graded."""
     inputs = Inputs(spark, data_dir)
     rated = ranking.attach_query_ratings(inputs.queries(), stage(inputs.means()))
-    means = (f"own_ratings[{i}] AS {aspect}" for i, aspect in enumerate(ASPECTS))
-    return rated.selectExpr("row_id", "offering_id", "text", *means)
+    return rated.select("row_id", "offering_id", "text", *ASPECTS)
 
 
 def candidate_rating_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every possible recommendation for every query, so a lookup can rate any ranker."""
     inputs = Inputs(spark, data_dir)
-    return ranking.grade_all_candidates(inputs.queries(), stage(inputs.means()))
+    return ranking.grade_all_candidates(inputs.queries(), inputs.means())
 
 
 def open_results(inputs: Inputs, output_dir: str | None) -> ResultsTable:
     """The results under ``output_dir``. They start from ``prior_results``, or empty without it."""
-    spark = inputs.spark
-    prior = inputs.results() if exists(spark, table_path(inputs.data_dir, "prior_results")) else None
-    return ResultsTable(spark, f"{output_folder(spark, output_dir)}/results", prior)
-
-
-def _evaluate(
-    results: ResultsTable, model: str, queries: DataFrame, build: Callable[[], Bm25 | TfIdf]
-) -> DataFrame:
-    """Finish one model's evaluation, building it only if there is work, and log its mean error."""
-    results.evaluate(model, queries, lambda pending: build().recommend(pending))
-    stored = results.read([model])
-    summary = mean_errors(stored, [model]).first()
-    if summary.n:
-        log.info("Mean %s error over %d queries: %.6f", model, summary.n, summary.mean_mse)
-    else:
-        log.info("No %s errors are stored", model)
-    return stored
+    has_prior = exists(inputs.spark, table_path(inputs.data_dir, "prior_results"))
+    root = f"{output_folder(inputs.spark, output_dir)}/results"
+    return ResultsTable(inputs.spark, root, inputs.table("prior_results") if has_prior else None)

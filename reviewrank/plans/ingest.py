@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from reviewrank.operators.deliveries import REQUIRED_COLUMNS, parse_deliveries
 from reviewrank.operators.joins import spread
-from reviewrank.sources.csv import read_export, write_csv
+from reviewrank.operators.ordering import number_in_file_order
+from reviewrank.schemas import TABLES
+from reviewrank.sources.csv import read_export, scan_csv, write_csv
 from reviewrank.sources.scratch import output_folder, stage
 from reviewrank.sources.store import Store
-from reviewrank.sources.tables import read_table
+from reviewrank.sources.tables import create_table, read_table
 
 
-def ingest_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_review_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load delivered CSV files into a typed table, and quarantine the unreadable records.
 
     ``(file_id, record_no)`` keeps the order of delivery. A rerun loads only files it has not seen.
@@ -30,12 +34,34 @@ def ingest_review_files(spark: SparkSession, data_dir: str, output_dir: str | No
             "files": deliveries.select("file_id"),
         }
     )
-    accepted = store.read("accepted").select(*position, F.lit(True).alias("accepted"), *REQUIRED_COLUMNS)
-    rejected = store.read("quarantine").select(*position, F.lit(False).alias("accepted"))
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    accepted, rejected = store.read_together("accepted", "quarantine")
+    return (
+        rejected.select(*position, F.lit(False).alias("accepted"))
+        .unionByName(accepted.withColumn("accepted", F.lit(True)), allowMissingColumns=True)
+        .select(*position, "accepted", *REQUIRED_COLUMNS)
+    )
+
+
+def import_reviews_csv(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Create the ``reviews`` table from a well-formed CSV file, or from a folder of them.
+
+    ``review_id`` numbers the records in file order. An existing table is never replaced.
+    """
+    records = scan_csv(spark, source, TABLES["reviews"]).drop("review_id")
+    return create_table(number_in_file_order(records, "review_id"), data_dir, "reviews")
+
+
+def import_results_csv(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Create the ``prior_results`` table from exported results, so that evaluations resume there.
+
+    The file may lack a model's column. An existing table is never replaced.
+    """
+    return create_table(scan_csv(spark, source, TABLES["prior_results"]), data_dir, "prior_results")
 
 
-def export_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_reviews_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export all reviews as CSV, superseding any earlier export, and return what the files hold.
 
     Every value survives the trip, except that an empty string comes back as null.

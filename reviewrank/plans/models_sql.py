@@ -1,6 +1,7 @@
 """DuckDB SQL for the jobs in ``models``."""
 
 from reviewrank.plans.bm25_sql import bm25_ctes
+from reviewrank.plans.places_sql import RATING_BASELINES
 from reviewrank.plans.profiles_sql import PROFILE_CTES
 from reviewrank.plans.text_sql import WHITESPACE_TERMS, cleaned
 from reviewrank.plans.tfidf_sql import tfidf_ctes
@@ -74,3 +75,15 @@ SELECT offering_id, n_reviews, dl,
        count(*) FILTER (bm25 <= 10) AS bm25_listed, count(*) FILTER (bm25 = 1) AS bm25_first,
        count(*) FILTER (em1 <= 10) AS em1_listed, count(*) FILTER (em1 = 1) AS em1_first
 FROM places LEFT JOIN both_ranks ON match_id = offering_id GROUP BY offering_id, n_reviews, dl"""
+
+MODEL_LIFT = f"""{_RANKINGS},
+answers AS (
+    FROM rankings JOIN ({RATING_BASELINES}) USING (offering_id)
+    WHERE match_rank = 1 AND mse IS NOT NULL),
+averages AS (
+    SELECT model_name, count(mse) AS n, avg(mse) AS mean_mse, avg(random_mse) AS random_mse,
+           avg(best_mse) AS best_mse
+    FROM models LEFT JOIN answers USING (model_name) GROUP BY model_name)
+SELECT *, CASE WHEN random_mse - best_mse > 1e-9
+               THEN (random_mse - mean_mse) / (random_mse - best_mse) END AS lift
+FROM averages"""

@@ -21,7 +21,9 @@ def build_place_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_profiles(profile_parts(reviews))
 
 
-def materialize_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def materialize_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the cleaned profiles that both recommenders search, or reuse complete stored ones."""
     parts = stored_profile_parts(Inputs(spark, data_dir), output_folder(spark, output_dir))
     return assemble_profiles(parts).drop("n_reviews")

@@ -13,9 +13,7 @@ PERCENTILES = (25, 50, 75, 90, 99)
 
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give both models' errors by query index, with each model's mean, ready to be charted."""
-    report = statistics.comparison(_results(spark, data_dir, output_dir))
-    means = (f"{model}_mean" for model in MODELS)
-    return report.select("row_id", "query_index", *map(error_column, MODELS), *means)
+    return statistics.comparison(_results(spark, data_dir, output_dir).drop("offering_id"))
 
 
 def mean_mse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,22 +21,30 @@ def mean_mse(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return statistics.mean_errors(_results(spark, data_dir, output_dir))
 
 
-def mse_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mse_distribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Describe the spread of each model's errors exactly, since a few large ones sway the mean."""
     return statistics.distribution(_results(spark, data_dir, output_dir))
 
 
-def approx_mse_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_mse_quantiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate the quartiles and the upper tail of each model's errors in one pass."""
     return statistics.approximate_quantiles(_results(spark, data_dir, output_dir), PERCENTILES)
 
 
-def paired_model_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def paired_model_test(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Tell whether TF-IDF really beats BM25: wins, ties and a paired t statistic."""
     return statistics.paired_test(_results(spark, data_dir, output_dir))
 
 
-def bootstrap_model_difference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bootstrap_model_difference(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Put a 95% bootstrap interval on the gap between the two models' mean errors."""
     return statistics.bootstrap_gap(_results(spark, data_dir, output_dir))
 

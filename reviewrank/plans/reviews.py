@@ -58,8 +58,9 @@ def sample_queries(
 def rating_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reviews and places for each set of aspects that guests rate."""
     reviews = with_stars(read_table(spark, data_dir, "reviews"))
-    key_set = F.concat_ws("|", F.sort_array(F.map_keys("stars")))
-    return reviews.groupBy(F.col("stars").isNotNull().alias("well_formed"), key_set.alias("key_set")).agg(
+    well_formed = F.col("stars").isNotNull().alias("well_formed")
+    key_set = F.concat_ws("|", F.sort_array(F.map_keys("stars"))).alias("key_set")
+    return reviews.groupBy(well_formed, key_set).agg(
         F.count("*").alias("n_reviews"), F.count_distinct("offering_id").alias("n_places")
     )
 

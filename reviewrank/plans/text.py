@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.functions.text import keep_alphabetic, tokens, word_terms, words
-from reviewrank.operators.cleaning import remove_stop_words
+from reviewrank.operators.cleaning import Cleaner, default_stop_words, remove_stop_words
 from reviewrank.operators.joins import bucket, lookup
+from reviewrank.operators.statistics import summarize_groups
 from reviewrank.plans.inputs import Inputs
-from reviewrank.sources.scratch import stage
+from reviewrank.sources.scratch import output_folder, stage
+from reviewrank.sources.tables import create_table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -23,15 +25,13 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     tokenized = inputs.reviews().select("review_id", tokens("text").alias("tokens"))
     alphabetic = tokenized.withColumn("words", keep_alphabetic("tokens"))
-    return remove_stop_words(alphabetic, inputs.table("stop_words"), "words", "content_words")
+    return remove_stop_words(alphabetic, inputs.table("stop_words"), "review_id")
 
 
 def lemmatize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every content word of the reviews to its noun lemma, and count its uses."""
     inputs = Inputs(spark, data_dir)
-    each_word = inputs.reviews().select(F.explode(words("text")).alias("word"))
-    vocabulary = each_word.groupBy("word").agg(F.count("*").alias("n_uses"))
-    return inputs.cleaner().lemmatize(vocabulary).select("word", "lemma", "n_uses")
+    return inputs.cleaner().lemmatize(_vocabulary(inputs)).select("word", "lemma", "n_uses")
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,26 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def derive_word_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_uses: int = 5
+) -> DataFrame:
+    """Create the three word lists under ``output_dir``, for a corpus that comes without them.
+
+    The stop words are common English ones, and there are no irregular forms. In place of a
+    dictionary, the lexicon has every other word that the reviews use ``min_uses`` times, so it can
+    merge too much: ``news`` becomes ``new``. Returns the lexicon.
+    """
+    output_dir = output_folder(spark, output_dir)
+    stop_words = create_table(default_stop_words(spark), output_dir, "stop_words")
+    no_forms = stop_words.selectExpr("word AS form", "word AS lemma").limit(0)
+    create_table(no_forms, output_dir, "noun_exceptions")
+    common = _vocabulary(Inputs(spark, data_dir)).where(F.col("n_uses") >= min_uses)
+    nouns = Cleaner.from_stop_words(stop_words).lemmatize(common).select("word")
+    return create_table(nouns, output_dir, "noun_lexicon")
+
+
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct raw terms per place and overall, to size an index before building it."""
+    """Estimate the distinct raw terms per place and overall, to size an index beforehand."""
     reviews = Inputs(spark, data_dir).reviews().where("offering_id IS NOT NULL")
     each_term = reviews.select("offering_id", F.explode_outer(word_terms("text")).alias("term"))
     places = stage(
@@ -55,16 +73,19 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     merged = F.hll_union_agg("sketch")
     groups = places.groupBy(bucket("offering_id", _MERGE_GROUPS)).agg(merged.alias("sketch"))
-    corpus_terms = groups.agg(F.hll_sketch_estimate(merged)).scalar()
-    n_terms = F.hll_sketch_estimate("sketch")
-    return places.select("offering_id", "n_uses", n_terms.alias("n_terms"), corpus_terms.alias("corpus_terms"))
+    return places.select(
+        "offering_id",
+        "n_uses",
+        F.hll_sketch_estimate("sketch").alias("n_terms"),
+        groups.agg(F.hll_sketch_estimate(merged)).scalar().alias("corpus_terms"),
+    )
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the terms with at least ``share`` of all uses, as candidates for a stop list.
 
     One pass fills sketches of fixed size, so the vocabulary is never shuffled. They overcount by
-    less than a quarter of ``share``: no frequent term is missed, and none under half of it is listed.
+    under a quarter of ``share``: no frequent term is missed, and none below half of it is listed.
     """
     inputs = Inputs(spark, data_dir)
     tracked = ceil(16 / share)
@@ -72,15 +93,26 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, share: float = 0.0
         (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
         F.explode(word_terms("text")).alias("term"),
     )
-    groups = each_term.groupBy("group").agg(
-        F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch")
+    # Spark cannot merge zero sketches, so group 0 is there even if no review has a term.
+    groups = summarize_groups(
+        each_term,
+        {"group": [0]},
+        F.expr("count(term) AS total"),
+        F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"),
     )
+    merged = f"approx_top_k_combine(sketch, {tracked}) AS merged"
     frequent = (
-        groups.selectExpr("sum(total) AS total", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)}))")
-        .where(F.col("count") >= 0.75 * share * F.col("total"))
+        groups.selectExpr("sum(total) AS total", merged)
+        .selectExpr("total", f"inline(approx_top_k_estimate(merged, {ceil(2 / share)}))")
+        .where(f"item IS NOT NULL AND count >= {0.75 * share}D * total")
         .selectExpr("item AS term", "count AS n_uses")
     )
     stop_words = inputs.table("stop_words").selectExpr("word AS term", "true AS is_stop_word")
     marked = lookup(frequent, stop_words.distinct(), "term", "left", bound=stop_words)
     return marked.fillna({"is_stop_word": False})
+
+
+def _vocabulary(inputs: Inputs) -> DataFrame:
+    """``(word, n_uses)`` over all reviews, stop words included."""
+    each_word = inputs.reviews().select(F.explode(words("text")).alias("word"))
+    return each_word.groupBy("word").agg(F.count("*").alias("n_uses"))

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -37,6 +36,10 @@ LIMITS = {
     "tilePlaces": 4096,
     "tilePostings": 1_200_000,
     "tileQueryTerms": 500_000,
+    # Up to this many places an exact search costs less than choosing candidates for a rough one.
+    "exactPlaces": 32_768,
+    # The places that an approximate search scores for every query, before it raises its effort.
+    "hubPlaces": 4096,
     # The most places in a cell of the search for the nearest ratings.
     "cellPlaces": 1024,
     # The rows of a sparse matrix whose products one task adds up.
@@ -62,11 +65,17 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``action`` on a handful of items at once, so one's last tasks overlap another's first."""
-    items = list(items)
-    with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run a few independent steps concurrently, so one's last tasks overlap another's first.
+
+    All steps run to their end even if one fails. They share the caller's job group and scope.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Apply ``action`` to a few items ``at_once``."""
+    return at_once(spark, *(partial(action, item) for item in items))

@@ -1,38 +1,36 @@
 """CSV files with a header and free text: quoted line breaks, doubled quotes, no escapes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewrank.sources.store import Store
 
-# Spark's defaults would treat backslashes as escapes and trim spaces when writing.
+# Spark's defaults would treat backslashes and NULs as escapes, and trim spaces when writing.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def scan_csv(spark: SparkSession, path: str, schema: str | StructType, **options) -> DataFrame:
-    """Read the declared columns from CSV files that share one header.
+def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the declared columns from a CSV file, or from a folder of files with the same header.
 
-    Columns are found by name, so their order does not matter and others are ignored. A declared
-    column that the header lacks is null, and so is every empty field. A broken record or a value
-    of the wrong type fails the job.
+    Columns are found by name, in any case and order, and others are ignored. A declared column
+    that the header lacks is null, and so is every empty field. A value of the wrong type fails the
+    job. Fields may span lines, so each file is read by one task.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    raw = raw.options(**options).csv(path)
-    present = {name.lower() for name in raw.columns}
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return raw.select(
-        (raw[field.name] if field.name.lower() in present else F.lit(None))
-        .cast(field.dataType)
-        .alias(field.name)
-        for field in fields
+    raw = _reader(spark).csv(path)
+    present = {name.lower(): raw[i] for i, name in enumerate(raw.columns)}
+    columns = (
+        present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(schema)
     )
+    return raw.select(*columns)
 
 
 def write_csv(table: DataFrame, root: str) -> str:
@@ -49,5 +47,8 @@ def write_csv(table: DataFrame, root: str) -> str:
 def read_export(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
     """Read the current version of what ``write_csv`` exported under ``root``."""
     current = Store(spark, root).live_versions()[-1]
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(current.path, schema, lineSep="\n")
+    return _reader(spark).csv(current.path, schema, lineSep="\n")
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)

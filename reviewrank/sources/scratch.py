@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewrank.sources.files import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local mode may go without one."""
@@ -37,6 +44,7 @@ def stage(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
+    _staged_in_scope.get([]).append(path)
     return spark.read.schema(schema or frame.schema).parquet(path)
 
 
@@ -53,6 +61,23 @@ def stage_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
     return staged, measured.n
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``stage`` wrote inside this block, and nothing else.
+
+    Outside a scope staged tables stay, like Spark's checkpoints, as a result may still need them.
+    """
+    staged = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for own_folder in staged:
+            system, location = resolve(spark, own_folder)
+            system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or a new one in the shared folder if none is given."""
     return output_dir or new_folder(spark, "output")

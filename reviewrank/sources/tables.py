@@ -16,6 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write a new input table and read it back. It is an error if the table exists."""
+    rows.write.parquet(table_path(data_dir, name))
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, with its declared schema, in bounded batches."""
     batch_bytes = setting(spark, "bytesPerBatch")

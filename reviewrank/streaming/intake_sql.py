@@ -1,4 +1,4 @@
-"""DuckDB SQL for the tables that the streams in ``reviews`` end with."""
+"""DuckDB SQL for the tables that the streams in ``intake`` end with."""
 
 from reviewrank.plans.reviews_sql import KEPT_CTES
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the tables that the streams in ``results`` end with."""
+"""DuckDB SQL for the tables that the streams in ``measurements`` end with."""
 
 DAILY_MODEL_ERRORS = """
 SELECT model_name, make_timestamp(epoch_us(finished_at))::DATE AS finished_on,

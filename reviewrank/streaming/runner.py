@@ -48,7 +48,9 @@ def run_stream(
         write(stream.sparkSession.createDataFrame([], stream.schema), None)
 
 
-def maintain_aggregate(aggregate: DataFrame, table: KeyedTable, interval: str | None = None) -> DataFrame:
+def maintain_aggregate(
+    aggregate: DataFrame, table: KeyedTable, interval: str | None = None
+) -> DataFrame:
     """Keep a table equal to a streaming aggregate by writing the groups that each batch changes.
 
     There is no watermark, since a row counts however late it comes; the state is one row per group.

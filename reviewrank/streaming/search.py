@@ -10,7 +10,7 @@ from reviewrank.operators.profiles import add_up_totals, means_from_totals, rati
 from reviewrank.operators.ranking import ANSWER
 from reviewrank.operators.reviews import placed_reviews
 from reviewrank.plans.inputs import Inputs
-from reviewrank.sources.scratch import output_folder
+from reviewrank.sources.scratch import output_folder, scratch_scope, stage
 from reviewrank.sources.store import Store
 from reviewrank.sources.tables import stream_table
 from reviewrank.streaming.runner import run_stream
@@ -29,7 +29,7 @@ def stream_term_index(
 
     def add_counts(batch: DataFrame, batch_id: int | None) -> None:
         reviews = placed_reviews(spread(batch))
-        postings = count_terms(cleaner.lemmas(reviews.select("offering_id", "text")), whitespace_terms)
+        postings = count_terms(cleaner.lemmas(reviews), whitespace_terms)
         totals = reviews.groupBy("offering_id").agg(*rating_totals())
         store.append({"postings": postings, "ratings": totals}, batch_id)
         if store.needs_compaction():
@@ -60,7 +60,9 @@ def stream_recommend_bm25(
     store = Store(spark, f"{output_dir}/answers")
 
     def answer(queries: DataFrame, batch_id: int | None) -> None:
-        store.append({"answers": model.recommend(queries).selectExpr(*ANSWER)}, batch_id)
+        with scratch_scope(spark):
+            answers = model.recommend(stage(queries))
+            store.append({"answers": answers.selectExpr(*ANSWER)}, batch_id)
 
     run_stream(stream_table(spark, data_dir, "eval_queries"), store, answer, interval=interval)
     return store.read("answers")

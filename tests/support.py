@@ -1,17 +1,31 @@
 """Helpers for building small inputs and comparing tables."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from reviewrank.functions.text import Splitter
+from reviewrank.operators.index import TermIndex, count_terms
 from reviewrank.schemas import ASPECTS, TABLES
 
+# Limits under which even a few rows take the plans meant for tables too large to broadcast.
+LARGE_DATA_LIMITS = {
+    "broadcastBytes": -1,
+    "rowsPerSalt": 3,
+    "tilePlaces": 7,
+    "tileQueryTerms": 40,
+    "cellPlaces": 16,
+    "matrixBlockRows": 32,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -40,14 +54,31 @@ def review(review_id, place, text="", ratings=stars(3), posted_at=None) -> tuple
     return (review_id, place, ratings, None, text, posted_at)
 
 
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    """Rows under a schema such as ``"id bigint, text string"``."""
+    declared = map(str.split, schema.split(","))
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in declared)
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of known size that needs no Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def index_of(spark: SparkSession, documents: dict[int, str], split: Splitter) -> TermIndex:
+    """An index of texts that are clean already, for places without ratings."""
+    texts = frame(spark, list(documents.items()), "offering_id bigint, text string")
+    places = texts.selectExpr("offering_id", "bigint(length(text)) AS n_reviews")
+    return TermIndex.build(count_terms(texts, split), places)
+
+
 def add_file(folder: Path | str, table: str, rows: list[tuple]) -> None:
     """Add one Parquet file to an input table."""
-    fields = [field.split() for field in TABLES[table].split(", ")]
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    name = f"part-{len(list(target.iterdir())):04d}.parquet"
+    pq.write_table(arrow_table(rows, TABLES[table]), target / name)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -72,6 +103,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def as_rows(table: DataFrame | pa.Table | list) -> list[tuple]:
     """Any kind of table as a list of tuples."""
     if isinstance(table, DataFrame):
@@ -90,9 +128,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(left) == len(right)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Check a job's columns, types and rows against DuckDB."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)
