@@ -4,6 +4,7 @@ The centers are a table keyed by term, so they can be as wide as the vocabulary.
 checks what it promises: no cluster is empty, and almost no place has a closer center than its own.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import comparable
 from reviewrank.operators.joins import lookup
+from reviewrank.operators.ordering import top_k
 from reviewrank.sources.scratch import stage_and_count, stage_and_measure
 
 # Distances to a center, from a vector's dot product with it and the two squared lengths.
@@ -30,6 +32,10 @@ _SAME = 1e-11
 
 _MAX_PASSES = 200
 
+# Seeds are chosen among this many places per cluster, by this many of each one's terms.
+_POOL_PER_SEED = 8
+_OUTLINE_TERMS = 200
+
 
 def cluster_dense(places: DataFrame, columns: Sequence[str], k: int, seed: int = 42) -> DataFrame:
     """Euclidean ``Clustering`` of a few numeric columns, started from MLlib's faster k-means."""
@@ -37,7 +43,7 @@ def cluster_dense(places: DataFrame, columns: Sequence[str], k: int, seed: int =
     entries = vectors.selectExpr("offering_id", "posexplode(x) AS (term, weight)")
     clustering = Clustering(entries, k, SQUARED_DISTANCE)
     if n_places <= k:
-        return clustering.from_seeds(seed)
+        return clustering.from_seeds()
     features = vectors.withColumn("features", array_to_vector("x"))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster").fit(features)
     return clustering.from_members(model.transform(features).select("offering_id", "cluster"))
@@ -55,16 +61,18 @@ class Clustering:
     k: int
     distance: str
 
-    def from_seeds(self, seed: int = 42) -> DataFrame:
-        """Start with ``k`` places, drawn by a seeded hash, as the centers."""
-        seeds = (
-            self.entries.select("offering_id")
-            .distinct()
-            .orderBy(F.xxhash64(F.lit(seed), "offering_id"))
-            .limit(self.k)
-            .selectExpr("sort_array(collect_list(offering_id)) AS drawn")
-        )
-        return self.from_members(seeds.selectExpr("posexplode(drawn) AS (cluster, offering_id)"))
+    def from_seeds(self) -> DataFrame:
+        """Start from ``k`` places that have many terms and little in common with each other.
+
+        Random seeds are mostly places with a handful of words, which attract nobody.
+        """
+        sizes = self.entries.groupBy("offering_id").count()
+        pool = sizes.orderBy(F.desc("count"), "offering_id").limit(_POOL_PER_SEED * self.k)
+        in_pool = self.entries.join(F.broadcast(pool), "offering_id", "semi")
+        outlines = top_k(in_pool, ["offering_id"], _OUTLINE_TERMS, "weight", "term").drop("rank")
+        seeds = F.lit(_far_apart(outlines.collect(), self.k)).cast("array<bigint>")
+        one_row = self.entries.sparkSession.range(1, numPartitions=1)
+        return self.from_members(one_row.select(F.posexplode(seeds)).toDF("cluster", "offering_id"))
 
     def from_members(self, members: DataFrame) -> DataFrame:
         """Start with the means of the given ``(offering_id, cluster)`` as the centers."""
@@ -144,6 +152,21 @@ class Clustering:
         return f"array({', '.join(f'count_if({column} = {c})' for c in range(self.k))}) AS sizes"
 
 
+def _far_apart(entries: Sequence[Row], k: int) -> list[int]:
+    """Up to ``k`` of a few vectors' ids, each the least like those chosen before it."""
+    vectors = defaultdict(dict)
+    for entry in entries:
+        vectors[entry.offering_id][entry.term] = entry.weight
+    likeness, chosen = dict.fromkeys(sorted(vectors), 0.0), []
+    while likeness and len(chosen) < k:
+        chosen.append(min(likeness, key=likeness.get))
+        del likeness[chosen[-1]]
+        for place in likeness:
+            dot = sum(w * vectors[place].get(term, 0) for term, w in vectors[chosen[-1]].items())
+            likeness[place] = max(likeness[place], dot)
+    return chosen
+
+
 def _has_settled(sizes: list[int], outcome: Row) -> bool:
     """Whether clusters of these sizes are final, given the outcome of a pass over them."""
     could_fill_more = not all(sizes) and outcome.worst > _SAME

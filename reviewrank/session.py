@@ -35,7 +35,7 @@ LIMITS = {
     # What one tile of a bulk search takes on. Together these need a few hundred MB per task.
     "tilePlaces": 4096,
     "tilePostings": 1_200_000,
-    "tileQueryTerms": 500_000,
+    "tileQueryTerms": 1_000_000,
     # Up to this many places an exact search costs less than choosing candidates for a rough one.
     "exactPlaces": 32_768,
     # The places that an approximate search scores for every query, before it raises its effort.

@@ -31,13 +31,14 @@ WORKED_EXAMPLE = {
 }
 
 _BIG = 2**63 - 1
+_OFF_SCALE = stars(4.5, 0, -1, 10, 3, 3, 3)
 _NO_ROOMS = stars(4, 4, 4, 4, 4, 4, None)
 
 # Nulls, copies, extreme ids and places that are empty in one way or another.
 ODD_ROWS = {
     "reviews": [
         review(-9, -4, "The POOLS, the beaches... and geese!", stars(5), utc(2023, 11, 30, 23, 59)),
-        review(_BIG, -4, "pool\u00a0pool\r\nspa b", stars(4.5, 0, -1, 10, 3, 3, 3), utc(2023, 12, 1)),
+        review(_BIG, -4, "pool\u00a0pool\r\nspa b", _OFF_SCALE, utc(2023, 12, 1)),
         review(2, -4, None, stars(None)),
         review(3, 7, "quiet room; passersby", stars(2), utc(2023, 12, 24)),
         review(4, 7, "", stars(1), utc(2023, 12, 31, 23)),
