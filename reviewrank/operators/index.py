@@ -9,7 +9,7 @@ from reviewrank.functions.scoring import okapi_idf
 from reviewrank.functions.text import Splitter
 from reviewrank.operators.joins import is_small, lookup, stored_bytes, with_key_in
 from reviewrank.operators.ranking import exclude_own_place
-from reviewrank.session import at_once, parallelism
+from reviewrank.session import at_once, parallelism, shuffle_partitions
 from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure
 from reviewrank.sources.store import Store
 
@@ -114,6 +114,10 @@ class TermIndex:
         """An index of the same places under other term counts."""
         return self._complete(stage(postings), self.places, self.n_places)
 
+    def split_by(self, split: Splitter) -> "TermIndex":
+        """The index of the same text under a finer term rule."""
+        return self.with_postings(resplit(self.postings, split))
+
     def with_df(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``df``, the number of places that hold each row's ``term``."""
         return lookup(rows, self.terms.drop("n_uses"), "term", how, bound=self.terms, load="df")
@@ -156,9 +160,10 @@ class TermIndex:
         if not is_small(asking):
             return held
         # With a candidate's few asked terms side by side in one task, its sums need no shuffle.
-        n_tasks = stored_bytes(self.postings) // _POSTING_BYTES_PER_TASK
-        together = held.repartition(max(n_tasks, parallelism(held.sparkSession)), "candidate_id")
-        return together.sortWithinPartitions("candidate_id")
+        spark = held.sparkSession
+        by_size = stored_bytes(self.postings) // _POSTING_BYTES_PER_TASK
+        n_tasks = max(parallelism(spark), min(by_size, shuffle_partitions(spark)))
+        return held.repartition(n_tasks, "candidate_id").sortWithinPartitions("candidate_id")
 
 
 def shared_terms(holders: DataFrame, asking: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import SCORE_DECIMALS, comparable
 from reviewrank.operators.joins import lookup
+from reviewrank.session import shuffle_partitions
 from reviewrank.sources.scratch import stage
 
 
@@ -37,7 +38,7 @@ def running_totals(rows: DataFrame, key: str, counts: Mapping[str, Column]) -> D
     the keys into one even range per shuffle partition; each range is summed in its own task,
     starting from the total of the ranges before it.
     """
-    n_ranges = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_ranges = max(2, shuffle_partitions(rows.sparkSession))
     shares = [i / n_ranges for i in range(1, n_ranges)]
     cuts = sorted(set(rows.approxQuantile(key, shares, 0.1 / n_ranges)))
     ranged = rows.withColumn("key_range", _range_of(F.col(key), cuts))

@@ -16,7 +16,7 @@ from reviewrank.sources.scratch import stage
 log = logging.getLogger(__name__)
 
 # The search stops when no wanted vector leaves a larger relative residual.
-_RESIDUAL = 0.07
+_RESIDUAL = 0.02
 _MAX_BLOCKS = 16
 
 # Squared lengths below this, relative to the largest, are rounding noise.

@@ -18,7 +18,6 @@ from reviewrank.operators.statistics import summarize_groups
 from reviewrank.plans.inputs import Inputs
 from reviewrank.session import side_by_side
 from reviewrank.sources.scratch import output_folder, stage
-from reviewrank.sources.store import Store
 
 K1_GRID = (0.9, 1.5, 2.1)
 B_GRID = (0.4, 0.75, 1.0)
@@ -27,10 +26,11 @@ B_GRID = (0.4, 0.75, 1.0)
 def build_bm25_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the index that BM25 queries share, and return its term counts with place lengths."""
-    store = Store(spark, f"{output_folder(spark, output_dir)}/bm25_index")
-    Inputs(spark, data_dir).bm25_index().save(store)
-    index = TermIndex.load(store)
+    """Store the index that BM25 queries share, and return its term counts with place lengths.
+
+    If ``output_dir`` is the data folder, all search jobs use this index until the tables change.
+    """
+    index = Inputs(spark, data_dir).store_bm25_index(output_folder(spark, output_dir))
     return index.by_place(index.postings, index.lengths)
 
 
@@ -130,7 +130,7 @@ def cleaning_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def only_words() -> tuple[TermIndex, DataFrame]:
         joined = queries.withColumn("text", F.array_join(words("text"), " "))
-        return raw.with_postings(resplit(raw.postings, words)), joined
+        return raw.split_by(words), joined
 
     def cleaned_by(cleaner: Cleaner) -> tuple[TermIndex, DataFrame]:
         lemmas = cleaner.lemmatize(each_word).withColumnRenamed("lemma", "term")

@@ -1,6 +1,7 @@
 """What many jobs start from: the input tables, and the indexes derived from them."""
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,12 @@ from reviewrank.operators.joins import spread
 from reviewrank.operators.profiles import aspect_means
 from reviewrank.operators.results import nan_as_null
 from reviewrank.operators.reviews import filter_exact_aspects, placed_reviews
-from reviewrank.sources.tables import read_table
+from reviewrank.sources import files
+from reviewrank.sources.store import Store
+from reviewrank.sources.tables import read_table, table_path
+
+_WORD_LISTS = ("stop_words", "noun_lexicon", "noun_exceptions")
+_INDEX = "bm25_index"
 
 
 @dataclass(frozen=True)
@@ -48,17 +54,39 @@ class Inputs:
 
     def cleaner(self) -> Cleaner:
         """The cleaner for the three word lists."""
-        lists = map(self.table, ("stop_words", "noun_lexicon", "noun_exceptions"))
-        return Cleaner.from_word_lists(*lists)
+        return Cleaner.from_word_lists(*map(self.table, _WORD_LISTS))
 
     def bm25_index(self) -> TermIndex:
-        """Build the index of the cleaned profiles under BM25's term rule."""
-        return self._index(whitespace_terms)
+        """The index of the cleaned profiles under BM25's term rule.
 
-    def tfidf_index(self) -> TermIndex:
-        """Build the index of the cleaned profiles under TF-IDF's term rule."""
-        return self._index(word_terms)
+        One that is stored in the data folder for the current tables is used; else it is built.
+        """
+        return self._stored_index() or self._build_index(whitespace_terms)
 
-    def _index(self, split: Splitter) -> TermIndex:
+    def tfidf_index(self) -> TermIndex:
+        """Likewise under TF-IDF's term rule, whose counts follow from those of a stored index."""
+        stored = self._stored_index()
+        return stored.split_by(word_terms) if stored else self._build_index(word_terms)
+
+    def store_bm25_index(self, folder: str) -> TermIndex:
+        """The index of the current tables under ``folder``, stored first if it is not there."""
+        store = self._index_store(folder)
+        if not store.exists():
+            self.bm25_index().save(store)
+        return TermIndex.load(store)
+
+    def _index_store(self, folder: str) -> Store:
+        """A store named after the state of the tables, so that a stale index is never found."""
+        paths = (table_path(self.data_dir, name) for name in ("reviews", *_WORD_LISTS))
+        stamps = repr([files.change_stamp(self.spark, path) for path in paths])
+        return Store(self.spark, f"{folder}/{_INDEX}/{sha256(stamps.encode()).hexdigest()[:16]}")
+
+    def _stored_index(self) -> TermIndex | None:
+        if not files.exists(self.spark, f"{self.data_dir}/{_INDEX}"):
+            return None
+        store = self._index_store(self.data_dir)
+        return TermIndex.load(store) if store.exists() else None
+
+    def _build_index(self, split: Splitter) -> TermIndex:
         lemmas = self.cleaner().lemmas(self.placed_texts())
         return TermIndex.build(count_terms(lemmas, split), self.means())

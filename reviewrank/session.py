@@ -65,6 +65,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run a few independent steps concurrently, so one's last tasks overlap another's first.
 

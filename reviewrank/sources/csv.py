@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewrank.sources.store import Store
 
@@ -24,7 +24,9 @@ def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     that the header lacks is null, and so is every empty field. A value of the wrong type fails the
     job. Fields may span lines, so each file is read by one task.
     """
-    raw = _reader(spark).csv(path)
+    # Spark invents a name for an unnamed index column, and then fails its own check of the header.
+    header = ["" if name == "_c0" else name for name in _reader(spark).csv(path).columns]
+    raw = _reader(spark).csv(path, StructType([StructField(name, StringType()) for name in header]))
     present = {name.lower(): raw[i] for i, name in enumerate(raw.columns)}
     columns = (
         present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)

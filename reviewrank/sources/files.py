@@ -23,6 +23,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def change_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The total size, file count and modification time of a file or folder."""
+    system, location = resolve(spark, path)
+    content, status = system.getContentSummary(location), system.getFileStatus(location)
+    return content.getLength(), content.getFileCount(), status.getModificationTime()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = resolve(spark, path)

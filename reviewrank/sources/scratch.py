@@ -43,7 +43,8 @@ def stage(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
-    frame.write.parquet(path)
+    # Without dictionary encoding, a table of many copies cannot pass for a small one.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     _staged_in_scope.get([]).append(path)
     return spark.read.schema(schema or frame.schema).parquet(path)
 

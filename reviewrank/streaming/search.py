@@ -53,10 +53,7 @@ def stream_recommend_bm25(
 ) -> DataFrame:
     """Answer queries as they arrive from the stored BM25 index, which is built first if need be."""
     output_dir = output_folder(spark, output_dir)
-    index_store = Store(spark, f"{output_dir}/bm25_index")
-    if not index_store.exists():
-        Inputs(spark, data_dir).bm25_index().save(index_store)
-    model = Bm25(TermIndex.load(index_store))
+    model = Bm25(Inputs(spark, data_dir).store_bm25_index(output_dir))
     store = Store(spark, f"{output_dir}/answers")
 
     def answer(queries: DataFrame, batch_id: int | None) -> None:

@@ -128,7 +128,7 @@ def test_imported_reviews_are_numbered_in_file_order(spark, tmp_path, line_end):
     bodies = [f'review {i}, "quoted"\nsecond line\\' for i in range(30)]
     for name, share in {"a.csv": bodies[:4], "b.csv": bodies[4:25], "c.csv": bodies[25:]}.items():
         with (source / name).open("w", newline="") as file:
-            records = [("text", "author", "offering_id"), *((body, "guest", 7) for body in share)]
+            records = [("", "text", "offering_id"), *(("unused", body, 7) for body in share)]
             csv.writer(file, lineterminator=line_end).writerows(records)
 
     reviews = ingest.import_reviews_csv(spark, str(tmp_path), str(source))

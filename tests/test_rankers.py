@@ -7,14 +7,28 @@ import pytest
 from reviewrank.functions.text import whitespace_terms, word_terms
 from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.fusion import fuse_rankings, list_depth
+from reviewrank.operators.index import TermIndex
 from reviewrank.operators.tfidf import TfIdf
-from reviewrank.plans.bm25 import recommend_bm25
+from reviewrank.plans.bm25 import build_bm25_index, recommend_bm25
+from reviewrank.plans.bm25_sql import BM25_RECOMMENDATIONS
+from reviewrank.plans.inputs import Inputs
 from reviewrank.plans.tfidf import recommend_tfidf
+from reviewrank.plans.tfidf_sql import TFIDF_RECOMMENDATIONS
 from reviewrank.schemas import TABLES
 from reviewrank.session import side_by_side
 from tests import naive
-from tests.corpora import random_texts
-from tests.support import LARGE_DATA_LIMITS, assert_same_rows, frame, index_of, physical_plan
+from tests.corpora import WORKED_EXAMPLE, random_texts
+from tests.support import (
+    LARGE_DATA_LIMITS,
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    index_of,
+    physical_plan,
+    review,
+    write_tables,
+)
 
 MODELS = {
     "bm25": (Bm25, whitespace_terms, naive.bm25_scores),
@@ -100,6 +114,19 @@ def test_one_index_gives_the_results_of_a_refit_per_query(spark, set_limits, mod
     side_by_side(spark, check, CORPORA)
 
 
+def test_a_stored_index_is_used_until_the_tables_change(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, **WORKED_EXAMPLE)
+    build_bm25_index(spark, data_dir, data_dir)
+    with monkeypatch.context() as patch:
+        patch.delattr(TermIndex, "build")
+        by_bm25, by_tfidf = recommend_bm25(spark, data_dir), recommend_tfidf(spark, data_dir)
+    assert_matches_sql(by_bm25.toArrow(), BM25_RECOMMENDATIONS, data_dir)
+    assert_matches_sql(by_tfidf.toArrow(), TFIDF_RECOMMENDATIONS, data_dir)
+
+    add_file(data_dir, "reviews", [review(10, 80, "sauna")])
+    assert Inputs(spark, data_dir).bm25_index().n_places == 8
+
+
 def test_an_empty_place_beats_negative_scores(spark):
     model = Bm25(index_of(spark, {1: "x", 2: "a b", 3: "a b", 4: ""}, whitespace_terms))
     matches = model.top_matches(frame(spark, [(0, 1, "a")], TABLES["eval_queries"]), 2)
