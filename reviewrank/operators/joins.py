@@ -31,10 +31,14 @@ def is_small(table: DataFrame) -> bool:
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Repartition a table too small to occupy all cores; larger ones are left unshuffled."""
-    cores = parallelism(table.sparkSession)
-    if stored_bytes(table) < cores * _MIN_SPLIT_BYTES:
-        return table.repartition(cores, *keys)
-    return table
+    return table if _fills_cores(table) else partition_by(table, *keys)
+
+
+def partition_by(table: DataFrame, *keys: str) -> DataFrame:
+    """Repartition for heavy work per row, over all cores even if the table is small."""
+    if _fills_cores(table):
+        return table.repartition(*keys)
+    return table.repartition(parallelism(table.sparkSession), *keys)
 
 
 def lookup(
@@ -77,3 +81,7 @@ def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in a stored or staged table, however often it occurs there."""
     keys = table.select(key)
     return rows.join(F.broadcast(keys) if is_small(table) else keys.distinct(), key, "semi")
+
+
+def _fills_cores(table: DataFrame) -> bool:
+    return stored_bytes(table) >= parallelism(table.sparkSession) * _MIN_SPLIT_BYTES

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.operators.cleaning import Cleaner
+from reviewrank.operators.joins import partition_by
 from reviewrank.schemas import ASPECTS
 from reviewrank.sources.store import KeyedTable
 
@@ -50,7 +51,7 @@ def profile_parts(reviews: DataFrame, cleaner: Cleaner | None = None) -> DataFra
     reviews = _with_part(reviews.select("offering_id", "review_id", *ASPECTS, "text"))
     if cleaner is not None:
         # One shuffle serves both the regrouping of words into reviews and of reviews into parts.
-        cleaned = cleaner.clean_text(reviews.repartition(*_PART_KEY))
+        cleaned = cleaner.clean_text(partition_by(reviews, *_PART_KEY))
         reviews = cleaned.withColumn("text", F.nullif("text", F.lit("")))
     passages = F.sort_array(F.collect_list(F.struct("review_id", "text")))
     return reviews.groupBy(*_PART_KEY).agg(*rating_totals(), passages.alias("passages"))
