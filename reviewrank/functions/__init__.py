@@ -1 +1 @@
-"""Column expressions: each function maps columns to a column and runs in the JVM."""
+"""Expressions over the columns of one row. All of them run in the JVM."""

@@ -74,17 +74,20 @@ def _chosen_errors(
     return usable.groupBy("row_id").agg(choose("offering_id", when).alias("offering_id"), *errors)
 
 
-def merge_errors(results: DataFrame, errors: DataFrame, how: str = "full") -> DataFrame:
+def merge_errors(
+    results: DataFrame, errors: DataFrame, how: str = "full", keep_place: bool = True
+) -> DataFrame:
     """Set the non-null ``errors`` on known queries and add the unknown ones.
 
-    A known query keeps its place and its other errors. ``how="right"`` gives only the rows that
-    ``errors`` names.
+    A known query keeps its other errors and, with ``keep_place``, its place. ``how="right"`` gives
+    only the rows that ``errors`` names.
     """
     for column in error_columns(errors):
         results = ensure_metric_column(results, column.removesuffix(ERROR_SUFFIX))
     new = errors.toDF(*(name if name == "row_id" else f"new_{name}" for name in errors.columns))
     merged = {name: F.coalesce(f"new_{name}", name) for name in error_columns(errors)}
-    merged["offering_id"] = F.coalesce("offering_id", "new_offering_id")
+    places = ["offering_id", "new_offering_id"]
+    merged["offering_id"] = F.coalesce(*(places if keep_place else reversed(places)))
     return results.join(new, "row_id", how).withColumns(merged).select(*results.columns)
 
 
@@ -104,10 +107,16 @@ class ResultsTable:
 
     def merge(self, errors: DataFrame) -> None:
         """Store ``(row_id, offering_id, <model>_mse, ...)`` by the rules of ``merge_errors``."""
-        if self.table.store.exists():
-            self.table.upsert(merge_errors(self.read(), errors, "right"))
-        else:
-            self.table.replace(merge_errors(self.initial, errors))
+        self.table.upsert(self._rows_to_write(errors, keep_place=True))
+
+    def merge_batch(self, errors: DataFrame, batch_id: int | None) -> None:
+        """``merge`` for a stream of ``latest_errors``.
+
+        Only initial rows keep their place, so that the outcome does not depend on which batch
+        happened to add a query.
+        """
+        placed = merge_errors(self.initial.select("row_id", "offering_id"), errors, "right")
+        self.table.upsert(self._rows_to_write(placed, keep_place=False), batch_id)
 
     def append(self, errors: DataFrame) -> None:
         """Store the rows of unknown queries, matching columns by name; known rows stay."""
@@ -124,3 +133,8 @@ class ResultsTable:
         """Store the initial results with a column for these models, unless a table is stored."""
         if not self.table.store.exists():
             self.table.replace(self.read(models))
+
+    def _rows_to_write(self, errors: DataFrame, keep_place: bool) -> DataFrame:
+        """The whole merged table for the first write, and only the changed rows for later ones."""
+        how = "right" if self.table.store.exists() else "full"
+        return merge_errors(self.read(), errors, how, keep_place)

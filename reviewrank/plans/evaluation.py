@@ -20,9 +20,7 @@ from reviewrank.plans.reviews import sample_queries
 from reviewrank.schemas import ASPECTS
 from reviewrank.session import at_once
 from reviewrank.sources.csv import write_csv
-from reviewrank.sources.files import exists
 from reviewrank.sources.scratch import output_folder, stage
-from reviewrank.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +68,7 @@ def evaluate_bm25_resumable(
 ) -> DataFrame:
     """Score the queries that BM25 has not finished, and merge their errors into the results."""
     inputs = Inputs(spark, data_dir)
-    results = open_results(inputs, output_dir)
+    results = inputs.open_results(output_dir)
     return Evaluation(results, "bm25", lambda: Bm25(inputs.bm25_index())).run(inputs.queries())
 
 
@@ -79,20 +77,20 @@ def evaluate_tfidf_resumable(
 ) -> DataFrame:
     """Score the queries that TF-IDF has not finished, and merge their errors into the results."""
     inputs = Inputs(spark, data_dir)
-    results = open_results(inputs, output_dir)
+    results = inputs.open_results(output_dir)
     return Evaluation(results, "em1", lambda: TfIdf(inputs.tfidf_index())).run(inputs.queries())
 
 
 def pending_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the work that a resumed evaluation still has to do, per model."""
     inputs = Inputs(spark, data_dir)
-    return unfinished_work(inputs.queries(), open_results(inputs, output_dir).read())
+    return unfinished_work(inputs.queries(), inputs.open_results(output_dir).read())
 
 
 def upsert_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each model's latest measured errors into the results, adding unknown queries."""
     inputs = Inputs(spark, data_dir)
-    results = open_results(inputs, output_dir)
+    results = inputs.open_results(output_dir)
     results.merge(latest_errors(inputs.table("metric_updates")))
     return results.read()
 
@@ -102,7 +100,7 @@ def append_results(
 ) -> DataFrame:
     """Add one model's first measurement of each query that is not stored yet."""
     inputs = Inputs(spark, data_dir)
-    results = open_results(inputs, output_dir)
+    results = inputs.open_results(output_dir)
     results.append(first_errors(inputs.table("metric_updates"), [model]))
     return results.read()
 
@@ -112,7 +110,7 @@ def add_model_column(
 ) -> DataFrame:
     """Widen the results for a model that they do not know yet, and fill in its latest errors."""
     inputs = Inputs(spark, data_dir)
-    results = open_results(inputs, output_dir)
+    results = inputs.open_results(output_dir)
     results.merge(latest_errors(inputs.table("metric_updates"), [model]))
     return results.read()
 
@@ -128,10 +126,3 @@ def candidate_rating_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every possible recommendation for every query, so a lookup can rate any ranker."""
     inputs = Inputs(spark, data_dir)
     return ranking.grade_all_candidates(inputs.queries(), inputs.means())
-
-
-def open_results(inputs: Inputs, output_dir: str | None) -> ResultsTable:
-    """The results under ``output_dir``. They start from ``prior_results``, or empty without it."""
-    has_prior = exists(inputs.spark, table_path(inputs.data_dir, "prior_results"))
-    root = f"{output_folder(inputs.spark, output_dir)}/results"
-    return ResultsTable(inputs.spark, root, inputs.table("prior_results") if has_prior else None)

@@ -10,9 +10,10 @@ from reviewrank.operators.cleaning import Cleaner
 from reviewrank.operators.index import TermIndex, count_terms
 from reviewrank.operators.joins import spread
 from reviewrank.operators.profiles import aspect_means
-from reviewrank.operators.results import nan_as_null
+from reviewrank.operators.results import ResultsTable
 from reviewrank.operators.reviews import filter_exact_aspects, placed_reviews
 from reviewrank.sources import files
+from reviewrank.sources.scratch import output_folder
 from reviewrank.sources.store import Store
 from reviewrank.sources.tables import read_table, table_path
 
@@ -35,9 +36,11 @@ class Inputs:
         """The reviews to find similar places for."""
         return self.table("eval_queries")
 
-    def results(self) -> DataFrame:
-        """The results that earlier runs left, with NaN as null."""
-        return nan_as_null(self.table("prior_results"))
+    def open_results(self, output_dir: str | None) -> ResultsTable:
+        """The results under ``output_dir``. They start from ``prior_results``, if there is one."""
+        root = f"{output_folder(self.spark, output_dir)}/results"
+        has_prior = files.exists(self.spark, table_path(self.data_dir, "prior_results"))
+        return ResultsTable(self.spark, root, self.table("prior_results") if has_prior else None)
 
     def reviews(self) -> DataFrame:
         """All reviews, spread over the cores for work on their text."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.operators import statistics
-from reviewrank.plans.evaluation import open_results
 from reviewrank.plans.inputs import Inputs
 from reviewrank.schemas import MODELS, error_column
 
@@ -66,4 +65,4 @@ def error_by_place(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _results(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    return open_results(Inputs(spark, data_dir), output_dir).read(MODELS)
+    return Inputs(spark, data_dir).open_results(output_dir).read(MODELS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.functions.dates import utc_date
-from reviewrank.operators.results import latest_errors, merge_errors, nan_as_null
+from reviewrank.operators.results import latest_errors, nan_as_null
 from reviewrank.plans.inputs import Inputs
 from reviewrank.sources.scratch import output_folder
 from reviewrank.sources.store import KeyedTable
@@ -15,21 +15,15 @@ from reviewrank.streaming.runner import maintain_aggregate, run_stream
 def stream_results_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Merge arriving errors into a results table that starts from ``prior_results``.
+    """Merge measured errors into the stored results as they arrive.
 
     The stream's state holds each query's latest measurements, so an older one that comes in a later
     batch changes nothing. After the first batch, only the rows of measured queries are written.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/live_results", ["row_id"])
-    prior = Inputs(spark, data_dir).results()
-
-    def merge(errors: DataFrame, batch_id: int | None) -> None:
-        how = "right" if table.store.exists() else "full"
-        table.upsert(merge_errors(prior, errors, how), batch_id)
-
+    results = Inputs(spark, data_dir).open_results(output_dir)
     latest = latest_errors(stream_table(spark, data_dir, "metric_updates"))
-    run_stream(latest, table.store, merge, "update", interval)
-    return table.read()
+    run_stream(latest, results.table.store, results.merge_batch, "update", interval)
+    return results.read()
 
 
 def stream_daily_model_error(

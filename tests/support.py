@@ -78,7 +78,9 @@ def add_file(folder: Path | str, table: str, rows: list[tuple]) -> None:
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(target.iterdir())):04d}.parquet"
-    pq.write_table(arrow_table(rows, TABLES[table]), target / name)
+    # The file appears whole, as a running stream requires.
+    pq.write_table(arrow_table(rows, TABLES[table]), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:

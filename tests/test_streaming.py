@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the batch boundaries, order and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from reviewrank.operators.ranking import ANSWER
 from reviewrank.plans.bm25_sql import BM25_RECOMMENDATIONS
 from reviewrank.plans.evaluation_sql import UPSERTED_RESULTS
 from reviewrank.plans.profiles_sql import ASPECT_MEANS
+from reviewrank.plans.reports import mean_mse
 from reviewrank.sources import files, store
 from reviewrank.sources.tables import read_table
 from reviewrank.streaming import intake, measurements, search
@@ -68,6 +71,28 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
     assert_matches_sql(means.toArrow(), ASPECT_MEANS, data_dir)
 
 
+def test_a_running_stream_takes_in_new_files_and_reports_see_them(spark, tmp_path):
+    updates = ODD_ROWS["metric_updates"]
+    data_dir = write_tables(tmp_path / "in", **ODD_ROWS | {"metric_updates": updates[:5]})
+    output_dir = str(tmp_path / "out")
+    with ThreadPoolExecutor(1) as pool:
+        job = measurements.stream_results_upsert
+        running = pool.submit(job, spark, data_dir, output_dir, "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(data_dir, "metric_updates", updates[5:])
+            # The first wait may end on a look for files that began before this one arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result().toArrow(), UPSERTED_RESULTS, data_dir)
+    assert [row.n for row in mean_mse(spark, data_dir, output_dir).collect()] == [7, 5]
+
+
 def test_the_streamed_index_can_be_searched(spark, odd_rows, tmp_path):
     search.stream_term_index(spark, odd_rows, str(tmp_path))
     model = Bm25(search.live_index(store.Store(spark, f"{tmp_path}/live_index")))
