@@ -1,6 +1,12 @@
-"""The sparse matrix product that one task runs on one tile of a ``TileSearch``."""
+"""The sparse matrix product that one task runs on one tile of a ``TileSearch``.
 
-from collections.abc import Callable
+Rare terms are added exactly, posting by posting. Common terms are first added as dense rows in
+single precision, which is several times faster, and then exactly for the few places whose estimate
+comes within its error bound of the top.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -10,8 +16,8 @@ import pyarrow.compute as pc
 
 from reviewrank.functions.scoring import SCORE_DECIMALS, SCORE_TOLERANCE
 
-# A term that this share of a shard's places hold is faster to add as a dense row.
-_DENSE_SHARE = 1 / 32
+# A term is common if this share of a shard's places hold it.
+_COMMON_SHARE = 1 / 32
 
 # Queries whose mean lengths lie within this ratio share one estimate of the dense rows.
 _LENGTH_BAND = 0.01
@@ -26,31 +32,57 @@ _TINY = float(np.finfo(np.float32).tiny)
 
 def best_of_tile(tile: pa.Table, k: int, impact: Callable, zeros_compete: bool = True) -> pa.Table:
     """Each query's ``k`` best places with exact scores, from one row of runs per shared term."""
-    shard = _Shard(tile, impact, zeros_compete)
-    query, row_ids = pd.factorize(_flat(tile, "row_id"))
-    own_ids = _per_owner(tile, "offering_id", query)
-    avgdl = _per_owner(tile, "avgdl", query)
-    term = np.repeat(np.arange(len(tile)), _run_lengths(tile, "row_id"))
-    by_query = np.argsort(query, kind="stable")
-    term, weight = term[by_query], _flat(tile, "weight")[by_query]
-    n_entries = np.bincount(query)
-    first_entry = np.cumsum(n_entries) - n_entries
-
-    found = []
-    bands = np.floor(np.log(avgdl) / _LENGTH_BAND)
-    for band in np.unique(bands):
-        members = np.flatnonzero(bands == band)
-        shard.estimate_for(np.median(avgdl[members]))
-        chunk_no = np.cumsum(n_entries[members] + _ENTRIES_PER_QUERY) // _CHUNK_ENTRIES
-        for chunk in np.split(members, np.flatnonzero(np.diff(chunk_no)) + 1):
-            owner, entry = _expand(first_entry[chunk], n_entries[chunk])
-            winner_of, ids, scores = shard.best(
-                owner, term[entry], weight[entry], own_ids[chunk], avgdl[chunk], k
-            )
-            found.append((chunk[winner_of], ids, scores))
-    query, ids, scores = map(np.concatenate, zip(*found))
-    names = ["row_id", "offering_id", "candidate_id", "score"]
-    return pa.table([row_ids[query], own_ids[query], ids, scores], names)
+    shard, found = _Shard(tile, impact, zeros_compete), []
+    for band in _Queries.of(tile).bands():
+        shard.estimate_for(np.median(band.avgdl))
+        found += [shard.best(chunk, k) for chunk in band.chunks()]
+    columns = [np.concatenate(parts) for parts in zip(*found)]
+    return pa.table(columns, ["row_id", "offering_id", "candidate_id", "score"])
+
+
+@dataclass
+class _Queries:
+    """Three arrays by query, and three by entry, with the entries sorted by their ``query``."""
+
+    row_ids: np.ndarray
+    own_ids: np.ndarray
+    avgdl: np.ndarray
+    query: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+    def __post_init__(self):
+        self.n = len(self.row_ids)
+        self.edges = np.searchsorted(self.query, np.arange(self.n + 1))
+
+    @classmethod
+    def of(cls, tile: pa.Table) -> "_Queries":
+        query, row_ids = pd.factorize(_flat(tile, "row_id"))
+        own_ids, avgdl = (_per_owner(tile, name, query) for name in ("offering_id", "avgdl"))
+        term = np.repeat(np.arange(len(tile)), _run_lengths(tile, "row_id"))
+        order = np.argsort(query, kind="stable")
+        return cls(row_ids, own_ids, avgdl, query[order], term[order], _flat(tile, "weight")[order])
+
+    def bands(self) -> Iterator["_Queries"]:
+        band = np.floor(np.log(self.avgdl) / _LENGTH_BAND)
+        return (self._take(np.flatnonzero(band == value)) for value in np.unique(band))
+
+    def chunks(self) -> Iterator["_Queries"]:
+        chunk = np.cumsum(np.diff(self.edges) + _ENTRIES_PER_QUERY) // _CHUNK_ENTRIES
+        return map(self._take, np.split(np.arange(self.n), np.flatnonzero(np.diff(chunk)) + 1))
+
+    def only(self, keep: np.ndarray) -> "_Queries":
+        """The same queries with some of their entries."""
+        entries = self.query[keep], self.term[keep], self.weight[keep]
+        return _Queries(self.row_ids, self.own_ids, self.avgdl, *entries)
+
+    def total(self, per_entry: np.ndarray) -> np.ndarray:
+        return np.bincount(self.query, per_entry, self.n)
+
+    def _take(self, chosen: np.ndarray) -> "_Queries":
+        query, entry = _expand(self.edges, chosen)
+        per_query = self.row_ids[chosen], self.own_ids[chosen], self.avgdl[chosen]
+        return _Queries(*per_query, query, self.term[entry], self.weight[entry])
 
 
 class _Shard:
@@ -59,70 +91,86 @@ class _Shard:
     def __init__(self, tile: pa.Table, impact: Callable, zeros_compete: bool):
         self.impact, self.zeros_compete = impact, zeros_compete
         self.place, self.ids = pd.factorize(_flat(tile, "candidate_id"), sort=True)
-        self.value = _flat(tile, "value")
+        self.n = len(self.ids)
         self.dl = np.maximum(_per_owner(tile, "dl", self.place), 1)
-        self.df = _run_lengths(tile, "candidate_id")
-        self.first = np.cumsum(self.df) - self.df
-        common = self.df >= _DENSE_SHARE * len(self.ids)
-        self.dense_row = np.where(common, np.cumsum(common) - 1, -1)
-        row = np.repeat(self.dense_row, self.df)
-        self.dense = np.zeros((common.sum(), len(self.ids)))
-        self.dense[row[row >= 0], self.place[row >= 0]] = self.value[row >= 0]
+        self.value = _flat(tile, "value")
+        self.signed = self.value.min() < 0
+
+        df = _run_lengths(tile, "candidate_id")
+        self.edges = np.append(0, np.cumsum(df))
+        self.is_common = df >= _COMMON_SHARE * self.n
+        self.dense_row = np.cumsum(self.is_common) - 1
+        row, posting = _expand(self.edges, np.flatnonzero(self.is_common))
+        self.dense = np.zeros((self.is_common.sum(), self.n))
+        self.dense[row, self.place[posting]] = self.value[posting]
 
     def estimate_for(self, avgdl: float) -> None:
         """Work out the dense rows' impacts in single precision, for queries near this length."""
         self.rough_avgdl = avgdl
         self.rough = self.impact(self.dense, self.dl, avgdl).astype(np.float32)
         self.rough_peak = np.abs(self.rough).max(axis=1)
-        self.signed = self.value.min() < 0
 
-    def best(self, query, term, weight, own_ids, avgdl, k: int):
-        """``(query, place id, score)`` of the ``k`` best, from entries sorted by query."""
-        n_queries, n_places = len(own_ids), len(self.ids)
-        may_be_negative = np.bincount(query, (weight != 0) if self.signed else (weight < 0)) > 0
-
-        # Rare terms are added exactly, one posting at a time.
-        rare = self.dense_row[term] < 0
-        entry, posting = _expand(self.first[term[rare]], self.df[term[rare]])
-        q, p = query[rare][entry], self.place[posting]
-        gain = weight[rare][entry] * self.impact(self.value[posting], self.dl[p], avgdl[q])
-        from_rare = np.bincount(q * n_places + p, gain, n_queries * n_places).reshape(n_queries, -1)
-
-        # Common terms are estimated, and the error bound tells which places could still win.
-        query, row, weight = query[~rare], self.dense_row[term[~rare]], weight[~rare]
-        edges = np.searchsorted(query, np.arange(n_queries + 1))
-        estimate, rough_weight = from_rare.astype(np.float32), weight.astype(np.float32)
-        for scores, (start, end) in zip(estimate, pairwise(edges.tolist())):
-            scores += rough_weight[start:end] @ self.rough[row[start:end]]
-        drift = np.abs(avgdl / self.rough_avgdl - 1) + _EPSILON * (np.diff(edges) + 4)
-        error = drift * np.bincount(query, np.abs(weight) * self.rough_peak[row], n_queries)
-        q, p = self._within_reach(estimate, error, may_be_negative, own_ids, k)
-
-        # Only those places get their common terms added exactly.
-        pair, entry = _expand(edges[q], np.diff(edges)[q])
-        value = self.dense[row[entry], p[pair]]
-        gain = weight[entry] * self.impact(value, self.dl[p[pair]], avgdl[q[pair]])
-        score = from_rare[q, p] + np.bincount(pair, gain, len(q)).astype(np.float64)
-        order = np.lexsort((p, -np.rint(score * 10.0**SCORE_DECIMALS), q))
-        best = order[np.arange(len(q)) - np.searchsorted(q, q) < k]
-        return q[best], self.ids[p[best]], score[best]
-
-    def _within_reach(self, estimate, error, may_be_negative, own_ids, k: int):
+    def best(self, queries: _Queries, k: int) -> tuple[np.ndarray, ...]:
+        """The columns of ``best_of_tile`` for one chunk of queries."""
+        is_common = self.is_common[queries.term]
+        common = queries.only(is_common)
+        from_rare = self._sum_rare(queries.only(~is_common))
+        estimate = from_rare.astype(np.float32)
+        error = self._add_estimate(estimate, common)
+        query, place = self._within_reach(estimate, error, queries, k)
+        score = from_rare[query, place] + self._sum_common(common, query, place)
+
+        order = np.lexsort((place, -np.rint(score * 10.0**SCORE_DECIMALS), query))
+        top = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        asker = query[top]
+        return queries.row_ids[asker], queries.own_ids[asker], self.ids[place[top]], score[top]
+
+    def _sum_rare(self, rare: _Queries) -> np.ndarray:
+        """The exact matrix of what rare terms add to each query and place."""
+        entry, posting = _expand(self.edges, rare.term)
+        query, place = rare.query[entry], self.place[posting]
+        impact = self.impact(self.value[posting], self.dl[place], rare.avgdl[query])
+        sums = np.bincount(query * self.n + place, rare.weight[entry] * impact, rare.n * self.n)
+        return sums.reshape(rare.n, self.n)
+
+    def _add_estimate(self, estimate: np.ndarray, common: _Queries) -> np.ndarray:
+        """Add the common terms roughly, and return each query's bound on the error."""
+        row, weight = self.dense_row[common.term], common.weight.astype(np.float32)
+        for scores, (start, end) in zip(estimate, pairwise(common.edges.tolist())):
+            scores += weight[start:end] @ self.rough[row[start:end]]
+        from_length = np.abs(common.avgdl / self.rough_avgdl - 1)
+        from_rounding = _EPSILON * (np.diff(common.edges) + 4)
+        return (from_length + from_rounding) * common.total(np.abs(weight) * self.rough_peak[row])
+
+    def _sum_common(self, common: _Queries, query: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """What common terms add exactly to each of the given pairs."""
+        pair, entry = _expand(common.edges, query)
+        value = self.dense[self.dense_row[common.term[entry]], place[pair]]
+        impact = self.impact(value, self.dl[place[pair]], common.avgdl[query[pair]])
+        return np.bincount(pair, common.weight[entry] * impact, len(query)).astype(np.float64)
+
+    def _within_reach(
+        self, estimate: np.ndarray, error: np.ndarray, queries: _Queries, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``(query, place)`` positions whose true score may be among the ``k`` best."""
-        own = np.minimum(np.searchsorted(self.ids, own_ids), len(self.ids) - 1)
-        is_here = np.flatnonzero(self.ids[own] == own_ids)
-        estimate[is_here, own[is_here]] = -np.inf
+        own_place = np.minimum(np.searchsorted(self.ids, queries.own_ids), self.n - 1)
+        is_here = self.ids[own_place] == queries.own_ids
+        own = np.flatnonzero(is_here), own_place[is_here]
+        estimate[own] = -np.inf
+
         # The k-th highest peak of a few stretches is a cheap bound on the k-th highest score.
-        stretch = max(1, len(self.ids) // (4 * k - 3))
-        peaks = np.maximum.reduceat(estimate, np.arange(0, len(self.ids), stretch), axis=1)
-        kth = np.sort(peaks, axis=1)[:, -min(k, len(self.ids))]
+        stretches = np.arange(0, self.n, max(1, self.n // (4 * k - 3)))
+        peaks = np.maximum.reduceat(estimate, stretches, axis=1)
+        kth = np.sort(peaks, axis=1)[:, -min(k, self.n)]
         floor = kth - 2 * error - 8 * _EPSILON * np.abs(kth) - SCORE_TOLERANCE
+
         # Where nothing scores below 0, the many places that tie at 0 lose to the lowest ids.
-        zeros_tie = (floor <= 0) & ~may_be_negative
+        may_be_negative = queries.total(queries.weight != 0 if self.signed else queries.weight < 0)
+        zeros_tie = (floor <= 0) & (may_be_negative == 0)
         reach = estimate >= np.where(zeros_tie, _TINY, floor).astype(np.float32)[:, None]
         reach[zeros_tie, : k + 1] |= self.zeros_compete
-        reach[is_here, own[is_here]] = False
-        return np.divmod(np.flatnonzero(reach), len(self.ids))
+        reach[own] = False
+        return np.divmod(np.flatnonzero(reach), self.n)
 
 
 def _flat(tile: pa.Table, column: str) -> np.ndarray:
@@ -141,7 +189,9 @@ def _per_owner(tile: pa.Table, column: str, owner: np.ndarray) -> np.ndarray:
     return result
 
 
-def _expand(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(range number, position)`` for every position of the given ranges."""
-    number = np.repeat(np.arange(len(starts)), lengths)
+def _expand(edges: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(i, position)`` for every position from ``edges[chosen[i]]`` up to the next edge."""
+    starts = edges[chosen]
+    lengths = edges[chosen + 1] - starts
+    number = np.repeat(np.arange(len(chosen)), lengths)
     return number, np.arange(len(number)) + (starts - np.cumsum(lengths) + lengths)[number]

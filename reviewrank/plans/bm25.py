@@ -121,7 +121,7 @@ def cleaning_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each cleaning stage does to the vocabulary and to BM25's rating error.
 
     No cleaning rule looks past white space, so the reviews are read once and each stage's term
-    counts are derived from those of an earlier stage.
+    counts are derived from the raw ones.
     """
     inputs = Inputs(spark, data_dir)
     queries = inputs.queries()
