@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import SCORE_TOLERANCE, per_aspect, rating_mse
-from reviewrank.operators.joins import lookup, spread
+from reviewrank.operators.joins import lookup, lookup_skewed, spread
 from reviewrank.operators.ordering import top_k
 from reviewrank.schemas import ASPECTS
 from reviewrank.session import setting
@@ -58,7 +58,7 @@ def nearest_places(places: DataFrame) -> DataFrame:
     in_reach = met.where("other_id != point_id AND mse <= reach")
     best = top_k(in_reach, ["point_id"], 1, "-mse", "other_id")
     return (
-        lookup(places, best, ASPECTS, bound=points)
+        lookup_skewed(places, best, ASPECTS, bound=points)
         .where("offering_id = point_id OR (copy = 2 AND offering_id > point_id)")
         .selectExpr(*places.columns, "other_id AS best_id", "mse AS best_mse")
     )

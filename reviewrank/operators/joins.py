@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.session import parallelism, setting
+from reviewrank.sources.scratch import stage
 
 # Any key beyond the heaviest this many holds less than a ten-thousandth of the load.
 _HOT_KEYS = 10_000
@@ -62,13 +63,38 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if load is None:
         return rows.join(table, keys, how)
+    return _salted_join(rows, table, keys, how, bound.selectExpr(*keys, f"{load} AS count"))
 
+
+def lookup_skewed(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], *, bound: DataFrame
+) -> DataFrame:
+    """An inner ``lookup`` whose hot keys no table foretells.
+
+    If the table is too large to broadcast, the rows are staged and their keys are counted.
+    """
+    if is_small(bound):
+        return lookup(rows, table, on, bound=bound)
+    rows = stage(rows)
+    return _salted_join(rows, table, list(on), "inner", rows.groupBy(*on).count())
+
+
+def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in a stored or staged table, however often it occurs there."""
+    keys = table.select(key)
+    return rows.join(F.broadcast(keys) if is_small(table) else keys.distinct(), key, "semi")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, counts: DataFrame
+) -> DataFrame:
+    """Deal each hot key's rows out over several salts, and copy its table rows to all of them."""
     rows_per_salt = setting(rows.sparkSession, "rowsPerSalt")
     hot = F.broadcast(
-        bound.where(f"{load} > {rows_per_salt}")
-        .orderBy(F.desc(load), *keys)
+        counts.where(f"count > {rows_per_salt}")
+        .orderBy(F.desc("count"), *keys)
         .limit(_HOT_KEYS)
-        .selectExpr(*keys, f"ceil({load} / {rows_per_salt}) AS n_salts")
+        .selectExpr(*keys, f"ceil(count / {rows_per_salt}) AS n_salts")
     )
     one_salt = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(n_salts, 1)"))
     every_salt = F.expr("explode(sequence(0, coalesce(n_salts, 1) - 1))")
@@ -77,11 +103,5 @@ def lookup(
     return salted_rows.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in a stored or staged table, however often it occurs there."""
-    keys = table.select(key)
-    return rows.join(F.broadcast(keys) if is_small(table) else keys.distinct(), key, "semi")
-
-
 def _fills_cores(table: DataFrame) -> bool:
     return stored_bytes(table) >= parallelism(table.sparkSession) * _MIN_SPLIT_BYTES

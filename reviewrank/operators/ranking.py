@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import per_aspect, rating_mse
-from reviewrank.operators.joins import bucket, lookup
+from reviewrank.operators.joins import bucket, lookup, lookup_skewed
 from reviewrank.operators.ordering import top_k
 from reviewrank.session import parallelism
 from reviewrank.sources.scratch import stage_and_count
@@ -47,14 +47,14 @@ def attach_query_ratings(queries: DataFrame, places: DataFrame) -> DataFrame:
 
 def attach_match_ratings(matches: DataFrame, places: DataFrame) -> DataFrame:
     """Add the means of each recommended place as ``match_<aspect>``."""
-    places = places.withColumnRenamed("offering_id", "match_id")
-    means = places.selectExpr("match_id", *per_aspect("{0} AS match_{0}"))
-    return lookup(matches, means, "match_id", bound=places, load="n_reviews")
+    means = places.selectExpr("offering_id AS match_id", *per_aspect("{0} AS match_{0}"))
+    # Even a small place can be hot here: the lowest id is the match of every empty query.
+    return lookup_skewed(matches, means, ["match_id"], bound=places)
 
 
 def grade(matches: DataFrame, places: DataFrame) -> DataFrame:
     """Add both places' means and ``mse``, their mean squared difference. Ratings never rank."""
-    rated = attach_match_ratings(attach_query_ratings(matches, places), places)
+    rated = attach_query_ratings(attach_match_ratings(matches, places), places)
     return rated.withColumn("mse", F.expr(_MSE))
 
 

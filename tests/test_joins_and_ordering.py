@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reviewrank.operators.joins import lookup
+from reviewrank.operators.joins import lookup, lookup_skewed
 from reviewrank.operators.ordering import number_rows, top_k
 from reviewrank.operators.reviews import sample_reviews
 from reviewrank.sources.scratch import stage
@@ -29,6 +29,12 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, set_limits, how):
     assert_same_rows(salted, rows.join(table, "key", how))
 
 
+def test_hot_keys_can_be_counted_instead_of_foretold(skewed, set_limits):
+    rows, table = skewed
+    set_limits(broadcastBytes=-1, rowsPerSalt=100)
+    assert_same_rows(lookup_skewed(rows, table, ["key"], bound=table), rows.join(table, "key"))
+
+
 def test_a_large_table_is_not_broadcast_and_its_hot_key_is_spread(spark, skewed):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -15,7 +15,7 @@ from reviewrank.plans.tfidf_sql import TFIDF_WEIGHTS
 from reviewrank.schemas import ASPECTS
 from reviewrank.session import side_by_side
 from tests import naive
-from tests.support import as_rows, assert_same_rows, frame, run_sql, sample_data
+from tests.support import LARGE_DATA_LIMITS, as_rows, assert_same_rows, frame, run_sql, sample_data
 
 MEANS = ", ".join(["offering_id bigint", *(f"{aspect} double" for aspect in ASPECTS)])
 
@@ -55,7 +55,9 @@ def cosine_distances(vectors, centers):
     return 1 - naive.normalized(vectors) @ naive.normalized(centers).T
 
 
-def test_groups_follow_long_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("limits", [{}, LARGE_DATA_LIMITS])
+def test_groups_follow_long_chains_hubs_and_cycles(spark, set_limits, limits):
+    set_limits(**limits)
     chain = random.Random(1).sample(range(100, 170), 70)
     links = [*zip(chain, chain[1:]), (chain[-1], chain[-2])]
     links += [(spoke, 20) for spoke in range(10, 20)]
