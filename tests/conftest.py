@@ -9,9 +9,6 @@ from reviewrank.session import build_session
 from tests import corpora
 from tests.support import write_tables
 
-# Thousands of tiny plans finish sooner without the optimizing compiler.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -28,7 +25,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
