@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.session import parallelism, setting
+from reviewrank.session import parallelism, setting, shuffle_partitions
 from reviewrank.sources.scratch import stage
 
 # Any key beyond the heaviest this many holds less than a ten-thousandth of the load.
 _HOT_KEYS = 10_000
 
+# More salts than this per shuffle partition would spread a key no further.
+_SALTS_PER_PARTITION = 4
+
 # Spark gives a scan task at least this many bytes, however many cores are idle.
 _MIN_SPLIT_BYTES = 4 << 20
 
@@ -63,20 +66,20 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if load is None:
         return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how, bound.selectExpr(*keys, f"{load} AS count"))
+    return salted_join(rows, table, keys, how, bound.selectExpr(*keys, f"{load} AS count"))
 
 
 def lookup_skewed(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], *, bound: DataFrame
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, bound: DataFrame
 ) -> DataFrame:
-    """An inner ``lookup`` whose hot keys no table foretells.
+    """A ``lookup`` whose hot keys no table foretells.
 
     If the table is too large to broadcast, the rows are staged and their keys are counted.
     """
     if is_small(bound):
-        return lookup(rows, table, on, bound=bound)
+        return lookup(rows, table, on, how, bound=bound)
     rows = stage(rows)
-    return _salted_join(rows, table, list(on), "inner", rows.groupBy(*on).count())
+    return salted_join(rows, table, list(on), how, rows.groupBy(*on).count())
 
 
 def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -85,18 +88,30 @@ def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys) if is_small(table) else keys.distinct(), key, "semi")
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, counts: DataFrame
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    counts: DataFrame,
+    rows_per_salt: int | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Deal each hot key's rows out over several salts, and copy its table rows to all of them."""
-    rows_per_salt = setting(rows.sparkSession, "rowsPerSalt")
+    """Deal each hot key's rows out over several salts, and copy its table rows to all of them.
+
+    ``counts`` has one row per key, with the ``count`` of rows to expect. A row's salt follows from
+    its ``deal_by`` columns, by default all of them.
+    """
+    spark = rows.sparkSession
+    rows_per_salt = rows_per_salt or setting(spark, "rowsPerSalt")
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     hot = F.broadcast(
         counts.where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"), *keys)
         .limit(_HOT_KEYS)
-        .selectExpr(*keys, f"ceil(count / {rows_per_salt}) AS n_salts")
+        .selectExpr(*keys, f"least(ceil(count / {rows_per_salt}), {most_salts}) AS n_salts")
     )
-    one_salt = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(n_salts, 1)"))
+    one_salt = F.pmod(F.xxhash64(*(deal_by or rows.columns)), F.expr("coalesce(n_salts, 1)"))
     every_salt = F.expr("explode(sequence(0, coalesce(n_salts, 1) - 1))")
     salted_rows = rows.join(hot, keys, "left").withColumn("salt", one_salt).drop("n_salts")
     copies = table.join(hot, keys, "left").withColumn("salt", every_salt).drop("n_salts")

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from reviewrank.sources.files import resolve
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewrank-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -46,7 +48,9 @@ def stage(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
     # Without dictionary encoding, a table of many copies cannot pass for a small one.
     frame.write.option("parquet.enable.dictionary", False).parquet(path)
     _staged_in_scope.get([]).append(path)
-    return spark.read.schema(schema or frame.schema).parquet(path)
+    staged = spark.read.schema(schema or frame.schema).parquet(path)
+    _staged_folders[staged] = path
+    return staged
 
 
 def stage_and_measure(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
@@ -62,6 +66,13 @@ def stage_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
     return staged, measured.n
 
 
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind frames that ``stage`` returned. Other frames are left alone."""
+    for frame in frames:
+        if own_folder := _staged_folders.pop(frame, None):
+            _remove(frame.sparkSession, own_folder)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that ``stage`` wrote inside this block, and nothing else.
@@ -75,10 +86,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_in_scope.reset(token)
         for own_folder in staged:
-            system, location = resolve(spark, own_folder)
-            system.delete(location, True)
+            _remove(spark, own_folder)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or a new one in the shared folder if none is given."""
     return output_dir or new_folder(spark, "output")
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="reviewrank-")
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = resolve(spark, own_folder)
+    system.delete(location, True)
