@@ -1,11 +1,31 @@
 """Each corpus operator applied to a folder of tables, with the settings used in production."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewrank.llm import decontamination, jaccard_join, line_rules, mixing, url_filter
+from reviewrank.llm import (
+    decontamination,
+    html_text,
+    jaccard_join,
+    line_rules,
+    mixing,
+    neighbour_quality,
+    passages,
+    pii,
+    toxicity,
+    url_filter,
+)
 from reviewrank.llm.corpus import read
-from reviewrank.operators.joins import lookup_skewed
+from reviewrank.llm.training import is_held_out, predictions
+from reviewrank.operators.joins import lookup_skewed, spread
+
+# The scores from which a document counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.7, 0.5
+
+# Spark hides the values of settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.reviewrank.surrogateSecret"
 
 # Decisions on parts of the web that override a host's reputation.
 URL_RULES = {
@@ -20,6 +40,36 @@ URL_RULES = {
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that repeat an earlier document, also with edits."""
+    return passages.find_passages(read(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels that are not held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(docs, training_labels(labels, "toxic"))
+    return predictions(spread(docs, "doc_id"), model.score(F.col("text")), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, learning from the labels that are not held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = neighbour_quality.fit_quality(docs, training_labels(labels, "quality"))
+    return predictions(spread(docs, "doc_id"), model.score(F.col("text")), GOOD_FROM)
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every document by surrogates, and count the replacements."""
+    docs = read(spark, data_dir, "documents")
+    return pii.replace_pii(docs, surrogate_key(spark), count_as="n_replaced")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return html_text.extract_main_text(read(spark, data_dir, "pages"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the URL rules or else by its host's reputation.
 
@@ -58,3 +108,16 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its word counts and by how much the line rules remove from it."""
     cleaned = line_rules.clean_lines(read(spark, data_dir, "documents"))
     return cleaned.selectExpr("* EXCEPT (text)", "bigint(length(text)) AS n_clean_chars")
+
+
+def training_labels(labels: DataFrame, column: str) -> DataFrame:
+    """``(doc_id, label)`` from one column of the labels that are not held out."""
+    return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, anybody can test a guess of a real value."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "")
+    if not key:
+        logging.getLogger(__name__).warning("Set %s to keep surrogates safe", SURROGATE_KEY_SETTING)
+    return key
