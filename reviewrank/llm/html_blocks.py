@@ -22,6 +22,7 @@ _UNREAD = _names(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video"
 )
+_PAGE = _names("body html main")
 _FURNITURE = _names("aside dialog footer menu nav")
 
 # Elements whose end tag may be left out, by the start tags that imply it.
@@ -34,13 +35,15 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark page furniture, and those that make the rest a mere state.
+# Words in a class, id or role that mark page furniture, that cast doubt on such a mark, and that
+# make the rest of a name a mere state.
 _FURNITURE_WORDS = _names(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget"
 )
+_CONTENT_WORDS = _names("article body container content entry layout main page post story wrapper")
 _STATE = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -51,6 +54,9 @@ class TagPath:
 
     tag: str
     parent: "TagPath | None"
+    # How many of these elements are probably furniture, but could also wrap the whole page.
+    doubt: int = 0
+    in_content: bool = False
     children: dict[tuple[str, str], "TagPath"] = field(default_factory=dict)
 
 
@@ -67,7 +73,7 @@ class _Element(NamedTuple):
     path: TagPath
     # The stack position of the nearest block-level element, which may be this one.
     block: int = 0
-    # Why the text inside is left out: "hidden", "furniture" or "frame". Empty if it is read.
+    # Why the text inside is left out: "hidden" or "furniture". Empty if it is read.
     skipped: str = ""
 
 
@@ -101,10 +107,7 @@ class BlockParser(HTMLParser):
         words = _label_words(attributes) if attrs else []
         element = parent._replace(tag=tag, skipped=self._why_skipped(tag, attributes, words))
         if is_block:
-            step = (tag, " ".join(words))
-            if step not in parent.path.children:
-                self.paths.append(parent.path.children.setdefault(step, TagPath(tag, parent.path)))
-            element = element._replace(path=parent.path.children[step], block=len(self._stack))
+            element = element._replace(path=self._path_to(tag, words), block=len(self._stack))
         self._stack.append(element)
         self._n_open[tag] += 1
 
@@ -136,16 +139,21 @@ class BlockParser(HTMLParser):
         invisible = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         if inherited == "hidden" or tag in _UNREAD or invisible:
             return "hidden"
-        if tag in ("html", "body", "main") or attributes.get("role") == "main":
+        if tag in _PAGE or attributes.get("role") == "main":
             return ""
-        if inherited == "furniture" or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words):
-            return "furniture"
-        # Some pages sit in one large form, or in a header that is never closed.
-        if tag == "article":
-            return ""
-        in_content = self._n_open["article"] or self._n_open["main"]
-        is_page_header = not in_content and (tag == "header" or words in (["header"], ["top"]))
-        return "frame" if tag == "form" or is_page_header else inherited
+        is_named = _FURNITURE_WORDS.intersection(words) and _CONTENT_WORDS.isdisjoint(words)
+        return "furniture" if tag in _FURNITURE or is_named else inherited
+
+    def _path_to(self, tag: str, words: list[str]) -> TagPath:
+        parent, step = self._stack[-1].path, (tag, " ".join(words))
+        if step not in parent.children:
+            is_header = not parent.in_content and "header" in (tag, *words[:1])
+            is_doubtful = tag == "form" or is_header or not _FURNITURE_WORDS.isdisjoint(words)
+            doubt = 0 if tag in _PAGE else parent.doubt + is_doubtful
+            in_content = parent.in_content or tag in ("article", "main")
+            parent.children[step] = TagPath(tag, parent, doubt, in_content)
+            self.paths.append(parent.children[step])
+        return parent.children[step]
 
     def _close_down_to(self, position: int) -> None:
         if self._stack[-1].block >= position and self._stack[position].skipped != "hidden":

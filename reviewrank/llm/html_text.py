@@ -27,6 +27,9 @@ _DECAY = 0.25
 # How much more a path weighs inside ``article`` or ``main``, and a headline beside its article.
 _CONTENT_BONUS, _HEADLINE_BONUS = 8.0, 16.0
 
+# A block this long is more than a label.
+_PROSE_CHARS = 80
+
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every page, in one pass without a shuffle.
@@ -47,9 +50,12 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks of one page whose path scores at least ``threshold`` times the best path."""
     page = BlockParser(html)
+    # Doubtful elements are furniture, unless all that looks like content lies inside them.
+    doubt = min((block.path.doubt for block in page.blocks if _is_telling(block)), default=0)
     by_path = defaultdict(list)
     for block in page.blocks:
-        by_path[block.path].append(block)
+        if block.path.doubt <= doubt:
+            by_path[block.path].append(block)
     own_shares = {path: _own_share(blocks) for path, blocks in by_path.items()}
     fused = {path: _fused_ratios(blocks) * own_shares[path] for path, blocks in by_path.items()}
     smoothed, best = _smooth(fused, page.paths)
@@ -61,6 +67,10 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     return " ".join(block.text for block in page.blocks if block.path in chosen)
 
 
+def _is_telling(block: Block) -> bool:
+    return block.path.in_content or len(block.text) * (1 - block.link_share) >= _PROSE_CHARS
+
+
 def _own_share(blocks: list[Block]) -> float:
     """The share of a path's text that is not in links."""
     own = sum(len(block.text) * (1 - block.link_share) for block in blocks)
@@ -81,16 +91,15 @@ def _smooth(fused: dict[TagPath, float], paths: list[TagPath]) -> tuple[dict, fl
     A path lends its score in full to all paths in its container, which is the whole ``article`` if
     it lies in one, and less with each step further out.
     """
-    container, article, marked = {}, {None: None}, {None: False}
+    container, article = {}, {None: None}
     for path in paths:
         article[path] = path if path.tag == "article" else article[path.parent]
-        marked[path] = marked[path.parent] or path.tag in ("article", "main")
         enclosing = container[path.parent] if path.tag in _TEXT_TAGS else path
         container[path] = article[path] or enclosing
 
     lent = defaultdict(float)
     for path, score in fused.items():
-        weighted = score * (_CONTENT_BONUS if marked[path] else 1)
+        weighted = score * (_CONTENT_BONUS if path.in_content else 1)
         lent[container[path]] = max(lent[container[path]], weighted)
     best = max(lent.values(), default=0.0)
     for path in reversed(paths[1:]):
