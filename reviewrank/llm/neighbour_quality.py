@@ -49,11 +49,15 @@ class QualityModel(NamedTuple):
         shared = SparkSession.active().sparkContext.broadcast(tuple(self))
         return map_texts(lambda texts: QualityModel(*shared.value).vote(texts), text, "double")
 
+    def embed(self, texts: pa.Array) -> np.ndarray:
+        """The latent vectors of one block of texts."""
+        return _to_length(_term_vectors(texts) @ self.projection)
+
     def vote(self, texts: pa.Array) -> pa.Array:
         """The scores of one block of texts."""
         if not len(self.labels):
             return pa.array(np.full(len(texts), 0.5))
-        products = _embed(texts, self.projection) @ self.vectors.T
+        products = self.embed(texts) @ self.vectors.T
         k = min(self.n_neighbours, len(self.labels))
         last = np.partition(products, -k, axis=1)[:, -k]
         text, voter = np.nonzero(products >= np.maximum(last, 1)[:, None])
@@ -111,10 +115,6 @@ def _leading_directions(terms: np.ndarray, n: int) -> np.ndarray:
     return basis @ np.linalg.eigh(reduced.T @ reduced).eigenvectors[:, -n:]
 
 
-def _embed(texts: pa.Array, projection: np.ndarray) -> np.ndarray:
-    return _to_length(_term_vectors(texts) @ projection)
-
-
 def _to_length(vectors: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
     return np.rint(vectors * _LENGTH / np.where(norms > 0, norms, 1)).astype(np.float32)

@@ -47,7 +47,7 @@ class ToxicityModel(NamedTuple):
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The scores of one block of texts."""
-        return pa.array(_sigmoid(self.forward(_Bags.of(*_terms(texts), len(texts), self.terms))[0]))
+        return pa.array(_sigmoid(self.forward(_Bags.of(*hashed_terms(texts), len(texts), self.terms))[0]))
 
     def forward(self, bags: "_Bags") -> tuple[np.ndarray, np.ndarray]:
         """Each text's logit and the sum of its factor vectors, in time linear in its terms."""
@@ -143,7 +143,7 @@ def _choose_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray, _Bags]:
     any scale keeps its factors if it is common enough for its pairs to be learned.
     """
     texts, labels = examples
-    runs = [(run.start, *_terms(texts[run])) for run in text_runs(texts)]
+    runs = [(run.start, *hashed_terms(texts[run])) for run in text_runs(texts)]
     owners = np.concatenate([start + owners for start, owners, _ in runs])
     hashes = np.concatenate([terms for _, _, terms in runs])
     terms, n_holders = np.unique(hashes, return_counts=True)
@@ -158,7 +158,7 @@ def _choose_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray, _Bags]:
     return terms[chosen], scales[chosen], _Bags.of(owners, hashes, len(labels), terms[chosen])
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 32-bit terms of each text, ordered by text, and the text of each."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
     words = split_words(plain, ALPHANUMERIC)
