@@ -31,6 +31,8 @@ TITLES = {
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"(?::\p{XDigit}{1,4})"
+_YEARS = r"(?:(?:19|20)\d\d[ -]){3}"
+_SHORT_CARD = r"3\d{3}[ -]?\d{6}[ -]?\d{5}"
 _SECRET_NAME = "(?i:api[_-]?key|access[_-]?key|passwd|password|pwd|secret|secret[_-]?key|token)"
 # After a colon, prose is likelier than a secret unless there is a quote or a digit.
 _ASSIGNMENT = r"""["']? ?(?:= ?["']?|: ?(?:["']|(?=[^\s"',;&<>]{0,99}\d)))"""
@@ -43,7 +45,7 @@ FORMATS = (
     ("iban", "[A-Z]{2}", r"\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?"),
     ("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     ("ipv6", r"[23fF]\p{XDigit}{3}", f"(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"),
-    ("card", "", r"[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
+    ("card", "", rf"(?<!\d\.)(?!{_YEARS})(?:\d{{4}}(?:[ -]?\d{{4}}){{3}}|{_SHORT_CARD})"),
     ("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     ("phone", r"(?:\+1[ .-]?|1[.-])?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
     ("phone", r"\+(?:[17]|\d{2,3}(?=\D)|\d\d)", r"(?:\)?[ .-]?\(?\d){7,12}"),
