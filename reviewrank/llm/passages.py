@@ -41,7 +41,7 @@ def find_passages(docs: DataFrame, test: PassageTest = PassageTest()) -> DataFra
 
     ``start`` and ``end``, and ``source_start`` and ``source_end``, are half-open ranges of words,
     counted from 0. ``n_edits`` and ``identity`` describe their alignment. Words are split at white
-    space and compared in lower case. Passages from different sources may overlap.
+    space and compared in lower case. Passages may overlap, but none lies inside another.
 
     Of the documents that hold the same ``min_words`` words in a row, at most one has no passage
     there. Edited passages are found if they share two seeds. Repeats within a document are left.
@@ -73,7 +73,10 @@ def _passages(docs: DataFrame, test: PassageTest) -> DataFrame:
     long_seeds = stage(_unexplained_seeds(hits, found, coded, test))
     hidden = stage(_align(stage(_join_to_first(long_seeds)), coded, test))
     release(hits, coded, long_seeds)
-    return found.union(hidden).distinct()
+    widest_first = "PARTITION BY doc ORDER BY start, end DESC, source_doc_id, source_start, n_edits"
+    reached = f"max(end) OVER ({widest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    ranked = found.union(hidden).withColumn("reached", F.expr(f"coalesce({reached}, 0)"))
+    return ranked.where("end > reached").drop("reached")
 
 
 def _minimizers(batches: Iterator[pa.RecordBatch], test: PassageTest) -> Iterator[pa.RecordBatch]:
