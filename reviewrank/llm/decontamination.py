@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reviewrank.llm.corpus import document_key, look_up_groups, with_findings
 from reviewrank.operators.joins import bucket, lookup_skewed, spread
+from reviewrank.session import shuffle_partitions
 from reviewrank.sources.scratch import stage, stage_and_count
 
 _BITS = range(64)
@@ -103,6 +104,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest) -> DataFrame:
             {"known": F.expr("coalesce(weight, 0)"), "weight": F.coalesce("weight", rarest)}
         )
     )
+    # All later steps keep this partitioning, so neither votes nor window contents are shuffled.
+    shingles = shingles.repartition(shuffle_partitions(docs.sparkSession), "doc", "size")
     windows = _window_fingerprints(shingles, test.threshold)
     pairs = within_radius(windows, _item_fingerprints(item_shingles), test.radius, test.n_blocks)
     best = F.expr("min(struct(-similarity AS negated, start, distance)) AS best")
@@ -209,25 +212,28 @@ def _window_fingerprints(shingles: DataFrame, threshold: float) -> DataFrame:
     windows = events.selectExpr(
         *("doc", "size", "start", f"lead(start) OVER ({order}) > start AS is_complete"),
         *(running("is_probe", "n_probes"), running("known", "known"), running("weight", "weight")),
+        *(running("1", "n_inside"), running("-int(sign < 0)", "n_passed")),
         *(running(f"weight * getbit(shingle, {bit})", f"set_{bit}") for bit in _BITS),
     )
     possible = f"is_complete AND n_probes > 0 AND try_divide(known, weight) >= {threshold!r}D"
     return windows.where(possible).selectExpr(
-        "doc", "size", "start", "weight AS window_weight", f"{_FINGERPRINT} AS fingerprint"
+        *("doc", "size", "start", "n_passed", "n_inside"),
+        *("weight AS window_weight", f"{_FINGERPRINT} AS fingerprint"),
     )
 
 
 def _verify(pairs: DataFrame, shingles: DataFrame, item_shingles: DataFrame) -> DataFrame:
     """Add ``similarity``: the weight that window and item share, over the weight of their union."""
-    pair = ("doc", "item", "start", "distance", "window_weight", "item_weight")
+    pair = ("doc", "size", "item", "start", "distance", "window_weight", "item_weight")
+    in_order = F.expr("sort_array(collect_list((at, shingle))).shingle AS shingles")
     contents = (
-        pairs.selectExpr("*", "explode(sequence(start, start + size - 1)) AS at")
-        .join(shingles.select("doc", "size", "at", "shingle"), ["doc", "size", "at"])
+        pairs.join(shingles.groupBy("doc", "size").agg(in_order).hint("merge"), ["doc", "size"])
+        .selectExpr(*pair, "explode(slice(shingles, int(n_passed) + 1, int(n_inside))) AS shingle")
         .groupBy(*pair, "shingle")
         .agg(F.expr("count(*) AS n_in_window"))
     )
     return (
-        lookup_skewed(contents, item_shingles, ["item", "shingle"], bound=item_shingles)
+        lookup_skewed(contents, item_shingles, ["item", "size", "shingle"], bound=item_shingles)
         .groupBy(*pair)
         .agg(F.expr("sum(weight * least(n_in_window, n_in_item)) AS shared"))
         .withColumn("similarity", F.expr("shared / (window_weight + item_weight - shared)"))
