@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import okapi_idf
 from reviewrank.functions.text import Splitter
-from reviewrank.operators.joins import is_small, lookup, stored_bytes, with_key_in
+from reviewrank.operators.joins import is_small, lookup, lookup_skewed, stored_bytes, with_key_in
 from reviewrank.operators.ranking import exclude_own_place
 from reviewrank.session import at_once, parallelism, shuffle_partitions
 from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure
@@ -105,15 +105,21 @@ class TermIndex:
         """The number of places, including those without text."""
         return self.totals.n_places
 
-    def save(self, store: Store) -> None:
-        """Store the index; searches keep seeing the earlier one until all of it is written."""
+    def save(self, store: Store, **more: DataFrame) -> None:
+        """Store the index with any further tables; searches see the earlier one until then."""
         totals = self.terms.selectExpr(*_totals(self.n_places))
-        store.replace({**vars(self), "totals": totals})
+        store.replace({**vars(self), "totals": totals, **more})
 
     def with_postings(self, postings: DataFrame) -> "TermIndex":
         """An index of the same places under other term counts."""
         return self._complete(stage(postings), self.places, self.n_places)
 
+    def without(self, withdrawn: DataFrame, places: DataFrame) -> "TermIndex":
+        """The index of the remaining ``places`` once some term counts are taken out."""
+        losses = withdrawn.selectExpr("offering_id", "term", "-tf AS tf")
+        remaining = add_up_postings(self.postings.unionByName(losses)).where("tf > 0")
+        return self.build(remaining, places)
+
     def split_by(self, split: Splitter) -> "TermIndex":
         """The index of the same text under a finer term rule."""
         return self.with_postings(resplit(self.postings, split))
@@ -168,7 +174,7 @@ class TermIndex:
 
 def shared_terms(holders: DataFrame, asking: DataFrame) -> DataFrame:
     """Join staged ``(offering_id, term, ...)`` rows to the other places that hold the term."""
-    return exclude_own_place(lookup(holders, asking, "term", bound=asking))
+    return exclude_own_place(lookup_skewed(holders, asking, ["term"], bound=asking))
 
 
 def of_query_places(rows: DataFrame, queries: DataFrame) -> DataFrame:

@@ -72,14 +72,18 @@ def lookup(
 def lookup_skewed(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, bound: DataFrame
 ) -> DataFrame:
-    """A ``lookup`` whose hot keys no table foretells.
+    """A ``lookup`` whose hot keys no table foretells, or whose table has many rows per key.
 
-    If the table is too large to broadcast, the rows are staged and their keys are counted.
+    If the table is too large to broadcast, the rows are staged, and each key is salted by the
+    number of joined rows that it will make.
     """
     if is_small(bound):
         return lookup(rows, table, on, how, bound=bound)
-    rows = stage(rows)
-    return salted_join(rows, table, list(on), how, rows.groupBy(*on).count())
+    rows, keys = stage(rows), list(on)
+    partners = table.groupBy(*keys).agg(F.expr("count(*) AS n_partners"))
+    counts = rows.groupBy(*keys).count().join(partners, keys, "left")
+    load = F.expr("count * coalesce(n_partners, 1)")
+    return salted_join(rows, table, keys, how, counts.withColumn("count", load))
 
 
 def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import SCORE_DECIMALS, comparable
-from reviewrank.operators.joins import lookup
+from reviewrank.operators.joins import lookup, lookup_skewed
 from reviewrank.session import shuffle_partitions
 from reviewrank.sources.scratch import stage
 
@@ -31,6 +31,23 @@ def top_k(
     return rows.withColumn(rank, position).where(f"{rank} <= {k}")
 
 
+def mean_ranks(rows: DataFrame, per: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each row's position in its group by ascending value; ties share the mean of theirs.
+
+    Distinct values are cut into ranges about 3% wide, and each range is ranked on its own.
+    """
+    leveled = rows.withColumn("level", F.expr(comparable(value)))
+    levels = leveled.groupBy(*per, "level").count()
+    levels = stage(levels.selectExpr("*", "rint(32 * sign(level) * ln(1 + abs(level))) AS range"))
+    ranges = levels.groupBy(*per, "range").agg(F.expr("sum(count) AS n"))
+    before = F.sum("n").over(Window.partitionBy(*per).orderBy("range")) - F.col("n")
+    last = F.sum("count").over(Window.partitionBy(*per, "range").orderBy("level"))
+    ranks = levels.join(ranges.withColumn("before", before), [*per, "range"]).select(
+        *per, "level", (F.col("before") + last - (F.col("count") - 1) / 2).alias(name)
+    )
+    return lookup_skewed(leveled, ranks, [*per, "level"], bound=levels).drop("level")
+
+
 def running_totals(rows: DataFrame, key: str, counts: Mapping[str, Column]) -> DataFrame:
     """Add, for each named count, its sum over all rows with a lower ``key``.
 

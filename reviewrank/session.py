@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,10 +37,10 @@ LIMITS = {
     "tilePlaces": 4096,
     "tilePostings": 1_200_000,
     "tileQueryTerms": 1_000_000,
-    # Up to this many places an exact search costs less than choosing candidates for a rough one.
-    "exactPlaces": 32_768,
-    # The places that an approximate search scores for every query, before it raises its effort.
-    "hubPlaces": 4096,
+    # The counts of a term in a review that one task fits topics to.
+    "topicBlockTerms": 200_000,
+    # The longest text that a place may have as one value. Spark's own limit is just under 2 GiB.
+    "profileBytes": 2_000_000_000,
     # The most places in a cell of the search for the nearest ratings.
     "cellPlaces": 1024,
     # The rows of a sparse matrix whose products one task adds up.
@@ -84,3 +85,14 @@ def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply ``action`` to a few items ``at_once``."""
     return at_once(spark, *(partial(action, item) for item in items))
+
+
+def once(build: Callable[[], Any]) -> Callable[[], Any]:
+    """Defer a step until it is needed, and share its result among concurrent callers."""
+    lock, remembered = Lock(), cache(build)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result

@@ -10,7 +10,6 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reviewrank.sources.files import resolve
 
@@ -37,19 +36,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/reviewrank-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Write a frame to the shared folder and read it back, with its own or the given schema.
+def stage(frame: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+    """Write a frame to the shared folder and read it back.
 
     The result is computed once however often it is used, has no lineage, and has a measured size
-    from which later joins can be planned.
+    from which later joins can be planned. An earlier state that it ``replaces`` is released.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     # Without dictionary encoding, a table of many copies cannot pass for a small one.
     frame.write.option("parquet.enable.dictionary", False).parquet(path)
     _staged_in_scope.get([]).append(path)
-    staged = spark.read.schema(schema or frame.schema).parquet(path)
+    staged = spark.read.schema(frame.schema).parquet(path)
     _staged_folders[staged] = path
+    if replaces is not None:
+        release(replaces)
     return staged
 
 

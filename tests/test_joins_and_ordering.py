@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reviewrank.operators.index import shared_terms
 from reviewrank.operators.joins import lookup, lookup_skewed
 from reviewrank.operators.ordering import number_rows, top_k
 from reviewrank.operators.reviews import sample_reviews
@@ -50,6 +51,18 @@ def test_a_large_table_is_not_broadcast_and_its_hot_key_is_spread(spark, skewed)
     assert max(Counter(row.task for row in located if row.key == 0).values()) < 400
 
 
+def test_a_term_in_every_place_and_query_is_joined_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.reviewrank.broadcastBytes", -1)
+    session.conf.set("spark.reviewrank.rowsPerSalt", 1000)
+    holders = session.range(400).selectExpr("id AS candidate_id", "'room' AS term")
+    asking = stage(session.range(100).selectExpr("id AS offering_id", "'room' AS term"))
+    per_task = dict(shared_terms(holders, asking).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 399 * 100 and max(per_task.values()) < 0.3 * 399 * 100
+
+
 def test_rows_are_numbered_by_key_however_the_keys_cluster(spark):
     keys = [-(2**63), *range(-5, 2000, 3), *range(2**63 - 700, 2**63)]
     rows = frame(spark, [(key,) for key in random.Random(1).sample(keys, len(keys))], "key bigint")
