@@ -1,15 +1,17 @@
 """Summaries of a results table whose missing errors are null, and tests of the models' gap."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewrank.operators.ordering import number_rows, running_totals
 from reviewrank.operators.results import errors_by_model
 from reviewrank.schemas import MODELS, error_column
-from reviewrank.sources.scratch import stage, stage_and_count
+from reviewrank.sources.scratch import stage
 
 _QUANTILE_ACCURACY = 10_000
 
@@ -111,65 +113,66 @@ def paired_test(results: DataFrame, models: Sequence[str] = MODELS) -> DataFrame
 
 
 def bootstrap_gap(
-    results: DataFrame,
-    models: Sequence[str] = MODELS,
-    replicates: int = 10_000,
-    n_groups: int = 1024,
-    seed: int = 42,
+    results: DataFrame, models: Sequence[str] = MODELS, replicates: int = 4000, seed: int = 42
 ) -> DataFrame:
     """``(n_pairs, mean_diff, ci_low, ci_high)``: a 95% bootstrap interval on two models' gap.
 
-    Pairs are hashed into ``n_groups`` random groups, and the groups are resampled. That keeps the
-    spread and skew of the mean while reading the table once, whatever the number of replicates.
-    Draws are hashes too, so a rerun or a retried task gives the same interval.
+    Each replicate takes each pair a Poisson number of times, and tasks add up their own pairs, so
+    the table is read once and only sums are shuffled. A pair's draws follow from its ``row_id``, so
+    a rerun or a retried task gives the same interval.
     """
-    group = F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(n_groups))
-    groups, n_filled = stage_and_count(
-        _pairs(results, models)
-        .groupBy(group.alias("group"))
-        .agg(F.sum("gap").alias("total"), F.count("*").alias("n"))
-    )
-    in_order = groups.selectExpr("sort_array(collect_list(struct(group, total, n))) AS groups")
-    slots = in_order.selectExpr("posexplode(groups) AS (slot, group)").select("slot", "group.*")
-    draws = results.sparkSession.range(replicates * n_filled).selectExpr(
-        f"id div {n_filled} AS replicate", f"pmod(xxhash64({seed}, id), {n_filled}) AS slot"
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, sizes = np.zeros((2, replicates))
+        for batch in batches:
+            for row_id, gap in zip(batch["row_id"].to_pylist(), batch["gap"].to_pylist()):
+                times = np.random.default_rng([seed, row_id % 2**64]).poisson(size=replicates)
+                totals[times > 0] += times[times > 0] * gap
+                sizes += times
+        yield pa.record_batch({"replicate": np.arange(replicates), "total": totals, "n": sizes})
+
+    pairs = _pairs(results, models).select("row_id", "gap")
+    means = (
+        pairs.mapInArrow(resample, "replicate bigint, total double, n double")
+        .groupBy("replicate")
+        .agg(F.try_divide(F.sum("total"), F.sum("n")).alias("mean"))
     )
-    mean = F.try_divide(F.sum("total"), F.sum("n"))
-    means = draws.join(F.broadcast(slots), "slot").groupBy("replicate").agg(mean.alias("mean"))
     interval = means.agg(F.percentile("mean", [0.025, 0.975])).scalar()
     return (
-        groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_pairs"), mean.alias("mean_diff"))
+        pairs.selectExpr("count(*) AS n_pairs", "avg(gap) AS mean_diff")
         .withColumn("interval", F.when(F.col("n_pairs") > 1, interval))
         .selectExpr("n_pairs", "mean_diff", "`interval`[0] AS ci_low", "`interval`[1] AS ci_high")
     )
 
 
 def worst_queries(results: DataFrame, k: int = 10, models: Sequence[str] = MODELS) -> DataFrame:
-    """Each model's ``k`` worst queries, with every model's mean once those so far are removed."""
+    """Each model's ``k`` worst queries, with every model's mean once those so far are removed.
+
+    The remaining errors are added up, since subtracting a huge one would wipe out the others.
+    """
     columns = [error_column(model) for model in models]
     complete = results.dropna(subset=columns)
-    sums = (F.sum(column).alias(column) for column in columns)
-    totals = complete.agg(F.struct(F.count("*").alias("n"), *sums)).scalar()
 
     def worst_of(model: str) -> DataFrame:
         mse = F.col(error_column(model))
         worst = complete.orderBy(mse.desc(), "row_id").limit(k)
-        return worst.withColumns({"model_name": F.lit(model), "mse": mse})
-
-    so_far = Window.partitionBy("model_name").orderBy(F.desc("mse"), "row_id")
-    rank = F.row_number().over(so_far)
-    after = (
-        F.try_divide(F.col("totals")[c] - F.sum(c).over(so_far), F.col("totals.n") - rank)
-        for c in columns
-    )
+        sums = (F.sum(column).alias(column) for column in columns)
+        rest = complete.join(F.broadcast(worst), "row_id", "anti").agg(F.expr("count(*) n"), *sums)
+        listed = worst.withColumns({"mse": mse, "n": F.lit(1)})
+        both = listed.unionByName(rest, allowMissingColumns=True)
+        return both.withColumn("model_name", F.lit(model))
+
+    worst_first = Window.partitionBy("model_name").orderBy(F.desc_nulls_last("mse"), "row_id")
+    later = worst_first.rowsBetween(1, Window.unboundedFollowing)
+    after = (F.try_divide(F.sum(c).over(later), F.sum("n").over(later)) for c in columns)
     return (
         reduce(DataFrame.unionByName, map(worst_of, models))
-        .withColumn("totals", totals)
         .select(
             "model_name",
-            rank.alias("worst_rank"),
+            F.row_number().over(worst_first).alias("worst_rank"),
             "row_id",
             "mse",
             *(mean.alias(f"{model}_mean_after") for model, mean in zip(models, after)),
         )
+        .where("mse IS NOT NULL")
     )

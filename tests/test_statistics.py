@@ -59,3 +59,20 @@ def test_the_bootstrap_interval_is_near_that_of_resampling_rows(spark, n):
 def test_the_bootstrap_needs_two_pairs(spark):
     assert_same_rows(statistics.bootstrap_gap(results(spark, [], [])), [(0, None, None, None)])
     assert_same_rows(statistics.bootstrap_gap(results(spark, [3.0], [1.0])), [(1, 2.0, None, None)])
+
+
+def test_opposite_outliers_both_widen_the_bootstrap_interval(spark):
+    rng = np.random.default_rng(0)
+    bm25, em1 = rng.uniform(0, 0.5, (2, 60))
+    bm25[21], em1[32] = 6.3, 5.7
+    gaps = bm25 - em1
+    truth = np.percentile(rng.choice(gaps, (100_000, 60)).mean(axis=1), [2.5, 97.5])
+    found = statistics.bootstrap_gap(results(spark, bm25.tolist(), em1.tolist())).first()
+    assert found[2:] == pytest.approx(truth, abs=0.25 * gaps.std(ddof=1) / 60**0.5)
+
+
+@pytest.mark.parametrize("outlier", [1e17, np.inf])
+def test_removing_a_huge_error_leaves_the_mean_of_the_others(spark, outlier):
+    worst = statistics.worst_queries(results(spark, [outlier, 0.3, 0.2, 0.1], [1.0] * 4))
+    means = worst.where("model_name = 'bm25'").select("worst_rank", "bm25_mean_after")
+    assert_same_rows(means, [(1, 0.2), (2, 0.15), (3, 0.1), (4, None)])
