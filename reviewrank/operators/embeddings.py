@@ -4,29 +4,25 @@ A space is a tall matrix with one short vector per term. Places and queries are
 of their terms' vectors, weighted by TF-IDF, and compared by cosine.
 """
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.functions.text import word_terms
 from reviewrank.operators.index import TermIndex
-from reviewrank.operators.joins import spread
+from reviewrank.operators.joins import lookup, spread
 from reviewrank.operators.matrices import SparseMatrix
 from reviewrank.operators.ranking import top_match
 from reviewrank.operators.singular import scaled_left_vectors
 from reviewrank.operators.tiles import TileSearch
 from reviewrank.operators.vectors import as_postings, place_vectors, text_vectors
-from reviewrank.session import at_once, parallelism
-from reviewrank.sources.scratch import stage, stage_and_count
+from reviewrank.session import at_once
+from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure
 
 # Matrices know a term by a 64-bit hash. A rare collision merges two terms' vectors.
 _TERM_ID = "xxhash64(term)"
 
-# MLlib copies all word vectors to every task, so only this many frequent words get one.
-MAX_WORD_VECTORS = 200_000
-MIN_WORD_USES = 5
+# Words this close together count as each other's context.
+_CONTEXT_WORDS = 3
 
 
 class EmbeddingSearch:
@@ -88,33 +84,40 @@ class EmbeddingSearch:
         return as_postings(_unit_entries(places, "offering_id", embedded, size))
 
 
-def word_space(texts: DataFrame, index: TermIndex, size: int, seed: int = 42) -> DataFrame:
-    """Skip-gram vectors learned from staged, cleaned ``text``, whose terms ``index`` holds.
+def word_space(texts: DataFrame, size: int, seed: int = 42) -> DataFrame:
+    """A vector for every word that stands beside another in staged, cleaned ``text``.
 
-    The mean vector of running text is taken off, as it would make all places point the same way.
+    It factors the words' pointwise mutual information with their contexts, as skip-gram
+    training does implicitly (Levy and Goldberg, 2014). Counts and vectors stay tables, so there is
+    no limit on the vocabulary, and the result does not depend on the number of tasks.
     """
-    frequent = index.terms.where(F.col("n_uses") >= MIN_WORD_USES)
-    n_words, least_uses = (
-        frequent.orderBy(F.desc("n_uses"))
-        .limit(MAX_WORD_VECTORS + 1)
-        .selectExpr("count(*)", "min(n_uses)")
-        .first()
+    later = f"explode(slice(words, at + 2, {_CONTEXT_WORDS})) AS other"
+    pairs = stage(
+        spread(texts)
+        .select(F.transform(word_terms("text"), lambda term: F.xxhash64(term)).alias("words"))
+        .selectExpr("words", "posexplode_outer(words) AS (at, one)")
+        .selectExpr("one", later)
+        .selectExpr("stack(2, one, other, other, one) AS (word, context)")
+        .groupBy("word", "context")
+        .count()
     )
-    if n_words < 2:
-        return frequent.limit(0).selectExpr(f"{_TERM_ID} AS id", "array(0D) AS vector")
-    learner = Word2Vec(
-        vectorSize=size,
-        minCount=least_uses + 1 if n_words > MAX_WORD_VECTORS else least_uses,
-        numPartitions=parallelism(texts.sparkSession),
-        stepSize=0.05,
-        seed=seed,
-        inputCol="terms",
+    words, totals = stage_and_measure(
+        pairs.groupBy("word").agg(F.expr("sum(count) AS n"), F.expr("count(*) AS n_contexts")),
+        "count(*) AS n_words",
+        "sum(n) AS n_pairs",
     )
-    model = learner.fit(spread(texts).select(word_terms("text").alias("terms")))
-    vectors = stage(model.getVectors().withColumnRenamed("word", "term").join(frequent, "term"))
-    (mean,) = vectors.agg(Summarizer.mean(F.col("vector"), F.col("n_uses"))).first()
-    centered = F.zip_with(vector_to_array("vector"), F.lit(mean.toArray()), lambda x, m: x - m)
-    return vectors.select(F.expr(f"{_TERM_ID} AS id"), centered.alias("vector"))
+    for key in ("word", "context"):
+        named = words.toDF(key, f"n_{key}", "load")
+        pairs = lookup(pairs, named.drop("load"), key, bound=named, load="load")
+    # Adding 1 keeps every entry positive, and the last factor trusts a pair seen once the least.
+    association = f"ln(1 + count / n_word * {totals.n_pairs or 0}D / n_context) * ln(1 + count)"
+    entries = pairs.selectExpr("word", "context", association)
+    matrix = SparseMatrix(entries, totals.n_words, totals.n_words)
+    ids = words.selectExpr("word AS id")
+    if not totals.n_words:
+        return ids.withColumn("vector", F.array(F.lit(0.0)))
+    # The matrix is symmetric, so two more products weigh each direction by its singular value.
+    return stage(matrix.times(matrix.times(scaled_left_vectors(matrix, matrix, ids, size, seed))))
 
 
 def _unit_entries(rows: DataFrame, key: str, embedded: DataFrame, size: int) -> DataFrame:

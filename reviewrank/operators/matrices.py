@@ -25,7 +25,7 @@ _MIN_BLOCK_CELLS = 8_000_000
 
 _MAX_SALTS = 256
 
-_TALL = "id bigint, vector array<double>"
+TALL = "id bigint, vector array<double>"
 
 
 class SparseMatrix:
@@ -54,7 +54,7 @@ class SparseMatrix:
         runs = self.runs.hint("broadcast" if is_small(self.runs) else "merge")
         joined = tall.join(runs, "id").drop("id")
         by_task = joined.repartitionById(self.n_blocks * self.n_salts, "task")
-        sums = by_task.mapInArrow(_add_up_block, _TALL)
+        sums = by_task.mapInArrow(_add_up_block, TALL)
         return sums if self.n_salts == 1 else _add_up(sums, self.n_blocks)
 
 
@@ -63,34 +63,34 @@ def times_local(tall: DataFrame, matrix: np.ndarray) -> DataFrame:
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _as_batch(batch["id"], _vectors(batch) @ matrix)
+            yield as_batch(batch["id"], as_matrix(batch) @ matrix)
 
-    return tall.mapInArrow(multiply, _TALL)
+    return tall.mapInArrow(multiply, TALL)
 
 
 def gram(tall: DataFrame, width: int) -> np.ndarray:
     """The inner products of a tall matrix's columns. Tasks' shares are added up row by row."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((x.T @ x for x in map(_vectors, batches)), np.zeros((width, width)))
-        yield _as_batch(np.arange(width), total)
+        total = sum((x.T @ x for x in map(as_matrix, batches)), np.zeros((width, width)))
+        yield as_batch(np.arange(width), total)
 
-    rows = _add_up(tall.mapInArrow(per_task, _TALL)).toArrow().sort_by("id")
-    return _vectors(rows) if len(rows) else np.zeros((width, width))
+    rows = _add_up(tall.mapInArrow(per_task, TALL)).toArrow().sort_by("id")
+    return as_matrix(rows) if len(rows) else np.zeros((width, width))
 
 
 def _add_up(shares: DataFrame, *n_tasks: int) -> DataFrame:
     """Sum the vectors that have the same id."""
     together = shares.repartition(*n_tasks, "id")
     runs = together.selectExpr("array(id) AS target", "array(1D) AS value", "vector")
-    return runs.mapInArrow(_add_up_block, _TALL)
+    return runs.mapInArrow(_add_up_block, TALL)
 
 
 def _add_up_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum ``value * vector`` by ``target``, holding one batch and one sum per target in memory."""
     ids, sums = np.empty(0, np.int64), None
     for batch in batches:
-        vectors = _vectors(batch)
+        vectors = as_matrix(batch)
         target = pc.list_flatten(batch["target"]).to_numpy()
         order = np.argsort(target, kind="stable")
         source = pc.list_parent_indices(batch["target"]).to_numpy()[order]
@@ -106,14 +106,16 @@ def _add_up_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             slots, firsts = np.unique(slot[part], return_index=True)
             sums[slots] += np.add.reduceat(vectors[source[part]] * value[part, None], firsts)
     if sums is not None:
-        yield _as_batch(ids, sums)
+        yield as_batch(ids, sums)
 
 
-def _vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The vectors of some rows of a tall matrix."""
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
-def _as_batch(ids, vectors: np.ndarray) -> pa.RecordBatch:
+def as_batch(ids, vectors: np.ndarray) -> pa.RecordBatch:
+    """Ids and their vectors as rows of a tall matrix."""
     offsets = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
     lists = pa.ListArray.from_arrays(offsets, vectors.ravel())
     return pa.record_batch([ids, lists], ["id", "vector"])

@@ -6,6 +6,7 @@ its transpose, until it contains the wanted vectors. The basis stays a DataFrame
 """
 
 import logging
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +18,9 @@ log = logging.getLogger(__name__)
 
 # The search stops when no wanted vector leaves a larger relative residual.
 _RESIDUAL = 0.02
-_MAX_BLOCKS = 16
+
+# The driver holds square matrices of the basis's width, so the search fails beyond this one.
+_MAX_WIDTH = 4096
 
 # Squared lengths below this, relative to the largest, are rounding noise.
 _NEGLIGIBLE = 1e-12
@@ -33,11 +36,12 @@ def scaled_left_vectors(
     width = n_new = 2 * size
     noise = f"transform(sequence(1, {width}), i -> xxhash64({seed}, i, id) / pow(2, 63))"
     basis = row_ids.selectExpr("id", f"{noise} AS vector")
-    projected = np.zeros((0, 0))
-    for n_blocks in range(1, _MAX_BLOCKS + 1):
+    projected, extended = np.zeros((0, 0)), None
+    for n_blocks in count(1):
         newest = basis.selectExpr("id", f"slice(vector, -{n_new}, {n_new}) AS vector")
         image = matrix.times(transpose.times(newest)).toDF("id", "image").hint("merge")
-        extended = stage(basis.join(image, "id").selectExpr("id", "vector || image AS vector"))
+        joined = basis.join(image, "id").selectExpr("id", "vector || image AS vector")
+        extended = stage(joined, replaces=extended)
         products = gram(extended, width + n_new)
         projected = np.pad(projected, (0, n_new))
         projected[:, -n_new:] = products[:width, width:]
@@ -46,13 +50,12 @@ def scaled_left_vectors(
         to_singular, to_next_block, residual = _rayleigh_ritz(products, projected, size)
         log.info("With %d blocks the largest relative residual is %.4f", n_blocks, residual)
         if residual <= _RESIDUAL or not to_next_block.size:
-            break
+            return times_local(extended, to_singular)
+        if width + n_new > _MAX_WIDTH:
+            raise RuntimeError(f"The singular vectors did not converge: residual {residual:.4f}")
         basis = times_local(extended, np.hstack([np.eye(width + n_new, width), to_next_block]))
         n_new = to_next_block.shape[1]
         width += n_new
-    else:
-        log.warning("The singular vectors still have a relative residual of %.4f", residual)
-    return times_local(extended, to_singular)
 
 
 def _rayleigh_ritz(

@@ -1,76 +1,116 @@
-"""Topics of the reviews, by latent Dirichlet allocation over each place's term counts."""
+"""Topics of the reviews: latent Dirichlet allocation, fitted by expectation maximization.
+
+The model is a table with each term's expected uses per topic, so it can hold any vocabulary.
+Reviews are hashed into blocks of bounded size. In each pass a block takes the rows of its own terms,
+runs a few steps on them while the other blocks' uses stay fixed, and returns its own uses, which
+add up to the next model (after Newman et al., 2009). Every pass reads every review.
+"""
+
+from functools import partial
+from math import ceil
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reviewrank.operators.index import TermIndex
-from reviewrank.operators.joins import spread
-from reviewrank.sources.scratch import stage
+from reviewrank.functions.text import word_terms
+from reviewrank.operators.joins import bucket, lookup
+from reviewrank.operators.matrices import TALL, as_batch, as_matrix
+from reviewrank.operators.ordering import top_k
+from reviewrank.session import setting, shuffle_partitions
+from reviewrank.sources.scratch import release, stage, stage_and_count, stage_and_measure
 
-# The model is copied to every task, so its vocabulary has a fixed size.
-VOCABULARY_SIZE = 4096
+_PASSES = 5
 
-# Training sees each place about once, and in a small corpus more often.
-_UPDATES = 20
-_PLACES_PER_UPDATE = 256
+# A block's steps per pass. The first few only fit the reviews' mixes to the given topics.
+_STEPS, _SETTLING_STEPS = 16, 3
+
+# Imaginary uses of each topic: by every term, and by every review or place.
+_TERM_PRIOR, _MIX_PRIOR = 0.01, 0.1
 
 # How far a topic's leading words are chosen for being typical of it rather than frequent in it.
 _DISTINCTIVENESS = 0.6
 
-_MIXES = "offering_id bigint, topic int, share double, top_words array<string>"
-
 
-def topic_mixes(index: TermIndex, n_topics: int, n_words: int = 8, seed: int = 42) -> DataFrame:
-    """``(offering_id, topic, share, top_words)`` for every topic and place with a modeled word.
+def topic_mixes(
+    texts: DataFrame, places: DataFrame, n_topics: int, n_words: int = 8, seed: int = 42
+) -> DataFrame:
+    """``(offering_id, topic, share, top_words)`` for every topic and each of the ``places``.
 
-    A place's shares sum to 1.
+    ``texts`` has any number of cleaned ``(review_id, offering_id, text)`` per review. A place's
+    shares sum to 1, and are all equal if it has no terms.
     """
-    spark = index.places.sparkSession
-    # Terms tell topics apart best when many places hold them, but far from all.
-    telling = F.expr(f"df * ln({index.n_places + 1}D / df)")
-    chosen = index.terms.orderBy(telling.desc(), "term").limit(VOCABULARY_SIZE)
-    listed = stage(chosen.selectExpr("sort_array(collect_list(term)) AS terms"))
-    terms = listed.first().terms
-    if not terms:
-        return spark.createDataFrame([], _MIXES)
-
-    vocabulary = listed.selectExpr("posexplode(terms) AS (slot, term)")
-    counts = spread(_count_vectors(index.postings, vocabulary, len(terms)), "offering_id")
-    learner = LDA(
-        k=n_topics,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, max(1 / _UPDATES, _PLACES_PER_UPDATE / index.n_places)),
-        learningOffset=1.0,
-        seed=seed,
-    )
-    model = learner.fit(counts.sortWithinPartitions("offering_id"))
-
-    top_words = F.lit(_leading_words(model.topicsMatrix().toArray(), terms, n_words))
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    mixes = model.transform(counts).select("offering_id", shares)
-    return mixes.withColumn("top_words", F.get(top_words, "topic"))
-
-
-def _count_vectors(postings: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """Sparse ML vectors, written in their storage layout so that no row passes through Python."""
-    layout = f"struct(0Y AS type, {size} AS size, held.slot AS indices, held.uses AS values)"
-    vectors = (
-        postings.join(F.broadcast(vocabulary), "term")
-        .groupBy("offering_id")
-        .agg(F.expr("sort_array(collect_list((slot, double(tf) AS uses))) AS held"))
-        .selectExpr("offering_id", f"{layout} AS features")
+    each_term = texts.withColumn("term", F.explode(word_terms("text"))).drop("text")
+    counts, n_counts = stage_and_count(each_term.groupBy(*each_term.columns).count())
+    n_blocks = max(1, ceil(n_counts / setting(texts.sparkSession, "topicBlockTerms")))
+    counts = counts.withColumns({"block": bucket("review_id", n_blocks), "id": F.xxhash64("term")})
+    needed = stage(counts.select("block", "id", "term").distinct())
+    topics = range(n_topics)
+
+    def run_pass(model: DataFrame, totals: list[float], per: str) -> DataFrame:
+        given = lookup(needed.drop("term"), model, "id", bound=model)
+        n_tasks = max(1, min(4 * n_blocks, shuffle_partitions(texts.sparkSession)))
+        ours, theirs = (rows.repartition(n_tasks, "block") for rows in (counts.drop("term"), given))
+        fit = partial(_fit_block, totals=np.array(totals), per=per)
+        blocks = ours.groupBy("block").cogroup(theirs.groupBy("block"))
+        sums = F.array(*(F.sum(F.col("vector")[topic]) for topic in topics)).alias("vector")
+        return blocks.applyInArrow(lambda a, b: fit(a, b), TALL).groupBy("id").agg(sums)
+
+    def staged(model: DataFrame) -> tuple[DataFrame, list[float]]:
+        sums = (f"coalesce(sum(vector[{topic}]), 0) AS uses_{topic}" for topic in topics)
+        return stage_and_measure(model, *sums)
+
+    noise = (f"xxhash64({seed}, {topic}, id) / pow(2, 63)" for topic in topics)
+    noisy = (f"sum(count) * (1 + {draw}) / {n_topics}" for draw in noise)
+    model, totals = staged(counts.groupBy("id").agg(F.array(*map(F.expr, noisy)).alias("vector")))
+    for _ in range(_PASSES):
+        earlier, (model, totals) = model, staged(run_pass(model, totals, per="id"))
+        release(earlier)
+
+    uses = run_pass(model, totals, per="offering_id").toDF("offering_id", "uses")
+    smoothed = [f"(coalesce(uses[{topic}], 0) + {_MIX_PRIOR})" for topic in topics]
+    top_words = _leading_words(model.join(needed.drop("block").distinct(), "id"), n_topics, n_words)
+    return (
+        places.join(uses, "offering_id", "left")
+        .selectExpr("*", f"posexplode(array({', '.join(smoothed)})) AS (topic, weight)")
+        .selectExpr("offering_id", "topic", f"weight / ({' + '.join(smoothed)}) AS share")
+        .withColumn("top_words", F.get(top_words, "topic"))
     )
-    return stage(vectors, StructType().add("offering_id", "long").add("features", VectorUDT()))
 
 
-def _leading_words(weights: np.ndarray, terms: list[str], n_words: int) -> list[list[str]]:
-    """Each topic's most relevant words (Sievert and Shirley, 2014), from term-by-topic weights."""
-    in_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    relevance = np.log(in_topic) - _DISTINCTIVENESS * np.log(overall)
-    return [[terms[slot] for slot in np.argsort(-column)[:n_words]] for column in relevance.T]
+def _fit_block(counts: pa.Table, model: pa.Table, totals: np.ndarray, per: str) -> pa.Table:
+    """A block's expected uses of each topic, added up by its column ``per``."""
+    counts = counts.sort_by([("review_id", "ascending"), ("id", "ascending")])
+    model = model.sort_by("id")
+    term = np.searchsorted(model["id"].to_numpy(), counts["id"].to_numpy())
+    _, review = np.unique(counts["review_id"].to_numpy(), return_inverse=True)
+    n_uses, by_term = counts["count"].to_numpy(), as_matrix(model).T.copy()
+    own_share = np.bincount(term, n_uses, len(model)) / by_term.sum(0)
+    elsewhere = by_term * np.maximum(1 - own_share, 0)
+    of_other_terms = np.maximum(totals - by_term.sum(1), 0) + 1
+
+    def add_up(uses: np.ndarray, by: np.ndarray, size: int = 0) -> np.ndarray:
+        return np.stack([np.bincount(by, of_topic, size) for of_topic in uses])
+
+    by_review = np.zeros((len(totals), review.max() + 1))
+    for step in range(_STEPS):
+        chances = (by_term + _TERM_PRIOR) / (by_term.sum(1) + of_other_terms)[:, None]
+        uses = chances.take(term, 1) * (by_review + _MIX_PRIOR).take(review, 1)
+        uses *= n_uses / uses.sum(0)
+        by_review = add_up(uses, review)
+        if per == "id" and step >= _SETTLING_STEPS:
+            by_term = elsewhere + add_up(uses, term, len(model))
+
+    known = counts[per].is_valid().to_numpy()
+    ids, owner = np.unique(counts[per].drop_null().to_numpy(), return_inverse=True)
+    return pa.table(as_batch(ids, add_up(uses[:, known], owner).T.astype(np.float64)))
+
+
+def _leading_words(model: DataFrame, n_topics: int, n_words: int) -> Column:
+    """The array of each topic's most relevant words (Sievert and Shirley, 2014)."""
+    relevance = f"ln(uses) - {_DISTINCTIVENESS} * ln(aggregate(vector, 0D, (a, b) -> a + b))"
+    each_topic = model.selectExpr("term", "vector", "posexplode(vector) AS (topic, uses)")
+    leading = top_k(each_topic, ["topic"], n_words, relevance, "term").orderBy("rank").collect()
+    words = [[row.term for row in leading if row.topic == topic] for topic in range(n_topics)]
+    return F.lit(words).cast("array<array<string>>")

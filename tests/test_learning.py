@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
+from reviewrank.operators import singular
 from reviewrank.operators.matrices import SparseMatrix, gram
 from reviewrank.plans import learning
 from reviewrank.plans.bm25_sql import ALL_REVIEWS, BM25_RECOMMENDATIONS, bm25_ctes
@@ -43,6 +45,21 @@ def themed(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("themed"), reviews=reviews, eval_queries=queries)
 
 
+@pytest.fixture(scope="module")
+def long_tailed(tmp_path_factory) -> str:
+    """Made-up reviews over 6,000 words, whose rarest 600 alone tell a place's kind and its stars."""
+    rng = random.Random(2)
+    words = ["".join(letters) for letters in product("bcdfghjklmnpqrtvwxz", repeat=3)]
+    common, telling = words[:5400] * 16, (words[5400:5700], words[5700:6000])
+    rng.shuffle(common)
+    filler = [review(-i - 1, 100 + i % 9, " ".join(common[i::2400])) for i in range(2400)]
+    texts = [" ".join(rng.choices(telling[i % 2], k=8)) for i in range(620)]
+    reviews = [review(i, i % 22, texts[i], stars(1 + 4 * (i % 2))) for i in range(600)]
+    queries = [(i, i, texts[600 + i]) for i in range(20)]
+    folder = tmp_path_factory.mktemp("long_tailed")
+    return write_tables(folder, reviews=filler + reviews, eval_queries=queries)
+
+
 def error_against_the_mean(estimates, truth: str) -> float:
     """The held-out error as a share of that of always predicting the training mean."""
     rows = estimates.toPandas()
@@ -72,8 +89,8 @@ def test_latent_picks_are_near_those_of_an_exact_decomposition(spark, odd_rows,
     data_dir = odd_rows if data == "odd_rows" else sample_data(data)
     weights = run_sql(TFIDF_WEIGHTS, data_dir)
     ids, terms, matrix = naive.as_matrix(as_rows(weights.select(["offering_id", "term", "weight"])))
-    _, singular, right = np.linalg.svd(matrix, full_matrices=False)
-    space = right[singular > 1e-9][:size].T
+    _, values, right = np.linalg.svd(matrix, full_matrices=False)
+    space = right[values > 1e-9][:size].T
     embedded = naive.normalized(matrix @ space)
     idf = dict(as_rows(weights.select(["term", "idf"])))
     by_term = {term: idf[term] * vector for term, vector in zip(terms, space)}
@@ -110,6 +127,33 @@ def test_topics_recover_the_themes(spark, themed):
         assert sum(row.share for row in on_theme) > 0.9
 
 
+def test_uncommon_words_alone_predict_stars(spark, long_tailed):
+    estimates = learning.predict_ratings_from_text(spark, long_tailed)
+    assert error_against_the_mean(estimates, "overall") <= 0.7
+
+
+def test_uncommon_words_alone_decide_topic_mixes(spark, long_tailed, set_limits):
+    set_limits(topicBlockTerms=30_000)
+    shares = learning.place_topics(spark, long_tailed, n_topics=6).drop("top_words")
+    places, _, mixes = naive.as_matrix(as_rows(shares))
+    cosines = naive.normalized(mixes[:22]) @ naive.normalized(mixes[:22]).T
+    assert len(places) == 31
+    assert min(cosines[::2, ::2].min(), cosines[1::2, 1::2].min()) > cosines[::2, 1::2].max()
+
+
+def test_uncommon_words_get_the_same_vectors_at_any_parallelism(spark, long_tailed, monkeypatch):
+    picks = as_rows(learning.recommend_word_vectors(spark, long_tailed, size=3))
+    assert [match % 2 for _, _, match, _, _ in sorted(picks)] == [0, 1] * 10
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 7)
+    assert_same_rows(learning.recommend_word_vectors(spark, long_tailed, size=3), picks, 1e-6)
+
+
+def test_vectors_that_do_not_converge_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(singular, "_MAX_WIDTH", 4)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        learning.recommend_latent_semantic(spark, sample_data("sf0.001"), size=2)
+
+
 def test_wording_predicts_held_out_stars(spark):
     estimates = learning.predict_ratings_from_text(spark, sample_data("sf0.01"))
     assert error_against_the_mean(estimates, "overall") <= 0.9
@@ -169,7 +213,7 @@ def test_places_without_any_text_still_get_answers(spark, tmp_path):
     expected = {
         learning.recommend_latent_semantic: [(0, 2, 1, 0.0, 0.0)],
         learning.recommend_word_vectors: [(0, 2, 1, 0.0, 0.0)],
-        learning.place_topics: [],
+        learning.place_topics: [(place, topic, 0.1, []) for place in (1, 2) for topic in range(10)],
         learning.predict_ratings_from_text: [(1, False, 2.0, 2.0), (2, False, 2.0, 2.0)],
     }
     side_by_side(spark, lambda job: assert_same_rows(job(spark, data_dir), expected[job]), expected)
