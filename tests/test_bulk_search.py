@@ -11,10 +11,12 @@ from reviewrank.functions.scoring import saturated_tf
 from reviewrank.functions.text import word_terms
 from reviewrank.operators import tiles
 from reviewrank.operators.ranking import top_match
+from reviewrank.operators.selective import SelectiveSearch, Tolerance
 from reviewrank.operators.tile_kernel import best_of_tile
 from reviewrank.operators.vectors import neighbor_search
 from reviewrank.plans.bm25 import approx_recommend_bm25
 from reviewrank.plans.bm25_sql import ALL_REVIEWS, bm25_ctes
+from reviewrank.plans.inputs import Inputs
 from reviewrank.plans.places import approx_similar_places
 from reviewrank.plans.profiles_sql import PROFILE_CTES
 from reviewrank.plans.tfidf_sql import TFIDF_WEIGHTS
@@ -69,8 +71,7 @@ def test_neighbors_are_exact_across_many_tiles_and_lanes(spark, set_limits, monk
     assert_same_rows(top_match(search.contenders(5), 5), expected)
 
 
-def test_selective_bm25_is_near_best_with_true_scores(spark, set_limits):
-    set_limits(exactPlaces=0, hubPlaces=4)
+def test_selective_bm25_is_near_best_with_true_scores(spark):
     data_dir = sample_data("sf0.01")
     steps = f"{PROFILE_CTES}, {bm25_ctes(ALL_REVIEWS)}"
     sql = f"WITH {steps} SELECT row_id, match_id, score, mse FROM ranked"
@@ -87,8 +88,7 @@ def test_selective_bm25_is_near_best_with_true_scores(spark, set_limits):
     assert np.any(found < best - 1e-6), "no shard was skipped"
 
 
-def test_selective_neighbors_find_most_true_ones(spark, set_limits):
-    set_limits(exactPlaces=0, hubPlaces=32)
+def test_selective_neighbors_find_most_true_ones(spark):
     data_dir = sample_data("sf0.1")
     weights = run_sql(TFIDF_WEIGHTS, data_dir).select(["offering_id", "term", "weight"])
     places, _, vectors = naive.as_matrix(as_rows(weights))
@@ -103,3 +103,11 @@ def test_selective_neighbors_find_most_true_ones(spark, set_limits):
     assert [row.score for row in rows] == pytest.approx(true_scores)
     n_good = sum(row.score >= fifth_best[at[row.offering_id]] - 1e-6 for row in rows)
     assert 0.8 * 5 * len(places) <= n_good < len(rows)
+
+
+def test_the_share_of_places_scored_falls_as_places_grow(spark):
+    def scored_share(scale: str) -> float:
+        search = SelectiveSearch(neighbor_search(Inputs(spark, sample_data(scale)).tfidf_index()), 5)
+        return search.scored_share(search.sufficient_effort(Tolerance(share=0.8, absolute=1e-7)))
+
+    assert scored_share("sf0.1") < scored_share("sf0.01") / 3
