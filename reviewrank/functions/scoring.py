@@ -39,6 +39,11 @@ def per_aspect(template: str) -> list[str]:
     return [template.format(aspect) for aspect in ASPECTS]
 
 
+def all_finite() -> str:
+    """Whether no aspect is infinite or NaN, as a mean over a rating like ``1e999`` would be."""
+    return "(" + " AND ".join(per_aspect("abs({0}) < double('inf')")) + ")"
+
+
 def rating_mse(left: str, right: str) -> str:
     """The mean squared difference of two ``per_aspect`` templates; null if any rating is null."""
     return f"(({' + '.join(per_aspect(f'pow({left} - {right}, 2)'))}) / {len(ASPECTS)})"

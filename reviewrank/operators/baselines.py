@@ -8,7 +8,7 @@ it has to look, and it then visits only the cells whose bounding box lies within
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.functions.scoring import SCORE_TOLERANCE, per_aspect, rating_mse
+from reviewrank.functions.scoring import SCORE_TOLERANCE, all_finite, per_aspect, rating_mse
 from reviewrank.operators.joins import lookup, lookup_skewed, spread
 from reviewrank.operators.ordering import top_k
 from reviewrank.schemas import ASPECTS
@@ -20,15 +20,26 @@ _MAX_LEVELS = 30
 
 
 def rating_baselines(means: DataFrame) -> DataFrame:
-    """``(offering_id, random_mse, best_id, best_mse)`` among the places that have all means."""
+    """``(offering_id, random_mse, best_id, best_mse)`` among the places that have all means.
+
+    If any mean is infinite, so is every ``random_mse``, or NaN where infinities cancel.
+    """
     places, moments = stage_and_measure(
         means.select("offering_id", *ASPECTS).dropna(),
         "count(*) AS n",
+        f"count_if(NOT {all_finite()}) AS n_unbounded",
         f"({' + '.join(per_aspect('var_pop({0})'))}) / {len(ASPECTS)} AS variance",
         *per_aspect("avg({0}) AS mean_{0}"),
+        *per_aspect("count_if({0} = double('inf')) AS n_high_{0}"),
+        *per_aspect("count_if({0} = -double('inf')) AS n_low_{0}"),
+        f"count_if({' OR '.join(per_aspect('isnan({0})'))}) AS n_nan",
     )
     constants = {name: F.lit(value).cast("double") for name, value in moments.asDict().items()}
-    random_mse = f"try_divide(n * ({rating_mse('{0}', 'mean_{0}')} + variance), n - 1)"
+    cancels = per_aspect("(abs({0}) = double('inf') AND if({0} > 0, n_high_{0}, n_low_{0}) > 1)")
+    random_mse = f"""
+        CASE WHEN n_nan > 0 OR {" OR ".join(cancels)} THEN double('nan')
+             WHEN n_unbounded > 0 THEN double('inf')
+             ELSE try_divide(n * ({rating_mse("{0}", "mean_{0}")} + variance), n - 1) END"""
     return (
         nearest_places(places)
         .withColumns(constants)

@@ -4,7 +4,6 @@ The centers are a table keyed by term, so they can be as wide as the vocabulary.
 checks what it promises: no cluster is empty, and almost no place has a closer center than its own.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,9 +13,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import comparable
-from reviewrank.operators.joins import lookup
-from reviewrank.operators.ordering import top_k
-from reviewrank.sources.scratch import stage_and_count, stage_and_measure
+from reviewrank.operators.joins import lookup, lookup_skewed
+from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure
 
 # Distances to a center, from a vector's dot product with it and the two squared lengths.
 COSINE_DISTANCE = "1 - {dot} / sqrt({vector} * {center})"
@@ -32,10 +30,6 @@ _SAME = 1e-11
 
 _MAX_PASSES = 200
 
-# Seeds are chosen among this many places per cluster, by this many of each one's terms.
-_POOL_PER_SEED = 8
-_OUTLINE_TERMS = 200
-
 
 def cluster_dense(places: DataFrame, columns: Sequence[str], k: int, seed: int = 42) -> DataFrame:
     """Euclidean ``Clustering`` of a few numeric columns, started from MLlib's faster k-means."""
@@ -64,15 +58,27 @@ class Clustering:
     def from_seeds(self) -> DataFrame:
         """Start from ``k`` places that have many terms and little in common with each other.
 
+        Each seed is the place whose distance from the earlier ones, weighted by its size, is largest.
         Random seeds are mostly places with a handful of words, which attract nobody.
         """
         sizes = self.entries.groupBy("offering_id").count()
-        pool = sizes.orderBy(F.desc("count"), "offering_id").limit(_POOL_PER_SEED * self.k)
-        in_pool = self.entries.join(F.broadcast(pool), "offering_id", "semi")
-        outlines = top_k(in_pool, ["offering_id"], _OUTLINE_TERMS, "weight", "term").drop("rank")
-        seeds = F.lit(_far_apart(outlines.collect(), self.k)).cast("array<bigint>")
-        one_row = self.entries.sparkSession.range(1, numPartitions=1)
-        return self.from_members(one_row.select(F.posexplode(seeds)).toDF("cluster", "offering_id"))
+        standing, seeds = stage(sizes.withColumn("gap", F.lit(None).cast("double"))), []
+        while len(seeds) < self.k:
+            apart = standing.fillna({"gap": 1.0}).where(f"gap > {_SAME}")
+            best = apart.orderBy(F.expr(comparable("gap * ln(1 + count)")).desc(), "offering_id")
+            if not (chosen := best.first()):
+                break
+            seeds.append(chosen.offering_id)
+            distances = self._distances(self._as_members(seeds[-1:]), [1])
+            closer = standing.join(distances, "offering_id").selectExpr(
+                "offering_id", "count", "least(gap, distances[0]) AS gap"
+            )
+            standing = stage(closer, replaces=standing)
+        return self.from_members(self._as_members(seeds))
+
+    def _as_members(self, seeds: list[int]) -> DataFrame:
+        numbered = F.posexplode(F.lit(seeds).cast("array<bigint>")).alias("cluster", "offering_id")
+        return self.entries.sparkSession.range(1, numPartitions=1).select(numbered)
 
     def from_members(self, members: DataFrame) -> DataFrame:
         """Start with the means of the given ``(offering_id, cluster)`` as the centers."""
@@ -107,7 +113,7 @@ class Clustering:
         """Per place, the map ``distances`` from each non-empty cluster to its mean's distance."""
         size_of = {cluster: size for cluster, size in enumerate(sizes) if size} or {0: 1}
         means = (f"sum(if(cluster = {c}, weight, 0)) / {n} AS mean_{c}" for c, n in size_of.items())
-        of_members = lookup(self.entries, members, "offering_id", bound=members)
+        of_members = lookup_skewed(self.entries, members, ["offering_id"], bound=members)
         centers, squared_lengths = stage_and_measure(
             of_members.groupBy("term").agg(F.expr("count(*) AS df"), *map(F.expr, means)),
             *(f"coalesce(sum(mean_{c} * mean_{c}), 1) AS length_{c}" for c in size_of),
@@ -152,21 +158,6 @@ class Clustering:
         return f"array({', '.join(f'count_if({column} = {c})' for c in range(self.k))}) AS sizes"
 
 
-def _far_apart(entries: Sequence[Row], k: int) -> list[int]:
-    """Up to ``k`` of a few vectors' ids, each the least like those chosen before it."""
-    vectors = defaultdict(dict)
-    for entry in entries:
-        vectors[entry.offering_id][entry.term] = entry.weight
-    likeness, chosen = dict.fromkeys(sorted(vectors), 0.0), []
-    while likeness and len(chosen) < k:
-        chosen.append(min(likeness, key=likeness.get))
-        del likeness[chosen[-1]]
-        for place in likeness:
-            dot = sum(w * vectors[place].get(term, 0) for term, w in vectors[chosen[-1]].items())
-            likeness[place] = max(likeness[place], dot)
-    return chosen
-
-
 def _has_settled(sizes: list[int], outcome: Row) -> bool:
     """Whether clusters of these sizes are final, given the outcome of a pass over them."""
     could_fill_more = not all(sizes) and outcome.worst > _SAME

@@ -15,7 +15,17 @@ from reviewrank.plans.tfidf_sql import TFIDF_WEIGHTS
 from reviewrank.schemas import ASPECTS
 from reviewrank.session import side_by_side
 from tests import naive
-from tests.support import LARGE_DATA_LIMITS, as_rows, assert_same_rows, frame, run_sql, sample_data
+from tests.support import (
+    LARGE_DATA_LIMITS,
+    as_rows,
+    assert_same_rows,
+    frame,
+    review,
+    run_sql,
+    sample_data,
+    stars,
+    write_tables,
+)
 
 MEANS = ", ".join(["offering_id bigint", *(f"{aspect} double" for aspect in ASPECTS)])
 
@@ -142,3 +152,13 @@ def test_no_places_give_no_rows(spark, no_rows):
         places.cluster_places_by_text,
     ]
     assert side_by_side(spark, lambda job: job(spark, no_rows).collect(), jobs) == [[]] * len(jobs)
+
+
+def test_a_place_with_an_infinite_mean_is_infinitely_far_and_a_tier_apart(spark, tmp_path):
+    unbounded = review(9, 9, ratings=stars(7, 1, 1, 1, 1, 1, 1).replace("7", "1e999"))
+    rated = [review(n, n, ratings=stars(n)) for n in (1, 2)]
+    data_dir, far = write_tables(tmp_path, reviews=[*rated, unbounded]), np.inf
+    expected = [(1, far, 2, 1.0), (2, far, 1, 1.0), (9, far, 1, far)]
+    assert_same_rows(places.rating_baselines(spark, data_dir), expected)
+    tiers = places.cluster_places_by_rating(spark, data_dir)
+    assert_same_rows(tiers, [(1, 1, 0.0), (2, 2, 0.0), (9, 9, np.nan)])
