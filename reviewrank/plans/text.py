@@ -11,7 +11,7 @@ from reviewrank.operators.joins import bucket, lookup
 from reviewrank.operators.statistics import summarize_groups
 from reviewrank.plans.inputs import Inputs
 from reviewrank.sources.scratch import output_folder, stage
-from reviewrank.sources.tables import create_table
+from reviewrank.sources.tables import ensure_table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -50,15 +50,15 @@ def derive_word_lists(
 
     The stop words are common English ones, and there are no irregular forms. In place of a
     dictionary, the lexicon has every other word that the reviews use ``min_uses`` times, so it can
-    merge too much: ``news`` becomes ``new``. Returns the lexicon.
+    merge too much: ``news`` becomes ``new``. Lists that exist are kept. Returns the lexicon.
     """
     output_dir = output_folder(spark, output_dir)
-    stop_words = create_table(default_stop_words(spark), output_dir, "stop_words")
+    stop_words = ensure_table(default_stop_words(spark), output_dir, "stop_words")
     no_forms = stop_words.selectExpr("word AS form", "word AS lemma").limit(0)
-    create_table(no_forms, output_dir, "noun_exceptions")
+    ensure_table(no_forms, output_dir, "noun_exceptions")
     common = _vocabulary(Inputs(spark, data_dir)).where(F.col("n_uses") >= min_uses)
     nouns = Cleaner.from_stop_words(stop_words).lemmatize(common).select("word")
-    return create_table(nouns, output_dir, "noun_lexicon")
+    return ensure_table(nouns, output_dir, "noun_lexicon")
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

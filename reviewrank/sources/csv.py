@@ -38,14 +38,22 @@ def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_csv(table: DataFrame, root: str) -> str:
     """Export a table and return the folder of its files.
 
-    The export becomes the current version under ``root`` once it is complete. Until then the
-    earlier one stays current.
+    Once it is complete, the export replaces the earlier one under ``root``, also for a recursive
+    read of that folder. The earlier one is hidden rather than removed, and other files are left.
     """
-    with Store(table.sparkSession, root).new_version() as folder:
+    store = Store(table.sparkSession, root)
+    with store.new_version() as folder:
         table.write.options(**_DIALECT, lineSep="\n").csv(folder)
+    store.hide_superseded()
     return folder
 
 
+def current_export(spark: SparkSession, root: str) -> str | None:
+    """The folder of what ``write_csv`` last exported under ``root``, if anything."""
+    store = Store(spark, root)
+    return store.live_versions()[-1].path if store.exists() else None
+
+
 def read_export(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
     """Read the current version of what ``write_csv`` exported under ``root``."""
     current = Store(spark, root).live_versions()[-1]

@@ -30,6 +30,13 @@ def change_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return content.getLength(), content.getFileCount(), status.getModificationTime()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name."""
+    system, location = resolve(spark, path)
+    if not system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = resolve(spark, path)

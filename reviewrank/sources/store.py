@@ -101,6 +101,13 @@ class Store:
         yield path
         files.create_marker(self.spark, f"{path}/{_MARKER}")
 
+    def hide_superseded(self) -> None:
+        """Put a dot before the names of replaced and unfinished versions, so readers skip them."""
+        live = {version.path for version in self.live_versions()}
+        for name in self._names():
+            if (path := f"{self.root}/{name[0]}") not in live:
+                files.rename(self.spark, path, f"{self.root}/.{name[0]}")
+
     def _write(self, tables: Mapping[str, DataFrame], kind: str, batch_id: int | None) -> None:
         with self.new_version(kind, batch_id) as path:
             side_by_side(self.spark, lambda t: tables[t].write.parquet(f"{path}/{t}"), tables)

@@ -1,9 +1,12 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each one file or a folder of files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewrank.schemas import TABLES
 from reviewrank.session import setting
+from reviewrank.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,9 +20,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Write a new input table and read it back. It is an error if the table exists."""
-    rows.write.parquet(table_path(data_dir, name))
-    return read_table(rows.sparkSession, data_dir, name)
+    """Write a new input table, whole or not at all, and read it back. It must not exist yet."""
+    spark, path = rows.sparkSession, table_path(data_dir, name)
+    if files.exists(spark, path):
+        raise FileExistsError(f"The table {path} already exists")
+    draft = f"{data_dir}/.{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    files.rename(spark, draft, path)
+    return read_table(spark, data_dir, name)
+
+
+def ensure_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """An input table, created from these rows unless it exists."""
+    if files.exists(rows.sparkSession, table_path(data_dir, name)):
+        return read_table(rows.sparkSession, data_dir, name)
+    return create_table(rows, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reviewrank.functions import text
 from reviewrank.operators import cleaning
@@ -92,8 +93,11 @@ def test_stop_words_go_whether_inlined_or_joined(spark, monkeypatch, limit):
     assert sorted(as_rows(remaining)) == [(0, ["pool", "pool", "bar"]), (1, []), (2, [])]
 
 
-def test_word_lists_can_be_derived_from_the_corpus(spark, worked_example, tmp_path):
-    lexicon = derive_word_lists(spark, worked_example, str(tmp_path), min_uses=3)
+def test_word_lists_can_be_derived_again_after_a_stop(spark, worked_example, tmp_path):
+    with pytest.raises(AnalysisException):
+        derive_word_lists(spark, f"{tmp_path}/no such folder", str(tmp_path))
+    for _ in range(2):
+        lexicon = derive_word_lists(spark, worked_example, str(tmp_path), min_uses=3)
     nouns = sorted(row.word for row in lexicon.collect())
     assert nouns == ["beach", "clean", "near", "noisy", "room", "street"]
     cleaner = Inputs(spark, str(tmp_path)).cleaner()
