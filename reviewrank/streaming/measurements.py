@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reviewrank.functions.dates import utc_date
 from reviewrank.operators.results import latest_errors, nan_as_null
 from reviewrank.plans.inputs import Inputs
-from reviewrank.sources.scratch import output_folder
-from reviewrank.sources.store import KeyedTable
+from reviewrank.sources.scratch import output_folder, scratch_scope, stage
+from reviewrank.sources.store import Store
 from reviewrank.sources.tables import stream_table
-from reviewrank.streaming.runner import maintain_aggregate, run_stream
+from reviewrank.streaming.runner import run_stream
 
 
 def stream_results_upsert(
@@ -31,15 +31,25 @@ def stream_daily_model_error(
 ) -> DataFrame:
     """Watch each model's mean error and failed measurements by day.
 
-    A measurement may be delivered again after any delay, so the ids seen so far are never expired.
+    A measurement may be delivered again after any delay. So each batch drops its own copies before
+    its shuffle, then the ids that are stored already, and stores the rest with their daily sums.
     """
-    key = ["model_name", "finished_on"]
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/daily_errors", key)
-    updates = stream_table(spark, data_dir, "metric_updates").dropDuplicates(["update_id"])
-    days = nan_as_null(updates, "mse").withColumn("finished_on", utc_date(F.col("finished_at")))
-    errors = days.groupBy(*key).agg(
-        F.count("mse").alias("n"),
-        F.count_if(F.isnull("mse")).alias("n_failed"),
-        F.avg("mse").alias("mean_mse"),
-    )
-    return maintain_aggregate(errors, table, interval)
+    store = Store(spark, f"{output_folder(spark, output_dir)}/daily_errors")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(column).alias(column) for column in ("n", "n_failed", "total"))
+        return rows.groupBy("model_name", "finished_on").agg(*sums)
+
+    def add_new(batch: DataFrame, batch_id: int | None) -> None:
+        new = nan_as_null(batch, "mse").distinct()
+        if store.exists():
+            new = new.join(store.read("ids"), "update_id", "anti")
+        with scratch_scope(spark):
+            new = stage(new).withColumn("finished_on", utc_date(F.col("finished_at")))
+            sums = new.selectExpr("*", "int(isnotnull(mse)) n", "1 - n AS n_failed", "mse AS total")
+            store.append({"ids": new.select("update_id"), "days": add_up(sums)}, batch_id)
+        if store.needs_compaction():
+            store.replace({"ids": store.read("ids"), "days": add_up(store.read("days"))}, batch_id)
+
+    run_stream(stream_table(spark, data_dir, "metric_updates"), store, add_new, interval=interval)
+    return add_up(store.read("days")).selectExpr("* EXCEPT (total)", "try_divide(total, n) mean_mse")
