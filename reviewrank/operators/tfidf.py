@@ -10,10 +10,12 @@ three sums over one index::
 
 ``own`` is by far the dearest, as a place has many more terms than a review. It lies between 0 and
 ``max_own``, its value if all terms were shared, so a top-k search first rules out candidates with
-those two bounds and works it out only for the few that remain.
+those two bounds and works it out only for the few that remain. Likewise ``shift`` is at least
+``min_shift``, which bounds a score by a plain dot product that can be searched in tiles.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +23,16 @@ from pyspark.sql import functions as F
 from reviewrank.functions.scoring import SCORE_TOLERANCE, smooth_idf
 from reviewrank.functions.text import word_terms
 from reviewrank.operators.index import IS_BLANK, TermIndex, of_query_places, shared_terms
-from reviewrank.operators.joins import is_small, lookup
+from reviewrank.operators.joins import is_small, lookup, lookup_skewed, spread, with_key_in
 from reviewrank.operators.ranking import PAIR, grade, top_match
-from reviewrank.sources.scratch import stage
+from reviewrank.operators.tiles import TileSearch
+from reviewrank.sources.scratch import stage, stage_and_count
 
 _PLACES = ["offering_id", "candidate_id"]
+_SUMS = ("sum(dot_factor * tf) AS dot", "sum(shift_factor * tf * tf) AS shift")
+
+# A shortlist starts this many times as long as the wanted list, and grows by the same factor.
+_SHORTLIST_GROWTH = 6
 
 
 @dataclass(frozen=True)
@@ -61,7 +68,34 @@ class TfIdf:
         if is_small(self.index.postings) and is_small(queries):
             # Ruling candidates out takes two more passes, which a small index does not repay.
             return top_match(self.scores_with_zeros(queries, k), k)
-        return top_match(self._scores_of_contenders(queries, k), k)
+        pairs = stage(self._sums(self._query_factors(queries), self.index.blank_postings(k)))
+        return top_match(self._scores_of_contenders(pairs, queries, k), k)
+
+    def bulk_top_matches(self, queries: DataFrame, k: int = 1) -> DataFrame:
+        """``top_matches`` for very many queries, without a row for every query and place.
+
+        Tiles list each query's best places by an upper bound of their scores. A query whose list
+        ends above what ``k`` of its places are sure to score is searched again, for a longer one.
+        """
+        index, lengths = self.index, stage(self._squared_lengths())
+        held = index.by_place(index.postings.unionByName(index.blank_postings(k)), lengths)
+        value = f"if({IS_BLANK}, 1D, tf / sqrt(base + min_shift)) AS value"
+        postings = held.selectExpr("offering_id AS candidate_id", "term", value)
+        factors, n_entries = stage_and_count(self._query_factors(queries))
+        settled, depth = [], k
+        while not settled or n_entries:
+            depth *= _SHORTLIST_GROWTH
+            weights = factors.selectExpr("row_id", "offering_id", "term", "dot_factor AS weight")
+            sizes = (n_entries, index.totals.n_postings, index.n_places)
+            search = TileSearch(weights, postings, *sizes)
+            listed = stage(top_match(search.contenders(depth), depth))
+            pairs = stage(self._sums_of_listed(listed, factors, lengths))
+            last = listed.where(f"match_rank = {depth} AND score > 0")
+            unsure = stage(last.join(_floors(pairs, k), "row_id").where("score >= floor"))
+            settled.append(pairs.join(unsure, "row_id", "anti"))
+            factors, n_entries = stage_and_count(with_key_in(factors, unsure, "row_id"))
+        pairs = reduce(DataFrame.union, settled)
+        return top_match(self._scores_of_contenders(pairs, queries, k), k)
 
     def recommend(self, queries: DataFrame, k: int = 1) -> DataFrame:
         """``top_matches``, graded by the ratings of the two places."""
@@ -80,18 +114,16 @@ class TfIdf:
             .selectExpr(*PAIR, "n_shared", f"{_cosine('own')} AS score")
         )
 
-    def _scores_of_contenders(self, queries: DataFrame, k: int) -> DataFrame:
-        pairs = stage(self._sums(self._query_factors(queries), self.index.blank_postings(k)))
-        assured = top_match(pairs.withColumn("score", F.expr(_cosine("max_own"))), k)
-        floors = assured.groupBy("row_id").agg(F.expr(f"min(score) - {SCORE_TOLERANCE} AS floor"))
-        with_floor = lookup(pairs, floors, "row_id", bound=queries)
+    def _scores_of_contenders(self, pairs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+        with_floor = lookup(pairs, _floors(pairs, k), "row_id", bound=queries)
         contenders = stage(with_floor.where(f"{_cosine('0')} >= floor"))
 
-        postings = self.index.postings.withColumnRenamed("offering_id", "candidate_id")
+        postings = spread(self.index.postings).withColumnRenamed("offering_id", "candidate_id")
         rivals = contenders.select(*_PLACES).distinct()
+        theirs = lookup_skewed(postings, rivals, ["candidate_id"], bound=contenders)
+        ours = self._own_factors(queries)
         own = (
-            lookup(postings, rivals, "candidate_id", bound=contenders)
-            .join(self._own_factors(queries), ["offering_id", "term"])
+            lookup(theirs, ours, ["offering_id", "term"], bound=self.index.postings)
             .groupBy(*_PLACES)
             .agg(F.expr("sum(shift_factor * tf * tf) AS own"))
         )
@@ -119,26 +151,39 @@ class TfIdf:
         sums = (
             shared_terms(self.index.holders(factors, blanks), factors)
             .groupBy(*PAIR)
-            .agg(
-                F.expr("count(*) AS n_shared"),
-                F.expr("sum(dot_factor * tf) AS dot"),
-                F.expr("sum(shift_factor * tf * tf) AS shift"),
-            )
+            .agg(F.expr("count(*) AS n_shared"), *map(F.expr, _SUMS))
         )
         return self.index.by_place(sums, self._squared_lengths(), key="candidate_id")
 
+    def _sums_of_listed(
+        self, listed: DataFrame, factors: DataFrame, lengths: DataFrame
+    ) -> DataFrame:
+        """``dot``, ``shift`` and the squared lengths for the listed matches only."""
+        postings = self.index.postings.withColumnRenamed("offering_id", "candidate_id")
+        chosen = listed.selectExpr("row_id", "match_id AS candidate_id")
+        asked = lookup(factors, chosen, "row_id", bound=listed)
+        pairs = (
+            lookup_skewed(asked, postings, ["candidate_id", "term"], "left", bound=postings)
+            .fillna({"tf": 0})
+            .groupBy(*PAIR)
+            .agg(*map(F.expr, _SUMS))
+        )
+        named = lengths.withColumnRenamed("offering_id", "candidate_id")
+        return lookup_skewed(pairs, named, ["candidate_id"], bound=lengths)
+
     def _squared_lengths(self) -> DataFrame:
-        """``(offering_id, base, max_own)`` for every place."""
+        """``(offering_id, base, max_own, min_shift)`` for every place."""
         index = self.index
         squares = index.with_df(index.postings).selectExpr(
             "offering_id",
             f"{self._idf_squared('df')} * tf * tf AS base",
             f"if(df > 1, {self._rise_on_loss()} * tf * tf, 0D) AS max_own",
+            f"({self._idf_squared('df + 1')} - {self._idf_squared('df')}) * tf * tf AS min_shift",
         )
         return (
-            squares.union(index.places.selectExpr("offering_id", "0D AS base", "0D AS max_own"))
+            squares.union(index.places.selectExpr("offering_id", "0D", "0D", "0D"))
             .groupBy("offering_id")
-            .agg(F.expr("sum(base) AS base"), F.expr("sum(max_own) AS max_own"))
+            .agg(*(F.sum(column).alias(column) for column in squares.columns[1:]))
         )
 
     def _idf_squared(self, df: str) -> str:
@@ -156,5 +201,11 @@ def unit_length(query_terms: DataFrame, raw_weight: str) -> DataFrame:
     return query_terms.withColumn("weight", F.expr(f"coalesce({raw} / {length}, 0)"))
 
 
+def _floors(pairs: DataFrame, k: int) -> DataFrame:
+    """Per query, the ``floor`` that a place must reach to be among its ``k`` best."""
+    assured = top_match(pairs.withColumn("score", F.expr(_cosine("max_own"))), k)
+    return assured.groupBy("row_id").agg(F.expr(f"min(score) - {SCORE_TOLERANCE} AS floor"))
+
+
 def _cosine(own: str) -> str:
     return f"if(dot > 0, dot / sqrt(base + shift + {own}), 0D)"

@@ -69,6 +69,9 @@ SELECT row_id, offering_id, match_id, score, mse FROM ranked WHERE match_rank =
 TFIDF_TOP_PLACES = f"""{_TFIDF}
 SELECT row_id, match_rank, match_id, score, mse FROM ranked WHERE match_rank <= 10"""
 
+TFIDF_REFITTED_FOR_ALL_REVIEWS = f"""WITH {PROFILE_CTES}, {tfidf_ctes(ALL_REVIEWS)}
+SELECT row_id AS review_id, offering_id, match_id, score, mse FROM ranked WHERE match_rank = 1"""
+
 TFIDF_FOR_ALL_REVIEWS = f"""
 WITH {SHARED_VECTOR_CTES}, {_asked_ctes(ALL_REVIEWS)},
 asked_vectors AS (
