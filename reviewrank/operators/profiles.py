@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewrank.operators.cleaning import Cleaner
 from reviewrank.operators.joins import partition_by
 from reviewrank.schemas import ASPECTS
+from reviewrank.session import setting
 from reviewrank.sources.store import KeyedTable
 
 # Review ids are unique, so no part holds more reviews than this.
@@ -57,15 +58,28 @@ def profile_parts(reviews: DataFrame, cleaner: Cleaner | None = None) -> DataFra
     return reviews.groupBy(*_PART_KEY).agg(*rating_totals(), passages.alias("passages"))
 
 
-def assemble_profiles(parts: DataFrame) -> DataFrame:
+def part_texts(parts: DataFrame) -> DataFrame:
+    """Add ``text``: a part's non-null texts joined in id order, or null if it has none."""
+    texts = F.array_compact("passages.text")
+    return parts.withColumn("text", F.when(F.size(texts) > 0, F.array_join(texts, " ")))
+
+
+def assemble_profiles(parts: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """One row per place: ``n_reviews``, the means, and all non-null texts joined in id order.
 
-    A Spark value holds at most 2 GiB. Read the parts instead where a place has more text.
+    It first checks that each place fits into one value, and names any that does not. ``texts`` may
+    give that check a cheaper source of the same ``(offering_id, text)`` than the parts.
     """
-    texts = F.array_compact("passages.text")
-    pieces = parts.withColumn("text", F.when(F.size(texts) > 0, F.array_join(texts, " ")))
+    limit = setting(parts.sparkSession, "profileBytes")
+    n_bytes = F.expr("sum(octet_length(text) + 1) - 1 AS n_bytes")
+    sizes = (passages(parts) if texts is None else texts).groupBy("offering_id").agg(n_bytes)
+    if largest := sizes.where(f"n_bytes > {limit}").orderBy(F.desc("n_bytes")).first():
+        raise ValueError(
+            f"Place {largest.offering_id} has {largest.n_bytes} bytes of text, but one value holds "
+            f"{limit} at most. Use place_profile_parts, which gives the same text in parts."
+        )
     in_order = F.sort_array(F.collect_list(F.struct("part", "text")))["text"]
-    return means_from_totals(pieces, F.array_join(in_order, " ").alias("text"))
+    return means_from_totals(part_texts(parts), F.array_join(in_order, " ").alias("text"))
 
 
 def passages(parts: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Build, store and refresh the profile of each place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewrank.operators.profiles import ProfileTable, assemble_profiles, profile_parts
+from reviewrank.operators.profiles import ProfileTable, assemble_profiles, part_texts, profile_parts
+from reviewrank.operators.retention import RetainedIndex
 from reviewrank.operators.reviews import placed_reviews
 from reviewrank.plans.inputs import Inputs
 from reviewrank.schemas import ASPECTS
 from reviewrank.sources.scratch import output_folder, stage
+from reviewrank.sources.store import Store
 
 
 def aspect_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +20,7 @@ def aspect_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_place_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each place by its mean ratings and all its raw review text in one document."""
     reviews = placed_reviews(Inputs(spark, data_dir).table("reviews"))
-    return assemble_profiles(profile_parts(reviews))
+    return assemble_profiles(profile_parts(reviews), reviews)
 
 
 def materialize_profiles(
@@ -29,6 +31,17 @@ def materialize_profiles(
     return assemble_profiles(parts).drop("n_reviews")
 
 
+def place_profile_parts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give the cleaned profiles' text in parts of bounded size, however large a place is.
+
+    A place's non-null texts, joined by spaces in the order of ``part``, are its whole profile.
+    """
+    parts = stored_profile_parts(Inputs(spark, data_dir), output_folder(spark, output_dir))
+    return part_texts(parts).select("offering_id", "part", "n_reviews", "text")
+
+
 def refresh_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2023-12-01"
 ) -> DataFrame:
@@ -39,7 +52,7 @@ def refresh_profiles(
     """
     inputs = Inputs(spark, data_dir)
     reviews, cleaner = inputs.table("reviews"), inputs.cleaner()
-    in_batch = F.col("posted_at") >= F.lit(f"{since}T00:00:00Z").cast("timestamp")
+    in_batch = F.col("posted_at") >= _start_of(since)
     batch = stage(placed_reviews(reviews.where(in_batch)))
 
     profiles = _profile_table(spark, output_folder(spark, output_dir))
@@ -56,6 +69,22 @@ def refresh_profiles(
     )
 
 
+def expire_old_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, before: str = "2020-01-01"
+) -> DataFrame:
+    """Take the reviews posted before a UTC day out of the stored index and place means.
+
+    If none are stored yet, they are first built from all reviews. Reviews without a time remain.
+    Returns every place's withdrawn and remaining reviews, with its term counts and means now.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = Store(spark, f"{output_folder(spark, output_dir)}/retained_index")
+    index, reviews = RetainedIndex(store, inputs.cleaner()), placed_reviews(inputs.reviews())
+    index.ensure(reviews)
+    index.withdraw(reviews.where(F.col("posted_at") < _start_of(before)))
+    return index.by_place()
+
+
 def stored_profile_parts(inputs: Inputs, output_dir: str) -> DataFrame:
     """The cleaned profile parts under ``output_dir``, built first unless they are complete."""
     profiles = _profile_table(inputs.spark, output_dir)
@@ -65,3 +94,7 @@ def stored_profile_parts(inputs: Inputs, output_dir: str) -> DataFrame:
 
 def _profile_table(spark: SparkSession, output_dir: str) -> ProfileTable:
     return ProfileTable(spark, f"{output_dir}/profiles")
+
+
+def _start_of(utc_day: str) -> Column:
+    return F.lit(f"{utc_day}T00:00:00Z").cast("timestamp")

@@ -1,7 +1,8 @@
 """DuckDB SQL for the jobs in ``profiles``. Names ending in ``_CTES`` are parts of WITH clauses."""
 
+from reviewrank.operators.profiles import IDS_PER_PART
 from reviewrank.plans.reviews_sql import ASPECT_LIST, KEPT_CTES
-from reviewrank.plans.text_sql import cleaned
+from reviewrank.plans.text_sql import WHITESPACE_TERMS, cleaned
 from reviewrank.schemas import ASPECTS
 
 # The rating error between two rows of means named own and other.
@@ -31,6 +32,30 @@ CLEANED_PROFILES = f"""
 WITH {PROFILE_CTES}
 SELECT offering_id, {ASPECT_LIST}, text FROM means JOIN profiles USING (offering_id)"""
 
+PROFILE_PARTS = f"""
+WITH {PROFILE_CTES}
+SELECT offering_id, review_id >> {IDS_PER_PART.bit_length() - 1} AS part, count(*) AS n_reviews,
+       string_agg(nullif(clean_text, ''), ' ' ORDER BY review_id) AS text
+FROM clean GROUP BY ALL"""
+
+PLACES_AFTER_EXPIRY = f"""
+WITH {PROFILE_CTES},
+dated AS (
+    SELECT * REPLACE (clean_text AS text),
+           coalesce(posted_at >= TIMESTAMPTZ '2020-01-01 00:00:00+00', true) AS stays
+    FROM clean),
+postings AS (
+    SELECT offering_id, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT offering_id, unnest({WHITESPACE_TERMS}) AS term FROM dated WHERE stays)
+    GROUP BY offering_id, term),
+sizes AS (
+    SELECT offering_id, sum(tf)::BIGINT AS n_uses, count(*) AS n, count(*) FILTER (df = 1) AS n_own
+    FROM postings GROUP BY ALL)
+SELECT offering_id, count(*) FILTER (NOT stays) AS n_expired, count(*) FILTER (stays) AS n_reviews,
+       coalesce(n_uses, 0) AS dl, coalesce(n, 0) AS n_terms, coalesce(n_own, 0) AS n_own_terms,
+       {", ".join(f"avg({a}) FILTER (stays) AS {a}" for a in ASPECTS)}
+FROM dated LEFT JOIN sizes USING (offering_id) GROUP BY ALL"""
+
 REFRESHED_PROFILES = f"""
 WITH {PROFILE_CTES},
 arrivals AS (

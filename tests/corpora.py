@@ -30,6 +30,17 @@ WORKED_EXAMPLE = {
     "noun_lexicon": [("room",), ("beach",)],
 }
 
+# The cleaned profiles of the worked example.
+WORKED_TEXTS = {
+    10: "room clean pool warm quiet room near beach beach",
+    20: "dirty room noisy street sleep",
+    30: "clean room near beach",
+    40: "clean room near beach",
+    50: "noisy street dirty room slow",
+    60: "noisy street spa",
+    70: "",
+}
+
 _BIG = 2**63 - 1
 _OFF_SCALE = stars(4.5, 0, -1, 10, 3, 3, 3)
 _NO_ROOMS = stars(4, 4, 4, 4, 4, 4, None)

@@ -1,22 +1,20 @@
 """Profiles are whole and in order, reused when complete, and refreshed part by part."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from reviewrank.operators.cleaning import Cleaner
 from reviewrank.operators.profiles import IDS_PER_PART, assemble_profiles, profile_parts
-from reviewrank.plans.profiles import materialize_profiles, refresh_profiles
+from reviewrank.plans.profiles import (
+    expire_old_reviews,
+    materialize_profiles,
+    place_profile_parts,
+    refresh_profiles,
+)
 from reviewrank.schemas import ASPECTS
 from reviewrank.sources.store import Store
-from tests.support import as_rows, assert_same_rows
-
-WORKED_TEXTS = {
-    10: "room clean pool warm quiet room near beach beach",
-    20: "dirty room noisy street sleep",
-    30: "clean room near beach",
-    40: "clean room near beach",
-    50: "noisy street dirty room slow",
-    60: "noisy street spa",
-    70: "",
-}
+from tests.corpora import WORKED_TEXTS
+from tests.support import as_rows, assert_same_rows, review, stars, utc, write_tables
 
 
 def texts_of(profiles) -> dict[int, str]:
@@ -52,3 +50,35 @@ def test_a_refresh_rewrites_only_touched_parts_and_can_be_repeated(spark, odd_ro
     _, merged, repeated = (spark.read.parquet(f"{version.path}/rows") for version in versions)
     assert_same_rows(merged.select("offering_id"), [(-4,), (7,), (12,)])
     assert repeated.isEmpty()
+
+
+def test_an_oversized_place_is_named_and_still_comes_in_parts(spark, tmp_path, set_limits):
+    reviews = [review(n * IDS_PER_PART, 7, text) for n, text in enumerate(["pool", "", "warm spa"])]
+    data_dir = write_tables(tmp_path, reviews=[*reviews, review(1, 8, "bar")])
+    parts = sorted(as_rows(place_profile_parts(spark, data_dir).where("offering_id = 7")))
+    whole = texts_of(materialize_profiles(spark, data_dir))[7]
+    assert len(parts) == 3 and " ".join(part[-1] for part in parts if part[-1]) == whole
+    set_limits(profileBytes=12)
+    with pytest.raises(ValueError, match="Place 7 has 13 bytes"):
+        materialize_profiles(spark, data_dir)
+
+
+def test_expiry_cleans_only_withdrawn_reviews_and_counts_them_once(spark, tmp_path, monkeypatch):
+    early = utc(2019, 12, 31, 23, 59)
+    old = [review(1, 1, "pool spa", stars(1e17), early), review(2, 3, "bar", posted_at=early)]
+    data_dir = write_tables(tmp_path, reviews=[*old, review(3, 1, "pool"), review(4, 2, "spa")])
+    expire_old_reviews(spark, data_dir, data_dir, before="2000-01-01")
+
+    lemmas, cleaned = Cleaner.lemmas, []
+
+    def recording(cleaner, texts):
+        cleaned.extend(row.review_id for row in texts.collect())
+        return lemmas(cleaner, texts)
+
+    monkeypatch.setattr(Cleaner, "lemmas", recording)
+    expected = [(1, 1, 1, 1, 1, 1, 3.0), (2, 0, 1, 1, 1, 1, 3.0), (3, 1, 0, 0, 0, 0, None)]
+    for _ in range(2):
+        places = as_rows(expire_old_reviews(spark, data_dir, data_dir))
+        assert_same_rows([row[:7] for row in places], expected)
+    assert sorted(cleaned) == [1, 2]
+    assert Store(spark, f"{data_dir}/retained_index").read("totals").first()[:4] == (2, 2, 2, 2)
