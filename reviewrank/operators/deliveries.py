@@ -1,4 +1,4 @@
-"""Split delivered CSV files into validated records.
+"""Split delivered CSV files, and one large file that comes in pieces, into records.
 
 Deliveries differ in their headers and may be broken, which Spark's CSV reader cannot report record
 by record. Here each file is a row, and two patterns cut it into records and fields in the JVM.
@@ -7,6 +7,10 @@ by record. Here each file is a row, and two patterns cut it into records and fie
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewrank.operators.joins import lookup
+from reviewrank.operators.ordering import number_rows, running_totals
+from reviewrank.sources.scratch import stage
+
 REQUIRED_COLUMNS = ("offering_id", "ratings", "title", "text")
 
 # A record runs to the next line break outside quotes; a quote left open runs to the file's end.
@@ -14,6 +18,8 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 # A field with its closing comma. A doubled quote reads as one quoted stretch following another.
 _FIELD = r'((?:[^",]++|"[^"]*+"?)*+)(?:,|\z(?<!\G))'
 _QUOTES_CLOSE = r'\A(?:[^"]++|"[^"]*+")*+\z'
+# Part of a line, up to and including the next LF outside quotes.
+_LINE = r'(?:[^"\n]++|"[^"]*+"?)++\n?|\n'
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -39,6 +45,58 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def parse_pieces(pieces: DataFrame) -> DataFrame:
+    """``review_id``, from 0, and the required columns of one well-formed file's records.
+
+    The file is the ``csv_text`` of all pieces by ascending ``piece_id``, and is never put together.
+    A required column that its header lacks is null.
+    """
+    lines = stage(_lines_of_pieces(pieces))
+    header = lines.orderBy("line").limit(1).select(F.transform(_fields(F.col("record")), _unquoted))
+    names = F.lit((header.first() or [[]])[0]).cast("array<string>")
+    return (
+        number_rows(lines, "line", "record_no")
+        .where("record_no > 0")
+        .select("record_no", names.alias("header"), _fields(F.col("record")).alias("fields"))
+        .withColumns({name: _value_of(name) for name in REQUIRED_COLUMNS})
+        .withColumn("offering_id", F.col("offering_id").cast("bigint"))
+        .selectExpr("record_no - 1 AS review_id", *REQUIRED_COLUMNS)
+    )
+
+
+def _lines_of_pieces(pieces: DataFrame) -> DataFrame:
+    """``(line, record)`` for each line that is not empty; a quoted line break ends none.
+
+    A piece begins inside quotes if an odd number of them precedes it. Its line ends are counted for
+    either case, so two running totals over a few numbers per piece tell where each piece stands.
+    """
+    outside = """regexp_count(regexp_replace(csv_text, '"[^"]*+"?', ''), '\\n')"""
+    counts = stage(
+        pieces.selectExpr(
+            "piece_id",
+            """regexp_count(csv_text, '"') AS n_quotes""",
+            f"{outside} AS n_ends",
+            "regexp_count(csv_text, '\\n') AS n_breaks",
+        )
+    )
+    quoted = stage(running_totals(counts, "piece_id", {"quotes_before": F.col("n_quotes")}))
+    n_ends = F.expr("if(quotes_before % 2 = 0, n_ends, n_breaks - n_ends)")
+    placed = stage(running_totals(quoted, "piece_id", {"lines_before": n_ends}))
+
+    # A quote put in front lets the pattern resume inside a field; it is taken off again below.
+    resumed = F.expr("""repeat('"', int(quotes_before % 2)) || csv_text""")
+    fragment = "substr(fragment, if(at = 0, 1 + int(quotes_before % 2), 1)) AS fragment"
+    whole = F.expr("array_join(sort_array(collect_list((piece_id, fragment))).fragment, '')")
+    return (
+        lookup(pieces, placed, "piece_id", bound=placed)
+        .select("*", F.posexplode(_matches(resumed, _LINE, 0)).alias("at", "fragment"))
+        .selectExpr("lines_before + at AS line", "piece_id", fragment)
+        .groupBy("line")
+        .agg(F.regexp_replace(whole, r"\r?\n\z", "").alias("record"))
+        .where("record != ''")
+    )
+
+
 def _matches(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 

@@ -1,14 +1,16 @@
 """Resumable evaluations, and the upkeep of the results table that they share."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewrank.functions.text import Splitter, whitespace_terms, word_terms
+from reviewrank.functions.text import whitespace_terms, word_terms
 from reviewrank.operators import ranking
 from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.evaluation import Evaluation
 from reviewrank.operators.index import TermIndex, count_terms
+from reviewrank.operators.joins import with_key_in
 from reviewrank.operators.profiles import means_from_totals, passages
 from reviewrank.operators.results import ResultsTable, first_errors, latest_errors, unfinished_work
 from reviewrank.operators.reviews import SAMPLE_SEED, SAMPLE_SIZE
@@ -17,10 +19,10 @@ from reviewrank.operators.tfidf import TfIdf
 from reviewrank.plans.inputs import Inputs
 from reviewrank.plans.profiles import stored_profile_parts
 from reviewrank.plans.reviews import sample_queries
-from reviewrank.schemas import ASPECTS
-from reviewrank.session import at_once
-from reviewrank.sources.csv import write_csv
-from reviewrank.sources.scratch import output_folder, stage
+from reviewrank.schemas import ASPECTS, MODELS, TABLES
+from reviewrank.session import at_once, once
+from reviewrank.sources.csv import current_export, scan_csv, write_csv
+from reviewrank.sources.scratch import new_folder, output_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +38,7 @@ def run_model_comparison(
 
     Stores ``profiles``, ``results`` and ``results_csv`` under ``output_dir``. Each step is skipped
     if its output is complete, so a rerun after a stop goes on where the last one ended. Returns
-    the errors by query index, with each model's mean.
+    the errors of this sample by query index, with each model's mean.
     """
     output_dir = output_folder(spark, output_dir)
     parts, sample = at_once(
@@ -46,16 +48,12 @@ def run_model_comparison(
     )
     queries = sample.where("offering_id IS NOT NULL")
 
-    def index_by(split: Splitter) -> TermIndex:
-        return TermIndex.build(count_terms(passages(parts), split), means_from_totals(parts))
-
-    # Both models score at once. BM25's errors are stored as soon as they are known.
-    results = ResultsTable(spark, f"{output_dir}/results")
-    bm25 = Evaluation(results, "bm25", lambda: Bm25(index_by(whitespace_terms)))
-    tfidf = Evaluation(results, "em1", lambda: TfIdf(index_by(word_terms)))
-    _, tfidf_errors = at_once(spark, lambda: bm25.run(queries), lambda: tfidf.score(queries))
-    errors = tfidf.store(tfidf_errors)
+    def build_index() -> TermIndex:
+        postings = count_terms(passages(parts), whitespace_terms)
+        return TermIndex.build(postings, means_from_totals(parts))
 
+    stored = _evaluate_both(ResultsTable(spark, f"{output_dir}/results"), queries, build_index)
+    errors = with_key_in(stored, sample, "row_id")
     folder, report = at_once(
         spark, lambda: write_csv(errors, f"{output_dir}/results_csv"), lambda: comparison(errors)
     )
@@ -63,6 +61,26 @@ def run_model_comparison(
     return report
 
 
+def resume_from_results_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None
+) -> DataFrame:
+    """Finish both models' evaluations from a results CSV, and save the results as CSV again.
+
+    The CSV is ``source``, or else ``results_csv`` under ``output_dir``. If there is none yet, it is
+    first written from ``prior_results``, or empty. It may lack a model's column.
+    """
+    inputs, root = Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/results_csv"
+
+    def save(results: DataFrame) -> str:
+        return write_csv(results.withColumnRenamed("em1_mse", "EM1_mse"), root)
+
+    source = source or current_export(spark, root) or save(inputs.open_results(None).read(MODELS))
+    loaded = stage(scan_csv(spark, source, TABLES["prior_results"]))
+    results = ResultsTable(spark, new_folder(spark, "results"), loaded)
+    finished = _evaluate_both(results, inputs.queries(), inputs.bm25_index)
+    return scan_csv(spark, save(finished), TABLES["prior_results"])
+
+
 def evaluate_bm25_resumable(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -126,3 +144,18 @@ def candidate_rating_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every possible recommendation for every query, so a lookup can rate any ranker."""
     inputs = Inputs(spark, data_dir)
     return ranking.grade_all_candidates(inputs.queries(), inputs.means())
+
+
+def _evaluate_both(
+    results: ResultsTable, queries: DataFrame, build_index: Callable[[], TermIndex]
+) -> DataFrame:
+    """Score with both models at once from one pass over the text, and return the whole table.
+
+    BM25's errors are stored as soon as they are known.
+    """
+    index = once(build_index)
+    bm25 = Evaluation(results, "bm25", lambda: Bm25(index()))
+    tfidf = Evaluation(results, "em1", lambda: TfIdf(index().split_by(word_terms)))
+    spark = queries.sparkSession
+    _, tfidf_errors = at_once(spark, lambda: bm25.run(queries), lambda: tfidf.score(queries))
+    return tfidf.store(tfidf_errors)

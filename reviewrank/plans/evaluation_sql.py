@@ -36,6 +36,11 @@ SELECT row_id, coalesce(stored.offering_id, answers.offering_id) AS offering_id,
        bm25_mse, coalesce(em1_mse, mse) AS em1_mse
 FROM stored FULL JOIN answers USING (row_id)"""
 
+RESULTS_AFTER_BOTH = f"""
+WITH stored AS ({RESULTS_AFTER_BM25}), answers AS ({TFIDF_RECOMMENDATIONS})
+SELECT row_id, stored.offering_id, bm25_mse, coalesce(em1_mse, mse) AS em1_mse
+FROM stored LEFT JOIN answers USING (row_id)"""
+
 PENDING_QUERIES = f"WITH {STORED_CTE}" + " UNION ALL ".join(
     f"""
     SELECT '{model}' AS model_name, q.row_id, q.offering_id, stored.row_id IS NOT NULL AS has_row

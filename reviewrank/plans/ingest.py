@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewrank.operators.deliveries import REQUIRED_COLUMNS, parse_deliveries
+from reviewrank.operators.deliveries import REQUIRED_COLUMNS, parse_deliveries, parse_pieces
 from reviewrank.operators.joins import spread
 from reviewrank.operators.ordering import number_in_file_order
 from reviewrank.schemas import TABLES
@@ -42,7 +42,20 @@ def ingest_review_files(
     )
 
 
-def import_reviews_csv(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+def import_reviews_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the one large CSV file that ``review_dump`` holds in pieces into a typed table.
+
+    All pieces are parsed in parallel. ``review_id`` numbers the records in file order, and loading
+    again replaces the table.
+    """
+    store = Store(spark, f"{output_folder(spark, output_dir)}/imported")
+    store.replace({"reviews": parse_pieces(spread(read_table(spark, data_dir, "review_dump")))})
+    return store.read("reviews")
+
+
+def create_reviews_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Create the ``reviews`` table from a well-formed CSV file, or from a folder of them.
 
     ``review_id`` numbers the records in file order. An existing table is never replaced.
@@ -51,7 +64,7 @@ def import_reviews_csv(spark: SparkSession, data_dir: str, source: str) -> DataF
     return create_table(number_in_file_order(records, "review_id"), data_dir, "reviews")
 
 
-def import_results_csv(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+def create_results_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Create the ``prior_results`` table from exported results, so that evaluations resume there.
 
     The file may lack a model's column. An existing table is never replaced.

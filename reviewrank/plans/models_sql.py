@@ -24,6 +24,22 @@ both_ranks AS (
     FROM rankings a JOIN rankings b USING (row_id, match_id)
     WHERE a.model_name = 'bm25' AND b.model_name = 'em1')"""
 
+RECOMMENDATIONS_OF_BOTH = f"""{_RANKINGS}
+SELECT model_name, row_id, offering_id, match_id, score, mse FROM rankings WHERE match_rank = 1"""
+
+SCORE_ERROR_CORRELATIONS = f"""{_RANKINGS},
+positions AS (
+    SELECT *, row_number() OVER (PARTITION BY model_name, row_id ORDER BY match_rank) AS by_score,
+           row_number() OVER (PARTITION BY model_name, row_id ORDER BY mse) AS by_error
+    FROM rankings WHERE mse IS NOT NULL),
+mean_ranks AS (
+    SELECT model_name, row_id,
+           avg(by_score) OVER (PARTITION BY model_name, row_id, round(score, 9)) AS x,
+           avg(by_error) OVER (PARTITION BY model_name, row_id, round(mse, 9)) AS y
+    FROM positions)
+SELECT model_name, row_id, count(x) AS n_candidates, nullif(corr(x, y), 'nan') AS correlation
+FROM rankings LEFT JOIN mean_ranks USING (model_name, row_id) WHERE match_rank = 1 GROUP BY ALL"""
+
 CLEAN_QUERY_RECOMMENDATIONS = f"""{_RANKINGS},
 clean_queries AS (
     SELECT row_id, offering_id, clean_text AS text

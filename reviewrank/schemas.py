@@ -14,6 +14,7 @@ TABLES = {
         "posted_at timestamp"
     ),
     "review_files": "file_id bigint, csv_text string",
+    "review_dump": "piece_id bigint, csv_text string",
     "eval_queries": "row_id bigint, offering_id bigint, text string",
     "prior_results": "row_id bigint, offering_id bigint, bm25_mse double, em1_mse double",
     "metric_updates": (

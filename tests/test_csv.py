@@ -7,14 +7,13 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
-from reviewrank.operators.deliveries import REQUIRED_COLUMNS, parse_deliveries
-from reviewrank.plans import ingest
+from reviewrank.operators.deliveries import REQUIRED_COLUMNS, parse_deliveries, parse_pieces
+from reviewrank.plans import evaluation, ingest, models
 from reviewrank.schemas import TABLES
 from reviewrank.sources.csv import read_export, write_csv
 from reviewrank.sources.store import Store
-from tests.support import add_file, assert_same_rows, frame, read_rows, sample_data
+from tests.support import add_file, as_rows, assert_same_rows, frame, read_rows, sample_data
 
 HEADER = "offering_id,ratings,title,text"
 
@@ -115,10 +114,64 @@ def test_awkward_text_survives_an_export(spark, tmp_path):
     assert seen_by_python == {-1: ""} | {i: text or "" for i, _, text in rows}
 
 
-def test_a_new_export_supersedes_the_earlier_one(spark, tmp_path):
+def test_a_new_export_replaces_the_earlier_one_and_leaves_other_files(spark, tmp_path):
     write_csv(spark.range(3), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("mine")
     write_csv(spark.range(1), str(tmp_path))
     assert_same_rows(read_export(spark, str(tmp_path), "id bigint"), [(0,)])
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 1
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def numbered_records(text: str) -> list[tuple]:
+    csv.field_size_limit(10**7)
+    records = csv.DictReader(io.StringIO(text.lstrip("\n"), newline=""))
+    rows = ([record[name] or None for name in REQUIRED_COLUMNS] for record in records)
+    return [(i, place and int(place), *rest) for i, (place, *rest) in enumerate(rows)]
+
+
+def test_a_dump_in_pieces_loads_like_the_whole_file_and_only_once(spark, tmp_path):
+    data_dir = sample_data("sf0.01")
+    whole = "".join(text for _, text in sorted(read_rows(data_dir, "review_dump")))
+    for _ in range(2):
+        loaded = ingest.import_reviews_csv(spark, data_dir, str(tmp_path))
+        assert_same_rows(loaded, numbered_records(whole))
+
+
+@pytest.mark.parametrize("length", [1, 2, 7])
+def test_pieces_may_end_after_any_character(spark, length):
+    whole = (
+        '\n"text",x,title,ratings,offering_id\r\n"a ""b""\r\n\n1,2,3,4,5\n",,"",\\,-7\n\r\n\n'
+        'é😀 ,"""",NA,"{,}",\r\n,,,,\nlast,,null,"\r",""'
+    )
+    cut = [whole[at : at + length] for at in range(0, len(whole), length)]
+    pieces = list(enumerate([part for text in cut for part in ("", text)], start=2**62))
+    found = parse_pieces(frame(spark, pieces[::-1], TABLES["review_dump"]))
+    assert_same_rows(found, numbered_records(whole))
+
+
+def test_a_dump_without_records_gives_no_rows(spark, no_rows):
+    assert as_rows(ingest.import_reviews_csv(spark, no_rows)) == []
+
+
+def test_both_models_run_from_a_profiles_file_without_any_other_input(spark, tmp_path):
+    add_file(tmp_path, "eval_queries", [(0, 1, "nan"), (1, 2, None)])
+    header = "text,rooms,service,cleanliness,overall,value,location,sleep_quality,offering_id"
+    texts = {1: "pool", 2: "", 3: "null", 4: "nan"}
+    records = (f"{text},{f'{place},' * 7}{place}" for place, text in texts.items())
+    (tmp_path / "profiles.csv").write_text("\n".join([header, *records]))
+    job = models.recommend_from_profiles_csv
+    picks = job(spark, str(tmp_path), source=f"{tmp_path}/profiles.csv")
+    assert_same_rows(picks.select("row_id", "match_id", "mse"), [(0, 4, 9.0), (1, 1, 1.0)] * 2)
+
+
+def test_a_results_file_is_finished_and_resuming_changes_nothing(spark, worked_example, tmp_path):
+    (tmp_path / "old.csv").write_text("bm25_mse,offering_id,row_id\n0,99,0\n,5,77\n")
+    job, output_dir = evaluation.resume_from_results_csv, f"{tmp_path}/out"
+    finished = sorted(as_rows(job(spark, worked_example, output_dir, f"{tmp_path}/old.csv")))
+    assert finished[0][:3] == (0, 99, 0.0) and finished[-1] == (77, 5, None, None)
+    assert len(finished) == 9 and not any(None in row for row in finished[:-1])
+    assert_same_rows(job(spark, worked_example, output_dir), finished, tolerance=0)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -131,13 +184,13 @@ def test_imported_reviews_are_numbered_in_file_order(spark, tmp_path, line_end):
             records = [("", "text", "offering_id"), *(("unused", body, 7) for body in share)]
             csv.writer(file, lineterminator=line_end).writerows(records)
 
-    reviews = ingest.import_reviews_csv(spark, str(tmp_path), str(source))
+    reviews = ingest.create_reviews_table(spark, str(tmp_path), str(source))
     assert_same_rows(reviews, [(i, 7, None, None, body, None) for i, body in enumerate(bodies)])
-    with pytest.raises(AnalysisException, match="already exists"):
-        ingest.import_reviews_csv(spark, str(tmp_path), str(source))
+    with pytest.raises(FileExistsError, match="already exists"):
+        ingest.create_reviews_table(spark, str(tmp_path), str(source))
 
 
 def test_imported_results_may_lack_a_model_and_spell_another_differently(spark, tmp_path):
     (tmp_path / "errors.csv").write_text("row_id,offering_id,EM1_mse\n1,10,0.5\n2,20,\n")
-    results = ingest.import_results_csv(spark, str(tmp_path), str(tmp_path / "errors.csv"))
+    results = ingest.create_results_table(spark, str(tmp_path), str(tmp_path / "errors.csv"))
     assert_same_rows(results, [(1, 10, None, 0.5), (2, 20, None, None)])

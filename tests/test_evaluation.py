@@ -9,6 +9,7 @@ from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.results import ResultsTable
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.plans import evaluation, reports
+from reviewrank.plans.reviews import sample_queries
 from reviewrank.schemas import TABLES
 from reviewrank.sources.csv import read_export
 from tests.corpora import WORKED_EXAMPLE
@@ -76,3 +77,11 @@ def test_a_stored_table_is_widened_for_a_new_model(spark, tmp_path):
     results.merge(frame(spark, [(2, 99, 1.0), (3, 30, 2.0)], schema.format("em1")))
     results.merge(frame(spark, [(2, 99, None)], schema.format("bm25")))
     assert_same_rows(results.read(), [(1, 10, 0.5, None), (2, 20, 0.25, 1.0), (3, 30, None, 2.0)])
+
+
+def test_a_comparison_reports_only_its_own_sample(spark, worked_example, tmp_path):
+    for seed in (1, 2):
+        report = evaluation.run_model_comparison(spark, worked_example, str(tmp_path), 3, seed)
+        drawn = sample_queries(spark, worked_example, 3, seed)
+        assert_same_rows(report.select("row_id"), drawn.select("row_id"))
+    assert ResultsTable(spark, f"{tmp_path}/results").read().count() > 3

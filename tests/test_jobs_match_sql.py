@@ -52,6 +52,8 @@ SQL = {
     profiles.build_place_profiles: profiles_sql.RAW_PROFILES,
     profiles.materialize_profiles: profiles_sql.CLEANED_PROFILES,
     profiles.refresh_profiles: profiles_sql.REFRESHED_PROFILES,
+    profiles.place_profile_parts: profiles_sql.PROFILE_PARTS,
+    profiles.expire_old_reviews: profiles_sql.PLACES_AFTER_EXPIRY,
     bm25.build_bm25_index: bm25_sql.BM25_INDEX,
     bm25.corpus_term_stats: bm25_sql.CORPUS_TERM_STATS,
     bm25.leave_one_out_stats: bm25_sql.LEAVE_ONE_OUT_STATS,
@@ -71,8 +73,10 @@ SQL = {
     tfidf.recommend_tfidf: tfidf_sql.TFIDF_RECOMMENDATIONS,
     tfidf.top_places_tfidf: tfidf_sql.TFIDF_TOP_PLACES,
     tfidf.recommend_all_reviews_tfidf: tfidf_sql.TFIDF_FOR_ALL_REVIEWS,
+    tfidf.evaluate_all_reviews_tfidf: tfidf_sql.TFIDF_REFITTED_FOR_ALL_REVIEWS,
     evaluation.evaluate_bm25_resumable: evaluation_sql.RESULTS_AFTER_BM25,
     evaluation.evaluate_tfidf_resumable: evaluation_sql.RESULTS_AFTER_TFIDF,
+    evaluation.resume_from_results_csv: evaluation_sql.RESULTS_AFTER_BOTH,
     evaluation.pending_queries: evaluation_sql.PENDING_QUERIES,
     evaluation.upsert_results: evaluation_sql.UPSERTED_RESULTS,
     evaluation.append_results: evaluation_sql.APPENDED_RESULTS,
@@ -92,6 +96,8 @@ SQL = {
     models.model_agreement: models_sql.MODEL_AGREEMENT,
     models.recommendation_exposure: models_sql.RECOMMENDATION_EXPOSURE,
     models.model_lift: models_sql.MODEL_LIFT,
+    models.recommend_from_profiles_csv: models_sql.RECOMMENDATIONS_OF_BOTH,
+    models.score_error_correlation: models_sql.SCORE_ERROR_CORRELATIONS,
     places.similar_places: places_sql.SIMILAR_PLACES,
     places.similar_place_groups: places_sql.SIMILAR_PLACE_GROUPS,
     places.rating_baselines: places_sql.RATING_BASELINES,
@@ -111,6 +117,10 @@ ALSO_WITHOUT_ROWS = [
     reviews.prepare_reviews,
     text.tokenize_reviews,
     profiles.refresh_profiles,
+    profiles.expire_old_reviews,
+    tfidf.evaluate_all_reviews_tfidf,
+    evaluation.resume_from_results_csv,
+    models.recommend_from_profiles_csv,
     bm25.build_bm25_index,
     bm25.bm25_parameter_sweep,
     reports.compare_models,
