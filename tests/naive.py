@@ -22,7 +22,9 @@ def word_terms(text: str | None) -> list[str]:
     return regex.findall(r"[\p{L}\p{N}_]{2,}", (text or "").lower())
 
 
-def bm25_scores(documents: dict[int, str], own: int, query: str) -> dict[int, float]:
+def bm25_scores(
+    documents: dict[int, str], own: int, query: str, k1: float = 1.5, b: float = 0.75
+) -> dict[int, float]:
     others = {place: Counter(text.split()) for place, text in documents.items() if place != own}
     df = Counter(term for counts in others.values() for term in counts)
     raw = {term: log(len(others) - n + 0.5) - log(n + 0.5) for term, n in df.items()}
@@ -32,7 +34,7 @@ def bm25_scores(documents: dict[int, str], own: int, query: str) -> dict[int, fl
     def gain(term: str, counts: Counter) -> float:
         idf = floor if raw[term] < 0 else raw[term]
         tf, dl = counts[term], counts.total()
-        return idf * tf * 2.5 / (tf + 1.5 * (0.25 + 0.75 * dl / avgdl))
+        return idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))
 
     return {
         place: sum((gain(term, counts) for term in query.split() if term in counts), 0.0)
