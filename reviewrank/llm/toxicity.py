@@ -25,7 +25,7 @@ _LEAST_EXAMPLES, _COMMON_SHARE = 2, 0.005
 # A term's link with the labels counts only beyond this many standard errors.
 _NOISE = 2.5
 
-_BATCH_ROWS, _STEP_SIZE, _LEAST_SLOPE = 128, 0.1, 1e-3
+_BATCH_ROWS, _STEP_SIZE, _LEAST_SLOPE = 128, 0.1, 1e-2
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 1e-4, 1e-2
 
 
@@ -47,7 +47,8 @@ class ToxicityModel(NamedTuple):
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The scores of one block of texts."""
-        return pa.array(_sigmoid(self.forward(_Bags.of(*hashed_terms(texts), len(texts), self.terms))[0]))
+        logits, _ = self.forward(_Bags.of(*hashed_terms(texts), len(texts), self.terms))
+        return pa.array(_sigmoid(logits))
 
     def forward(self, bags: "_Bags") -> tuple[np.ndarray, np.ndarray]:
         """Each text's logit and the sum of its factor vectors, in time linear in its terms."""
@@ -159,7 +160,10 @@ def _choose_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray, _Bags]:
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 32-bit terms of each text, ordered by text, and the text of each."""
+    """The distinct 32-bit terms of each text, ordered by text, and the text of each.
+
+    A second use of a word or stem is a term of its own, marked by the lowest bit.
+    """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
     words = split_words(plain, ALPHANUMERIC)
     owners, stem_ends = words.owners().astype(np.uint64) << 32, words.starts
@@ -171,8 +175,10 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners, stem_ends = owners[longer], stem_ends[longer]
         if n_chars in _STEM_CHARS:
             found.append(owners | ~words._replace(ends=stem_ends).hashes() >> 32)
-    pairs = np.sort(np.concatenate(found).view(np.int64))
-    distinct = pairs[np.diff(pairs, prepend=-1) > 0]
+    pairs = np.sort(np.concatenate(found).view(np.int64) & ~1)
+    is_first = np.diff(pairs, prepend=-1) > 0
+    is_second = np.append(False, is_first)[:-1] & ~is_first
+    distinct = (pairs + is_second)[is_first | is_second]
     return (distinct >> 32).astype(np.int32), distinct.astype(np.uint32)
 
 
