@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from string import digits
 from typing import NamedTuple
 
 
@@ -141,14 +142,14 @@ class BlockParser(HTMLParser):
             return "hidden"
         if tag in _PAGE or attributes.get("role") == "main":
             return ""
-        is_named = _FURNITURE_WORDS.intersection(words) and _CONTENT_WORDS.isdisjoint(words)
+        is_named = _names_furniture(words) and _CONTENT_WORDS.isdisjoint(words)
         return "furniture" if tag in _FURNITURE or is_named else inherited
 
     def _path_to(self, tag: str, words: list[str]) -> TagPath:
         parent, step = self._stack[-1].path, (tag, " ".join(words))
         if step not in parent.children:
             is_header = not parent.in_content and "header" in (tag, *words[:1])
-            is_doubtful = tag == "form" or is_header or not _FURNITURE_WORDS.isdisjoint(words)
+            is_doubtful = tag == "form" or is_header or _names_furniture(words)
             doubt = 0 if tag in _PAGE else parent.doubt + is_doubtful
             in_content = parent.in_content or tag in ("article", "main")
             parent.children[step] = TagPath(tag, parent, doubt, in_content)
@@ -169,7 +170,11 @@ class BlockParser(HTMLParser):
 
 
 def _label_words(attributes: dict) -> list[str]:
-    """The words of an element's class, id and role, without numbers and state markers."""
+    """The words of an element's class, id and role, without state markers."""
     label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     spaced = re.sub("(?<=[a-z])(?=[A-Z])", "-", label).lower()
-    return re.findall(r"(?<![a-z\d])([a-z]+)\d*(?![a-z\d])", _STATE.sub("", spaced))
+    return re.findall(r"[a-z][a-z\d]*", _STATE.sub("", spaced))
+
+
+def _names_furniture(words: list[str]) -> bool:
+    return any(word.rstrip(digits) in _FURNITURE_WORDS for word in words)

@@ -21,7 +21,7 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、！？؟،।]")
 # Elements that structure a text from within. Any other one is a container of texts.
 _TEXT_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre section ul".split())
 
-# The share of a score that is left after each step out of a container.
+# The share of a score that is left after each step out of a container or into another one.
 _DECAY = 0.25
 
 # How much more a path weighs inside ``article`` or ``main``, and a headline beside its article.
@@ -30,8 +30,11 @@ _CONTENT_BONUS, _HEADLINE_BONUS = 8.0, 16.0
 # A block this long is more than a label.
 _PROSE_CHARS = 80
 
+# A path with less text than this outside links is a list of links, wherever it stands.
+_LEAST_OWN_SHARE = 0.3
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every page, in one pass without a shuffle.
 
     ``text`` is the content blocks in page order, with character references decoded and single
@@ -47,24 +50,29 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def main_text(html: str, threshold: float = 0.5) -> str:
+def main_text(html: str, threshold: float = 0.8) -> str:
     """The blocks of one page whose path scores at least ``threshold`` times the best path."""
     page = BlockParser(html)
     # Doubtful elements are furniture, unless all that looks like content lies inside them.
     doubt = min((block.path.doubt for block in page.blocks if _is_telling(block)), default=0)
+    blocks = [block for block in page.blocks if block.path.doubt <= doubt]
     by_path = defaultdict(list)
-    for block in page.blocks:
-        if block.path.doubt <= doubt:
-            by_path[block.path].append(block)
-    own_shares = {path: _own_share(blocks) for path, blocks in by_path.items()}
-    fused = {path: _fused_ratios(blocks) * own_shares[path] for path, blocks in by_path.items()}
-    smoothed, best = _smooth(fused, page.paths)
+    for block in blocks:
+        by_path[block.path].append(block)
+    own_shares = {path: _own_share(along) for path, along in by_path.items()}
+    fused = {
+        path: _fused_ratios(along) * own_shares[path] * (_CONTENT_BONUS if path.in_content else 1)
+        for path, along in by_path.items()
+    }
+    if not any(fused.values()):
+        return ""
+    smoothed, least = _smooth(fused, page.paths, blocks), threshold * max(fused.values())
     chosen = {
         path
         for path, share in own_shares.items()
-        if smoothed[path] >= threshold * best and (share >= 0.3 or path.tag in HEADINGS)
+        if smoothed[path] >= least and (share >= _LEAST_OWN_SHARE or path.tag == "h1")
     }
-    return " ".join(block.text for block in page.blocks if block.path in chosen)
+    return " ".join(block.text for block in blocks if block.path in chosen)
 
 
 def _is_telling(block: Block) -> bool:
@@ -85,11 +93,12 @@ def _fused_ratios(blocks: list[Block]) -> float:
     return (length * marks * text_ratio * punctuation_ratio) ** 0.25
 
 
-def _smooth(fused: dict[TagPath, float], paths: list[TagPath]) -> tuple[dict, float]:
-    """Spread scores along the tree of paths; also return the best unsmoothed one.
+def _smooth(fused: dict, paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
+    """Spread the paths' scores along the tree, and along the page.
 
-    A path lends its score in full to all paths in its container, which is the whole ``article`` if
-    it lies in one, and less with each step further out.
+    A path lends its score in full to the paths in its container, which is the whole ``article`` if
+    it lies in one, and less with each step further away. The best one also lends it to the paths
+    that occur only between its own blocks, as subheadings do.
     """
     container, article = {}, {None: None}
     for path in paths:
@@ -99,11 +108,14 @@ def _smooth(fused: dict[TagPath, float], paths: list[TagPath]) -> tuple[dict, fl
 
     lent = defaultdict(float)
     for path, score in fused.items():
-        weighted = score * (_CONTENT_BONUS if path.in_content else 1)
-        lent[container[path]] = max(lent[container[path]], weighted)
-    best = max(lent.values(), default=0.0)
+        lent[container[path]] = max(lent[container[path]], score)
     for path in reversed(paths[1:]):
         lent[path.parent] = max(lent[path.parent], _DECAY * lent[path])
     for path in paths[1:]:
-        lent[path] = max(lent[path], lent[path.parent])
-    return {path: lent[path] * (_HEADLINE_BONUS if path.tag == "h1" else 1) for path in fused}, best
+        is_apart = path.tag == "div" and not article[path]
+        lent[path] = max(lent[path], lent[path.parent] * (_DECAY if is_apart else 1))
+
+    order, best = [block.path for block in blocks], max(fused, key=fused.get)
+    before, after = (side[: side.index(best)] for side in (order, order[::-1]))
+    lent |= dict.fromkeys(fused.keys() - {*before, *after}, fused[best])
+    return {path: lent[path] * (_HEADLINE_BONUS if path.tag == "h1" else 1) for path in fused}

@@ -46,6 +46,12 @@ LAYOUTS = {
         f"<div class=post>{STORY}<h2>Next</h2><ul><li>one<li>two</ul><table><tr><td>3<td>4</table>",
         f"{STORY_TEXT} Next one two 3 4",
     ),
+    "paragraphs as divisions, beside numbered ones": (
+        f"<div class=c1><div>{SENTENCES * 3}</div><h2>Next</h2><div>{SENTENCES}</div></div>"
+        f"<div class=c2>{'<div>Thanks, I agree!</div>' * 20}</div>",
+        f"{SENTENCES * 3} Next {SENTENCES}",
+    ),
+    "paragraphs straight in the body": (f"<body><div>Sale today!</div>{STORY}", STORY_TEXT),
     "inline markup and references": (
         "<p>A <b>bo</b>ld &amp;amp; <a href='>'>linked</a>\n caf&eacute;&#33;<br>x &lt; y"
         "<script>'</p>'</script><svg><g><text>icon</text></g></svg><!-- <p>no -->.",
