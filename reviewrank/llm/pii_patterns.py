@@ -36,11 +36,12 @@ _SHORT_CARD = r"3\d{3}[ -]?\d{6}[ -]?\d{5}"
 _SECRET_NAME = "(?i:api[_-]?key|access[_-]?key|passwd|password|pwd|secret|secret[_-]?key|token)"
 # After a colon, prose is likelier than a secret unless there is a quote or a digit.
 _ASSIGNMENT = r"""["']? ?(?:= ?["']?|: ?(?:["']|(?=[^\s"',;&<>]{0,99}\d)))"""
+_SECRET_VALUE = r"""(?=[^\s"',;&<>]*?\p{Alnum})[^\s"',;&<>]{5,}[^\s"',;&<>.)]"""
 
 # Each format is a kind, the pattern of a label that stays, and that of the value to replace.
 FORMATS = (
     ("email", "", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    ("secret", _SECRET_NAME + _ASSIGNMENT, r"""[^\s"',;&<>]{5,}[^\s"',;&<>.)]"""),
+    ("secret", _SECRET_NAME + _ASSIGNMENT, _SECRET_VALUE),
     ("secret", "AKIA|ASIA|AIza|gh[pousr]_|[sr]k_live_|sk-|xox[abp]-", r"\p{Alnum}[\w-]{15,}+"),
     ("iban", "[A-Z]{2}", r"\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?"),
     ("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
