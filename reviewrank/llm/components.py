@@ -15,28 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``root`` is the lowest node of the component. Each pass points links at lower nodes without
     adding any, until only stars are left; a chain of n nodes takes about 2 log n passes.
     """
+    rewired = None
     for rewire in cycle([_large_star, _small_star]):
         nodes, seen = stage_and_measure(
             _neighbourhoods(links), "count_if(root < node AND n_rows > 1) AS n_unsettled"
         )
         if not seen.n_unsettled:
             return nodes.select("node", "root")
-        rewired = stage(rewire(links, nodes).where("high > low").distinct())
-        release(links, nodes)
-        links = rewired
-
-
-def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Each node's number of links, and the lowest of itself and its neighbours."""
-    ends = links.selectExpr("explode(array(high, low)) AS node", "low")
-    return ends.groupBy("node").agg(F.expr("min(low) AS root"), F.expr("count(*) AS n_rows"))
-
-
-def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    around = join_groups(links.selectExpr("low AS node", "high"), nodes, "node", "high")
-    return around.selectExpr("high", "root AS low")
-
-
-def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    around = join_groups(links.selectExpr("high AS node", "low"), nodes, "node", "low")
-    return around.selectExpr("if(low = root, node, low) AS high", "root AS low")
+        links = rewired = stage(rewire(links, nodes).where("high > low").distinct(), rewired)
+        release(nodes)

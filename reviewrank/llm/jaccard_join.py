@@ -122,10 +122,11 @@ def _classes(docs: DataFrame, members: DataFrame, test: JaccardTest, block_bytes
 def _candidates(texts: DataFrame, test: JaccardTest) -> DataFrame:
     """The texts that share a band with another, with the ``leaders`` of those bands."""
     width = 2 * test.band_values
+    values = f"substr(signature, 1 + band * {width}, {width})"
     banded = (
         texts.where("signature IS NOT NULL")
         .withColumn("band", F.explode(F.lit(list(range(test.n_bands)))))
-        .selectExpr("text_id", f"xxhash64(band, substr(signature, 1 + band * {width}, {width})) key")
+        .selectExpr("text_id", f"xxhash64(band, {values}) AS key")
     )
     # Ranking by a hash keeps the families around a leader few, however the ids were assigned.
     by_key = banded.groupBy("key").agg(

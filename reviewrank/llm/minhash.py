@@ -24,8 +24,8 @@ _DENSE_RATIO = 256
 class JaccardTest:
     """Which texts count as similar, and how much risk the search for them may take.
 
-    A pair exactly at the default threshold fails to share one of the default bands about 3 times
-    in a million, and is pruned about as rarely. More similar pairs are safer still.
+    With the defaults, a pair exactly at the threshold shares no band or is pruned about once in
+    100,000 times. More similar pairs are safer still, and no less similar pair is ever linked.
     """
 
     threshold: float = 0.8

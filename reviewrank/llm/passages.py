@@ -5,8 +5,8 @@
 2. Where matched seeds lie close together, an excerpt goes to each of their sources. There
    ``chaining`` orders the exact matches into chains, and aligns these into passages.
 3. A passage can hide behind earlier documents that each hold a piece of it. So well-matched regions
-   that remain unexplained are seeded again, with every run of ``min_words`` words, and matched among
-   themselves in the same way.
+   that remain unexplained are seeded again, with every run of ``min_words`` words, and matched
+   among themselves in the same way.
 """
 
 import re

@@ -44,7 +44,7 @@ def test_odd_rows_have_exact_counts(spark):
 def test_failing_lines_go_first_and_the_document_only_if_they_were_much_of_it(spark):
     body = " ".join(prose(80, 1)) + ".\n\nA heading without any full stop"
     # Made-up page furniture and spam.
-    clutter = "Home | News | Contact\nRead more…\n© 2020, all rights reserved.\nWIN!!! $$$ NOW!!!\nok"
+    clutter = "Home | News | Shop\nRead more…\n© 2020, all rights reserved.\nWIN!!! $$$ NOW!!!\nok"
     spam = "\n".join(f"### {word} ***" for word in prose(60, 2))
     docs = documents(spark, {1: f"{clutter}\n{body}", 2: f"{body}\n{spam}"})
     faults = ("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines")
