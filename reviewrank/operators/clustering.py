@@ -58,7 +58,7 @@ class Clustering:
     def from_seeds(self) -> DataFrame:
         """Start from ``k`` places that have many terms and little in common with each other.
 
-        Each seed is the place whose distance from the earlier ones, weighted by its size, is largest.
+        Each seed is the place farthest from the earlier ones, with distances weighted by size.
         Random seeds are mostly places with a handful of words, which attract nobody.
         """
         sizes = self.entries.groupBy("offering_id").count()

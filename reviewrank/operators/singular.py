@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 # The search stops when no wanted vector leaves a larger relative residual.
 _RESIDUAL = 0.02
 
-# The driver holds square matrices of the basis's width, so the search fails beyond this one.
+# Square matrices of the basis's width are collected, so the search fails beyond this one.
 _MAX_WIDTH = 4096
 
 # Squared lengths below this, relative to the largest, are rounding noise.

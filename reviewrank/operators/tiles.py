@@ -4,7 +4,8 @@ A plain join on terms makes a row for every query, place and shared term. Here q
 into blocks and places into shards, and each term's entries are packed into one bounded run per
 block or shard. Joining the *runs* on the term yields tiles: all that one block and one shard have
 in common. A task multiplies a tile out in NumPy and returns only each query's ``k`` best places,
-so pairs of queries and places never become rows, and no term or place can overload a task.
+so pairs of queries and places never become rows, and no term or place can overload a task: even
+the largest place brings only the terms that the block asks for.
 """
 
 from collections.abc import Callable
@@ -79,16 +80,6 @@ class TileSearch:
         )
         return self._multiply(tiles, n_blocks * n_shards, k)
 
-    def contenders_along(self, routes: DataFrame, n_tiles: int, k: int) -> DataFrame:
-        """Like ``contenders``, but each query meets only the shards that ``routes`` lists for it.
-
-        The postings carry their ``shard``. ``routes`` is ``(row_id, shard, tile)``, where a tile
-        is a bounded share of one shard's visitors.
-        """
-        query_runs = _runs(self.weights.join(routes, "row_id"), "shard", "tile")
-        place_runs = _runs(self.postings, "shard").hint("merge")
-        return self._multiply(query_runs.join(place_runs, ["term", "shard"]), n_tiles, k)
-
     def _multiply(self, tiles: DataFrame, n_tiles: int, k: int) -> DataFrame:
         impact, zeros_compete = self.impact, self.zeros_compete
 

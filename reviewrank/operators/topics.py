@@ -1,7 +1,7 @@
 """Topics of the reviews: latent Dirichlet allocation, fitted by expectation maximization.
 
 The model is a table with each term's expected uses per topic, so it can hold any vocabulary.
-Reviews are hashed into blocks of bounded size. In each pass a block takes the rows of its own terms,
+Reviews are hashed into blocks of bounded size. In each pass a block takes the rows of its terms,
 runs a few steps on them while the other blocks' uses stay fixed, and returns its own uses, which
 add up to the next model (after Newman et al., 2009). Every pass reads every review.
 """

@@ -52,4 +52,5 @@ def stream_daily_model_error(
             store.replace({"ids": store.read("ids"), "days": add_up(store.read("days"))}, batch_id)
 
     run_stream(stream_table(spark, data_dir, "metric_updates"), store, add_new, interval=interval)
-    return add_up(store.read("days")).selectExpr("* EXCEPT (total)", "try_divide(total, n) mean_mse")
+    days = add_up(store.read("days"))
+    return days.withColumn("mean_mse", F.try_divide("total", "n")).drop("total")

@@ -107,7 +107,8 @@ def test_selective_neighbors_find_most_true_ones(spark):
 
 def test_the_share_of_places_scored_falls_as_places_grow(spark):
     def scored_share(scale: str) -> float:
-        search = SelectiveSearch(neighbor_search(Inputs(spark, sample_data(scale)).tfidf_index()), 5)
+        index = Inputs(spark, sample_data(scale)).tfidf_index()
+        search = SelectiveSearch(neighbor_search(index), 5)
         return search.scored_share(search.sufficient_effort(Tolerance(share=0.8, absolute=1e-7)))
 
     assert scored_share("sf0.1") < scored_share("sf0.01") / 3

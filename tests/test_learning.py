@@ -47,7 +47,7 @@ def themed(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def long_tailed(tmp_path_factory) -> str:
-    """Made-up reviews over 6,000 words, whose rarest 600 alone tell a place's kind and its stars."""
+    """Made-up reviews over 6,000 words, whose rarest 600 alone tell a place's kind and stars."""
     rng = random.Random(2)
     words = ["".join(letters) for letters in product("bcdfghjklmnpqrtvwxz", repeat=3)]
     common, telling = words[:5400] * 16, (words[5400:5700], words[5700:6000])

@@ -114,6 +114,17 @@ def test_one_index_gives_the_results_of_a_refit_per_query(spark, set_limits, mod
     side_by_side(spark, check, CORPORA)
 
 
+def test_shortlists_give_the_results_of_a_refit_per_query(spark):
+    def check(corpus: str) -> None:
+        documents = numbered(CORPORA[corpus])
+        queries = queries_for(documents)
+        asked = frame(spark, queries, TABLES["eval_queries"])
+        found = TfIdf(index_of(spark, documents, word_terms)).bulk_top_matches(asked, 2)
+        assert_same_rows(found, naive.top_matches(naive.tfidf_scores, documents, queries, 2))
+
+    side_by_side(spark, check, CORPORA)
+
+
 def test_a_stored_index_is_used_until_the_tables_change(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path, **WORKED_EXAMPLE)
     build_bm25_index(spark, data_dir, data_dir)
