@@ -47,6 +47,8 @@ _FURNITURE_WORDS = _names(
 _CONTENT_WORDS = _names("article body container content entry layout main page post story wrapper")
 _STATE = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and none that long is a character.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{99,};?")
 
 
 @dataclass(eq=False)
@@ -76,6 +78,7 @@ class _Element(NamedTuple):
     block: int = 0
     # Why the text inside is left out: "hidden" or "furniture". Empty if it is read.
     skipped: str = ""
+    in_link: bool = False
 
 
 class BlockParser(HTMLParser):
@@ -89,7 +92,7 @@ class BlockParser(HTMLParser):
         self.paths, self.blocks = [TagPath("", None)], []
         self._stack, self._n_open = [_Element("", self.paths[0])], Counter()
         self._pieces, self._link_chars = [], 0
-        self.feed(html)
+        self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._end_block()
 
@@ -105,8 +108,14 @@ class BlockParser(HTMLParser):
             self._close_down_to(self._stack[-1].block)
 
         parent, attributes = self._stack[-1], dict(attrs)
-        words = _label_words(attributes) if attrs else []
-        element = parent._replace(tag=tag, skipped=self._why_skipped(tag, attributes, words))
+        # Names in highlighted code and on headings describe the text, not its place on the page.
+        is_described = tag in HEADINGS or self._n_open["pre"] or self._n_open["code"]
+        words = _label_words(attributes) if attrs and not is_described else []
+        element = parent._replace(
+            tag=tag,
+            skipped=self._why_skipped(tag, attributes, words),
+            in_link=parent.in_link or "href" in attributes,
+        )
         if is_block:
             element = element._replace(path=self._path_to(tag, words), block=len(self._stack))
         self._stack.append(element)
@@ -122,7 +131,7 @@ class BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].skipped:
             self._pieces.append(data)
-            if self._n_open["a"]:
+            if self._stack[-1].in_link:
                 self._link_chars += len("".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:

@@ -57,6 +57,10 @@ LAYOUTS = {
         "<script>'</p>'</script><svg><g><text>icon</text></g></svg><!-- <p>no -->.",
         "A bold &amp; linked café! x < y.",
     ),
+    "names and references that mislead": (
+        f"<a name=top>{STORY}<h2 id=related-work>More</h2><pre><i class=comment># &#{'9' * 5000};",
+        f"{STORY_TEXT} More # \N{REPLACEMENT CHARACTER}",
+    ),
     "furniture only": (f"<title>T</title><nav>{LINKS}</nav><footer>{SENTENCES}</footer>", ""),
     "deep and long": ("<div>" * 20_000 + STORY * 2000, " ".join([STORY_TEXT] * 2000)),
 }
