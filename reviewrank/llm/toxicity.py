@@ -22,11 +22,12 @@ _UTF8_WIDTH = np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right") + 1
 # A term has no parameters unless this many examples hold it, and is common from this share on.
 _LEAST_EXAMPLES, _COMMON_SHARE = 2, 0.005
 
-# A term's link with the labels counts only beyond this many standard errors.
+# A term's tie to the labels counts only beyond this many standard errors.
 _NOISE = 2.5
 
+# Slopes below the least one move a parameter only in proportion, so rare terms learn slowly.
 _BATCH_ROWS, _STEP_SIZE, _LEAST_SLOPE = 128, 0.1, 1e-2
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 1e-4, 1e-2
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 1e-4, 1e-3
 
 
 class ToxicityModel(NamedTuple):
