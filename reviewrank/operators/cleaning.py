@@ -1,12 +1,15 @@
 """Standardize text for search: keep words, drop stop words and reduce nouns to their lemmas."""
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewrank.functions.text import words
+from reviewrank.functions.text import fill_missing_text, words
 from reviewrank.operators.joins import is_small, lookup
 
 # Regular English noun endings, as (plural, singular).
@@ -30,12 +33,17 @@ CONTRACTION_STUBS = (
     "shouldn wasn weren won wouldn"
 ).split()
 
+# Lists up to these lengths become part of the plan.
 MAX_INLINED_STOP_WORDS = 5000
+MAX_INLINED_REPLACEMENTS = 200_000
+
+# Spark searches a map entry by entry, so an inlined table is hashed into maps of about this size.
+_ENTRIES_PER_MAP = 4
 
 
 @dataclass(frozen=True)
 class Cleaner:
-    """Cleans text with one join to ``replacements(word, lemma)``.
+    """Cleans text with one lookup in ``replacements(word, lemma)``.
 
     That table lists every word that cleaning changes, and gives stop words the empty string as
     their lemma. It follows from ``word_lists`` alone, with at most three rows for each of theirs,
@@ -87,8 +95,12 @@ class Cleaner:
     def clean(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``lemmas``, the array of its cleaned words in order.
 
-        The other columns must identify the row; they are what the words are regrouped by.
+        With word lists of ordinary length this happens inside each row. Longer ones are joined, and
+        the words are regrouped by the other columns, which must then identify the row.
         """
+        if self._inlined is not None:
+            replaced = F.transform(words(fill_missing_text("text")), self._inlined)
+            return texts.withColumn("lemmas", F.array_remove(replaced, "")).drop("text")
         others = [column for column in texts.columns if column != "text"]
         each_word = texts.select(*others, F.posexplode_outer(words("text")).alias("at", "word"))
         in_order = "sort_array(collect_list(if(lemma != '', (at, lemma), NULL))).lemma AS lemmas"
@@ -100,6 +112,19 @@ class Cleaner:
         """Like ``clean``, but with the words joined by spaces as the new ``text``."""
         return self.clean(texts).withColumn("text", F.array_join("lemmas", " ")).drop("lemmas")
 
+    @cached_property
+    def _inlined(self) -> Callable[[Column], Column] | None:
+        """The replacement of a word as an expression, unless there are too many."""
+        hashed = self.replacements.dropna().select("word", "lemma", F.hash("word"))
+        rows = hashed.take(MAX_INLINED_REPLACEMENTS + 1)
+        if len(rows) > MAX_INLINED_REPLACEMENTS:
+            return None
+        maps = [{} for _ in range(len(rows) // _ENTRIES_PER_MAP + 1)]
+        for word, lemma, code in rows:
+            maps[code % len(maps)][word] = lemma
+        table = F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
+        return lambda word: F.coalesce(table[F.pmod(F.hash(word), len(maps))][word], word)
+
     def _replace(self, rows: DataFrame) -> DataFrame:
         joined = lookup(rows, self.replacements, "word", "left", bound=self.word_lists)
         return joined.withColumn("lemma", F.expr("coalesce(lemma, word)"))

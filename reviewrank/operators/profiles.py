@@ -51,7 +51,7 @@ def profile_parts(reviews: DataFrame, cleaner: Cleaner | None = None) -> DataFra
     """Group kept reviews that name a place into parts, with raw or with cleaned text."""
     reviews = _with_part(reviews.select("offering_id", "review_id", *ASPECTS, "text"))
     if cleaner is not None:
-        # One shuffle serves both the regrouping of words into reviews and of reviews into parts.
+        # One shuffle both spreads the cleaning over the cores and groups the reviews into parts.
         cleaned = cleaner.clean_text(partition_by(reviews, *_PART_KEY))
         reviews = cleaned.withColumn("text", F.nullif("text", F.lit("")))
     passages = F.sort_array(F.collect_list(F.struct("review_id", "text")))

@@ -56,7 +56,9 @@ def test_the_one_pass_word_pattern_equals_the_token_rules(spark):
     assert apply(spark, text.words, values) == [list(filter(str.isalpha, t)) for t in expected]
 
 
-def test_lemma_rules(spark):
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_lemma_rules(spark, monkeypatch, limit):
+    monkeypatch.setattr(cleaning, "MAX_INLINED_REPLACEMENTS", limit)
     nouns = "room bus wolf box waltz beach dish woman city glass glas can ox axe axis ab ba as a"
     irregular = [("oxen", "ox"), ("axes", "axis"), ("axes", "axe"), ("cities", "town")]
     irregular += [("rooms", None), ("xy", "ba"), ("xy", "ab"), ("ba", "ab"), ("boxs", "")]
