@@ -121,7 +121,13 @@ class Bm25:
     def _prepare(self, queries: DataFrame, k: int, *details: str) -> "_Batch":
         weights = self.query_weights(queries).select(*_WEIGHTS, *details)
         weights, seen = stage_and_measure(weights, "count(*) AS n", "min(weight) AS least")
-        blanks = self.index.blank_postings(k, signed=(seen.least or 0) < 0)
+        blanks = self.index.blank_postings(k)
+        if (seen.least or 0) < 0:
+            # Any place may beat negative scores with its 0. Only queries with a negative weight,
+            # which meet most places anyway, get a second kind of blank that all places hold.
+            is_signed = f"{IS_BLANK} AND min(weight) OVER (PARTITION BY row_id) < 0"
+            weights = stage(weights.withColumn("term", F.expr(f"if({is_signed}, ' ', term)")))
+            blanks = blanks.union(self.index.places.selectExpr("offering_id", "' '", "1L"))
         return _Batch(weights, seen.n, blanks)
 
     def _shared_terms(self, weights: DataFrame, blanks: DataFrame | None = None) -> DataFrame:

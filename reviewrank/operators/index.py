@@ -148,13 +148,13 @@ class TermIndex:
         joined = lookup(query_terms, own, keys, "left", bound=self.postings, load="tf")
         return joined.withColumn("df", F.expr("df - int(tf IS NOT NULL)")).drop("tf")
 
-    def blank_postings(self, k: int, signed: bool = False) -> DataFrame:
+    def blank_postings(self, k: int) -> DataFrame:
         """Postings that give the blank term to the places that may rank with a score of 0.
 
         Ties go to the lowest id, so a top ``k`` needs only the lowest ids, plus one in case the
-        query's own place is among them. If scores are ``signed``, any place may be needed.
+        query's own place is among them.
         """
-        places = self.places if signed else self.places.orderBy("offering_id").limit(k + 1)
+        places = self.places.orderBy("offering_id").limit(k + 1)
         return places.selectExpr("offering_id", "'' AS term", "1L AS tf")
 
     def holders(self, asking: DataFrame, blanks: DataFrame | None = None) -> DataFrame:
