@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -90,6 +90,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, own_folder)
 
 
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what a step returns, and remove the tables that it staged on the way."""
+    enclosing = copy_context()
+    with scratch_scope(spark):
+        return enclosing.run(stage, build())
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or a new one in the shared folder if none is given."""
     return output_dir or new_folder(spark, "output")

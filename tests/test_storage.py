@@ -8,7 +8,14 @@ import pytest
 
 from reviewrank.session import side_by_side
 from reviewrank.sources import store as store_module
-from reviewrank.sources.scratch import scratch_scope, shared_folder, stage, stage_and_measure
+from reviewrank.sources.scratch import (
+    release,
+    scratch_scope,
+    shared_folder,
+    stage,
+    stage_and_measure,
+    stage_result,
+)
 from reviewrank.sources.store import KeyedTable, Store
 from tests.support import assert_same_rows, frame
 
@@ -64,6 +71,20 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert not any(folder.exists() for folder in inside)
 
 
+def test_only_a_steps_result_stays_and_only_staged_tables_are_released(spark):
+    on_the_way = []
+
+    def step():
+        on_the_way.append(folder_of(table := stage(spark.range(3))))
+        return table.where("id > 0")
+
+    result = stage_result(spark, step)
+    release(spark.read.parquet(str(folder := folder_of(result))))
+    assert result.count() == 2 and not on_the_way[0].exists()
+    release(result)
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
