@@ -5,12 +5,14 @@ benchmark, and works on all that the stage before it kept. All but the last retu
 ``docs``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.llm import decontamination, jaccard_join, jobs, mixing, neighbour_quality, pii
 from reviewrank.llm.corpus import read
-from reviewrank.sources.scratch import release, stage
+from reviewrank.sources.scratch import release, stage_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        result = stage(apply(spark, docs, sf_dir))
+        result = stage_result(spark, partial(apply, spark, docs, sf_dir))
         release(docs)
         docs = result
     return docs
