@@ -14,20 +14,17 @@ Only built-in DataFrame functions are used.
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
-from math import ceil
+from math import ceil, log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.llm.corpus import document_key, look_up_groups, with_findings
 from reviewrank.operators.joins import bucket, lookup_skewed, spread
 from reviewrank.session import shuffle_partitions
-from reviewrank.sources.scratch import stage, stage_and_count
+from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure
 
-_BITS = range(64)
-
-# The fingerprint of a row with total ``weight``, of which ``set_<b>`` votes for bit b.
-_FINGERPRINT = " | ".join(f"shiftleft(bigint(2 * set_{bit} > weight), {bit})" for bit in _BITS)
+_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -46,6 +43,30 @@ class LeakTest:
     probes_per_pass: int = 2_000_000
 
 
+@dataclass(frozen=True)
+class _SimHash:
+    """The SQL of a fingerprint, with its 64 vote counters packed side by side into a few longs."""
+
+    counter_bits: int
+
+    @property
+    def per_long(self) -> int:
+        return (_BITS - 1) // self.counter_bits
+
+    def votes(self, weight: str) -> list[str]:
+        """What a ``shingle`` adds to each long: its weight, to a random half of the counters."""
+        ones = sum(1 << self.counter_bits * counter for counter in range(self.per_long))
+        longs = range(ceil(_BITS / self.per_long))
+        return [f"{weight} * (xxhash64(shingle, {n}) & {ones}L)" for n in longs]
+
+    def fingerprint(self) -> str:
+        """The bits whose counters in the array ``votes`` hold over half of the total ``weight``."""
+        shift = f"bit % {self.per_long} * {self.counter_bits}"
+        counter = f"shiftright(votes[bit div {self.per_long}], {shift}) % {1 << self.counter_bits}"
+        set_bit = f"(bits, bit) -> bits | shiftleft(bigint(2 * ({counter}) > weight), bit)"
+        return f"aggregate(sequence(0, {_BITS - 1}), 0L, {set_bit}) AS fingerprint"
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest()) -> DataFrame:
     """``(doc_id, item_id, start, distance, similarity)`` for each item that a document holds.
 
@@ -69,7 +90,7 @@ def drop_contaminated(
 
 def within_radius(queries: DataFrame, items: DataFrame, radius: int, n_blocks: int) -> DataFrame:
     """All pairs of equal ``size`` whose ``fingerprint`` differs by a ``distance`` within radius."""
-    cuts = [len(_BITS) * block // n_blocks for block in range(n_blocks + 1)]
+    cuts = [_BITS * block // n_blocks for block in range(n_blocks + 1)]
     blocks = [[1 << bit for bit in range(start, stop)] for start, stop in pairwise(cuts)]
     slack = radius // n_blocks
     flips = [
@@ -87,27 +108,32 @@ def within_radius(queries: DataFrame, items: DataFrame, radius: int, n_blocks: i
     probing = queries.selectExpr("*", each_block).selectExpr("*", "fingerprint & mask AS bits")
     met = lookup_skewed(probing, index, ["size", "block", "bits"], bound=index)
     # A pair meets in every block that is close enough, and is kept in the first of them.
-    close = (f"bit_count((fingerprint ^ wanted) & {masks}[{i}]) <= {slack}" for i in range(n_blocks))
+    close = (f"bit_count(differing & {masks}[{block}]) <= {slack}" for block in range(n_blocks))
     return (
-        met.withColumn("distance", F.expr("bit_count(fingerprint ^ wanted)"))
+        met.withColumn("differing", F.expr("fingerprint ^ wanted"))
+        .withColumn("distance", F.bit_count("differing"))
         .where(f"distance <= {radius}")
         .where(f"array_position(array({', '.join(close)}), true) = block + 1")
-        .drop("block", "mask", "bits", "fingerprint", "wanted")
+        .drop("block", "mask", "bits", "fingerprint", "wanted", "differing")
     )
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest) -> DataFrame:
-    item_shingles, weights, rarest = _weigh_items(benchmark, test.shingle_words)
+    item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
+    items, n_items = stage_and_count(benchmark.select(item, "text").dropDuplicates(["item"]))
+    item_shingles, weights = _weigh_shingles(items, n_items, test.shingle_words)
+    item_shingles, longest = stage_and_measure(item_shingles, "coalesce(max(size), 0) AS size")
+    rarest = round(100 * (1 + log(max(n_items, 1))))
+    simhash = _SimHash(((longest.size + 1) * rarest).bit_length())
+
     near = _shingles_near_probes(docs, _probes(item_shingles, test.threshold), test)
-    shingles = stage(
-        lookup_skewed(near, weights.drop("n_rows"), ["shingle"], "left", bound=weights).withColumns(
-            {"known": F.expr("coalesce(weight, 0)"), "weight": F.coalesce("weight", rarest)}
-        )
-    )
+    weighted = lookup_skewed(near, weights.drop("n_rows"), ["shingle"], "left", bound=weights)
+    weighted = weighted.withColumn("known", F.col("weight")).fillna({"known": 0, "weight": rarest})
     # All later steps keep this partitioning, so neither votes nor window contents are shuffled.
-    shingles = shingles.repartition(shuffle_partitions(docs.sparkSession), "doc", "size")
-    windows = _window_fingerprints(shingles, test.threshold)
-    pairs = within_radius(windows, _item_fingerprints(item_shingles), test.radius, test.n_blocks)
+    shingles = stage(weighted).repartition(shuffle_partitions(docs.sparkSession), "doc", "size")
+    windows = _window_fingerprints(shingles, simhash, test.threshold)
+    wanted = _item_fingerprints(item_shingles, simhash)
+    pairs = within_radius(windows, wanted, test.radius, test.n_blocks)
     best = F.expr("min(struct(-similarity AS negated, start, distance)) AS best")
     return (
         _verify(pairs, shingles, item_shingles)
@@ -137,13 +163,12 @@ def _longs(values: list[int]) -> str:
     return f"array({', '.join(f'{value - (value >> 63 << 64)}L' for value in values)})"
 
 
-def _weigh_items(benchmark: DataFrame, width: int) -> tuple[DataFrame, DataFrame, Column]:
-    """The items' shingles, each shingle's weight, and the weight of one that no item holds.
+def _weigh_shingles(items: DataFrame, n_items: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """The items' shingles, and each distinct shingle's weight.
 
-    Weights are inverse item frequencies in whole hundredths, so that all their sums are exact.
+    Weights are inverse item frequencies in whole hundredths, so that all their sums are exact. A
+    shingle of no item weighs as much as one of a single item.
     """
-    item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
-    items, n_items = stage_and_count(benchmark.select(item, "text").dropDuplicates(["item"]))
     n_letters = " + ".join(f"length(words[at + {i}])" for i in range(width))
     described = (f"size(words) - {width - 1} AS size", _shingle(width), f"{n_letters} AS n_letters")
     counted = (
@@ -152,14 +177,11 @@ def _weigh_items(benchmark: DataFrame, width: int) -> tuple[DataFrame, DataFrame
         .groupBy("item", "size", "shingle", "n_letters")
         .agg(F.expr("count(*) AS n_in_item"))
     )
-
-    def weight(n_holders: str) -> Column:
-        return F.expr(f"bigint(round(100 * (1 + ln({max(n_items, 1)} / {n_holders}))))")
-
+    weight = F.expr(f"bigint(round(100 * (1 + ln({n_items} / n_rows))))")
     holders = counted.groupBy("shingle").agg(F.expr("count(*) AS n_rows"))
-    weights = stage(holders.withColumn("weight", weight("n_rows")))
+    weights = stage(holders.withColumn("weight", weight))
     weighted = look_up_groups(counted, weights, "shingle", "item").drop("n_rows")
-    return stage(weighted.withColumn("mass", F.expr("n_in_item * weight"))), weights, weight("1")
+    return weighted.withColumn("mass", F.expr("n_in_item * weight")), weights
 
 
 def _probes(item_shingles: DataFrame, threshold: float) -> DataFrame:
@@ -192,13 +214,13 @@ def _shingles_near_probes(docs: DataFrame, probes: DataFrame, test: LeakTest) ->
     return near.agg(F.expr("max(is_probe) AS is_probe"))
 
 
-def _item_fingerprints(item_shingles: DataFrame) -> DataFrame:
-    votes = (f"sum(mass * getbit(shingle, {bit})) AS set_{bit}" for bit in _BITS)
-    sums = item_shingles.groupBy("item", "size").agg(*map(F.expr, ["sum(mass) AS weight", *votes]))
-    return sums.selectExpr("item", "size", "weight AS item_weight", f"{_FINGERPRINT} fingerprint")
+def _item_fingerprints(item_shingles: DataFrame, simhash: _SimHash) -> DataFrame:
+    votes = F.array(*(F.sum(F.expr(vote)) for vote in simhash.votes("mass"))).alias("votes")
+    sums = item_shingles.groupBy("item", "size").agg(F.expr("sum(mass) AS weight"), votes)
+    return sums.selectExpr("item", "size", "weight AS item_weight", simhash.fingerprint())
 
 
-def _window_fingerprints(shingles: DataFrame, threshold: float) -> DataFrame:
+def _window_fingerprints(shingles: DataFrame, simhash: _SimHash, threshold: float) -> DataFrame:
     """Slide each window along: a shingle adds its votes on entering and takes them back on leaving.
 
     A window is left out if too little of it is in any item for it to reach the threshold.
@@ -206,19 +228,20 @@ def _window_fingerprints(shingles: DataFrame, threshold: float) -> DataFrame:
     events = shingles.selectExpr("*", "stack(2, at - size + 1, 1, at + 1, -1) AS (start, sign)")
     order = "PARTITION BY doc, size ORDER BY start"
 
-    def running(value: str, name: str) -> str:
-        return f"sum(sign * {value}) OVER ({order} ROWS UNBOUNDED PRECEDING) AS {name}"
+    def running(value: str) -> str:
+        return f"sum(sign * {value}) OVER ({order} ROWS UNBOUNDED PRECEDING)"
 
     windows = events.selectExpr(
         *("doc", "size", "start", f"lead(start) OVER ({order}) > start AS is_complete"),
-        *(running("is_probe", "n_probes"), running("known", "known"), running("weight", "weight")),
-        *(running("1", "n_inside"), running("-int(sign < 0)", "n_passed")),
-        *(running(f"weight * getbit(shingle, {bit})", f"set_{bit}") for bit in _BITS),
+        *(f"{running('known')} AS known", f"{running('weight')} AS weight"),
+        *(f"{running('1')} AS n_inside", f"{running('-int(sign < 0)')} AS n_passed"),
+        f"{running('is_probe')} AS n_probes",
+        f"array({', '.join(map(running, simhash.votes('weight')))}) AS votes",
     )
     possible = f"is_complete AND n_probes > 0 AND try_divide(known, weight) >= {threshold!r}D"
     return windows.where(possible).selectExpr(
         *("doc", "size", "start", "n_passed", "n_inside"),
-        *("weight AS window_weight", f"{_FINGERPRINT} AS fingerprint"),
+        *("weight AS window_weight", simhash.fingerprint()),
     )
 
 
