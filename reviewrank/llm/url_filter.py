@@ -4,7 +4,6 @@ Only built-in DataFrame functions are used.
 """
 
 from collections.abc import Mapping, Sequence
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,9 @@ COMPOUND_SUFFIXES = """
 # The range of a prior's weight, in labelled pages, and its value where nothing can be estimated.
 _LEAST_STRENGTH, _MOST_STRENGTH, _DEFAULT_STRENGTH = 1.0, 200.0, 2.0
 
+# A posterior is integrated over this many cells.
+_CELLS = 100
+
 _SUMS = ("sum(n_rows) AS n_rows", "sum(n_labelled) AS n_labelled", "sum(n_bad) AS n_bad")
 
 
@@ -106,11 +108,46 @@ def host_reputation(
         strength = _prior_strength(lineage, parent, level)
         evidence = F.expr(n) + strength
         rate = (F.expr(n_bad) + strength * rate) / evidence
-    return lineage.select(
+    posteriors = lineage.select(
         *("host", "domain", "suffix"),
         *map(F.expr, ("n_pages AS n_rows", "host_n AS n_labelled", "host_bad AS n_bad")),
         rate.alias("bad_rate"),
-        _lower_bound(rate, evidence, confidence).alias("bad_rate_bound"),
+        (rate * evidence).alias("alpha"),
+        ((1 - rate) * evidence).alias("beta"),
+    )
+    return with_beta_quantile(posteriors, 1 - confidence, "bad_rate_bound")
+
+
+def with_beta_quantile(rows: DataFrame, share: float, name: str) -> DataFrame:
+    """Add the value below which ``share`` of each row's Beta(``alpha``, ``beta``) lies.
+
+    The density is integrated over the log odds, where it is smooth whatever its parameters. Cells
+    are fine at the mode and widen towards the tails.
+    """
+    a, b = "greatest(alpha, 1e-12)", "greatest(beta, 1e-12)"
+    deviation = f"sqrt(1 / {a} + 1 / {b})"
+    left, right = (f"asinh((6 * {deviation} + 12 / {side}) / unit)" for side in (a, b))
+
+    def log_odds(cell: str) -> str:
+        return f"ln({a} / {b}) + unit * sinh(lowest + step * ({cell}))"
+
+    density = (
+        f"exp({a} * (least(t, 0) + log1p({b} / {a})) + {b} * (least(-t, 0) + log1p({a} / {b}))"
+        f" - ({a} + {b}) * log1p(exp(-abs(t)))) * cosh(lowest + step * (i + 0.5D))"
+    )
+    midpoints = f"transform(sequence(0, {_CELLS - 1}), i -> {log_odds('i + 0.5D')})"
+    cells_below = f"""aggregate(
+        masses,
+        ({share!r}D * aggregate(masses, 0D, (total, mass) -> total + mass) AS missing, 0D AS n),
+        (s, mass) -> (
+            s.missing - mass AS missing,
+            s.n + if(s.missing > 0, s.missing / greatest(mass, s.missing), 0) AS n
+        )).n"""
+    return (
+        rows.withColumn("unit", F.expr(f"least({deviation}, 1)"))
+        .selectExpr("*", f"-{left} AS lowest", f"({left} + {right}) / {_CELLS} AS step")
+        .withColumn("masses", F.expr(f"transform({midpoints}, (t, i) -> {density})"))
+        .selectExpr(*rows.columns, f"1 / (1 + exp(-({log_odds(cells_below)}))) AS {name}")
     )
 
 
@@ -158,14 +195,6 @@ def _prior_strength(lineage: DataFrame, parent: str, level: str) -> float:
     return max(1 / max(rho, 1 / (_MOST_STRENGTH + 1)) - 1, _LEAST_STRENGTH)
 
 
-def _lower_bound(mean: Column, evidence: Column, confidence: float) -> Column:
-    """A lower quantile of the beta posterior, in Wilson's closed form, which allows for skew."""
-    z = NormalDist().inv_cdf(confidence)
-    pull = z * z / (evidence + 1)
-    margin = F.sqrt(pull * mean * (1 - mean) + pull * pull / 4)
-    return (mean + pull / 2 - margin) / (1 + pull)
-
-
 def _best_rule(rules: Mapping[str, str]) -> Column:
     dotted = F.concat(F.lit("."), "host")
     fitting = []

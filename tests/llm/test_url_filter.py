@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reviewrank.llm import jobs
-from reviewrank.llm.url_filter import host_reputation, judge_urls
+from reviewrank.llm.url_filter import host_reputation, judge_urls, with_beta_quantile
 from tests.llm.texts import with_clashing_columns
 from tests.support import LARGE_DATA_LIMITS, as_rows, assert_same_rows, frame, sample_data
 
@@ -67,6 +67,14 @@ def test_posteriors_approach_those_under_the_prior_that_made_the_data(spark):
         assert bound == pytest.approx(np.quantile(posterior, 0.05), abs=0.04)
 
 
+def test_beta_quantiles_are_accurate_for_weak_and_strong_evidence(spark):
+    sizes, draw = (0.01, 0.3, 1.0, 7.0, 300.0, 1e9), np.random.default_rng(0)
+    rows = frame(spark, [(a, b) for a in sizes for b in sizes], "alpha double, beta double")
+    for a, b, quantile in as_rows(with_beta_quantile(rows, 0.05, "quantile")):
+        low, high = np.quantile(draw.beta(a, b, 200_000), [0.046, 0.054])
+        assert low - 1e-9 <= quantile <= high + 1e-9
+
+
 def test_every_generated_page_is_judged_and_an_empty_table_gives_no_rows(spark):
     judged = jobs.url_verdicts(spark, sample_data("sf0.001")).toArrow()
     assert sorted(judged["page_id"].to_pylist()) == list(range(50))
