@@ -19,13 +19,16 @@ from reviewrank.operators.joins import spread
 _PUNCTUATION = re.compile("[.,;:!?…。，、！？؟،।]")
 
 # Elements that structure a text from within. Any other one is a container of texts.
-_TEXT_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre section ul".split())
+_TEXT_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 # The share of a score that is left after each step out of a container or into another one.
 _DECAY = 0.25
 
-# How much more a path weighs inside ``article`` or ``main``, and a headline beside its article.
-_CONTENT_BONUS, _HEADLINE_BONUS = 8.0, 16.0
+# How much more a path weighs inside ``article`` or ``main``, and beside a headline.
+_CONTENT_BONUS, _HEADED_BONUS = 8.0, 3.0
+
+# A headline is kept up to two steps away from its article.
+_HEADLINE_BONUS = _DECAY**-2
 
 # A block this long is more than a label.
 _PROSE_CHARS = 80
@@ -60,8 +63,9 @@ def main_text(html: str, threshold: float = 0.8) -> str:
     for block in blocks:
         by_path[block.path].append(block)
     own_shares = {path: _own_share(along) for path, along in by_path.items()}
+    headed = {path.parent for path in by_path if path.tag == "h1"}
     fused = {
-        path: _fused_ratios(along) * own_shares[path] * (_CONTENT_BONUS if path.in_content else 1)
+        path: _fused_ratios(along) * own_shares[path] * _prior(path, headed)
         for path, along in by_path.items()
     }
     if not any(fused.values()):
@@ -79,6 +83,10 @@ def _is_telling(block: Block) -> bool:
     return block.path.in_content or len(block.text) * (1 - block.link_share) >= _PROSE_CHARS
 
 
+def _prior(path: TagPath, headed: set[TagPath]) -> float:
+    return _CONTENT_BONUS**path.in_content * _HEADED_BONUS ** (path.parent in headed)
+
+
 def _own_share(blocks: list[Block]) -> float:
     """The share of a path's text that is not in links."""
     own = sum(len(block.text) * (1 - block.link_share) for block in blocks)
@@ -112,7 +120,7 @@ def _smooth(fused: dict, paths: list[TagPath], blocks: list[Block]) -> dict[TagP
     for path in reversed(paths[1:]):
         lent[path.parent] = max(lent[path.parent], _DECAY * lent[path])
     for path in paths[1:]:
-        is_apart = path.tag == "div" and not article[path]
+        is_apart = path.tag == "article" or (path.tag in ("div", "section") and not article[path])
         lent[path] = max(lent[path], lent[path.parent] * (_DECAY if is_apart else 1))
 
     order, best = [block.path for block in blocks], max(fused, key=fused.get)

@@ -31,6 +31,11 @@ LAYOUTS = {
         f"<main><article>{STORY}</article><section id=userComments><article>{STORY * 5}</article>",
         STORY_TEXT,
     ),
+    "unnamed comments of more text": (
+        f"<section class=a><h1>Flood</h1>{STORY}</section><section class=b>{STORY * 3}</section>",
+        f"Flood {STORY_TEXT}",
+    ),
+    "comments as nested articles": (f"<article>{STORY}<article><p>Well said!", STORY_TEXT),
     "furniture inside and around": (
         f"<body class='has-sidebar'><header><h1>Site</h1></header><div class=cookie-bar>{SENTENCES}"
         f"</div><article><header><h1>Flood</h1></header><div class=ad>{SENTENCES}</div>{STORY}"
