@@ -52,7 +52,9 @@ FORMATS = (
     ("phone", r"\+(?:[17]|\d{2,3}(?=\D)|\d\d)", r"(?:\)?[ .-]?\(?\d){7,12}"),
 )
 
-_START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
+# A mention starts a word. Plain lower-case words are ruled out at once, before any format is tried.
+_START = r"(?<![a-z])(?![a-z]++[ ,][^=:]|\s)(?<![\p{L}\d])"
+_END = r"(?![\p{L}\d])"
 _FORMATTED = "|".join(f"(?:{label}){value}" for _, label, value in FORMATS)
 
 _ALL_TITLES = [title for titles in TITLES.values() for title in titles]
