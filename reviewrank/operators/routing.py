@@ -1,0 +1,56 @@
+"""Score bounds that tell which shards of places a query can skip without loss.
+
+No place scores more than its shard's *bound*: the query's score against an imaginary place that
+holds each term as strongly as any place of the shard does. Once ``k`` true scores are known, the
+lowest of them is a *floor*, and only shards whose bound reaches it can still change the top ``k``.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewrank.functions.scoring import SCORE_TOLERANCE
+from reviewrank.operators.ordering import top_k
+
+# Rounded scores tie, and sums depend on their order, so a floor is set a little lower.
+_FLOOR = f"score - {4 * SCORE_TOLERANCE!r}D * greatest(score, 1) AS floor"
+
+
+def peak_postings(place_runs: DataFrame, weights: DataFrame, impact: Callable) -> DataFrame:
+    """Each shard as one place, with the highest impact that any query can get from each term."""
+    avgdl = weights.agg(F.max("avgdl")).first()[0] if "avgdl" in weights.columns else None
+    lengths = "dl" if "dl" in place_runs.columns else F.array_repeat(F.lit(1), F.size("value"))
+    impacts = F.zip_with(
+        "value", lengths, lambda value, dl: impact(value, F.greatest(dl, F.lit(1)), avgdl or 1.0)
+    )
+    peak = F.array_max(F.transform(impacts, F.abs)).cast("double")
+    return place_runs.select(F.col("shard").alias("candidate_id"), "term", peak.alias("value"))
+
+
+def bounding_weights(weights: DataFrame) -> DataFrame:
+    """The queries to score against ``peak_postings``: no weight is negative, no shard their own."""
+    return weights.selectExpr("row_id", "-1L AS offering_id", "term", "abs(weight) AS weight")
+
+
+def rank_shards(bounds: DataFrame, n_listed: int) -> DataFrame:
+    """``(row_id, shard, bound, rank)`` for each query's most promising shards."""
+    named = bounds.selectExpr("row_id", "candidate_id AS shard", "score AS bound")
+    return top_k(named, ["row_id"], n_listed, "bound", "shard")
+
+
+def narrow_routes(listed: DataFrame, found: DataFrame, k: int, n_listed: int) -> DataFrame:
+    """The rows of ``rank_shards`` that reach the floor, for the queries that need no other shard.
+
+    ``found`` holds true scores. A query has no route if it has fewer than ``k`` positive ones, or
+    if even its last listed shard reaches the floor, since an unlisted one might then do so too.
+    """
+    kth = top_k(found, ["row_id"], k, "score", "candidate_id").where(f"rank = {k}")
+    floors = kth.selectExpr("row_id", _FLOOR).where("floor > 0")
+    return (
+        listed.join(floors, "row_id")
+        .where("bound >= floor")
+        .withColumn("n_reaching", F.expr("count(*) OVER (PARTITION BY row_id)"))
+        .where(f"n_reaching < {n_listed}")
+        .select("row_id", "shard", "rank")
+    )

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from reviewrank.functions.scoring import saturated_tf
-from reviewrank.functions.text import word_terms
+from reviewrank.functions.text import whitespace_terms, word_terms
 from reviewrank.operators import tiles
+from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.ranking import top_match
 from reviewrank.operators.selective import SelectiveSearch, Tolerance
 from reviewrank.operators.tile_kernel import best_of_tile
@@ -22,7 +23,7 @@ from reviewrank.plans.profiles_sql import PROFILE_CTES
 from reviewrank.plans.tfidf_sql import TFIDF_WEIGHTS
 from tests import naive
 from tests.corpora import random_texts
-from tests.support import as_rows, assert_same_rows, index_of, run_sql, sample_data
+from tests.support import as_rows, assert_same_rows, frame, index_of, run_sql, sample_data
 
 
 @pytest.mark.parametrize("k", [1, 4, 500])
@@ -71,6 +72,57 @@ def test_neighbors_are_exact_across_many_tiles_and_lanes(spark, set_limits, monk
     assert_same_rows(top_match(search.contenders(5), 5), expected)
 
 
+@pytest.fixture
+def visits(monkeypatch) -> list[tuple]:
+    """Every ``(row_id, shard)`` that a search scores against real places."""
+    made, multiply = [], tiles.TileSearch._multiply
+
+    def recording(search, joined, *details):
+        asking = joined.where("offering_id[0] >= 0").selectExpr("explode(row_id)", "shard")
+        made.extend(as_rows(asking.distinct()))
+        return multiply(search, joined, *details)
+
+    monkeypatch.setattr(tiles.TileSearch, "_multiply", recording)
+    return made
+
+
+def test_bounds_skip_most_shards_and_change_no_match(spark, set_limits, monkeypatch, visits):
+    monkeypatch.setattr(tiles, "_LANE_WIDTH", 1)
+    # Trios of places share a rare word and tie. Every shard holds the common words.
+    documents = {n: f"town{n // 3} common{n // 3 % 3} {'pad ' * (n % 2)}" for n in range(180)}
+    model = Bm25(index_of(spark, documents, whitespace_terms))
+    rows = [(n, n, f"town{n // 3} common0 common1") for n in range(0, 180, 2)]
+    rows += [(1, 1, "common2"), (3, 3, "unknown"), (5, 5, None), (7, 7, "town9 town20 town31 pad")]
+    queries = frame(spark, rows, "row_id bigint, offering_id bigint, text string")
+    by_plain_join = as_rows(model.top_matches(queries, 2))
+
+    set_limits(tilePlaces=12, tileQueryTerms=60, shardsPerVisit=2, broadcastBytes=-1)
+    search = model.tile_search(queries, 2)
+    assert_same_rows(top_match(search.contenders(2), 2), by_plain_join)
+    assert len(visits) < len(rows) * search.n_shards / 3
+    assert len({shard for row_id, shard in visits if row_id == 1}) > search.n_shards / 2
+
+
+def test_bounds_hold_for_negative_weights_and_values(spark, set_limits):
+    set_limits(tilePlaces=4, shardsPerVisit=1)
+    rng = np.random.default_rng(0)
+    weight, value = rng.standard_cauchy((2, 40, 6))
+    cells = list(np.ndindex(weight.shape))
+    asking = [(n, n, str(term), weight[n, term]) for n, term in cells]
+    held = [(n, str(term), value[n, term]) for n, term in cells]
+    search = tiles.TileSearch(
+        frame(spark, asking, "row_id bigint, offering_id bigint, term string, weight double"),
+        frame(spark, held, "candidate_id bigint, term string, value double"),
+        *(len(cells), len(cells), len(value)),
+    )
+    expected = []
+    for own, products in enumerate((weight @ value.T).tolist()):
+        scores = {p: score for p, score in enumerate(products) if p != own}
+        best = enumerate(naive.ranking(scores)[:3], start=1)
+        expected += [(own, own, p, scores[p], rank) for rank, p in best]
+    assert_same_rows(top_match(search.contenders(3), 3), expected)
+
+
 def test_selective_bm25_is_near_best_with_true_scores(spark):
     data_dir = sample_data("sf0.01")
     steps = f"{PROFILE_CTES}, {bm25_ctes(ALL_REVIEWS)}"
