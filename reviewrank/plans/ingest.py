@@ -27,7 +27,7 @@ def ingest_review_files(
         deliveries = deliveries.join(store.read("files"), "file_id", "anti")
     records = stage(parse_deliveries(spread(deliveries)))
     position = ["file_id", "record_no"]
-    store.append(
+    store.accumulate(
         {
             "accepted": records.where("reason IS NULL").select(*position, *REQUIRED_COLUMNS),
             "quarantine": records.where("reason IS NOT NULL").select(*position, "reason", "record"),

@@ -8,15 +8,17 @@ once its marker file exists::
     <root>/00000002-added-batch7/<table>/part-*.parquet
     <root>/00000002-added-batch7/_COMPLETE
 
-A ``full`` version replaces all before it and an ``added`` one extends them. A store has one writer
-at a time and any number of readers.
+A ``full`` version replaces all before it and an ``added`` one extends them. A ``merged<tier>`` one
+replaces the run of lower tiers just before it, where ``added`` is tier 0. A store has one writer at
+a time and any number of readers.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +26,13 @@ from pyspark.sql import functions as F
 from reviewrank.session import side_by_side
 from reviewrank.sources import files
 
-# Readers merge the added versions, so a table is rewritten in full once it has this many.
+# Readers open every added version, so versions are combined once there are this many.
 MAX_ADDED_VERSIONS = 16
 
 _MARKER = "_COMPLETE"
-_VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added)(?:-batch(?P<batch>\d+))?")
+_VERSION_NAME = re.compile(
+    r"(?P<number>\d{8})-(?P<kind>full|added|merged(?P<tier>\d+))(?:-batch(?P<batch>\d+))?"
+)
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,7 @@ class Version:
 
     path: str
     is_full: bool
+    tier: int
     batch_id: int | None
 
 
@@ -77,12 +82,7 @@ class Store:
 
     def read_together(self, *tables: str) -> list[DataFrame]:
         """Several tables as of the same version, even while a writer is at work."""
-        folders = [version.path for version in self.live_versions()]
-
-        def read_one(table: str) -> DataFrame:
-            return self.spark.read.parquet(*(f"{folder}/{table}" for folder in folders))
-
-        return side_by_side(self.spark, read_one, tables)
+        return side_by_side(self.spark, partial(self._read, self.live_versions()), tables)
 
     def replace(self, tables: Mapping[str, DataFrame], batch_id: int | None = None) -> None:
         """Replace all tables at once."""
@@ -92,6 +92,20 @@ class Store:
         """Add rows to all tables at once."""
         self._write(tables, "added", batch_id)
 
+    def accumulate(self, tables: Mapping[str, DataFrame], batch_id: int | None = None) -> None:
+        """``append`` to tables that grow for ever, merging each full tier into the next.
+
+        After n writes, a reader opens on the order of log n versions, and each row has been
+        rewritten as often.
+        """
+        self.append(tables, batch_id)
+        for tier in count():
+            peers = [v for v in self.live_versions() if v.tier == tier and not v.is_full]
+            if len(peers) < MAX_ADDED_VERSIONS:
+                return
+            merged = {table: self._read(peers, table) for table in tables}
+            self._write(merged, f"merged{tier + 1}", batch_id)
+
     @contextmanager
     def new_version(self, kind: str = "full", batch_id: int | None = None) -> Iterator[str]:
         """Give an unused folder to write to, and mark it complete unless the writing fails."""
@@ -108,6 +122,9 @@ class Store:
             if (path := f"{self.root}/{name[0]}") not in live:
                 files.rename(self.spark, path, f"{self.root}/.{name[0]}")
 
+    def _read(self, versions: Sequence[Version], table: str) -> DataFrame:
+        return self.spark.read.parquet(*(f"{version.path}/{table}" for version in versions))
+
     def _write(self, tables: Mapping[str, DataFrame], kind: str, batch_id: int | None) -> None:
         with self.new_version(kind, batch_id) as path:
             side_by_side(self.spark, lambda t: tables[t].write.parquet(f"{path}/{t}"), tables)
@@ -117,11 +134,14 @@ class Store:
         return [name for name in names if name]
 
     def _newest_first(self) -> Iterator[Version]:
+        """The complete versions. Those merged into a later one are skipped by their name alone."""
+        least_tier = 0
         for name in reversed(self._names()):
-            path = f"{self.root}/{name[0]}"
-            if files.exists(self.spark, f"{path}/{_MARKER}"):
-                batch_id = int(name["batch"]) if name["batch"] else None
-                yield Version(path, name["kind"] == "full", batch_id)
+            path, tier = f"{self.root}/{name[0]}", int(name["tier"] or 0)
+            is_full = name["kind"] == "full"
+            if (is_full or tier >= least_tier) and files.exists(self.spark, f"{path}/{_MARKER}"):
+                least_tier = tier
+                yield Version(path, is_full, tier, int(name["batch"]) if name["batch"] else None)
 
 
 class KeyedTable:

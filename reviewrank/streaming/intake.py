@@ -24,7 +24,8 @@ def stream_review_intake(
     reviews = stream_table(spark, data_dir, "reviews")
 
     def route(batch: DataFrame, batch_id: int | None) -> None:
-        store.append({"kept": kept_reviews(batch), "quarantine": rejected_reviews(batch)}, batch_id)
+        tables = {"kept": kept_reviews(batch), "quarantine": rejected_reviews(batch)}
+        store.accumulate(tables, batch_id)
 
     run_stream(reviews, store, route, interval=interval)
     kept = store.read("kept").select("review_id", "offering_id", F.lit(KEPT).alias("verdict"))

@@ -59,7 +59,7 @@ def stream_recommend_bm25(
     def answer(queries: DataFrame, batch_id: int | None) -> None:
         with scratch_scope(spark):
             answers = model.recommend(stage(queries))
-            store.append({"answers": answers.selectExpr(*ANSWER)}, batch_id)
+            store.accumulate({"answers": answers.selectExpr(*ANSWER)}, batch_id)
 
     run_stream(stream_table(spark, data_dir, "eval_queries"), store, answer, interval=interval)
     return store.read("answers")

@@ -1,5 +1,6 @@
 """Stored outputs survive stops, and scratch tables stay in the shared folder."""
 
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from reviewrank.session import side_by_side
+from reviewrank.sources import files
 from reviewrank.sources import store as store_module
 from reviewrank.sources.scratch import (
     release,
@@ -57,6 +59,27 @@ def test_upserts_give_the_newest_row_before_and_after_compaction(spark, tmp_path
     assert not table.store.has_batch(5)
 
 
+def test_accumulated_versions_are_merged_in_tiers_even_after_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_ADDED_VERSIONS", 2)
+    create_marker = files.create_marker
+
+    def stop_in_one_merge(session, path: str) -> None:
+        if "merged2-batch3" in path:
+            raise InterruptedError
+        create_marker(session, path)
+
+    monkeypatch.setattr(files, "create_marker", stop_in_one_merge)
+    store, tiers = Store(spark, str(tmp_path)), []
+    store.replace({"a": spark.range(-1, 0)})
+    for batch_id in range(7):
+        with suppress(InterruptedError):
+            store.accumulate({"a": spark.range(batch_id, batch_id + 1)}, batch_id)
+        assert_same_rows(store.read("a"), [(n,) for n in range(-1, batch_id + 1)])
+        assert store.has_batch(batch_id) and not store.has_batch(batch_id + 1)
+        tiers.append([version.tier for version in store.live_versions()[1:]])
+    assert tiers == [[0], [1], [1, 0], [1, 1], [1, 1, 0], [2], [2, 0]]
+
+
 def test_staging_measures_rows_and_writes_to_the_shared_folder(spark):
     staged, seen = stage_and_measure(spark.range(5), "count(*) AS n", "max(id) AS highest")
     assert (seen.n, seen.highest) == (5, 4)
