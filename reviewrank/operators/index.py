@@ -95,9 +95,12 @@ class TermIndex:
 
     @classmethod
     def _complete(cls, postings: DataFrame, places: DataFrame, n_places: int) -> "TermIndex":
-        terms, totals = stage_and_measure(term_stats(postings), *_totals(n_places))
         uses = places.selectExpr("offering_id", "0L AS tf").union(postings.drop("term"))
-        lengths = uses.groupBy("offering_id").agg(F.expr("sum(tf) AS dl"))
+        (terms, totals), lengths = at_once(
+            places.sparkSession,
+            lambda: stage_and_measure(term_stats(postings), *_totals(n_places)),
+            lambda: stage(uses.groupBy("offering_id").agg(F.expr("sum(tf) AS dl"))),
+        )
         return cls(postings, terms, places, lengths, totals)
 
     @property

@@ -48,18 +48,23 @@ def mean_ranks(rows: DataFrame, per: Sequence[str], value: str, name: str) -> Da
     return lookup_skewed(leveled, ranks, [*per, "level"], bound=levels).drop("level")
 
 
-def running_totals(rows: DataFrame, key: str, counts: Mapping[str, Column]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, key: str, counts: Mapping[str, Column], outline: DataFrame | None = None
+) -> DataFrame:
     """Add, for each named count, its sum over all rows with a lower ``key``.
 
     The key is numeric, unique and not null, and ``rows`` reads the same every time. Quantiles cut
     the keys into one even range per shuffle partition; each range is summed in its own task,
-    starting from the total of the ranges before it.
+    starting from the total of the ranges before it. Planning the ranges takes two passes, over
+    ``outline`` if given: a copy of the rows' keys and counted columns that is cheaper to read.
     """
+    outline = rows if outline is None else outline
     n_ranges = max(2, shuffle_partitions(rows.sparkSession))
     shares = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = sorted(set(rows.approxQuantile(key, shares, 0.1 / n_ranges)))
-    ranged = rows.withColumn("key_range", _range_of(F.col(key), cuts))
-    starts = _totals_before_ranges(ranged, len(cuts) + 1, counts)
+    cuts = sorted(set(outline.approxQuantile(key, shares, 0.1 / n_ranges)))
+    key_range = _range_of(F.col(key), cuts)
+    ranged, outline = (table.withColumn("key_range", key_range) for table in (rows, outline))
+    starts = _totals_before_ranges(outline, len(cuts) + 1, counts)
     so_far = (
         Window.partitionBy("key_range")
         .orderBy(key)

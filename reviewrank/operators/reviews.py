@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.functions import ratings
-from reviewrank.operators.ordering import number_rows, position_among
+from reviewrank.operators.ordering import position_among, running_totals
 from reviewrank.schemas import ASPECTS
-from reviewrank.sources.scratch import stage
+from reviewrank.sources.scratch import scratch_scope, stage
 
 SAMPLE_SIZE = 100
 SAMPLE_SEED = 42
@@ -53,7 +53,9 @@ def rejected_reviews(reviews: DataFrame, aspects: Sequence[str] = ASPECTS) -> Da
 
 def assign_row_ids(reviews: DataFrame) -> DataFrame:
     """Add ``row_id``, each review's position from 0 by ascending ``review_id``."""
-    return number_rows(reviews, "review_id", "row_id")
+    with scratch_scope(reviews.sparkSession):
+        ids = stage(reviews.select("review_id"))
+        return running_totals(reviews, "review_id", {"row_id": F.lit(1)}, outline=ids)
 
 
 def sample_reviews(
