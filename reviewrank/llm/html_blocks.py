@@ -24,7 +24,7 @@ _UNREAD = _names(
     "textarea title video"
 )
 _PAGE = _names("body html main")
-_FURNITURE = _names("aside dialog footer menu nav")
+_FURNITURE = _names("aside dialog footer menu nav search")
 
 # Elements whose end tag may be left out, by the start tags that imply it.
 _IMPLIED_ENDS = {
@@ -36,16 +36,20 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark page furniture, that cast doubt on such a mark, and that
-# make the rest of a name a mere state.
+# Words in a class, id or role that mark page furniture, that mark an article, that cast doubt on
+# a mark of furniture, that leave no doubt if they come first, and that make a name a mere state.
 _FURNITURE_WORDS = _names(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget"
 )
-_CONTENT_WORDS = _names("article body container content entry layout main page post story wrapper")
-_STATE = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
+_STORY_WORDS = _names("article entry post story")
+_CONTENT_WORDS = _STORY_WORDS | _names("body container content layout main page wrapper")
+_CERTAIN_WORDS = _names("comment comments cookie cookies")
+_STATE = re.compile(
+    r"(?<![a-z])(?:(?:category|has|no|tag|with)[-_]\S*|[a-z]+[-_](?:closed|enabled|free|open)\b)"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and none that long is a character.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{99,};?")
@@ -60,6 +64,7 @@ class TagPath:
     # How many of these elements are probably furniture, but could also wrap the whole page.
     doubt: int = 0
     in_content: bool = False
+    is_story: bool = False
     children: dict[tuple[str, str], "TagPath"] = field(default_factory=dict)
 
 
@@ -127,6 +132,9 @@ class BlockParser(HTMLParser):
             while self._stack[position].tag != tag:
                 position -= 1
             self._close_down_to(position)
+        elif tag in ("br", "p"):
+            # Browsers make an empty element of these, which parts the words around it.
+            self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].skipped:
@@ -151,17 +159,21 @@ class BlockParser(HTMLParser):
             return "hidden"
         if tag in _PAGE or attributes.get("role") == "main":
             return ""
-        is_named = _names_furniture(words) and _CONTENT_WORDS.isdisjoint(words)
-        return "furniture" if tag in _FURNITURE or is_named else inherited
+        if tag in _FURNITURE or attributes.get("role") in _FURNITURE:
+            return "furniture"
+        is_certain = _CONTENT_WORDS.isdisjoint(words) or words[0] in _CERTAIN_WORDS
+        return "furniture" if is_certain and _names_furniture(words) else inherited
 
     def _path_to(self, tag: str, words: list[str]) -> TagPath:
         parent, step = self._stack[-1].path, (tag, " ".join(words))
         if step not in parent.children:
-            is_header = not parent.in_content and "header" in (tag, *words[:1])
-            is_doubtful = tag == "form" or is_header or _names_furniture(words)
+            is_header = "header" in (tag, *words[:1]) or words[:2] == ["site", "header"]
+            heads_page = is_header and not (parent.in_content or parent.is_story)
+            is_doubtful = tag == "form" or heads_page or _names_furniture(words)
             doubt = 0 if tag in _PAGE else parent.doubt + is_doubtful
             in_content = parent.in_content or tag in ("article", "main")
-            parent.children[step] = TagPath(tag, parent, doubt, in_content)
+            is_story = tag not in _PAGE and not _STORY_WORDS.isdisjoint(words)
+            parent.children[step] = TagPath(tag, parent, doubt, in_content, is_story)
             self.paths.append(parent.children[step])
         return parent.children[step]
 

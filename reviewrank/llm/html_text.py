@@ -27,7 +27,7 @@ _DECAY = 0.25
 # How much more a path weighs inside ``article`` or ``main``, and beside a headline.
 _CONTENT_BONUS, _HEADED_BONUS = 8.0, 3.0
 
-# A headline is kept up to two steps away from its article.
+# The nearest headline is kept up to two steps away from its article.
 _HEADLINE_BONUS = _DECAY**-2
 
 # A block this long is more than a label.
@@ -64,13 +64,18 @@ def main_text(html: str, threshold: float = 0.8) -> str:
         by_path[block.path].append(block)
     own_shares = {path: _own_share(along) for path, along in by_path.items()}
     headed = {path.parent for path in by_path if path.tag == "h1"}
+    teasers = {
+        path.parent
+        for path, along in by_path.items()
+        if path.tag in HEADINGS and len(along) > 1 and own_shares[path] < _LEAST_OWN_SHARE
+    }
     fused = {
-        path: _fused_ratios(along) * own_shares[path] * _prior(path, headed)
+        path: _fused_ratios(along) * own_shares[path] * _prior(path, headed, teasers)
         for path, along in by_path.items()
     }
     if not any(fused.values()):
         return ""
-    smoothed, least = _smooth(fused, page.paths, blocks), threshold * max(fused.values())
+    smoothed, least = _smooth(fused, page.paths, blocks, headed), threshold * max(fused.values())
     chosen = {
         path
         for path, share in own_shares.items()
@@ -83,8 +88,11 @@ def _is_telling(block: Block) -> bool:
     return block.path.in_content or len(block.text) * (1 - block.link_share) >= _PROSE_CHARS
 
 
-def _prior(path: TagPath, headed: set[TagPath]) -> float:
-    return _CONTENT_BONUS**path.in_content * _HEADED_BONUS ** (path.parent in headed)
+def _prior(path: TagPath, headed: set[TagPath], teasers: set[TagPath]) -> float:
+    """What the markup says for a path. Teasers, under linked headings, only look like articles."""
+    is_headed = path.parent in headed
+    in_content = path.in_content and (is_headed or path.parent not in teasers)
+    return _CONTENT_BONUS**in_content * _HEADED_BONUS**is_headed
 
 
 def _own_share(blocks: list[Block]) -> float:
@@ -101,17 +109,21 @@ def _fused_ratios(blocks: list[Block]) -> float:
     return (length * marks * text_ratio * punctuation_ratio) ** 0.25
 
 
-def _smooth(fused: dict, paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
+def _smooth(
+    fused: dict, paths: list[TagPath], blocks: list[Block], headed: set[TagPath]
+) -> dict[TagPath, float]:
     """Spread the paths' scores along the tree, and along the page.
 
     A path lends its score in full to the paths in its container, which is the whole ``article`` if
-    it lies in one, and less with each step further away. The best one also lends it to the paths
-    that occur only between its own blocks, as subheadings do.
+    it lies in one, and less with each step further away. The sections of a ``div`` with a headline
+    are one container. The best path also lends its score to the paths that occur only between its
+    own blocks, as subheadings do, but not to text straight in a ``div``, as adverts are.
     """
     container, article = {}, {None: None}
     for path in paths:
         article[path] = path if path.tag == "article" else article[path.parent]
-        enclosing = container[path.parent] if path.tag in _TEXT_TAGS else path
+        is_chapter = path.tag == "section" and path.parent in headed and path.parent.tag == "div"
+        enclosing = container[path.parent] if path.tag in _TEXT_TAGS or is_chapter else path
         container[path] = article[path] or enclosing
 
     lent = defaultdict(float)
@@ -120,10 +132,13 @@ def _smooth(fused: dict, paths: list[TagPath], blocks: list[Block]) -> dict[TagP
     for path in reversed(paths[1:]):
         lent[path.parent] = max(lent[path.parent], _DECAY * lent[path])
     for path in paths[1:]:
-        is_apart = path.tag == "article" or (path.tag in ("div", "section") and not article[path])
+        is_apart = path.tag in ("article", "div", "section") and container[path] is path
         lent[path] = max(lent[path], lent[path.parent] * (_DECAY if is_apart else 1))
 
     order, best = [block.path for block in blocks], max(fused, key=fused.get)
     before, after = (side[: side.index(best)] for side in (order, order[::-1]))
-    lent |= dict.fromkeys(fused.keys() - {*before, *after}, fused[best])
-    return {path: lent[path] * (_HEADLINE_BONUS if path.tag == "h1" else 1) for path in fused}
+    lent |= {path: fused[best] for path in fused.keys() - {*before, *after} if path.tag != "div"}
+    # Of equally near headlines, the last one before the article is its own.
+    headlines = (path for path in [*reversed(before), *after] if path.tag == "h1")
+    lent[max(headlines, key=lent.get, default=None)] *= _HEADLINE_BONUS
+    return lent

@@ -66,6 +66,41 @@ LAYOUTS = {
         f"<a name=top>{STORY}<h2 id=related-work>More</h2><pre><i class=comment># &#{'9' * 5000};",
         f"{STORY_TEXT} More # \N{REPLACEMENT CHARACTER}",
     ),
+    "the site's name as a headline": (
+        f"<div id=top><h1><a href=/>Site</a></h1></div><article><h1>Flood</h1>{STORY}</article>",
+        f"Flood {STORY_TEXT}",
+    ),
+    "headers of the site and of the story": (
+        "<div class=site-header><h1>Site</h1></div>"
+        f"<div class=post><header><h2>Flood</h2></header>{STORY}</div>",
+        f"Flood {STORY_TEXT}",
+    ),
+    "teasers marked as articles": (
+        f"<div class=a><h1>Flood</h1>{STORY}</div>"
+        + f"<article><h3><a href=/x>Other</a></h3><p>{SENTENCES}</article>" * 3,
+        f"Flood {STORY_TEXT}",
+    ),
+    "an article that is open for comments": (
+        f"<article class='post comments-open'>{STORY}</article><div><p>{SENTENCES}</div>",
+        STORY_TEXT,
+    ),
+    "a short article above long comments": (
+        f"<div><h1>Flood</h1><p>It rose.</div><div class=comments-container>{STORY}</div>",
+        "Flood It rose.",
+    ),
+    "sections under one headline": (
+        f"<div><h1>Flood</h1><section id=a>{STORY}</section><section id=b><h2>End</h2><p>Dry.",
+        f"Flood {STORY_TEXT} End Dry.",
+    ),
+    "an unnamed advert between two halves": (
+        f"<div class=t>{STORY}</div><div class=x>Buy two, pay one.</div><div class=t>{STORY}</div>",
+        f"{STORY_TEXT} {STORY_TEXT}",
+    ),
+    "furniture by role": (
+        f"<article>{STORY}<div role=search>Find</div><div role=dialog>{SENTENCES}</div>",
+        STORY_TEXT,
+    ),
+    "stray end tags": ("<article><p>a</br>b<div>c</div>d</p>e", "a b c d e"),
     "furniture only": (f"<title>T</title><nav>{LINKS}</nav><footer>{SENTENCES}</footer>", ""),
     "deep and long": ("<div>" * 20_000 + STORY * 2000, " ".join([STORY_TEXT] * 2000)),
 }
