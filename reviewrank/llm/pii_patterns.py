@@ -29,6 +29,15 @@ TITLES = {
     "unknown": "Dr Prof".split(),
 }
 
+# Phrases after which people give their own name.
+INTRODUCTIONS = (
+    *("ich heiße", "je m'appelle", "je m’appelle", "me llamo", "mein name ist", "mi nombre es"),
+    *("my name is", "меня зовут"),
+)
+
+# Countries whose bank account numbers may hold letters.
+_LETTERED_ACCOUNTS = "BG|CH|CY|FR|GB|GI|GR|IE|IT|LI|LU|LV|MC|NL|RO|SM"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"(?::\p{XDigit}{1,4})"
 _YEARS = r"(?:(?:19|20)\d\d[ -]){3}"
@@ -37,12 +46,17 @@ _SECRET_NAME = "(?i:api[_-]?key|access[_-]?key|passwd|password|pwd|secret|secret
 # After a colon, prose is likelier than a secret unless there is a quote or a digit.
 _ASSIGNMENT = r"""["']? ?(?:= ?["']?|: ?(?:["']|(?=[^\s"',;&<>]{0,99}\d)))"""
 _SECRET_VALUE = r"""(?=[^\s"',;&<>]*?\p{Alnum})[^\s"',;&<>]{5,}[^\s"',;&<>.)]"""
+_KEY_BODY = r"[\p{Alnum}+/=\s]{32,}[\p{Alnum}+/=](?=\s*-----END|$)"
+_AFTER_TRUNK_CODE = r"[1-9](?:(?:[ .]\d\d){4}|\d{1,3}[ /]\d{3,4} ?\d{4})(?![ .]\d)"
 
 # Each format is a kind, the pattern of a label that stays, and that of the value to replace.
 FORMATS = (
     ("email", "", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"),
     ("secret", _SECRET_NAME + _ASSIGNMENT, _SECRET_VALUE),
     ("secret", "AKIA|ASIA|AIza|gh[pousr]_|[sr]k_live_|sk-|xox[abp]-", r"\p{Alnum}[\w-]{15,}+"),
+    ("secret", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    ("secret", "PRIVATE KEY-----", _KEY_BODY),
+    ("iban", _LETTERED_ACCOUNTS, r"\d{2}(?: ?[A-Z\d]{4}){3,6}(?: ?[A-Z\d]{1,3})?(?<=\d)"),
     ("iban", "[A-Z]{2}", r"\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?"),
     ("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     ("ipv6", r"[23fF]\p{XDigit}{3}", f"(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"),
@@ -50,6 +64,7 @@ FORMATS = (
     ("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     ("phone", r"(?:\+1[ .-]?|1[.-])?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
     ("phone", r"\+(?:[17]|\d{2,3}(?=\D)|\d\d)", r"(?:\)?[ .-]?\(?\d){7,12}"),
+    ("phone", r"0(?<!\d[ .,:]0)", _AFTER_TRUNK_CODE),
 )
 
 # A mention starts a word. Plain lower-case words are ruled out at once, before any format is tried.
@@ -61,10 +76,12 @@ _ALL_TITLES = [title for titles in TITLES.values() for title in titles]
 _TITLE = rf"(?:{'|'.join(_ALL_TITLES)})\.? "
 _GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}) "
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
-_PERSON = (
+_ADDRESSED = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,3}}(?:{_NAME} )?|(?:{_GIVEN}){{1,2}})(?:\p{{Lu}}\. )?{_NAME}"
+    rf"(?:(?:{_TITLE}){{1,3}}(?:{_NAME} )?|(?:{_GIVEN}){{1,2}})"
 )
+_INTRODUCED = rf"(?<=\p{{Ll}} )(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )(?:{_NAME} )?"
+_PERSON = rf"(?=\p{{Lu}})(?:{_ADDRESSED}|{_INTRODUCED})(?:\p{{Lu}}\. )?{_NAME}"
 
 
 def has_mentions(text: Column) -> Column:
@@ -73,9 +90,10 @@ def has_mentions(text: Column) -> Column:
 
 
 def names_in(text: Column) -> Column:
-    """The distinct ``(name, kind)`` of a text's people, who have a title or a known given name.
+    """The distinct ``(name, kind)`` of a text's people.
 
-    The kind is ``family``, or the gender of a given name.
+    People have a title or a known given name, or introduce themselves. The kind is ``family``, or
+    the gender of a given name.
     """
 
     def parts_of(person: Column) -> Column:
@@ -95,8 +113,9 @@ def names_in(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text with these ``names_in``, also where they stand bare."""
-    longest_first = F.sort_array(names["name"], asc=False)
+    """The pattern of all mentions in a text with these ``names_in``, also bare or in capitals."""
+    spellings = F.concat(names["name"], F.transform(names["name"], F.upper))
+    longest_first = F.sort_array(spellings, asc=False)
     choices = F.concat_ws("|", F.lit(_FORMATTED), longest_first)
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
@@ -112,5 +131,5 @@ def describe_mention(mention: Column, names: Column) -> Column:
         whole = f"^({label})({value})$"
         parts = (F.regexp_extract(mention, whole, group) for group in (1, 2))
         readings.append(F.when(mention.rlike(whole), described(F.lit(kind), *parts)))
-    named = F.get(F.filter(names, lambda known: known["name"] == mention), 0)
+    named = F.get(F.filter(names, lambda known: F.upper(known["name"]) == F.upper(mention)), 0)
     return F.coalesce(*readings, described(named["kind"], F.lit(""), mention))

@@ -39,11 +39,13 @@ _ALPHABETS = {
     r"\p{IsHan}": "一仿",
     r"\p{L}": "az",
 }
+_HEXADECIMAL = {r"\d": "09", "[a-f]": "af", "[A-F]": "AF"}
+_ACCOUNT_CHARACTERS = {r"\d": "09", "[A-Z]": "AZ"}
 
 
 def canonical(kind: Column, label: Column, surface: Column) -> Column:
     """The value that all spellings of one entity share."""
-    number = F.regexp_replace(surface, r"\D", "")
+    number = F.regexp_replace(surface, r"\P{Alnum}", "")
     return (
         F.when(kind == "iban", F.concat(label, number))
         .when(kind.isin(*_NUMBERS), number)
@@ -57,12 +59,13 @@ def make_up(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
     n_extra = max(attempt - _EXACT_ATTEMPTS + 1, 0)
     template = F.concat(F.lit("0" * n_extra), value)
     stem, ending = (F.regexp_extract(template, r"(.*)(\..*)", group) for group in (1, 2))
+    account = _redraw_from(_ACCOUNT_CHARACTERS, F.substr(template, F.lit(5)), seed)
     return (
         F.when(kind.isin(*_NAMES), _name(kind, value, seed, attempt))
         .when(kind == "email", F.concat(_redraw(stem, seed), ending))
         .when(kind == "ipv4", _address(value, seed, n_extra))
         .when(kind == "card", _card(F.left(value, F.lit(1)), _digits(template, seed, skip=2)))
-        .when(kind == "iban", _iban(F.left(value, F.lit(2)), _digits(template, seed, skip=4)))
+        .when(kind == "iban", _iban(F.left(value, F.lit(2)), account))
         .when(kind.isin(*_NUMBERS), F.concat(_pick("2345678", seed, 0), _digits(template, seed, 1)))
         .otherwise(_redraw(template, seed))
     )
@@ -72,9 +75,9 @@ def fit_to(kind: Column, surface: Column, surrogate: Column) -> Column:
     """A canonical surrogate with the separators and capitals of the mention that it replaces."""
     characters = F.split(surrogate, "")
     spaced = F.zip_with(
-        F.split(surface, r"\d"),
-        F.regexp_extract_all(surrogate, F.lit(r"\d"), 0),
-        lambda separator, digit: F.concat_ws("", separator, digit),
+        F.split(surface, r"\p{Alnum}"),
+        F.split(F.regexp_replace(surrogate, "^[A-Z]+", ""), ""),
+        lambda separator, character: F.concat_ws("", separator, character),
     )
     cased = F.zip_with(
         F.split(surface, ""),
@@ -83,6 +86,7 @@ def fit_to(kind: Column, surface: Column, surrogate: Column) -> Column:
     )
     return (
         F.when(kind.isin(*_NUMBERS), F.array_join(spaced, ""))
+        .when(kind.isin(*_NAMES) & (surface == F.upper(surface)), F.upper(surrogate))
         .when(kind.isin(*_NAMES), F.initcap(surrogate))
         .when(kind == "secret", surrogate)
         .otherwise(F.array_join(cased, ""))
@@ -105,19 +109,20 @@ def _digits(template: Column, seed: Column, skip: int) -> Column:
 
 def _redraw(template: Column, seed: Column) -> Column:
     """Replace each letter and digit by one of its script and case. Hexadecimal stays so."""
+    is_hexadecimal = template.rlike(r"^[\p{XDigit}:-]+$")
+    hexadecimal = F.when(is_hexadecimal, _redraw_from(_HEXADECIMAL, template, seed))
+    return hexadecimal.otherwise(_redraw_from(_ALPHABETS, template, seed))
 
-    def redrawn(alphabets: dict[str, str]) -> Column:
-        def replace(old: Column, place: Column) -> Column:
-            choices = (
-                F.when(old.rlike(pattern), _pick(_span(*ends), seed, place))
-                for pattern, ends in alphabets.items()
-            )
-            return F.coalesce(*choices, old)
 
-        return F.array_join(F.transform(F.split(template, ""), replace), "")
+def _redraw_from(alphabets: dict[str, str], template: Column, seed: Column) -> Column:
+    def replace(old: Column, place: Column) -> Column:
+        choices = (
+            F.when(old.rlike(pattern), _pick(_span(*ends), seed, place))
+            for pattern, ends in alphabets.items()
+        )
+        return F.coalesce(*choices, old)
 
-    hexadecimal = redrawn({r"\d": "09", "[a-f]": "af", "[A-F]": "AF"})
-    return F.when(template.rlike(r"^[\p{XDigit}:-]+$"), hexadecimal).otherwise(redrawn(_ALPHABETS))
+    return F.array_join(F.transform(F.split(template, ""), replace), "")
 
 
 def _span(first: str, last: str) -> list[str]:
@@ -150,8 +155,9 @@ def _card(network: Column, account: Column) -> Column:
 
 def _iban(country: Column, account: Column) -> Column:
     """An account number with its two check digits, by ISO 7064 mod 97-10."""
-    letters = (F.conv(F.substring(country, place, 1), 36, 10) for place in (1, 2))
-    number = F.split(F.concat(account, *letters, F.lit("00")), "").cast("array<int>")
+    characters = F.split(F.concat(account, country, F.lit("00")), "")
+    values = F.transform(characters, lambda character: F.conv(character, 36, 10))
+    number = F.split(F.array_join(values, ""), "").cast("array<int>")
     remainder = F.aggregate(number, F.lit(0), lambda so_far, digit: (10 * so_far + digit) % 97)
     return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
