@@ -38,7 +38,7 @@ LIMITS = {
     "tilePostings": 1_200_000,
     "tileQueryTerms": 1_000_000,
     # A query gets a route of its own if it needs less than one in this many shards.
-    "shardsPerVisit": 8,
+    "shardsPerVisit": 32,
     # The counts of a term in a review that one task fits topics to.
     "topicBlockTerms": 200_000,
     # The longest text that a place may have as one value. Spark's own limit is just under 2 GiB.
