@@ -26,7 +26,8 @@ class PassageTest:
     max_gap: int = 20
     # What a chain pays per skipped word of either text. It earns 1 per matched word.
     gap_cost: float = 0.5
-    # Of every ``seed_window`` consecutive runs of ``seed_words`` words, one is a seed.
+    # Of every ``seed_window`` consecutive runs of ``seed_words`` words, one is a seed of the
+    # first, quick pass. What that misses is left to a pass that takes every anchor as a seed.
     seed_words: int = 8
     seed_window: int = 10
 
@@ -95,8 +96,13 @@ class PrefixMaxima:
 
 def match_passages(text: Sequence, source: Sequence, test: PassageTest) -> Iterator[Passage]:
     """The passages of a text that its source holds too, verbatim or edited."""
-    for chain in chain_anchors(list(find_anchors(text, source)), test.gap_cost):
-        yield from _align(chain, text, source, test)
+    chains = list(chain_anchors(list(find_anchors(text, source)), test.gap_cost))
+    chains += _bridge(chains, test.max_gap)
+    found, reached = (p for chain in chains for p in _align(chain, text, source, test)), 0
+    for passage in sorted(found, key=lambda p: (p.start, -p.end, p.source_start, p.n_edits)):
+        if passage.end > reached:
+            reached = passage.end
+            yield passage
 
 
 def find_anchors(text: Sequence, source: Sequence) -> Iterator[Anchor]:
@@ -177,6 +183,26 @@ def _longest(places: np.ndarray, still_equal: Callable) -> tuple[np.ndarray, int
     return places, length
 
 
+def _bridge(chains: list[list[Anchor]], max_gap: int) -> list[list[Anchor]]:
+    """Join chains that follow each other within ``max_gap`` in both texts.
+
+    A short anchor at either end does not earn back its gap, yet a passage may need its words.
+    """
+    groups, near = [], []
+    for chain in sorted(chains):
+        start, source_start, _ = chain[0]
+        near = [group for group in near if start - group[-1][-1].end <= max_gap]
+        for group in near:
+            last = group[-1][-1]
+            if last.end <= start and 0 <= source_start - last.source_end <= max_gap:
+                group.append(chain)
+                break
+        else:
+            groups.append([chain])
+            near.append(groups[-1])
+    return [[anchor for chain in group for anchor in chain] for group in groups if len(group) > 1]
+
+
 def _align(
     chain: list[Anchor], text: Sequence, source: Sequence, test: PassageTest
 ) -> Iterator[Passage]:

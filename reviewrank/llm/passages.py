@@ -1,16 +1,17 @@
 """Find passages that repeat across documents, verbatim or edited, by collinear chaining.
 
-1. Each document's k-mer *seeds* (minimizers) are joined to the first document that holds them. A
-   passage in n documents thus gives n matches per seed, not n * n.
-2. Where matched seeds lie close together, an excerpt goes to each of their sources. There
-   ``chaining`` orders the exact matches into chains, and aligns these into passages.
-3. A passage can hide behind earlier documents that each hold a piece of it. So well-matched regions
-   that remain unexplained are seeded again, with every run of ``min_words`` words, and matched
-   among themselves in the same way.
+1. ``seeding`` takes every anchor-sized run of words as a *seed*, and keeps the regions in which
+   enough of them repeat to make a passage.
+2. A quick pass joins a sample of k-mers (minimizers) of those documents to the first one that holds
+   them. A passage in n documents thus gives n matches per k-mer, not n * n.
+3. Where matches lie close together, an excerpt goes to each of their sources. There ``chaining``
+   orders the exact matches into chains, and aligns these into passages.
+4. That misses much edited passages, and those behind earlier documents that each hold a piece. So
+   regions that remain unexplained try the first holder of their rarest seeds.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -19,8 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.llm.chaining import Passage, PassageTest, Sequence, match_passages
-from reviewrank.llm.corpus import document_key, join_groups, with_findings, with_new_text
+from reviewrank.llm.chaining import ANCHOR_WORDS, Passage, PassageTest, Sequence, match_passages
+from reviewrank.llm.corpus import (
+    document_key,
+    join_groups,
+    look_up_groups,
+    with_findings,
+    with_new_text,
+)
+from reviewrank.llm.seeding import choose_probes, passage_regions, repeated_runs, unexplained
 from reviewrank.llm.words import (
     WORD,
     map_texts,
@@ -29,11 +37,19 @@ from reviewrank.llm.words import (
     text_runs,
     within_text,
 )
-from reviewrank.operators.joins import spread, with_key_in
-from reviewrank.sources.scratch import release, stage
+from reviewrank.operators.joins import lookup_skewed, spread, with_key_in
+from reviewrank.sources.scratch import (
+    release,
+    release_shuffles,
+    stage,
+    stage_and_count,
+    stage_and_measure,
+)
 
 _SEEDS = "seed bigint, doc_id bigint, at int"
+_PROBES = "seed bigint, doc_id bigint, offset int, stop int"
 _CODE_BYTES = 4
+_ROWS_PER_BATCH = 100_000
 
 
 def find_passages(docs: DataFrame, test: PassageTest = PassageTest()) -> DataFrame:
@@ -44,7 +60,8 @@ def find_passages(docs: DataFrame, test: PassageTest = PassageTest()) -> DataFra
     space and compared in lower case. Passages may overlap, but none lies inside another.
 
     Of the documents that hold the same ``min_words`` words in a row, at most one has no passage
-    there. Edited passages are found if they share two seeds. Repeats within a document are left.
+    there. Edited passages are chains of ``ANCHOR_WORDS`` equal words or more.
+    Repeats within a document are left.
 
     Null, blank and short texts have no passages. Rows that share an id are one document, whose text
     is the one with the lowest hash. Rows with a null id take no part. Other columns are ignored.
@@ -66,16 +83,20 @@ def _passages(docs: DataFrame, test: PassageTest) -> DataFrame:
     if test.min_words < 2 * (test.seed_words + test.seed_window - 1):
         raise ValueError("min_words must leave room for two seed windows")
     texts = spread(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), "doc_id")
+    runs = stage(repeated_runs(texts, test))
+    release_shuffles(docs.sparkSession)
+    texts = with_key_in(texts, stage(runs.select("doc_id")), "doc_id")
+    coded = _code_words(texts)
     seeds = texts.mapInArrow(partial(_minimizers, test=test), _SEEDS)
     hits = stage(_in_regions(_join_to_first(seeds), test))
-    coded = _code_words(texts, hits)
-    found = stage(_align(hits, coded, test))
-    long_seeds = stage(_unexplained_seeds(hits, found, coded, test))
-    hidden = stage(_align(stage(_join_to_first(long_seeds)), coded, test))
-    release(hits, coded, long_seeds)
+    found = stage(_align(_surroundings(hits, test), coded, test))
+    release(hits)
+    release_shuffles(docs.sparkSession)
+    found = _add_remaining(runs, coded, found, test)
+    release(runs, coded)
     widest_first = "PARTITION BY doc ORDER BY start, end DESC, source_doc_id, source_start, n_edits"
     reached = f"max(end) OVER ({widest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    ranked = found.union(hidden).withColumn("reached", F.expr(f"coalesce({reached}, 0)"))
+    ranked = found.withColumn("reached", F.expr(f"coalesce({reached}, 0)"))
     return ranked.where("end > reached").drop("reached")
 
 
@@ -120,11 +141,10 @@ def _in_regions(hits: DataFrame, test: PassageTest) -> DataFrame:
     return located.where(f"last - region >= {test.seed_words}")
 
 
-def _code_words(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """``(doc_id, doc, words)``: the documents on either side of a hit, in four bytes per word."""
-    involved = stage(hits.selectExpr("explode(array(doc_id, source)) AS doc_id").distinct())
+def _code_words(texts: DataFrame) -> DataFrame:
+    """``(doc_id, doc, words)``: the documents in four bytes per word."""
     coded = F.struct(document_key(), map_texts(_word_codes, F.col("text"), "binary").alias("words"))
-    rows = with_key_in(texts, involved, "doc_id").select("doc_id", coded.alias("coded"))
+    rows = texts.select("doc_id", coded.alias("coded"))
     return stage(rows.groupBy("doc_id").agg(F.expr("min(coded) AS one")).select("doc_id", "one.*"))
 
 
@@ -140,15 +160,19 @@ def _excerpt() -> Column:
     return F.expr(f"substr(words, {first}, {length}) AS excerpt")
 
 
-def _align(hits: DataFrame, coded: DataFrame, test: PassageTest) -> DataFrame:
-    """Send the surroundings of each run of hits to their source, and match passages there."""
+def _surroundings(hits: DataFrame, test: PassageTest) -> DataFrame:
+    """``(doc_id, source, offset, stop)``, staged: the words around each run of hits."""
     margin = test.min_words + test.max_gap
-    requests = stage(
+    return stage(
         _with_runs(hits, "doc_id, source", 2 * margin, "run")
         .groupBy("doc_id", "source", "run")
         .agg(F.expr(f"max(at) + {margin} AS stop"))
         .selectExpr("doc_id", "source", f"greatest(run - {margin}, 0) AS offset", "stop")
     )
+
+
+def _align(requests: DataFrame, coded: DataFrame, test: PassageTest) -> DataFrame:
+    """Send each requested excerpt to its source, and match passages there."""
     asked = requests.groupBy("source").agg(F.expr("count(*) AS n_rows"))
     sources = stage(asked.join(coded.selectExpr("doc_id AS source", "words"), "source"))
     excerpts = requests.join(coded, "doc_id").select("doc", "source", "offset", _excerpt())
@@ -177,30 +201,118 @@ def _sequence(words: bytes) -> Sequence:
     return Sequence(np.frombuffer(words, "<u4"))
 
 
-def _unexplained_seeds(
-    hits: DataFrame, found: DataFrame, coded: DataFrame, test: PassageTest
+def _add_remaining(
+    runs: DataFrame, coded: DataFrame, found: DataFrame, test: PassageTest
 ) -> DataFrame:
-    """A seed for every run of ``min_words`` that lies in a region of hits but in no one passage."""
-    slack, length = test.seed_window - 1, test.min_words
-    bounds = (f"greatest(region - {slack}, 0) AS offset", f"last + {test.seed_words + slack} stop")
-    regions = hits.selectExpr("doc_id", *bounds).where(f"stop - offset >= {length}").distinct()
+    """Add the passages that have a seed outside all those ``found``."""
+    asked, held = _candidate_seeds(runs.join(coded.drop("doc"), "doc_id"), found, test)
+    holders, last_turn = _in_turns(held)
+    release(held)
+    release_shuffles(runs.sparkSession)
+
+    def probe(row: dict) -> Iterator[dict]:
+        wanted = unexplained(row["at"], row["spans"])
+        for chosen, offset, stop in choose_probes(row["at"], row["n_rows"], wanted, test):
+            yield {"seed": row["seed"][chosen], "offset": offset, "stop": stop}
+
+    for turn in range(last_turn + 1):
+        probes, n_probes = stage_and_count(_expand(_with_spans(asked, found), probe, _PROBES))
+        if not n_probes:
+            break
+        sources = stage(holders.where(f"turn = {turn}").drop("turn"))
+        met = lookup_skewed(probes, sources, ["seed"], bound=sources).where("source < doc_id")
+        requests, n_requests = stage_and_count(met.drop("seed").distinct())
+        if n_requests:
+            found = stage(found.union(_align(requests, coded, test)), replaces=found)
+        release(probes, sources, requests)
+    release(asked, holders)
+    return found
+
+
+def _candidate_seeds(
+    runs: DataFrame, found: DataFrame, test: PassageTest
+) -> tuple[DataFrame, DataFrame]:
+    """The seeds that may be in a new passage, listed per document, and those of possible sources.
+
+    Each side needs the other, so they thin each other out for as long as that pays.
+    """
+
+    def seeds(row: dict) -> Iterator[dict]:
+        kmers = ngram_hashes(np.frombuffer(row["words"], "<u4").astype(np.uint64), ANCHOR_WORDS)
+        at = row["at"][row["at"] < len(kmers)]
+        return possible(row | {"at": at, "seed": kmers[at].view(np.int64)})
+
+    def possible(row: dict) -> Iterator[dict]:
+        kept = passage_regions(row["at"], test, unexplained(row["at"], row.get("spans"))) >= 0
+        yield {"seed": row["seed"][kept], "at": row["at"][kept]}
+
+    later = runs.where("size(asked) > 0").selectExpr("doc_id", "words", "asked AS at")
+    asked, n_asked = stage_and_count(_expand(_with_spans(later, found), seeds, _SEEDS))
+    held = _expand(runs.selectExpr("doc_id", "words", "held AS at"), seeds, _SEEDS)
+    while True:
+        askers = _seed_groups(asked)
+        needed = look_up_groups(held, askers, "seed", "doc_id").where("doc_id < last")
+        held = stage(_expand(_per_document(needed), possible, _SEEDS), replaces=held)
+        holders = _seed_groups(held)
+        answered = look_up_groups(asked, holders, "seed", "doc_id").where("doc_id > first")
+        listed, n_left = stage_and_measure(_per_document(answered), "sum(size(at)) AS n")
+        release(askers, holders, asked)
+        if not n_left.n or n_left.n > 0.75 * n_asked:
+            return listed, held
+        asked, n_asked = stage_and_count(_expand(_with_spans(listed, found), possible, _SEEDS))
+        release(listed)
+
+
+def _in_turns(held: DataFrame) -> tuple[DataFrame, int]:
+    """``(seed, source, turn)``: the first holder of each seed; and the last turn."""
+    return stage(_seed_groups(held).selectExpr("seed", "first AS source", "0 AS turn")), 0
+
+
+def _seed_groups(seeds: DataFrame) -> DataFrame:
+    described = ("min(doc_id) AS first", "max(doc_id) AS last", "count(*) AS n_rows")
+    return stage(seeds.groupBy("seed").agg(*map(F.expr, described)))
+
+
+def _per_document(seeds: DataFrame) -> DataFrame:
+    """The arrays ``at``, ``seed`` and ``n_rows`` of each document, in text order."""
+    in_order = F.expr("sort_array(collect_list(struct(at, seed, n_rows))) AS hits")
+    listed = seeds.repartition("doc_id").groupBy("doc_id").agg(in_order)
+    return listed.select("doc_id", "hits.at", "hits.seed", "hits.n_rows")
+
+
+def _with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the ``spans`` of each document's passages, or null."""
     explained = found.groupBy("doc.doc_id").agg(F.expr("collect_set(array(start, end)) AS spans"))
-    per_doc = regions.groupBy("doc_id").agg(F.expr("collect_list(array(offset, stop)) AS regions"))
-
-    def seed_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            codes = np.frombuffer(row["words"], "<u4").astype(np.uint64)
-            is_open = np.zeros(max(len(codes) - length + 1, 0), bool)
-            for state, spans in ((True, row["regions"]), (False, row["spans"] or ())):
-                for start, end in spans:
-                    is_open[start : end - length + 1] = state
-            if len(at := np.flatnonzero(is_open).astype(np.int32)):
-                seeds = ngram_hashes(codes, length)[at].view(np.int64)
-                ids = np.full(len(at), row["doc_id"])
-                yield pa.record_batch({"seed": seeds, "doc_id": ids, "at": at})
-
-    rows = per_doc.join(explained, "doc_id", "left").join(coded.drop("doc"), "doc_id")
-    return rows.mapInArrow(seed_gaps, _SEEDS)
+    return docs.join(explained, "doc_id", "left")
+
+
+def _expand(docs: DataFrame, select: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Rows from the columns that ``select`` yields per document, with ``doc_id`` as the second."""
+
+    def value(name: str, cell: pa.Scalar):
+        return cell.values.to_numpy() if name in ("at", "seed", "n_rows") else cell.as_py()
+
+    def joined(parts: list[dict]) -> pa.RecordBatch:
+        return pa.record_batch({key: np.concatenate([p[key] for p in parts]) for key in parts[0]})
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, n_rows = [], 0
+        for batch in batches:
+            names = batch.schema.names
+            for cells in zip(*batch.columns):
+                row = dict(zip(names, map(value, names, cells)))
+                for part in select(row):
+                    if size := len(part["seed"]):
+                        ids = np.full(size, row["doc_id"])
+                        parts.append({"seed": part["seed"], "doc_id": ids} | part)
+                        n_rows += size
+                if n_rows >= _ROWS_PER_BATCH:
+                    yield joined(parts)
+                    parts, n_rows = [], 0
+        if parts:
+            yield joined(parts)
+
+    return docs.mapInArrow(expand, schema)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

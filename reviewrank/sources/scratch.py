@@ -74,6 +74,11 @@ def release(*frames: DataFrame) -> None:
             _remove(frame.sparkSession, own_folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, not at its next periodic clean-up."""
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that ``stage`` wrote inside this block, and nothing else.

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise, product
 
 import numpy as np
 from hypothesis import given, settings
@@ -66,6 +67,25 @@ def test_edited_hidden_popular_and_late_passages_are_found_and_short_ones_are_no
     assert_sound_and_complete(texts, found)
 
 
+def test_every_edited_passage_that_aligns_with_its_source_is_found(spark):
+    # Made-up passages, corrupted on purpose at even steps or at random places.
+    texts, expected, unbroken, codes = {}, [], set(), defaultdict(lambda: len(codes))
+    for n, (length, step, trial) in enumerate(product((50, 60, 100), (5, 7, 10, 20), range(10))):
+        passage, draw = prose(length, n), random.Random(n)
+        scattered = draw.sample(range(4, length - 4), length // step)
+        copy = edited(passage, *(scattered if trial % 2 else range(4, length - 4, step)))
+        intact = [at for at in range(length - 3) if copy[at : at + 4] == passage[at : at + 4]]
+        if all(b - a - 4 <= PassageTest().max_gap for a, b in pairwise(intact)):
+            unbroken.add((2 * n + 1, 9, 9 + length))
+        pair = {2 * n + 1: prose(9, 1000 + n) + copy, 2 * n: passage + prose(30, 2000 + n)}
+        texts |= pair
+        sequences = (Sequence(np.array([codes[word] for word in text])) for text in pair.values())
+        for found in match_passages(*sequences, PassageTest()):
+            expected.append((2 * n + 1, *found[:2], 2 * n, *found[2:]))
+    assert unbroken and unbroken <= {row[:3] for row in expected}
+    assert_same_rows(find_passages(documents(spark, texts)), expected)
+
+
 def test_removal_cuts_later_copies_only_and_keeps_odd_rows(spark):
     shared = " ".join(prose(60, 1))
     copy = f"Intro line.\n{shared.upper()}\nThe end."
