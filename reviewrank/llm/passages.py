@@ -7,7 +7,8 @@
 3. Where matches lie close together, an excerpt goes to each of their sources. There ``chaining``
    orders the exact matches into chains, and aligns these into passages.
 4. That misses much edited passages, and those behind earlier documents that each hold a piece. So
-   regions that remain unexplained try the first holder of their rarest seeds.
+   regions that remain unexplained try the earlier holders of their rarest seeds, the first one and
+   then ever more at a time, until they are explained or no holder is left.
 """
 
 import re
@@ -49,6 +50,8 @@ from reviewrank.sources.scratch import (
 _SEEDS = "seed bigint, doc_id bigint, at int"
 _PROBES = "seed bigint, doc_id bigint, offset int, stop int"
 _CODE_BYTES = 4
+# Each turn tries about this many times as many holders of a seed as the turn before.
+_TURN_GROWTH = 16
 _ROWS_PER_BATCH = 100_000
 
 
@@ -60,8 +63,8 @@ def find_passages(docs: DataFrame, test: PassageTest = PassageTest()) -> DataFra
     space and compared in lower case. Passages may overlap, but none lies inside another.
 
     Of the documents that hold the same ``min_words`` words in a row, at most one has no passage
-    there. Edited passages are chains of ``ANCHOR_WORDS`` equal words or more.
-    Repeats within a document are left.
+    there. Edited passages are chains of ``ANCHOR_WORDS`` equal words or more, and are sought in all
+    earlier documents. Repeats within a document are left.
 
     Null, blank and short texts have no passages. Rows that share an id are one document, whose text
     is the one with the lowest hash. Rows with a null id take no part. Other columns are ignored.
@@ -264,8 +267,16 @@ def _candidate_seeds(
 
 
 def _in_turns(held: DataFrame) -> tuple[DataFrame, int]:
-    """``(seed, source, turn)``: the first holder of each seed; and the last turn."""
-    return stage(_seed_groups(held).selectExpr("seed", "first AS source", "0 AS turn")), 0
+    """``(seed, source, turn)``: when each holder of a seed is tried; and the last turn.
+
+    After the first holder, the order is that of hashed ids, so no seed's holders need sorting.
+    """
+    rank = "pmod(xxhash64(doc_id), 1048576) / 1048576 * n_rows"
+    turn = f"if(doc_id = first, 0, 1 + int(log({_TURN_GROWTH}, 1 + {rank}))) AS turn"
+    ranked = look_up_groups(held, _seed_groups(held), "seed", "doc_id")
+    turns = ranked.selectExpr("seed", "doc_id AS source", turn).distinct()
+    holders, last = stage_and_measure(turns, "coalesce(max(turn), -1) AS turn")
+    return holders, last.turn
 
 
 def _seed_groups(seeds: DataFrame) -> DataFrame:

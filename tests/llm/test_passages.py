@@ -86,6 +86,29 @@ def test_every_edited_passage_that_aligns_with_its_source_is_found(spark):
     assert_same_rows(find_passages(documents(spark, texts)), expected)
 
 
+def test_edited_passages_are_found_behind_any_number_of_partial_holders(spark):
+    # Made-up passages, corrupted on purpose.
+    hidden, buried, drifting = prose(60, 1), prose(60, 2), prose(60, 3)
+    nearer = edited(drifting, *range(10, 17))
+    texts = {
+        1: hidden[:40] + prose(30, 5),
+        2: prose(30, 6) + hidden[20:],
+        5: prose(5, 11) + hidden,
+        6: edited(hidden, 30) + prose(5, 12),
+        10: drifting,
+        11: nearer,
+        12: edited(nearer, *range(40, 47), 10, 13, 16),
+        **{key: buried[30:] + buried[:30] for key in range(100, 140)},
+        200: buried,
+        201: edited(buried, 30),
+    }
+    found = as_rows(find_passages(documents(spark, texts)))
+    expected = [(6, 0, 60, 5, 5, 65, 1), (201, 0, 60, 200, 0, 60, 1)]
+    expected += [(11, 0, 60, 10, 0, 60, 7), (12, 0, 60, 11, 0, 60, 10)]
+    expected += [(key, 0, 60, 100, 0, 60, 0) for key in range(101, 140)]
+    assert_same_rows([row[:7] for row in found], expected)
+
+
 def test_removal_cuts_later_copies_only_and_keeps_odd_rows(spark):
     shared = " ".join(prose(60, 1))
     copy = f"Intro line.\n{shared.upper()}\nThe end."
