@@ -13,8 +13,8 @@ Only built-in DataFrame functions are used.
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, pairwise
-from math import ceil, log
+from itertools import accumulate, combinations, pairwise
+from math import acos, ceil, comb, log, pi
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +31,13 @@ _BITS = 64
 class LeakTest:
     """When a window counts as a leak of an item: it is within the radius and reaches the threshold.
 
-    A verbatim item always does. The default radius admits about 8 in 10 windows at a similarity of
-    0.6 and 99 in 100 at 0.8, and an edited item gets a try from each window that overlaps it.
+    A verbatim item always does. An edited one may have only one window that reaches the threshold,
+    so unless a radius is given, it follows from the threshold by ``radius_for``.
     """
 
     threshold: float = 0.6
     shingle_words: int = 3
-    radius: int = 17
+    radius: int | None = None
     n_blocks: int = 6
     # The most shingles broadcast at once. A larger benchmark takes several passes over the corpus.
     probes_per_pass: int = 2_000_000
@@ -88,6 +88,17 @@ def drop_contaminated(
     return with_findings(docs, leaking, "anti").select("row.*")
 
 
+def radius_for(threshold: float, miss_rate: float = 0.01) -> int:
+    """The least radius that at most ``miss_rate`` of the windows right at the threshold exceed.
+
+    A bit differs with a chance of the angle between two texts over pi. The angle is taken for texts
+    of equal size and even weights. Windows that are more alike exceed the radius far less often.
+    """
+    flip = acos(2 * threshold / (1 + threshold)) / pi
+    chances = (comb(_BITS, n) * flip**n * (1 - flip) ** (_BITS - n) for n in range(_BITS))
+    return sum(within < 1 - miss_rate for within in accumulate(chances))
+
+
 def within_radius(queries: DataFrame, items: DataFrame, radius: int, n_blocks: int) -> DataFrame:
     """All pairs of equal ``size`` whose ``fingerprint`` differs by a ``distance`` within radius."""
     cuts = [_BITS * block // n_blocks for block in range(n_blocks + 1)]
@@ -133,7 +144,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest) -> DataFrame:
     shingles = stage(weighted).repartition(shuffle_partitions(docs.sparkSession), "doc", "size")
     windows = _window_fingerprints(shingles, simhash, test.threshold)
     wanted = _item_fingerprints(item_shingles, simhash)
-    pairs = within_radius(windows, wanted, test.radius, test.n_blocks)
+    radius = radius_for(test.threshold) if test.radius is None else test.radius
+    pairs = within_radius(windows, wanted, radius, test.n_blocks)
     best = F.expr("min(struct(-similarity AS negated, start, distance)) AS best")
     return (
         _verify(pairs, shingles, item_shingles)

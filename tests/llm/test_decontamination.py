@@ -72,6 +72,15 @@ def test_edited_and_cut_items_score_as_their_best_window_without_broadcasts(spar
     assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_items_with_one_window_just_over_the_threshold_are_found(spark):
+    # Made-up items, each copied with its middle word corrupted on purpose.
+    items = {n: prose(15, n) for n in range(200)}
+    texts = {n: prose(9, 1000 + n) + edited(items[n], 7) + prose(9, 2000 + n) for n in items}
+    found = as_rows(find_leaks(documents(spark, texts), benchmark(spark, items)))
+    assert all(doc == item and similarity == 0.625 for doc, item, _, _, similarity in found)
+    assert len(found) >= 198
+
+
 def test_blocks_find_every_fingerprint_within_the_radius_once(spark):
     draw = random.Random(0)
     wanted = [draw.getrandbits(64) for _ in range(20)]
