@@ -10,7 +10,7 @@ import pytest
 
 from reviewrank.operators.deliveries import REQUIRED_COLUMNS, parse_deliveries, parse_pieces
 from reviewrank.plans import evaluation, ingest, models
-from reviewrank.schemas import TABLES
+from reviewrank.schemas import ASPECTS, TABLES
 from reviewrank.sources.csv import read_export, write_csv
 from reviewrank.sources.store import Store
 from tests.support import add_file, as_rows, assert_same_rows, frame, read_rows, sample_data
@@ -165,6 +165,29 @@ def test_both_models_run_from_a_profiles_file_without_any_other_input(spark, tmp
     assert_same_rows(picks.select("row_id", "match_id", "mse"), [(0, 4, 9.0), (1, 1, 1.0)] * 2)
 
 
+def test_a_long_profile_is_counted_whole_by_several_tasks(
+    spark, worked_example, tmp_path, monkeypatch
+):
+    count_terms, counted = models.count_terms, []
+
+    def watched(texts, split):
+        counted.append((texts, count_terms(texts, split)))
+        return counted[-1][1]
+
+    monkeypatch.setattr(models, "count_terms", watched)
+    texts = {1: "pool café\u00a0🙂\t" * 60_000, 2: "garden"}
+    header = ",".join(["text", *ASPECTS, "offering_id"])
+    records = (f"{text},{'3,' * 7}{place}" for place, text in texts.items())
+    (tmp_path / "profiles.csv").write_text("\n".join([header, *records]), "utf-8")
+    models.recommend_from_profiles_csv(spark, worked_example, source=f"{tmp_path}/profiles.csv")
+    [(pieces, postings)] = counted
+    expected = [(1, term, 60_000) for term in ("pool", "café", "🙂")]
+    assert_same_rows(postings, [*expected, (2, "garden", 1)])
+    shares = as_rows(pieces.selectExpr("offering_id", "spark_partition_id()", "length(text)"))
+    assert len({task for place, task, _ in shares if place == 1}) > 1
+    assert max(length for _, _, length in shares) < 66_000
+
+
 def test_a_results_file_is_finished_and_resuming_changes_nothing(spark, worked_example, tmp_path):
     (tmp_path / "old.csv").write_text("bm25_mse,offering_id,row_id\n0,99,0\n,5,77\n")
     job, output_dir = evaluation.resume_from_results_csv, f"{tmp_path}/out"
