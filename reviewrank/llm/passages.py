@@ -41,7 +41,7 @@ from reviewrank.llm.words import (
 from reviewrank.operators.joins import lookup_skewed, spread, with_key_in
 from reviewrank.sources.scratch import (
     release,
-    release_shuffles,
+    short_lived_shuffles,
     stage,
     stage_and_count,
     stage_and_measure,
@@ -86,16 +86,15 @@ def _passages(docs: DataFrame, test: PassageTest) -> DataFrame:
     if test.min_words < 2 * (test.seed_words + test.seed_window - 1):
         raise ValueError("min_words must leave room for two seed windows")
     texts = spread(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), "doc_id")
-    runs = stage(repeated_runs(texts, test))
-    release_shuffles(docs.sparkSession)
-    texts = with_key_in(texts, stage(runs.select("doc_id")), "doc_id")
-    coded = _code_words(texts)
-    seeds = texts.mapInArrow(partial(_minimizers, test=test), _SEEDS)
-    hits = stage(_in_regions(_join_to_first(seeds), test))
-    found = stage(_align(_surroundings(hits, test), coded, test))
-    release(hits)
-    release_shuffles(docs.sparkSession)
-    found = _add_remaining(runs, coded, found, test)
+    with short_lived_shuffles(docs.sparkSession):
+        runs = stage(repeated_runs(texts, test))
+        texts = with_key_in(texts, stage(runs.select("doc_id")), "doc_id")
+        coded = _code_words(texts)
+        seeds = texts.mapInArrow(partial(_minimizers, test=test), _SEEDS)
+        hits = stage(_in_regions(_join_to_first(seeds), test))
+        found = stage(_align(_surroundings(hits, test), coded, test))
+        release(hits)
+        found = _add_remaining(runs, coded, found, test)
     release(runs, coded)
     widest_first = "PARTITION BY doc ORDER BY start, end DESC, source_doc_id, source_start, n_edits"
     reached = f"max(end) OVER ({widest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -211,7 +210,6 @@ def _add_remaining(
     asked, held = _candidate_seeds(runs.join(coded.drop("doc"), "doc_id"), found, test)
     holders, last_turn = _in_turns(held)
     release(held)
-    release_shuffles(runs.sparkSession)
 
     def probe(row: dict) -> Iterator[dict]:
         wanted = unexplained(row["at"], row["spans"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewrank.sources.files import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -74,9 +75,15 @@ def release(*frames: DataFrame) -> None:
             _remove(frame.sparkSession, own_folder)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished steps now, not at its next periodic clean-up."""
-    spark.sparkContext._jvm.System.gc()
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside this block, Spark drops each query's shuffle files as soon as the query ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
