@@ -11,6 +11,9 @@ from reviewrank.operators.joins import lookup, lookup_skewed
 from reviewrank.session import shuffle_partitions
 from reviewrank.sources.scratch import stage
 
+# ``monotonically_increasing_id`` counts a task's rows in this many bits, below the task's number.
+_ROW_BITS = 33
+
 
 def top_k(
     rows: DataFrame,
@@ -82,6 +85,21 @@ def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
     return running_totals(rows, key, {name: F.lit(1)})
 
 
+def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Stage the rows, numbered from 0 without gaps by any ascending columns, nulls first.
+
+    Rows that tie follow each other in any order, and are spread over tasks like all others.
+    """
+    arrived = stage(rows.withColumn(name, F.monotonically_increasing_id()))
+    in_order = arrived.orderBy(*order, name).withColumn(name, F.monotonically_increasing_id())
+    in_order = stage(in_order, replaces=arrived)
+    task = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(in_order.groupBy(task).count().collect())
+    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
+    start = F.get(F.lit(list(starts)).cast("array<bigint>"), task)
+    return in_order.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))
+
+
 def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
     """Number the records of a ``scan_csv`` from 0, by file name and position in the file."""
     located = stage(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewrank.operators.index import shared_terms
 from reviewrank.operators.joins import lookup, lookup_skewed
-from reviewrank.operators.ordering import number_rows, top_k
+from reviewrank.operators.ordering import number_in_order, number_rows, top_k
 from reviewrank.operators.reviews import sample_reviews
 from reviewrank.sources.scratch import stage
 from tests.support import assert_same_rows, frame, physical_plan
@@ -84,3 +84,11 @@ def test_scores_that_agree_to_nine_decimals_tie(spark):
     scores = [(1, place, score) for place, score in by_id.items()]
     ranked = top_k(frame(spark, scores, "q bigint, id bigint, s double"), ["q"], 4, "s", "id")
     assert_same_rows(ranked.select("rank", "id"), [(1, 40), (2, 20), (3, 30), (4, 10)])
+
+
+def test_rows_are_numbered_by_any_columns_despite_nulls_and_ties(spark):
+    keys = [None, "", *["hot"] * 300, *(f"k{i}" for i in range(200))]
+    rows = frame(spark, [(key,) for key in reversed(keys)], "key string").repartition(3)
+    in_order = [None, *sorted(keys[1:])]
+    assert_same_rows(number_in_order(rows, ["key"], "n"), list(zip(in_order, range(len(keys)))))
+    assert number_in_order(rows.limit(0), ["key"], "n").count() == 0
