@@ -12,6 +12,7 @@ TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 # Rows may carry whole texts, so groups are split from a modest size on.
