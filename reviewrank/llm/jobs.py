@@ -10,10 +10,13 @@ from reviewrank.llm import (
     html_text,
     jaccard_join,
     line_rules,
+    merkle,
     mixing,
     neighbour_quality,
+    packing,
     passages,
     pii,
+    prefix_trie,
     toxicity,
     url_filter,
 )
@@ -110,6 +113,33 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("* EXCEPT (text)", "bigint(length(text)) AS n_clean_chars")
 
 
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit to all documents with one Merkle root, and give each the proof that it belongs."""
+    return merkle.build_manifest(read(spark, data_dir, "documents")).proofs().drop("note")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct start of a conversation, with the words that sharing it would save."""
+    return prefix_trie.build_trie(read(spark, data_dir, "conversations")).nodes
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, window: int = 1024
+) -> DataFrame:
+    """Pack the token ids of all documents into sequences of texts that read alike."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file, window)
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, window: int = 1024
+) -> DataFrame:
+    """Tell where each piece of each document lies in the packed sequences, with a checksum."""
+    pieces = packing.list_pieces(packed_sequences(spark, data_dir, tokenizer_file, window))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    place = "sequence_id", "offset", "score"
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
+
+
 def training_labels(labels: DataFrame, column: str) -> DataFrame:
     """``(doc_id, label)`` from one column of the labels that are not held out."""
     return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
