@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reviewrank.operators.deliveries import REQUIRED_COLUMNS, parse_deliveries, parse_pieces
 from reviewrank.operators.joins import spread
-from reviewrank.operators.ordering import number_in_file_order
 from reviewrank.schemas import TABLES
 from reviewrank.sources.csv import read_export, scan_csv, write_csv
 from reviewrank.sources.scratch import output_folder, stage
@@ -27,7 +26,7 @@ def ingest_review_files(
         deliveries = deliveries.join(store.read("files"), "file_id", "anti")
     records = stage(parse_deliveries(spread(deliveries)))
     position = ["file_id", "record_no"]
-    store.accumulate(
+    store.append(
         {
             "accepted": records.where("reason IS NULL").select(*position, *REQUIRED_COLUMNS),
             "quarantine": records.where("reason IS NOT NULL").select(*position, "reason", "record"),
@@ -58,10 +57,11 @@ def import_reviews_csv(
 def create_reviews_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Create the ``reviews`` table from a well-formed CSV file, or from a folder of them.
 
-    ``review_id`` numbers the records in file order. An existing table is never replaced.
+    Many tasks read each file, however its fields span lines. ``review_id`` numbers the records in
+    file order. An existing table is never replaced.
     """
-    records = scan_csv(spark, source, TABLES["reviews"]).drop("review_id")
-    return create_table(number_in_file_order(records, "review_id"), data_dir, "reviews")
+    records = scan_csv(spark, source, TABLES["reviews"], number_as="review_id")
+    return create_table(records, data_dir, "reviews")
 
 
 def create_results_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -37,8 +37,14 @@ LIMITS = {
     "tilePlaces": 4096,
     "tilePostings": 1_200_000,
     "tileQueryTerms": 1_000_000,
-    # A query gets a route of its own if it needs less than one in this many shards.
-    "shardsPerVisit": 32,
+    # Pruning by essential terms costs as much as searching this many shards, and must save more.
+    "pruningShards": 32,
+    # The postings in one folder of a stored index. A search reads only the folders of its terms.
+    "partPostings": 1_000_000,
+    # The size at which a key range of a stored table is split. An update rewrites whole ranges.
+    "rangeBytes": 128 << 20,
+    # The largest CSV file that one task reads on its own.
+    "csvFileBytes": 128 << 20,
     # The counts of a term in a review that one task fits topics to.
     "topicBlockTerms": 200_000,
     # The longest text that a place may have as one value. Spark's own limit is just under 2 GiB.

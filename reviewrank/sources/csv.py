@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reviewrank.session import setting
+from reviewrank.sources.csv_ranges import read_in_ranges
 from reviewrank.sources.store import Store
 
 # Spark's defaults would treat backslashes and NULs as escapes, and trim spaces when writing.
@@ -17,22 +19,33 @@ _DIALECT = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: str, number_as: str | None = None
+) -> DataFrame:
     """Read the declared columns from a CSV file, or from a folder of files with the same header.
 
     Columns are found by name, in any case and order, and others are ignored. A declared column
     that the header lacks is null, and so is every empty field. A value of the wrong type fails the
-    job. Fields may span lines, so each file is read by one task.
+    job. The declared column ``number_as`` is not read, but counts the records in file order from 0.
+
+    Fields may span lines. Spark's own reader then needs a task per file, so it gets only small
+    files that are not to be numbered. Others are read in byte ranges, by many tasks each.
     """
-    # Spark invents a name for an unnamed index column, and then fails its own check of the header.
-    header = ["" if name == "_c0" else name for name in _reader(spark).csv(path).columns]
-    raw = _reader(spark).csv(path, StructType([StructField(name, StringType()) for name in header]))
-    present = {name.lower(): raw[i] for i, name in enumerate(raw.columns)}
-    columns = (
-        present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
+    declared = StructType.fromDDL(schema)
+    header = [name or "" for name in _reader(spark).csv(path, header=False).first() or ()]
+    position = {name.lower(): at for at, name in enumerate(header)}
+    found = {name: position[name.lower()] for name in declared.names if name.lower() in position}
+    if number_as or _largest_file(spark, path) > setting(spark, "csvFileBytes"):
+        raw = read_in_ranges(spark, path, header, sorted(set(found.values())))
+        values = {name: raw[f"field{at}"] for name, at in found.items()}
+        values[number_as] = raw["record_no"]
+    else:
+        as_text = StructType([StructField(name, StringType()) for name in header])
+        raw = _reader(spark).csv(path, as_text)
+        values = {name: raw[at] for name, at in found.items()}
+    return raw.select(
+        *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in declared)
     )
-    return raw.select(*columns)
 
 
 def write_csv(table: DataFrame, root: str) -> str:
@@ -51,13 +64,16 @@ def write_csv(table: DataFrame, root: str) -> str:
 def current_export(spark: SparkSession, root: str) -> str | None:
     """The folder of what ``write_csv`` last exported under ``root``, if anything."""
     store = Store(spark, root)
-    return store.live_versions()[-1].path if store.exists() else None
+    return store.newest() if store.exists() else None
 
 
 def read_export(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
     """Read the current version of what ``write_csv`` exported under ``root``."""
-    current = Store(spark, root).live_versions()[-1]
-    return _reader(spark).csv(current.path, schema, lineSep="\n")
+    return _reader(spark).csv(Store(spark, root).newest(), schema, lineSep="\n")
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
