@@ -14,3 +14,8 @@ def utc_date(moment: Column) -> Column:
 def utc_month(moment: Column) -> Column:
     """The first day of a timestamp's UTC month."""
     return F.trunc(utc_date(moment), "month")
+
+
+def start_of(utc_day: str) -> Column:
+    """The first moment of a UTC day such as ``2024-03-25``."""
+    return F.lit(f"{utc_day}T00:00:00Z").cast("timestamp")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import SCORE_DECIMALS, comparable
-from reviewrank.operators.joins import lookup, lookup_skewed
+from reviewrank.operators.joins import lookup_skewed
 from reviewrank.session import shuffle_partitions
 from reviewrank.sources.scratch import stage
 
@@ -65,7 +65,7 @@ def running_totals(
     n_ranges = max(2, shuffle_partitions(rows.sparkSession))
     shares = [i / n_ranges for i in range(1, n_ranges)]
     cuts = sorted(set(outline.approxQuantile(key, shares, 0.1 / n_ranges)))
-    key_range = _range_of(F.col(key), cuts)
+    key_range = range_of(F.col(key), cuts)
     ranged, outline = (table.withColumn("key_range", key_range) for table in (rows, outline))
     starts = _totals_before_ranges(outline, len(cuts) + 1, counts)
     so_far = (
@@ -100,30 +100,18 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     return in_order.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))
 
 
-def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
-    """Number the records of a ``scan_csv`` from 0, by file name and position in the file."""
-    located = stage(
-        scanned.withColumns({"file": F.input_file_name(), "seen": F.monotonically_increasing_id()})
-    )
-    # One task read each file, so its records have consecutive values of seen.
-    per_file = located.groupBy("file").agg(F.expr("min(seen) AS first"), F.expr("count(*) AS n"))
-    shifts = stage(per_file.selectExpr("*", "sum(n) OVER (ORDER BY file) - n - first AS shift"))
-    numbered = lookup(located, shifts, "file", bound=shifts, load="n")
-    return numbered.selectExpr(f"seen + shift AS {name}", *scanned.columns)
-
-
 def position_among(rows: DataFrame, key: str, wanted: Sequence[int]) -> Column:
     """What ``number_rows`` would give a few wanted keys, as an expression of the key column.
 
     It takes one counting pass and sorts nothing.
     """
     cuts = sorted(wanted)
-    key_range = _range_of(F.col(key), cuts)
+    key_range = range_of(F.col(key), cuts)
     ranged = rows.select(key_range.alias("key_range"))
     return F.get(_totals_before_ranges(ranged, len(cuts) + 1, {"n": F.lit(1)})["n"], key_range)
 
 
-def _range_of(key: Column, cuts: Sequence[float]) -> Column:
+def range_of(key: Column, cuts: Sequence[float]) -> Column:
     """How many of the ascending cuts are at most ``key``, by binary search."""
     if not cuts:
         return F.lit(0)

@@ -11,15 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewrank.functions.text import text_pieces
 from reviewrank.operators.cleaning import Cleaner
-from reviewrank.operators.joins import partition_by
+from reviewrank.operators.joins import lookup, partition_by
+from reviewrank.operators.key_ranges import RangedTable
 from reviewrank.schemas import ASPECTS
 from reviewrank.session import setting
-from reviewrank.sources.store import KeyedTable
+from reviewrank.sources.scratch import stage
 
 # Review ids are unique, so no part holds more reviews than this.
 IDS_PER_PART = 8192
 
+# Pieces of about this length fit the default field limit of common CSV readers.
+PIECE_CHARS = 65_536
+
 _PART_KEY = ["offering_id", "part"]
 _TOTALS = ["n_reviews", *(f"{aspect}_{kind}" for aspect in ASPECTS for kind in ("sum", "count"))]
 
@@ -82,16 +87,29 @@ def assemble_profiles(parts: DataFrame, texts: DataFrame | None = None) -> DataF
     return means_from_totals(part_texts(parts), F.array_join(in_order, " ").alias("text"))
 
 
+def profile_pieces(parts: DataFrame, n_chars: int = PIECE_CHARS) -> DataFrame:
+    """``(offering_id, part, piece, <means>, text)``: profiles of any size, in short rows.
+
+    Put end to end by ``part`` and ``piece``, a place's texts are its profile and one final space.
+    No piece cuts a word. A part without text has one row, whose text is null.
+    """
+    means = stage(means_from_totals(parts))
+    each_piece = F.posexplode_outer(text_pieces(F.concat("text", F.lit(" ")), n_chars))
+    pieces = part_texts(parts).select(*_PART_KEY, each_piece.alias("piece", "text"))
+    rated = lookup(pieces.fillna({"piece": 0}), means, "offering_id", bound=means, load="n_reviews")
+    return rated.select(*_PART_KEY, "piece", *ASPECTS, "text")
+
+
 def passages(parts: DataFrame) -> DataFrame:
     """``(offering_id, part, review_id, text)`` for every review in the parts."""
     return parts.select(*_PART_KEY, F.inline("passages"))
 
 
-class ProfileTable(KeyedTable):
-    """Cleaned profile parts in storage."""
+class ProfileTable(RangedTable):
+    """Cleaned profile parts in storage, by ranges of review ids, so new reviews touch few."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _PART_KEY)
+        super().__init__(spark, root, ["part", "offering_id"])
 
     def ensure(self, reviews: DataFrame, cleaner: Cleaner) -> None:
         """Build the table from these reviews, unless a complete one is stored."""
@@ -99,9 +117,10 @@ class ProfileTable(KeyedTable):
             self.replace(profile_parts(reviews, cleaner))
 
     def merge(self, reviews: DataFrame, cleaner: Cleaner) -> None:
-        """Clean and add the reviews not stored yet, rewriting only the parts they touch."""
+        """Clean and add the reviews not stored yet, rewriting only the ranges they touch."""
         batch = _with_part(reviews)
-        touched = self.read().join(batch.select(*_PART_KEY).distinct(), _PART_KEY, "semi")
+        keys = batch.select(*_PART_KEY).distinct()
+        touched = self.read(around=batch).join(keys, _PART_KEY, "semi")
         added = profile_parts(batch.join(passages(touched), "review_id", "anti"), cleaner)
         merged = (
             touched.withColumn("is_new", F.lit(False))

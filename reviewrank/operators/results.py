@@ -1,13 +1,13 @@
 """The results table: one row per query, with one column of rating errors per model."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewrank.operators.key_ranges import RangedTable
 from reviewrank.schemas import ERROR_SUFFIX, MODELS, error_column
-from reviewrank.sources.store import KeyedTable
 
 
 def error_columns(results: DataFrame) -> list[str]:
@@ -92,22 +92,26 @@ def merge_errors(
 
 
 class ResultsTable:
-    """Stored results. Until the first write completes they are ``initial``, or else empty."""
+    """Stored results, in ranges of ``row_id`` of which a change rewrites only those it touches.
+
+    Until the first write completes they are ``initial``, or else empty.
+    """
 
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None = None):
-        self.table = KeyedTable(spark, root, ["row_id"])
         if initial is None:
             initial = spark.range(0).selectExpr("id AS row_id", "id AS offering_id").limit(0)
-        self.initial = nan_as_null(initial)
+        self.table = RangedTable(spark, root, ["row_id"], nan_as_null(initial))
 
-    def read(self, models: Sequence[str] = ()) -> DataFrame:
-        """The whole table, with a column for at least the given models."""
-        results = self.table.read() if self.table.store.exists() else self.initial
-        return reduce(ensure_metric_column, models, results)
+    def read(self, models: Sequence[str] = (), around: DataFrame | None = None) -> DataFrame:
+        """The table, with a column for at least the given models.
+
+        With ``around``, only the ranges that could hold those queries are read.
+        """
+        return reduce(ensure_metric_column, models, self.table.read(around))
 
     def merge(self, errors: DataFrame) -> None:
         """Store ``(row_id, offering_id, <model>_mse, ...)`` by the rules of ``merge_errors``."""
-        self.table.upsert(self._rows_to_write(errors, keep_place=True))
+        self.table.update(errors, merge_errors)
 
     def merge_batch(self, errors: DataFrame, batch_id: int | None) -> None:
         """``merge`` for a stream of ``latest_errors``.
@@ -115,26 +119,19 @@ class ResultsTable:
         Only initial rows keep their place, so that the outcome does not depend on which batch
         happened to add a query.
         """
-        placed = merge_errors(self.initial.select("row_id", "offering_id"), errors, "right")
-        self.table.upsert(self._rows_to_write(placed, keep_place=False), batch_id)
+        placed = merge_errors(self.table.initial.select("row_id", "offering_id"), errors, "right")
+        self.table.update(placed, partial(merge_errors, keep_place=False), batch_id)
 
     def append(self, errors: DataFrame) -> None:
         """Store the rows of unknown queries, matching columns by name; known rows stay."""
-        results = self.read()
-        unknown = errors.join(results, "row_id", "anti")
-        unwritten = results.limit(0) if self.table.store.exists() else results
-        self.table.upsert(unwritten.unionByName(unknown, allowMissingColumns=True))
+        unknown = errors.join(self.read(around=errors), "row_id", "anti")
+        self.table.update(unknown, partial(DataFrame.unionByName, allowMissingColumns=True))
 
     def pending(self, queries: DataFrame, model: str) -> DataFrame:
         """The queries for which the model has no error stored."""
-        return queries.join(completed_ids(self.read(), model), "row_id", "anti")
+        return queries.join(completed_ids(self.read(around=queries), model), "row_id", "anti")
 
     def create(self, models: Sequence[str]) -> None:
         """Store the initial results with a column for these models, unless a table is stored."""
         if not self.table.store.exists():
             self.table.replace(self.read(models))
-
-    def _rows_to_write(self, errors: DataFrame, keep_place: bool) -> DataFrame:
-        """The whole merged table for the first write, and only the changed rows for later ones."""
-        how = "right" if self.table.store.exists() else "full"
-        return merge_errors(self.read(), errors, how, keep_place)

@@ -4,7 +4,9 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewrank.functions.dates import start_of
 from reviewrank.functions.text import whitespace_terms, word_terms
 from reviewrank.operators import ranking
 from reviewrank.operators.bm25 import Bm25
@@ -102,7 +104,8 @@ def evaluate_tfidf_resumable(
 def pending_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the work that a resumed evaluation still has to do, per model."""
     inputs = Inputs(spark, data_dir)
-    return unfinished_work(inputs.queries(), inputs.open_results(output_dir).read())
+    queries = inputs.queries()
+    return unfinished_work(queries, inputs.open_results(output_dir).read(around=queries))
 
 
 def upsert_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,6 +116,24 @@ def upsert_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     return results.read()
 
 
+def upsert_recent_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2024-03-25"
+) -> DataFrame:
+    """Merge the errors measured from the UTC day ``since`` on, and return the rows they concern.
+
+    If no results are stored yet, the earlier measurements are merged first. After that, only the
+    key ranges of the recently measured queries are read and written.
+    """
+    inputs = Inputs(spark, data_dir)
+    results, updates = inputs.open_results(output_dir), inputs.table("metric_updates")
+    is_recent = F.col("finished_at") >= start_of(since)
+    if not results.table.store.exists():
+        results.merge(latest_errors(updates.where(~is_recent)))
+    recent = stage(latest_errors(updates.where(is_recent)))
+    results.merge(recent)
+    return with_key_in(results.read(around=recent), recent, "row_id")
+
+
 def append_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "bm25"
 ) -> DataFrame:

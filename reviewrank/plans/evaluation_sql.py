@@ -59,6 +59,17 @@ SELECT row_id, coalesce(offering_id, place) AS offering_id, coalesce(bm25, bm25_
        coalesce(em1, em1_mse) AS em1_mse
 FROM stored FULL JOIN measured USING (row_id)"""
 
+RECENTLY_MEASURED_RESULTS = f"""
+WITH dated AS (
+    SELECT *, finished_at >= TIMESTAMPTZ '2024-03-25 00:00:00+00' AS is_recent
+    FROM metric_updates WHERE model_name IN ('bm25', 'em1') AND NOT isnan(mse)),
+added AS (
+    SELECT row_id, first(offering_id ORDER BY is_recent, finished_at DESC, update_id DESC) AS place
+    FROM dated GROUP BY row_id HAVING bool_or(is_recent))
+SELECT row_id, coalesce(prior.offering_id, place) AS offering_id, merged.bm25_mse, merged.em1_mse
+FROM ({UPSERTED_RESULTS}) merged JOIN added USING (row_id)
+LEFT JOIN prior_results prior USING (row_id)"""
+
 APPENDED_RESULTS = f"""
 WITH {STORED_CTE}
 FROM stored

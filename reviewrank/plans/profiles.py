@@ -1,16 +1,27 @@
 """Build, store and refresh the profile of each place."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewrank.operators.profiles import ProfileTable, assemble_profiles, part_texts, profile_parts
+from reviewrank.functions.dates import start_of
+from reviewrank.operators.profiles import (
+    PIECE_CHARS,
+    ProfileTable,
+    assemble_profiles,
+    part_texts,
+    profile_parts,
+    profile_pieces,
+)
 from reviewrank.operators.retention import RetainedIndex
 from reviewrank.operators.reviews import placed_reviews
 from reviewrank.plans.inputs import Inputs
 from reviewrank.schemas import ASPECTS
+from reviewrank.sources.csv import read_export, write_csv
 from reviewrank.sources.scratch import output_folder, stage
 from reviewrank.sources.store import Store
 
+PIECES_EXPORT = "profile_pieces_csv"
+
 
 def aspect_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each place its seven mean ratings, the yardstick for all recommendations."""
@@ -42,6 +53,28 @@ def place_profile_parts(
     return part_texts(parts).select("offering_id", "part", "n_reviews", "text")
 
 
+def export_profile_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaned: bool = True,
+    piece_chars: int = PIECE_CHARS,
+) -> DataFrame:
+    """Export the profiles as CSV in short numbered pieces, and return what the files hold.
+
+    No place's text becomes one value, so it may have any size. The export is ``profile_pieces_csv``
+    under ``output_dir``. ``recommend_from_profiles_csv`` takes a cleaned one as its ``source``.
+    """
+    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    if cleaned:
+        parts = stored_profile_parts(inputs, output_dir)
+    else:
+        parts = profile_parts(placed_reviews(inputs.table("reviews")))
+    pieces, root = profile_pieces(parts, piece_chars), f"{output_dir}/{PIECES_EXPORT}"
+    write_csv(pieces, root)
+    return read_export(spark, root, pieces.schema)
+
+
 def refresh_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2023-12-01"
 ) -> DataFrame:
@@ -52,7 +85,7 @@ def refresh_profiles(
     """
     inputs = Inputs(spark, data_dir)
     reviews, cleaner = inputs.table("reviews"), inputs.cleaner()
-    in_batch = F.col("posted_at") >= _start_of(since)
+    in_batch = F.col("posted_at") >= start_of(since)
     batch = stage(placed_reviews(reviews.where(in_batch)))
 
     profiles = _profile_table(spark, output_folder(spark, output_dir))
@@ -81,7 +114,7 @@ def expire_old_reviews(
     store = Store(spark, f"{output_folder(spark, output_dir)}/retained_index")
     index, reviews = RetainedIndex(store, inputs.cleaner()), placed_reviews(inputs.reviews())
     index.ensure(reviews)
-    index.withdraw(reviews.where(F.col("posted_at") < _start_of(before)))
+    index.withdraw(reviews.where(F.col("posted_at") < start_of(before)))
     return index.by_place()
 
 
@@ -94,7 +127,3 @@ def stored_profile_parts(inputs: Inputs, output_dir: str) -> DataFrame:
 
 def _profile_table(spark: SparkSession, output_dir: str) -> ProfileTable:
     return ProfileTable(spark, f"{output_dir}/profiles")
-
-
-def _start_of(utc_day: str) -> Column:
-    return F.lit(f"{utc_day}T00:00:00Z").cast("timestamp")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the jobs in ``profiles``. Names ending in ``_CTES`` are parts of WITH clauses."""
 
-from reviewrank.operators.profiles import IDS_PER_PART
+from reviewrank.operators.profiles import IDS_PER_PART, PIECE_CHARS
 from reviewrank.plans.reviews_sql import ASPECT_LIST, KEPT_CTES
 from reviewrank.plans.text_sql import WHITESPACE_TERMS, cleaned
 from reviewrank.schemas import ASPECTS
@@ -38,6 +38,16 @@ SELECT offering_id, review_id >> {IDS_PER_PART.bit_length() - 1} AS part, count(
        string_agg(nullif(clean_text, ''), ' ' ORDER BY review_id) AS text
 FROM clean GROUP BY ALL"""
 
+PROFILE_PIECES = f"""
+WITH RECURSIVE pieces(offering_id, part, piece, text, rest) AS (
+    SELECT offering_id, part, -1, '', text || ' ' FROM ({PROFILE_PARTS})
+    UNION ALL
+    SELECT offering_id, part, piece + 1, rest[:size], rest[size + 1:]
+    FROM (SELECT *, {PIECE_CHARS} + length(split_part(rest[{PIECE_CHARS + 1}:], ' ', 1)) AS size
+          FROM pieces WHERE rest != '' OR piece < 0))
+SELECT offering_id, part, piece, {ASPECT_LIST}, text
+FROM pieces JOIN ({ASPECT_MEANS}) USING (offering_id) WHERE piece >= 0"""
+
 PLACES_AFTER_EXPIRY = f"""
 WITH {PROFILE_CTES},
 dated AS (

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can write to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -39,5 +41,18 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
+    write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, failing if it exists."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     system, location = resolve(spark, path)
-    system.create(location, False).close()
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -8,20 +8,17 @@ once its marker file exists::
     <root>/00000002-added-batch7/<table>/part-*.parquet
     <root>/00000002-added-batch7/_COMPLETE
 
-A ``full`` version replaces all before it and an ``added`` one extends them. A ``merged<tier>`` one
-replaces the run of lower tiers just before it, where ``added`` is tier 0. A store has one writer at
-a time and any number of readers.
+A ``full`` version replaces all before it and an ``added`` one extends them. A store has one writer
+at a time and any number of readers.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import count
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewrank.session import side_by_side
 from reviewrank.sources import files
@@ -30,9 +27,7 @@ from reviewrank.sources import files
 MAX_ADDED_VERSIONS = 16
 
 _MARKER = "_COMPLETE"
-_VERSION_NAME = re.compile(
-    r"(?P<number>\d{8})-(?P<kind>full|added|merged(?P<tier>\d+))(?:-batch(?P<batch>\d+))?"
-)
+_VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added)(?:-batch(?P<batch>\d+))?")
 
 
 @dataclass(frozen=True)
@@ -41,7 +36,6 @@ class Version:
 
     path: str
     is_full: bool
-    tier: int
     batch_id: int | None
 
 
@@ -72,6 +66,10 @@ class Store:
             raise FileNotFoundError(f"No complete version in {self.root}")
         return live[::-1]
 
+    def newest(self) -> str:
+        """The folder of the last complete write."""
+        return self.live_versions()[-1].path
+
     def needs_compaction(self) -> bool:
         """Whether enough versions have been added to make a full rewrite worthwhile."""
         return len(self.live_versions()) > MAX_ADDED_VERSIONS
@@ -92,20 +90,6 @@ class Store:
         """Add rows to all tables at once."""
         self._write(tables, "added", batch_id)
 
-    def accumulate(self, tables: Mapping[str, DataFrame], batch_id: int | None = None) -> None:
-        """``append`` to tables that grow for ever, merging each full tier into the next.
-
-        After n writes, a reader opens on the order of log n versions, and each row has been
-        rewritten as often.
-        """
-        self.append(tables, batch_id)
-        for tier in count():
-            peers = [v for v in self.live_versions() if v.tier == tier and not v.is_full]
-            if len(peers) < MAX_ADDED_VERSIONS:
-                return
-            merged = {table: self._read(peers, table) for table in tables}
-            self._write(merged, f"merged{tier + 1}", batch_id)
-
     @contextmanager
     def new_version(self, kind: str = "full", batch_id: int | None = None) -> Iterator[str]:
         """Give an unused folder to write to, and mark it complete unless the writing fails."""
@@ -134,57 +118,7 @@ class Store:
         return [name for name in names if name]
 
     def _newest_first(self) -> Iterator[Version]:
-        """The complete versions. Those merged into a later one are skipped by their name alone."""
-        least_tier = 0
         for name in reversed(self._names()):
-            path, tier = f"{self.root}/{name[0]}", int(name["tier"] or 0)
-            is_full = name["kind"] == "full"
-            if (is_full or tier >= least_tier) and files.exists(self.spark, f"{path}/{_MARKER}"):
-                least_tier = tier
-                yield Version(path, is_full, tier, int(name["batch"]) if name["batch"] else None)
-
-
-class KeyedTable:
-    """A stored table with one row per non-null key. An update writes only the changed rows."""
-
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
-        self.store = Store(spark, root)
-        self.key = list(key)
-
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        reader = self.store.spark.read
-        base, *updates = (reader.parquet(f"{v.path}/rows") for v in self.store.live_versions())
-        if not updates:
-            return base
-        changed = self._newest_rows(updates)
-        return _stack(base.join(changed, self.key, "anti"), changed)
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self.store.replace({"rows": rows}, batch_id)
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the rows with known keys and add the others."""
-        if not self.store.exists():
-            self.replace(rows, batch_id)
-            return
-        self.store.append({"rows": rows}, batch_id)
-        if self.store.needs_compaction():
-            self.replace(self.read(), batch_id)
-
-    def _newest_rows(self, updates: list[DataFrame]) -> DataFrame:
-        if len(updates) == 1:
-            return updates[0]
-        numbered = (rows.withColumn("_version", F.lit(i)) for i, rows in enumerate(updates))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        return (
-            reduce(_stack, numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_version", "_age")
-        )
-
-
-def _stack(older: DataFrame, newer: DataFrame) -> DataFrame:
-    return older.unionByName(newer, allowMissingColumns=True)
+            if files.exists(self.spark, f"{self.root}/{name[0]}/{_MARKER}"):
+                batch_id = int(name["batch"]) if name["batch"] else None
+                yield Version(f"{self.root}/{name[0]}", name["kind"] == "full", batch_id)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from reviewrank.functions.dates import utc_month
 from reviewrank.functions.ratings import KEPT
+from reviewrank.operators.key_ranges import RangedTable
 from reviewrank.operators.profiles import aspect_means
 from reviewrank.operators.reviews import kept_reviews, placed_reviews, rejected_reviews
 from reviewrank.sources.scratch import output_folder
-from reviewrank.sources.store import KeyedTable, Store
+from reviewrank.sources.store import Store
 from reviewrank.sources.tables import stream_table
 from reviewrank.streaming.runner import maintain_aggregate, run_stream
 
@@ -25,7 +26,7 @@ def stream_review_intake(
 
     def route(batch: DataFrame, batch_id: int | None) -> None:
         tables = {"kept": kept_reviews(batch), "quarantine": rejected_reviews(batch)}
-        store.accumulate(tables, batch_id)
+        store.append(tables, batch_id)
 
     run_stream(reviews, store, route, interval=interval)
     kept = store.read("kept").select("review_id", "offering_id", F.lit(KEPT).alias("verdict"))
@@ -36,7 +37,7 @@ def stream_place_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep every place's seven mean ratings current as reviews arrive."""
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/place_means", ["offering_id"])
+    table = RangedTable(spark, f"{output_folder(spark, output_dir)}/place_means", ["offering_id"])
     means = aspect_means(placed_reviews(stream_table(spark, data_dir, "reviews")))
     return maintain_aggregate(means, table, interval)
 
@@ -46,7 +47,7 @@ def stream_monthly_ratings(
 ) -> DataFrame:
     """Track each place's overall rating by month, to spot all-time means that have gone stale."""
     key = ["offering_id", "month_start"]
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/monthly_ratings", key)
+    table = RangedTable(spark, f"{output_folder(spark, output_dir)}/monthly_ratings", key)
     dated = placed_reviews(stream_table(spark, data_dir, "reviews").where("posted_at IS NOT NULL"))
     months = dated.withColumn("month_start", utc_month(F.col("posted_at"))).groupBy(*key)
     ratings = months.agg(F.count("*").alias("n_reviews"), F.avg("overall").alias("overall"))

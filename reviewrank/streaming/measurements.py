@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.functions.dates import utc_date
+from reviewrank.operators.key_ranges import RangedTable
 from reviewrank.operators.results import latest_errors, nan_as_null
 from reviewrank.plans.inputs import Inputs
 from reviewrank.sources.scratch import output_folder, scratch_scope, stage
-from reviewrank.sources.store import Store
 from reviewrank.sources.tables import stream_table
 from reviewrank.streaming.runner import run_stream
 
@@ -18,7 +18,7 @@ def stream_results_upsert(
     """Merge measured errors into the stored results as they arrive.
 
     The stream's state holds each query's latest measurements, so an older one that comes in a later
-    batch changes nothing. After the first batch, only the rows of measured queries are written.
+    batch changes nothing. A batch rewrites only the key ranges of the queries that it measures.
     """
     results = Inputs(spark, data_dir).open_results(output_dir)
     latest = latest_errors(stream_table(spark, data_dir, "metric_updates"))
@@ -32,25 +32,25 @@ def stream_daily_model_error(
     """Watch each model's mean error and failed measurements by day.
 
     A measurement may be delivered again after any delay. So each batch drops its own copies before
-    its shuffle, then the ids that are stored already, and stores the rest with their daily sums.
+    its shuffle, then the ids that are stored already, and stores the rest with the new daily sums.
+    Ids are kept in ranges, of which a batch reads only its own and rewrites only those it adds to.
     """
-    store = Store(spark, f"{output_folder(spark, output_dir)}/daily_errors")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(column).alias(column) for column in ("n", "n_failed", "total"))
-        return rows.groupBy("model_name", "finished_on").agg(*sums)
+    updates = stream_table(spark, data_dir, "metric_updates")
+    ids = RangedTable(spark, f"{output_folder(spark, output_dir)}/daily_errors", ["update_id"])
 
     def add_new(batch: DataFrame, batch_id: int | None) -> None:
-        new = nan_as_null(batch, "mse").distinct()
-        if store.exists():
-            new = new.join(store.read("ids"), "update_id", "anti")
         with scratch_scope(spark):
-            new = stage(new).withColumn("finished_on", utc_date(F.col("finished_at")))
-            sums = new.selectExpr("*", "int(isnotnull(mse)) n", "1 - n AS n_failed", "mse AS total")
-            store.append({"ids": new.select("update_id"), "days": add_up(sums)}, batch_id)
-        if store.needs_compaction():
-            store.replace({"ids": store.read("ids"), "days": add_up(store.read("days"))}, batch_id)
-
-    run_stream(stream_table(spark, data_dir, "metric_updates"), store, add_new, interval=interval)
-    days = add_up(store.read("days"))
-    return days.withColumn("mean_mse", F.try_divide("total", "n")).drop("total")
+            new, has_earlier = stage(nan_as_null(batch, "mse").distinct()), ids.store.exists()
+            if has_earlier:
+                new = stage(new.join(ids.read(around=new), "update_id", "anti"))
+            counts = "int(isnotnull(mse)) AS n", "1 - n AS n_failed", "mse AS total"
+            days = new.withColumn("finished_on", utc_date(F.col("finished_at")))
+            days = days.selectExpr("model_name", "finished_on", *counts)
+            if has_earlier:
+                days = days.unionByName(ids.store.read("days"))
+            sums = (F.sum(column).alias(column) for column in ("n", "n_failed", "total"))
+            days = days.groupBy("model_name", "finished_on").agg(*sums)
+            ids.update(new.select("update_id"), DataFrame.union, batch_id, days=days)
+
+    run_stream(updates, ids.store, add_new, interval=interval)
+    return ids.store.read("days").withColumn("mean_mse", F.try_divide("total", "n")).drop("total")

@@ -8,7 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from reviewrank.sources.store import KeyedTable, Store
+from reviewrank.operators.key_ranges import RangedTable
+from reviewrank.sources.store import Store
 
 
 def run_stream(
@@ -49,7 +50,7 @@ def run_stream(
 
 
 def maintain_aggregate(
-    aggregate: DataFrame, table: KeyedTable, interval: str | None = None
+    aggregate: DataFrame, table: RangedTable, interval: str | None = None
 ) -> DataFrame:
     """Keep a table equal to a streaming aggregate by writing the groups that each batch changes.
 

@@ -4,17 +4,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewrank.operators.cleaning import Cleaner
-from reviewrank.operators.profiles import IDS_PER_PART, assemble_profiles, profile_parts
+from reviewrank.operators.profiles import (
+    IDS_PER_PART,
+    ProfileTable,
+    assemble_profiles,
+    profile_parts,
+)
+from reviewrank.plans.models import recommend_from_profiles_csv
+from reviewrank.plans.models_sql import RECOMMENDATIONS_OF_BOTH
 from reviewrank.plans.profiles import (
+    build_place_profiles,
     expire_old_reviews,
+    export_profile_pieces,
     materialize_profiles,
     place_profile_parts,
     refresh_profiles,
 )
 from reviewrank.schemas import ASPECTS
+from reviewrank.sources.csv import current_export
 from reviewrank.sources.store import Store
 from tests.corpora import WORKED_TEXTS
-from tests.support import as_rows, assert_same_rows, review, stars, utc, write_tables
+from tests.support import (
+    as_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    review,
+    stars,
+    utc,
+    write_tables,
+)
 
 
 def texts_of(profiles) -> dict[int, str]:
@@ -42,14 +60,36 @@ def test_complete_profiles_are_reused_and_half_written_ones_rebuilt(
     assert texts_of(materialize_profiles(spark, no_rows, str(tmp_path))) == WORKED_TEXTS
 
 
-def test_a_refresh_rewrites_only_touched_parts_and_can_be_repeated(spark, odd_rows, tmp_path):
-    first = as_rows(refresh_profiles(spark, odd_rows, str(tmp_path)))
-    assert_same_rows(refresh_profiles(spark, odd_rows, str(tmp_path)), first)
-
-    versions = Store(spark, f"{tmp_path}/profiles").live_versions()
-    _, merged, repeated = (spark.read.parquet(f"{version.path}/rows") for version in versions)
-    assert_same_rows(merged.select("offering_id"), [(-4,), (7,), (12,)])
-    assert repeated.isEmpty()
+def test_a_refresh_rewrites_only_touched_ranges_and_can_be_repeated(spark, tmp_path, set_limits):
+    set_limits(rangeBytes=12_000)
+    old = [review(n * IDS_PER_PART // 4, n % 5, "pool") for n in range(2000)]
+    new = review(10**9, 3, "spa", posted_at=utc(2024, 1, 1))
+    data_dir = write_tables(tmp_path, reviews=[*old, new])
+    table = ProfileTable(spark, f"{tmp_path}/profiles")
+    first = as_rows(refresh_profiles(spark, data_dir, data_dir))
+    ranges = table.ranges()
+    versions = [folder[:8] for _, folder in sorted(ranges.items())]
+    assert versions == sorted(versions) and versions[1] < versions[-1]
+
+    assert_same_rows(refresh_profiles(spark, data_dir, data_dir), first)
+    assert table.ranges() == ranges
+
+
+@pytest.mark.parametrize("cleaned", [True, False])
+def test_an_oversized_place_is_exported_in_pieces(spark, tmp_path, set_limits, cleaned):
+    texts = ['warm "pool",\nspa ' * 40, "", None, " bar", "pool " * 90]
+    reviews = [review(n * IDS_PER_PART // 2, 7, text) for n, text in enumerate(texts)]
+    reviews += [review(1, 8, "bar", stars(5)), review(2, 9, None)]
+    data_dir = write_tables(tmp_path, reviews=reviews, eval_queries=[(0, 8, "spa")])
+    whole = texts_of((materialize_profiles if cleaned else build_place_profiles)(spark, data_dir))
+    set_limits(profileBytes=100)
+    pieces = sorted(as_rows(export_profile_pieces(spark, data_dir, data_dir, cleaned, 50)))
+    joined = {p: "".join(row[-1] or "" for row in pieces if row[0] == p)[:-1] for p in (7, 8, 9)}
+    assert joined == whole and max(len(row[-1] or "") for row in pieces) < 60
+    if cleaned:
+        source = current_export(spark, f"{data_dir}/profile_pieces_csv")
+        picks = recommend_from_profiles_csv(spark, data_dir, source=source)
+        assert_matches_sql(picks.toArrow(), RECOMMENDATIONS_OF_BOTH, data_dir)
 
 
 def test_an_oversized_place_is_named_and_still_comes_in_parts(spark, tmp_path, set_limits):

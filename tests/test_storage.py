@@ -9,7 +9,6 @@ import pytest
 
 from reviewrank.session import side_by_side
 from reviewrank.sources import files
-from reviewrank.sources import store as store_module
 from reviewrank.sources.scratch import (
     release,
     scratch_scope,
@@ -18,8 +17,8 @@ from reviewrank.sources.scratch import (
     stage_and_measure,
     stage_result,
 )
-from reviewrank.sources.store import KeyedTable, Store
-from tests.support import assert_same_rows, frame
+from reviewrank.sources.store import Store
+from tests.support import assert_same_rows
 
 
 def folder_of(staged) -> Path:
@@ -46,38 +45,17 @@ def test_a_store_without_a_complete_version_does_not_exist(spark, tmp_path):
         store.read("a")
 
 
-def test_upserts_give_the_newest_row_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_ADDED_VERSIONS", 3)
-    table, expected = KeyedTable(spark, str(tmp_path), ["id"]), {}
-    for batch_id in range(5):
-        rows = {0: batch_id, batch_id % 3 + 1: None if batch_id == 3 else batch_id}
-        table.upsert(frame(spark, list(rows.items()), "id bigint, batch bigint"), batch_id)
-        expected |= rows
-        assert_same_rows(table.read(), list(expected.items()))
-        assert len(table.store.live_versions()) <= 3
-    assert table.store.has_batch(4)
-    assert not table.store.has_batch(5)
-
-
-def test_accumulated_versions_are_merged_in_tiers_even_after_a_stop(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_ADDED_VERSIONS", 2)
-    create_marker = files.create_marker
-
-    def stop_in_one_merge(session, path: str) -> None:
-        if "merged2-batch3" in path:
-            raise InterruptedError
-        create_marker(session, path)
-
-    monkeypatch.setattr(files, "create_marker", stop_in_one_merge)
-    store, tiers = Store(spark, str(tmp_path)), []
+def test_added_versions_count_only_once_they_are_complete(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
     store.replace({"a": spark.range(-1, 0)})
-    for batch_id in range(7):
-        with suppress(InterruptedError):
-            store.accumulate({"a": spark.range(batch_id, batch_id + 1)}, batch_id)
+    for batch_id in range(3):
+        with monkeypatch.context() as patch, suppress(AttributeError):
+            patch.delattr(files, "create_marker")
+            store.append({"a": spark.range(50, 60)}, batch_id)
+        assert not store.has_batch(batch_id)
+        store.append({"a": spark.range(batch_id, batch_id + 1)}, batch_id)
         assert_same_rows(store.read("a"), [(n,) for n in range(-1, batch_id + 1)])
-        assert store.has_batch(batch_id) and not store.has_batch(batch_id + 1)
-        tiers.append([version.tier for version in store.live_versions()[1:]])
-    assert tiers == [[0], [1], [1, 0], [1, 1], [1, 1, 0], [2], [2, 0]]
+        assert store.has_batch(batch_id)
 
 
 def test_staging_measures_rows_and_writes_to_the_shared_folder(spark):
