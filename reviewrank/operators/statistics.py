@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from math import e, factorial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,13 @@ from reviewrank.sources.scratch import stage
 
 _QUANTILE_ACCURACY = 10_000
 
+# The rows that are resampled in one matrix product.
+_BLOCK = 16
+
+# The Poisson count of mean 1 that each 16-bit number stands for.
+_POISSON_SHARES = np.cumsum([1 / (e * factorial(count)) for count in range(12)])
+_POISSON_QUANTILES = _POISSON_SHARES.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(float)
+
 
 def _per_model(results: DataFrame, models: Sequence[str], summary: str) -> DataFrame:
     """One row of aggregates per model from a single pass, even if the table is empty.
@@ -124,14 +132,15 @@ def bootstrap_gap(
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, sizes = np.zeros((2, replicates))
-        for batch in batches:
-            for row_id, gap in zip(batch["row_id"].to_pylist(), batch["gap"].to_pylist()):
-                times = np.random.default_rng([seed, row_id % 2**64]).poisson(size=replicates)
-                totals[times > 0] += times[times > 0] * gap
-                sizes += times
+        for block in (b[at : at + _BLOCK] for b in batches for at in range(0, len(b), _BLOCK)):
+            times = _poisson_draws(block["key"].to_numpy(), replicates)
+            is_finite = np.isfinite(gaps := block["gap"].to_numpy())
+            totals += np.where(is_finite, gaps, 0) @ times
+            totals += np.where(times[~is_finite] > 0, gaps[~is_finite, None], 0).sum(axis=0)
+            sizes += times.sum(axis=0)
         yield pa.record_batch({"replicate": np.arange(replicates), "total": totals, "n": sizes})
 
-    pairs = _pairs(results, models).select("row_id", "gap")
+    pairs = _pairs(results, models).select(F.xxhash64(F.lit(seed), "row_id").alias("key"), "gap")
     means = (
         pairs.mapInArrow(resample, "replicate bigint, total double, n double")
         .groupBy("replicate")
@@ -145,6 +154,15 @@ def bootstrap_gap(
     )
 
 
+def _poisson_draws(keys: np.ndarray, n: int) -> np.ndarray:
+    """``n`` counts of mean 1 for each key: four from every output of its own SplitMix64 stream."""
+    steps = np.arange(1, n // 4 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = keys.view(np.uint64)[:, None] + steps
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return _POISSON_QUANTILES.take((bits ^ (bits >> 31)).view(np.uint16)[:, :n])
+
+
 def worst_queries(results: DataFrame, k: int = 10, models: Sequence[str] = MODELS) -> DataFrame:
     """Each model's ``k`` worst queries, with every model's mean once those so far are removed.
 
