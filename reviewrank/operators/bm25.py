@@ -5,7 +5,7 @@ the statistics of that place's own terms, so one index is corrected for it inste
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +16,11 @@ from reviewrank.functions.text import whitespace_terms
 from reviewrank.operators.index import IS_BLANK, TermIndex, of_query_places, shared_terms
 from reviewrank.operators.joins import lookup
 from reviewrank.operators.ranking import PAIR, grade, top_match
+from reviewrank.operators.stored_index import StoredIndex
 from reviewrank.operators.tiles import TileSearch
 from reviewrank.session import setting
 from reviewrank.sources.scratch import stage, stage_and_measure
+from reviewrank.sources.store import Store
 
 _WEIGHTS = ("row_id", "offering_id", "term", "weight", "avgdl")
 
@@ -36,6 +38,10 @@ class Bm25:
     b: float = 0.75
     epsilon: float = 0.25
 
+    def write_index(self, store: Store) -> None:
+        """Store the index with all that lets a search read only the postings of its own terms."""
+        StoredIndex.write(self.index, store, leave_one_out=self.leave_one_out_stats())
+
     def leave_one_out_stats(self) -> DataFrame:
         """Each place's ``dl``, and ``n_others``, ``avgdl``, ``n_terms`` and ``mean_raw_idf`` of
         the corpus without it."""
@@ -47,42 +53,23 @@ class Bm25:
         Besides ``df``, ``raw_idf`` and ``idf``, it has the query's ``avgdl`` and the term's
         ``weight``, which is its ``query_tf`` times its ``idf``.
         """
-        index = self.index
-        stats = self._stats_without(
-            of_query_places(index.places, queries), of_query_places(index.postings, queries)
-        )
-        can_match = f"df > 0 OR {IS_BLANK}"
-        in_corpus = index.query_terms(queries, whitespace_terms).where(can_match)
-        terms = index.leave_own_place_out(in_corpus, queries).where(can_match)
-        return index.by_place(terms, stats).selectExpr(
-            "row_id",
-            "offering_id",
-            "term",
-            "query_tf",
-            "df",
-            f"{okapi_idf('df', index.n_places - 1)} AS raw_idf",
-            f"if(raw_idf < 0, {self.epsilon}D * mean_raw_idf, raw_idf) AS idf",
-            "query_tf * idf AS weight",
-            # If all other places are empty only the blank term matches, and any length will do.
-            "if(avgdl > 0, avgdl, 1) AS avgdl",
-        )
+        return self._narrowed_to(queries)._query_weights(queries)
 
     def scores(self, queries: DataFrame) -> DataFrame:
         """``n_shared`` and ``score`` of every query and other place that share a term."""
-        weights = stage(self.query_weights(queries).select(*_WEIGHTS))
-        return self._scores(weights)
+        model = self._narrowed_to(queries)
+        return model._scores(stage(model._query_weights(queries).select(*_WEIGHTS)))
 
     def scores_with_zeros(self, queries: DataFrame, k: int) -> DataFrame:
         """``scores``, and a score of 0 for enough other places to fill a top ``k``."""
-        batch = self._prepare(queries, k)
-        return self._scores(batch.weights, batch.blanks).drop("n_shared")
+        return self._prepare(queries, k).scores().drop("n_shared")
 
     def top_matches(self, queries: DataFrame, k: int = 1) -> DataFrame:
         """``(row_id, offering_id, match_id, score, match_rank)`` of each query's ``k`` best."""
         batch = self._prepare(queries, k)
         if batch.n_entries > setting(queries.sparkSession, "joinQueryTerms"):
-            return top_match(self._in_tiles(batch).contenders(k), k)
-        return top_match(self._scores(batch.weights, batch.blanks).drop("n_shared"), k)
+            return top_match(batch.model._in_tiles(batch).contenders(k), k)
+        return top_match(batch.scores().drop("n_shared"), k)
 
     def recommend(self, queries: DataFrame, k: int = 1) -> DataFrame:
         """``top_matches``, graded by the ratings of the two places."""
@@ -90,12 +77,13 @@ class Bm25:
 
     def tile_search(self, queries: DataFrame, k: int = 1) -> TileSearch:
         """The search for each query's ``k`` best, for callers who choose how to run it."""
-        return self._in_tiles(self._prepare(queries, k))
+        batch = self._prepare(queries, k)
+        return batch.model._in_tiles(batch)
 
     def explain(self, queries: DataFrame) -> DataFrame:
         """Each term's ``contribution`` to the score of its query's best match, ``match_id``."""
-        index, batch = self.index, self._prepare(queries, 1, "query_tf", "idf")
-        best = top_match(self._scores(batch.weights, batch.blanks)).select("row_id", "match_id")
+        batch = self._prepare(queries, 1, "query_tf", "idf")
+        index, best = batch.model.index, top_match(batch.scores()).select("row_id", "match_id")
         picks = lookup(best, batch.weights.drop("offering_id"), "row_id", bound=batch.weights)
         picks = picks.withColumn("offering_id", F.col("match_id"))
         shared = lookup(index.postings, picks, ["offering_id", "term"], bound=batch.weights)
@@ -111,15 +99,42 @@ class Bm25:
 
         batch = self._prepare(queries, 1)
         scores = (
-            self._shared_terms(batch.weights, batch.blanks)
+            batch.model._shared_terms(batch.weights, batch.blanks)
             .groupBy(*PAIR)
             .agg(F.array(*(outcome(k1, b) for k1, b in grid)).alias("outcomes"))
             .select(*PAIR, F.inline("outcomes"))
         )
         return top_match(scores, per=("row_id", "k1", "b"))
 
+    def _narrowed_to(self, queries: DataFrame) -> "Bm25":
+        return replace(self, index=self.index.narrowed_to(queries, whitespace_terms))
+
+    def _query_weights(self, queries: DataFrame) -> DataFrame:
+        def stats_of_query_places(whole: TermIndex) -> DataFrame:
+            own = (of_query_places(table, queries) for table in (whole.places, whole.postings))
+            return Bm25(whole)._stats_without(*own)
+
+        index = self.index
+        stats = index.summary("leave_one_out", stats_of_query_places)
+        can_match = f"df > 0 OR {IS_BLANK}"
+        in_corpus = index.query_terms(queries, whitespace_terms).where(can_match)
+        terms = index.leave_own_place_out(in_corpus, queries).where(can_match)
+        return index.by_place(terms, stats).selectExpr(
+            "row_id",
+            "offering_id",
+            "term",
+            "query_tf",
+            "df",
+            f"{okapi_idf('df', index.n_places - 1)} AS raw_idf",
+            f"if(raw_idf < 0, {self.epsilon}D * mean_raw_idf, raw_idf) AS idf",
+            "query_tf * idf AS weight",
+            # If all other places are empty only the blank term matches, and any length will do.
+            "if(avgdl > 0, avgdl, 1) AS avgdl",
+        )
+
     def _prepare(self, queries: DataFrame, k: int, *details: str) -> "_Batch":
-        weights = self.query_weights(queries).select(*_WEIGHTS, *details)
+        model = self._narrowed_to(queries)
+        weights = model._query_weights(queries).select(*_WEIGHTS, *details)
         weights, seen = stage_and_measure(weights, "count(*) AS n", "min(weight) AS least")
         blanks = self.index.blank_postings(k)
         if (seen.least or 0) < 0:
@@ -128,7 +143,7 @@ class Bm25:
             is_signed = f"{IS_BLANK} AND min(weight) OVER (PARTITION BY row_id) < 0"
             weights = stage(weights.withColumn("term", F.expr(f"if({is_signed}, ' ', term)")))
             blanks = blanks.union(self.index.places.selectExpr("offering_id", "' '", "1L"))
-        return _Batch(weights, seen.n, blanks)
+        return _Batch(model, weights, seen.n, blanks)
 
     def _shared_terms(self, weights: DataFrame, blanks: DataFrame | None = None) -> DataFrame:
         index = self.index
@@ -175,12 +190,16 @@ class Bm25:
 
 @dataclass(frozen=True)
 class _Batch:
-    """Staged query weights, their number, and the blank postings that they need."""
+    """Staged query weights, their number, and the model and blank postings that they need."""
 
+    model: Bm25
     weights: DataFrame
     n_entries: int
     blanks: DataFrame
 
+    def scores(self) -> DataFrame:
+        return self.model._scores(self.weights, self.blanks)
+
 
 def _contribution(k1: float, b: float) -> Column:
     return F.col("weight") * saturated_tf(F.col("tf"), F.col("dl"), F.col("avgdl"), k1, b)

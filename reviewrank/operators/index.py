@@ -1,5 +1,6 @@
 """The inverted index that both recommenders search."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -11,7 +12,6 @@ from reviewrank.operators.joins import is_small, lookup, lookup_skewed, stored_b
 from reviewrank.operators.ranking import exclude_own_place
 from reviewrank.session import at_once, parallelism, shuffle_partitions
 from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure
-from reviewrank.sources.store import Store
 
 # No text has the empty string as a term. Every query gets this blank term with weight 0, and so do
 # the places that could win with a score of 0, which brings them into the join on terms.
@@ -87,12 +87,6 @@ class TermIndex:
         )
         return cls._complete(staged_postings, staged_places, n_places)
 
-    @classmethod
-    def load(cls, store: Store) -> "TermIndex":
-        """The index that ``save`` stored last."""
-        *tables, totals = store.read_together("postings", "terms", "places", "lengths", "totals")
-        return cls(*tables, totals.first())
-
     @classmethod
     def _complete(cls, postings: DataFrame, places: DataFrame, n_places: int) -> "TermIndex":
         uses = places.selectExpr("offering_id", "0L AS tf").union(postings.drop("term"))
@@ -108,20 +102,35 @@ class TermIndex:
         """The number of places, including those without text."""
         return self.totals.n_places
 
-    def save(self, store: Store, **more: DataFrame) -> None:
-        """Store the index with any further tables; searches see the earlier one until then."""
-        totals = self.terms.selectExpr(*_totals(self.n_places))
-        store.replace({**vars(self), "totals": totals, **more})
+    def totals_table(self) -> DataFrame:
+        """``totals`` as a table of one row."""
+        return self.terms.selectExpr(*_totals(self.n_places))
+
+    def narrowed_to(self, queries: DataFrame, split: Splitter) -> "TermIndex":
+        """An index with the same totals and at least the postings of these queries' terms."""
+        return self
+
+    def summary(self, name: str, build: Callable[["TermIndex"], DataFrame]) -> DataFrame:
+        """A model's table with a row per place. A stored index may hold it under this name."""
+        return build(self)
+
+    def postings_around(self, rows: DataFrame) -> DataFrame:
+        """At least the postings of the places in a staged table's ``offering_id``."""
+        return self.postings
+
+    def terms_of_places(self, rows: DataFrame) -> DataFrame:
+        """Exactly the postings of those places, with ``df``."""
+        return self.with_df(of_query_places(self.postings, rows))
 
     def with_postings(self, postings: DataFrame) -> "TermIndex":
         """An index of the same places under other term counts."""
-        return self._complete(stage(postings), self.places, self.n_places)
+        return TermIndex._complete(stage(postings), self.places, self.n_places)
 
     def without(self, withdrawn: DataFrame, places: DataFrame) -> "TermIndex":
         """The index of the remaining ``places`` once some term counts are taken out."""
         losses = withdrawn.selectExpr("offering_id", "term", "-tf AS tf")
         remaining = add_up_postings(self.postings.unionByName(losses)).where("tf > 0")
-        return self.build(remaining, places)
+        return TermIndex.build(remaining, places)
 
     def split_by(self, split: Splitter) -> "TermIndex":
         """The index of the same text under a finer term rule."""

@@ -70,20 +70,28 @@ def lookup(
 
 
 def lookup_skewed(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, bound: DataFrame
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    bound: DataFrame,
+    unique: bool = False,
 ) -> DataFrame:
     """A ``lookup`` whose hot keys no table foretells, or whose table has many rows per key.
 
     If the table is too large to broadcast, the rows are staged, and each key is salted by the
-    number of joined rows that it will make.
+    number of joined rows that it will make. A table with ``unique`` keys need not be counted.
     """
     if is_small(bound):
         return lookup(rows, table, on, how, bound=bound)
     rows, keys = stage(rows), list(on)
-    partners = table.groupBy(*keys).agg(F.expr("count(*) AS n_partners"))
-    counts = rows.groupBy(*keys).count().join(partners, keys, "left")
-    load = F.expr("count * coalesce(n_partners, 1)")
-    return salted_join(rows, table, keys, how, counts.withColumn("count", load))
+    counts = rows.groupBy(*keys).count()
+    if not unique:
+        partners = table.groupBy(*keys).agg(F.expr("count(*) AS n_partners"))
+        load = F.expr("count * coalesce(n_partners, 1)")
+        counts = counts.join(partners, keys, "left").withColumn("count", load)
+    return salted_join(rows, table, keys, how, counts)
 
 
 def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

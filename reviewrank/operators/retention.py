@@ -10,6 +10,7 @@ from reviewrank.operators.cleaning import Cleaner
 from reviewrank.operators.index import TermIndex, count_terms
 from reviewrank.operators.joins import lookup
 from reviewrank.operators.profiles import aspect_means
+from reviewrank.operators.stored_index import StoredIndex
 from reviewrank.schemas import ASPECTS
 from reviewrank.sources.scratch import stage_and_count
 from reviewrank.sources.store import Store
@@ -17,7 +18,7 @@ from reviewrank.sources.store import Store
 
 @dataclass(frozen=True)
 class RetainedIndex:
-    """The tables of a ``TermIndex``, and a ``ledger`` with each review's stars and state.
+    """The tables of a ``StoredIndex``, and a ``ledger`` with each review's stars and state.
 
     The ledger makes a withdrawal count once. It also yields the remaining means exactly, which
     subtracting from sums would not if a withdrawn rating is huge.
@@ -31,7 +32,7 @@ class RetainedIndex:
         if not self.store.exists():
             ledger = reviews.selectExpr("review_id", "offering_id", *ASPECTS, "false AS withdrawn")
             index = TermIndex.build(self._postings(reviews), aspect_means(reviews))
-            index.save(self.store, ledger=ledger)
+            StoredIndex.write(index, self.store, ledger=ledger)
 
     def withdraw(self, reviews: DataFrame) -> None:
         """Take out those of these reviews that are still indexed. Only their text is cleaned."""
@@ -44,12 +45,12 @@ class RetainedIndex:
         marked = lookup(ledger, marks, "review_id", "left", bound=leaving)
         ledger = marked.withColumn("withdrawn", F.coalesce("leaves", "withdrawn")).drop("leaves")
         places = aspect_means(ledger.where("NOT withdrawn"))
-        index = TermIndex.load(self.store).without(self._postings(leaving), places)
-        index.save(self.store, ledger=ledger)
+        index = StoredIndex.open(self.store).without(self._postings(leaving), places)
+        StoredIndex.write(index, self.store, ledger=ledger)
 
     def by_place(self) -> DataFrame:
         """For every place ever indexed: its withdrawn reviews, and what is stored about it now."""
-        index = TermIndex.load(self.store)
+        index = StoredIndex.open(self.store)
         expired = F.expr("count_if(withdrawn) AS n_expired")
         sizes = (F.expr("count(*) AS n_terms"), F.expr("count_if(df = 1) AS n_own_terms"))
         vocabularies = index.with_df(index.postings).groupBy("offering_id").agg(*sizes)

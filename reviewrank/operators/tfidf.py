@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import SCORE_TOLERANCE, smooth_idf
 from reviewrank.functions.text import word_terms
-from reviewrank.operators.index import IS_BLANK, TermIndex, of_query_places, shared_terms
+from reviewrank.operators.index import IS_BLANK, TermIndex, shared_terms
 from reviewrank.operators.joins import is_small, lookup, lookup_skewed, spread, with_key_in
 from reviewrank.operators.ranking import PAIR, grade, top_match
+from reviewrank.operators.stored_index import StoredIndex
 from reviewrank.operators.tiles import TileSearch
 from reviewrank.sources.scratch import stage, stage_and_count
+from reviewrank.sources.store import Store
 
 _PLACES = ["offering_id", "candidate_id"]
 _SUMS = ("sum(dot_factor * tf) AS dot", "sum(shift_factor * tf * tf) AS shift")
@@ -44,6 +46,10 @@ class TfIdf:
 
     index: TermIndex
 
+    def write_index(self, store: Store) -> None:
+        """Store the index so that ``top_matches`` reads only its terms and its few contenders."""
+        StoredIndex.write(self.index, store, by_place=True, squared_lengths=self._squared_lengths())
+
     def query_weights(self, queries: DataFrame) -> DataFrame:
         """``(row_id, offering_id, term, query_tf, df, weight)``: each query as a unit vector.
 
@@ -68,7 +74,8 @@ class TfIdf:
         if is_small(self.index.postings) and is_small(queries):
             # Ruling candidates out takes two more passes, which a small index does not repay.
             return top_match(self.scores_with_zeros(queries, k), k)
-        pairs = stage(self._sums(self._query_factors(queries), self.index.blank_postings(k)))
+        narrow = TfIdf(self.index.narrowed_to(queries, word_terms))
+        pairs = stage(narrow._sums(narrow._query_factors(queries), self.index.blank_postings(k)))
         return top_match(self._scores_of_contenders(pairs, queries, k), k)
 
     def bulk_top_matches(self, queries: DataFrame, k: int = 1) -> DataFrame:
@@ -118,7 +125,8 @@ class TfIdf:
         with_floor = lookup(pairs, _floors(pairs, k), "row_id", bound=queries)
         contenders = stage(with_floor.where(f"{_cosine('0')} >= floor"))
 
-        postings = spread(self.index.postings).withColumnRenamed("offering_id", "candidate_id")
+        postings = self.index.postings_around(contenders.selectExpr("candidate_id AS offering_id"))
+        postings = spread(postings).withColumnRenamed("offering_id", "candidate_id")
         rivals = contenders.select(*_PLACES).distinct()
         theirs = lookup_skewed(postings, rivals, ["candidate_id"], bound=contenders)
         ours = self._own_factors(queries)
@@ -142,7 +150,7 @@ class TfIdf:
 
     def _own_factors(self, queries: DataFrame) -> DataFrame:
         """What each term of a query's own place adds to ``own`` per ``tf`` squared."""
-        held = self.index.with_df(of_query_places(self.index.postings, queries)).where("df > 1")
+        held = self.index.terms_of_places(queries).where("df > 1")
         return held.selectExpr("offering_id", "term", f"{self._rise_on_loss()} AS shift_factor")
 
     def _sums(self, factors: DataFrame, blanks: DataFrame | None) -> DataFrame:
@@ -173,7 +181,9 @@ class TfIdf:
 
     def _squared_lengths(self) -> DataFrame:
         """``(offering_id, base, max_own, min_shift)`` for every place."""
-        index = self.index
+        return self.index.summary("squared_lengths", self._add_up_squares)
+
+    def _add_up_squares(self, index: TermIndex) -> DataFrame:
         squares = index.with_df(index.postings).selectExpr(
             "offering_id",
             f"{self._idf_squared('df')} * tf * tf AS base",

@@ -7,8 +7,8 @@ in common. A task multiplies a tile out in NumPy and returns only each query's `
 so pairs of queries and places never become rows, and no term or place can overload a task: even
 the largest place brings only the terms that the block asks for.
 
-Among many shards, a query first visits its most promising ones. If the bounds of ``routing`` then
-rule out most others, it goes only to those that remain. The result is the same either way.
+Among many shards, queries that their ``essential_terms`` settle are kept out of the tiles, if a
+sample shows that enough of them are. The result is the same either way.
 """
 
 from collections.abc import Callable
@@ -16,14 +16,15 @@ from dataclasses import dataclass, replace
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.operators import routing
-from reviewrank.operators.joins import bucket, lookup, lookup_skewed
+from reviewrank.operators.essential_terms import EssentialTerms
+from reviewrank.operators.joins import bucket, lookup, lookup_skewed, partition_by
+from reviewrank.operators.ranking import PAIR
 from reviewrank.operators.tile_kernel import best_of_tile
 from reviewrank.session import parallelism, setting
-from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure, stage_result
+from reviewrank.sources.scratch import stage, stage_and_count
 
 # A term's runs are joined in groups of at most this many blocks by this many shards.
 _LANE_WIDTH = 16
@@ -31,8 +32,8 @@ _LANE_WIDTH = 16
 # Blocks are not made smaller than this just to occupy idle cores.
 _MIN_BLOCK_ENTRIES = 50_000
 
-# A route has at most this many shards beyond one per wanted match.
-_EXTRA_VISITS = 64
+# The queries on which pruning is tried out.
+_TRIAL_QUERIES = 1000
 
 _FOUND = "row_id bigint, offering_id bigint, candidate_id bigint, score double"
 
@@ -76,70 +77,50 @@ class TileSearch:
 
     def contenders(self, k: int) -> DataFrame:
         """``(row_id, offering_id, candidate_id, score)``, including every query's ``k`` best."""
-        place_runs = self._place_runs()
-        n_visits = self.n_shards // setting(self.weights.sparkSession, "shardsPerVisit")
-        if n_visits <= k + 1:
-            return self._in_all_shards(place_runs, k)
-        return self._pruned(stage(place_runs), k, min(n_visits, k + _EXTRA_VISITS))
-
-    def _pruned(self, place_runs: DataFrame, k: int, n_listed: int) -> DataFrame:
-        """Search along routes of fewer than ``n_listed`` shards, and everywhere without one."""
-        spark = self.weights.sparkSession
-        listed = stage_result(spark, lambda: self._promising_shards(place_runs, n_listed))
-        # One shard more than matches, as the query's own place may be what made one promising.
-        is_first = F.col("rank") <= k + 1
-        first = stage_result(spark, lambda: self._along(listed.where(is_first), place_runs, k))
-        routes = stage(routing.narrow_routes(listed, first, k, n_listed))
-        routed = routes.where("rank = 1").select("row_id")
-        others = lookup_skewed(self.weights, routed, ["row_id"], "anti", bound=routes)
-        others, n_entries = stage_and_count(others)
-        return (
-            first.join(routed, "row_id", "semi")
-            .union(self._along(routes.where(~is_first), place_runs, k))
-            .union(replace(self, weights=others, n_entries=n_entries)._in_all_shards(place_runs, k))
-        )
-
-    def _promising_shards(self, place_runs: DataFrame, n_listed: int) -> DataFrame:
-        """Rank the shards by their bounds, in a much smaller search whose places they are."""
-        peaks, n_peaks = stage_and_count(
-            routing.peak_postings(place_runs, self.weights, self.impact)
-        )
-        sizes = self.n_entries, n_peaks, self.n_shards
-        weights = routing.bounding_weights(self.weights)
-        search = TileSearch(weights, peaks, *sizes, zeros_compete=False)
-        bounds = search._in_all_shards(search._place_runs(), n_listed)
-        return routing.rank_shards(bounds, n_listed)
-
-    def _place_runs(self) -> DataFrame:
-        shard = bucket("candidate_id", self.n_shards)
-        return _runs(self.postings.withColumn("shard", shard), "shard")
-
-    def _in_all_shards(self, place_runs: DataFrame, k: int) -> DataFrame:
+        cost_in_shards = setting(self.weights.sparkSession, "pruningShards")
+        if self.n_shards <= cost_in_shards:
+            return self.in_all_shards(k)
+        essential = EssentialTerms(self, k)
+        share = essential.settle(self.sample(_TRIAL_QUERIES)).count() / (k * _TRIAL_QUERIES)
+        if share * self.n_shards <= cost_in_shards:
+            return self.in_all_shards(k)
+        settled = stage(essential.settle(self))
+        others = lookup(self.weights, settled.select("row_id"), "row_id", "anti", bound=settled)
+        return settled.union(self._with_weights(others).in_all_shards(k))
+
+    def in_all_shards(self, k: int) -> DataFrame:
+        """``contenders`` from every shard, for every query."""
         n_blocks, n_shards = self.n_blocks, self.n_shards
         blocks = self.weights.withColumn("block", bucket("row_id", n_blocks))
+        shards = self.postings.withColumn("shard", bucket("candidate_id", n_shards))
         asking = _in_lanes(_runs(blocks, "block"), "block", "shard", n_shards)
-        held = _in_lanes(place_runs, "shard", "block", n_blocks)
+        held = _in_lanes(_runs(shards, "shard"), "shard", "block", n_blocks)
         tiles = asking.join(held.hint("merge"), ["term", "block_lane", "shard_lane"])
         return self._multiply(tiles, n_blocks * n_shards, f"block * {n_shards} + shard", k)
 
-    def _along(self, visits: DataFrame, place_runs: DataFrame, k: int) -> DataFrame:
-        """Search only the staged ``(row_id, shard)``. Each shard's visitors form its blocks."""
-        pairs = visits.select("row_id", "shard")
-        entries = stage(lookup_skewed(self.weights, pairs, ["row_id"], bound=visits))
-        n_blocks = F.expr(f"ceil(count / {setting(visits.sparkSession, 'tileQueryTerms')})")
-        loads, total = stage_and_measure(
-            entries.groupBy("shard").count().withColumn("n_blocks", n_blocks),
-            "coalesce(sum(n_blocks), 1) AS n_tiles",
-        )
-        entries, place_runs = (
-            lookup(side, loads.drop("count"), "shard", bound=loads, load="count")
-            for side in (entries, place_runs)
-        )
-        blocks = entries.withColumn("block", bucket("row_id", F.col("n_blocks"))).drop("n_blocks")
-        asking = _runs(blocks, "shard", "block").selectExpr("*", _own_lane("block"))
-        held = place_runs.selectExpr("* EXCEPT (n_blocks)", _every_lane("block", "n_blocks"))
-        tiles = asking.join(held.hint("merge"), ["term", "shard", "block_lane"])
-        return self._multiply(tiles, total.n_tiles, "block + shard", k)
+    def score_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The exact scores of a few ``(row_id, candidate_id)`` per query that share a term."""
+        chosen = pairs.groupBy("row_id").agg(F.collect_list("candidate_id").alias("candidate_id"))
+        asked = partition_by(self.weights, "row_id").join(chosen, "row_id")
+        asked = asked.withColumn("candidate_id", F.explode("candidate_id"))
+        keys = ["candidate_id", "term"]
+        shared = lookup_skewed(asked, self.postings, keys, bound=self.postings, unique=True)
+        score = F.sum(F.col("weight") * self.impact_in(shared))
+        return shared.groupBy(*PAIR).agg(score.alias("score"))
+
+    def impact_in(self, rows: DataFrame, avgdl: float = 1.0) -> Column:
+        """The impact of each row's ``value``, under the rows' own ``avgdl`` if they have one."""
+        dl = F.greatest("dl", F.lit(1)) if "dl" in rows.columns else F.lit(1)
+        return self.impact(F.col("value"), dl, F.col("avgdl") if "avgdl" in rows.columns else avgdl)
+
+    def sample(self, n_queries: int) -> "TileSearch":
+        """The same search for a repeatable sample of its queries."""
+        drawn = self.weights.select("row_id").distinct().orderBy(F.hash("row_id"), "row_id")
+        return self._with_weights(self.weights.join(F.broadcast(drawn.limit(n_queries)), "row_id"))
+
+    def _with_weights(self, weights: DataFrame) -> "TileSearch":
+        weights, n_entries = stage_and_count(weights)
+        return replace(self, weights=weights, n_entries=n_entries)
 
     def _multiply(self, tiles: DataFrame, n_tiles: int, turn: str, k: int) -> DataFrame:
         impact, zeros_compete = self.impact, self.zeros_compete
@@ -167,12 +148,6 @@ def _runs(entries: DataFrame, *keys: str) -> DataFrame:
 
 def _in_lanes(runs: DataFrame, own: str, other: str, n_other: int) -> DataFrame:
     """Salt the join on terms: a run keeps its own lane and is copied to each of the other side."""
-    return runs.selectExpr("*", _own_lane(own), _every_lane(other, n_other))
-
-
-def _own_lane(side: str) -> str:
-    return f"int({side} div {_LANE_WIDTH}) AS {side}_lane"
-
-
-def _every_lane(side: str, n_parts: int | str) -> str:
-    return f"explode(sequence(0, int(({n_parts} - 1) div {_LANE_WIDTH}))) AS {side}_lane"
+    own_lane = f"int({own} div {_LANE_WIDTH}) AS {own}_lane"
+    every_lane = f"explode(sequence(0, {(n_other - 1) // _LANE_WIDTH})) AS {other}_lane"
+    return runs.selectExpr("*", own_lane, every_lane)

@@ -1,5 +1,6 @@
 """The BM25 index, its statistics, and the recommendations made from it."""
 
+from dataclasses import replace
 from functools import reduce
 from itertools import product
 
@@ -13,8 +14,9 @@ from reviewrank.operators.index import IS_BLANK, TermIndex, count_terms, resplit
 from reviewrank.operators.joins import lookup
 from reviewrank.operators.ranking import ANSWER, RANKED_ANSWER, REVIEW_ANSWER, grade
 from reviewrank.operators.reviews import as_queries
-from reviewrank.operators.selective import Tolerance, approximate_top_matches
+from reviewrank.operators.selective import CandidateIndex, Tolerance
 from reviewrank.operators.statistics import summarize_groups
+from reviewrank.operators.tiles import TileSearch
 from reviewrank.plans.inputs import Inputs
 from reviewrank.session import side_by_side
 from reviewrank.sources.scratch import output_folder, stage
@@ -22,6 +24,10 @@ from reviewrank.sources.scratch import output_folder, stage
 K1_GRID = (0.9, 1.5, 2.1)
 B_GRID = (0.4, 0.75, 1.0)
 
+NEAR_BEST = Tolerance(share=0.9, relative=0.1)
+
+_CANDIDATES = "bm25_candidates"
+
 
 def build_bm25_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -72,6 +78,18 @@ def top_places_bm25(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return Bm25(inputs.bm25_index()).recommend(inputs.queries(), k).selectExpr(*RANKED_ANSWER)
 
 
+def search_bm25_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """Answer like ``top_places_bm25`` from the index under ``output_dir``, stored if need be.
+
+    Only the folders that hold the queries' terms are read.
+    """
+    inputs = Inputs(spark, data_dir)
+    model = Bm25(inputs.store_bm25_index(output_folder(spark, output_dir)))
+    return model.recommend(inputs.queries(), k).selectExpr(*RANKED_ANSWER)
+
+
 def explain_bm25_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show why BM25 picked each place: the part of the score that each query term brought."""
     inputs = Inputs(spark, data_dir)
@@ -88,16 +106,36 @@ def evaluate_all_reviews_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.selectExpr(*REVIEW_ANSWER)
 
 
+def build_candidate_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store where ``approx_recommend_bm25`` looks: the hubs and each term's strongest holders.
+
+    If ``output_dir`` is the data folder, that job uses them, with the effort measured here, until
+    the tables change. Returns each term's listed places, ranked by their ``impact``.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = inputs.derived_store(output_folder(spark, output_dir), _CANDIDATES)
+    if not store.exists():
+        search = _search_for_all_reviews(inputs, inputs.bm25_index())
+        CandidateIndex.build(search, 1, NEAR_BEST).write(store)
+    holders = store.read("impact_lists").where("trim(term) != ''")
+    return holders.select("term", F.posexplode("holders")).selectExpr(
+        "term", "pos + 1 AS impact_rank", "col.candidate_id AS offering_id", "col.impact"
+    )
+
+
 def approx_recommend_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every kept review a near-best BM25 match without scoring all places for each.
 
-    At least nine matches in ten score within 10% of the best possible. Scores are exact.
+    At least nine matches in ten score within 10% of the best possible. Scores are exact. Without a
+    stored candidate index, one is built for this run.
     """
     inputs = Inputs(spark, data_dir)
-    index = inputs.bm25_index()
-    search = Bm25(index).tile_search(as_queries(inputs.placed_texts()))
-    matches = approximate_top_matches(search, 1, Tolerance(share=0.9, relative=0.1))
-    return grade(matches, index.places).selectExpr(*REVIEW_ANSWER)
+    index, store = inputs.bm25_index(), inputs.stored_with_tables(_CANDIDATES)
+    search = _search_for_all_reviews(inputs, index)
+    candidates = CandidateIndex.open(store) if store else CandidateIndex.build(search, 1, NEAR_BEST)
+    return grade(candidates.top_matches(search), index.places).selectExpr(*REVIEW_ANSWER)
 
 
 def bm25_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,3 +217,8 @@ def query_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"count_if(NOT is_raw AND {can_match}) AS n_clean_matched"),
         )
     )
+
+
+def _search_for_all_reviews(inputs: Inputs, index: TermIndex) -> TileSearch:
+    search = Bm25(index).tile_search(as_queries(inputs.placed_texts()))
+    return replace(search, postings=stage(search.postings))

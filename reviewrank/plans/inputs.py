@@ -4,21 +4,27 @@ from dataclasses import dataclass
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewrank.functions.text import Splitter, whitespace_terms, word_terms
-from reviewrank.operators.cleaning import Cleaner
+from reviewrank.functions.text import Splitter, whitespace_terms, word_terms, words
+from reviewrank.operators.bm25 import Bm25
+from reviewrank.operators.cleaning import Cleaner, remove_stop_words
 from reviewrank.operators.index import TermIndex, count_terms
 from reviewrank.operators.joins import spread
 from reviewrank.operators.profiles import aspect_means
 from reviewrank.operators.results import ResultsTable
 from reviewrank.operators.reviews import filter_exact_aspects, placed_reviews
+from reviewrank.operators.stored_index import StoredIndex
+from reviewrank.operators.tfidf import TfIdf
 from reviewrank.sources import files
 from reviewrank.sources.scratch import output_folder
 from reviewrank.sources.store import Store
 from reviewrank.sources.tables import read_table, table_path
 
 _WORD_LISTS = ("stop_words", "noun_lexicon", "noun_exceptions")
-_INDEX = "bm25_index"
+
+# Indexes that were stored in another layout are built again.
+_LAYOUT = 2
 
 
 @dataclass(frozen=True)
@@ -51,6 +57,16 @@ class Inputs:
         placed = filter_exact_aspects(self.reviews()).where("offering_id IS NOT NULL")
         return placed.select("review_id", "offering_id", "text")
 
+    def vocabulary(self) -> DataFrame:
+        """``(word, n_uses)`` over all reviews, stop words included."""
+        each_word = self.reviews().select(F.explode(words("text")).alias("word"))
+        return each_word.groupBy("word").agg(F.count("*").alias("n_uses"))
+
+    def content_words(self, stop_words: DataFrame) -> DataFrame:
+        """``(review_id, words, content_words)`` of all reviews."""
+        split = self.reviews().select("review_id", words("text").alias("words"))
+        return remove_stop_words(split, stop_words, "review_id")
+
     def means(self) -> DataFrame:
         """Each place's review count and mean ratings. No text is read."""
         return aspect_means(placed_reviews(self.table("reviews")))
@@ -64,31 +80,45 @@ class Inputs:
 
         One that is stored in the data folder for the current tables is used; else it is built.
         """
-        return self._stored_index() or self._build_index(whitespace_terms)
+        return self._stored_index("bm25_index") or self._build_index(whitespace_terms)
 
     def tfidf_index(self) -> TermIndex:
-        """Likewise under TF-IDF's term rule, whose counts follow from those of a stored index."""
-        stored = self._stored_index()
+        """Likewise under TF-IDF's term rule, whose counts also follow from a stored BM25 index."""
+        if stored := self._stored_index("tfidf_index"):
+            return stored
+        stored = self._stored_index("bm25_index")
         return stored.split_by(word_terms) if stored else self._build_index(word_terms)
 
-    def store_bm25_index(self, folder: str) -> TermIndex:
+    def store_bm25_index(self, folder: str) -> StoredIndex:
         """The index of the current tables under ``folder``, stored first if it is not there."""
-        store = self._index_store(folder)
+        store = self.derived_store(folder, "bm25_index")
         if not store.exists():
-            self.bm25_index().save(store)
-        return TermIndex.load(store)
+            Bm25(self.bm25_index()).write_index(store)
+        return StoredIndex.open(store)
 
-    def _index_store(self, folder: str) -> Store:
+    def store_tfidf_index(self, folder: str) -> StoredIndex:
+        """Likewise for TF-IDF."""
+        store = self.derived_store(folder, "tfidf_index")
+        if not store.exists():
+            TfIdf(self.tfidf_index()).write_index(store)
+        return StoredIndex.open(store)
+
+    def derived_store(self, folder: str, name: str) -> Store:
         """A store named after the state of the tables, so that a stale index is never found."""
-        paths = (table_path(self.data_dir, name) for name in ("reviews", *_WORD_LISTS))
-        stamps = repr([files.change_stamp(self.spark, path) for path in paths])
-        return Store(self.spark, f"{folder}/{_INDEX}/{sha256(stamps.encode()).hexdigest()[:16]}")
+        paths = (table_path(self.data_dir, table) for table in ("reviews", *_WORD_LISTS))
+        state = repr([_LAYOUT, *(files.change_stamp(self.spark, path) for path in paths)])
+        return Store(self.spark, f"{folder}/{name}/{sha256(state.encode()).hexdigest()[:16]}")
 
-    def _stored_index(self) -> TermIndex | None:
-        if not files.exists(self.spark, f"{self.data_dir}/{_INDEX}"):
+    def stored_with_tables(self, name: str) -> Store | None:
+        """The ``derived_store`` in the data folder, if it is complete."""
+        if not files.exists(self.spark, f"{self.data_dir}/{name}"):
             return None
-        store = self._index_store(self.data_dir)
-        return TermIndex.load(store) if store.exists() else None
+        store = self.derived_store(self.data_dir, name)
+        return store if store.exists() else None
+
+    def _stored_index(self, name: str) -> StoredIndex | None:
+        store = self.stored_with_tables(name)
+        return store and StoredIndex.open(store)
 
     def _build_index(self, split: Splitter) -> TermIndex:
         lemmas = self.cleaner().lemmas(self.placed_texts())

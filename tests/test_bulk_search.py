@@ -1,7 +1,9 @@
 """The search in tiles is exact, and the selective search keeps its tolerance."""
 
+import shutil
 from collections import Counter, defaultdict
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +14,11 @@ from reviewrank.functions.text import whitespace_terms, word_terms
 from reviewrank.operators import tiles
 from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.ranking import top_match
-from reviewrank.operators.selective import SelectiveSearch, Tolerance
+from reviewrank.operators.selective import CandidateIndex, Tolerance
 from reviewrank.operators.tile_kernel import best_of_tile
 from reviewrank.operators.vectors import neighbor_search
-from reviewrank.plans.bm25 import approx_recommend_bm25
-from reviewrank.plans.bm25_sql import ALL_REVIEWS, bm25_ctes
+from reviewrank.plans.bm25 import approx_recommend_bm25, build_candidate_index
+from reviewrank.plans.bm25_sql import ALL_REVIEWS, BM25_INDEX, bm25_ctes
 from reviewrank.plans.inputs import Inputs
 from reviewrank.plans.places import approx_similar_places
 from reviewrank.plans.profiles_sql import PROFILE_CTES
@@ -73,40 +75,37 @@ def test_neighbors_are_exact_across_many_tiles_and_lanes(spark, set_limits, monk
 
 
 @pytest.fixture
-def visits(monkeypatch) -> list[tuple]:
-    """Every ``(row_id, shard)`` that a search scores against real places."""
-    made, multiply = [], tiles.TileSearch._multiply
+def in_tiles(monkeypatch) -> set[int]:
+    """The queries that a search sends to the tiles."""
+    sent, in_all_shards = set(), tiles.TileSearch.in_all_shards
 
-    def recording(search, joined, *details):
-        asking = joined.where("offering_id[0] >= 0").selectExpr("explode(row_id)", "shard")
-        made.extend(as_rows(asking.distinct()))
-        return multiply(search, joined, *details)
+    def recording(search, k):
+        sent.update(row.row_id for row in search.weights.collect())
+        return in_all_shards(search, k)
 
-    monkeypatch.setattr(tiles.TileSearch, "_multiply", recording)
-    return made
+    monkeypatch.setattr(tiles.TileSearch, "in_all_shards", recording)
+    return sent
 
 
-def test_bounds_skip_most_shards_and_change_no_match(spark, set_limits, monkeypatch, visits):
-    monkeypatch.setattr(tiles, "_LANE_WIDTH", 1)
+def test_essential_terms_settle_most_queries_and_change_no_match(spark, set_limits, in_tiles):
     # Trios of places share a rare word and tie. Every shard holds the common words.
-    documents = {n: f"town{n // 3} common{n // 3 % 3} {'pad ' * (n % 2)}" for n in range(180)}
+    documents = {n: f"town{n // 3} common{n // 3 % 3} {'pad ' * (n % 2)}" for n in range(600)}
     model = Bm25(index_of(spark, documents, whitespace_terms))
     rows = [(n, n, f"town{n // 3} common0 common1") for n in range(0, 180, 2)]
-    rows += [(1, 1, "common2"), (3, 3, "unknown"), (5, 5, None), (7, 7, "town9 town20 town31 pad")]
+    rows += [(1, 1, "common2"), (3, 3, "unknown"), (5, 5, None), (7, 7, "town8 town20 town30 pad")]
     queries = frame(spark, rows, "row_id bigint, offering_id bigint, text string")
-    by_plain_join = as_rows(model.top_matches(queries, 2))
 
-    set_limits(tilePlaces=12, tileQueryTerms=60, shardsPerVisit=2, broadcastBytes=-1)
-    search = model.tile_search(queries, 2)
-    assert_same_rows(top_match(search.contenders(2), 2), by_plain_join)
-    assert len(visits) < len(rows) * search.n_shards / 3
-    assert len({shard for row_id, shard in visits if row_id == 1}) > search.n_shards / 2
+    set_limits(tilePlaces=100, pruningShards=0, broadcastBytes=-1)
+    found = top_match(model.tile_search(queries, 2).contenders(2), 2)
+    assert_same_rows(found, naive.top_matches(naive.bm25_scores, documents, rows, 2))
+    assert in_tiles == {1, 3, 5, 7}
 
 
-def test_bounds_hold_for_negative_weights_and_values(spark, set_limits):
-    set_limits(tilePlaces=4, shardsPerVisit=1)
+def test_bounds_hold_for_negative_weights_and_values(spark, set_limits, in_tiles):
+    set_limits(tilePlaces=4, pruningShards=0)
     rng = np.random.default_rng(0)
     weight, value = rng.standard_cauchy((2, 40, 6))
+    weight[:20, 4:] /= 1000
     cells = list(np.ndindex(weight.shape))
     asking = [(n, n, str(term), weight[n, term]) for n, term in cells]
     held = [(n, str(term), value[n, term]) for n, term in cells]
@@ -121,6 +120,7 @@ def test_bounds_hold_for_negative_weights_and_values(spark, set_limits):
         best = enumerate(naive.ranking(scores)[:3], start=1)
         expected += [(own, own, p, scores[p], rank) for rank, p in best]
     assert_same_rows(top_match(search.contenders(3), 3), expected)
+    assert 0 < len(in_tiles) < 40
 
 
 def test_selective_bm25_is_near_best_with_true_scores(spark):
@@ -140,6 +140,28 @@ def test_selective_bm25_is_near_best_with_true_scores(spark):
     assert np.any(found < best - 1e-6), "no shard was skipped"
 
 
+def test_a_stored_candidate_index_is_ordered_by_impact_and_reused(spark, tmp_path, monkeypatch):
+    data_dir = str(shutil.copytree(sample_data("sf0.01"), tmp_path / "data"))
+    (tmp_path / "data").chmod(0o755)
+    built_on_the_way = as_rows(approx_recommend_bm25(spark, data_dir))
+    listed = defaultdict(list)
+    for term, _, place, impact in sorted(as_rows(build_candidate_index(spark, data_dir, data_dir))):
+        listed[term].append((place, impact))
+
+    stored = CandidateIndex.open(Inputs(spark, data_dir).stored_with_tables("bm25_candidates"))
+    hubs, holders = {row.candidate_id for row in stored.hub_postings.collect()}, defaultdict(set)
+    for place, term, *_ in as_rows(run_sql(BM25_INDEX, data_dir)):
+        holders[term].add(place)
+    assert len(hubs) == 8 * stored.audit.effort and stored.audit.share > 0.9
+    for term, places in holders.items():
+        assert len(listed[term]) == min(len(places - hubs), 8 * stored.audit.effort)
+        assert {place for place, _ in listed[term]} <= places - hubs
+        assert all(a >= b - 1e-9 for (_, a), (_, b) in pairwise(listed[term]))
+
+    monkeypatch.delattr(CandidateIndex, "build")
+    assert_same_rows(approx_recommend_bm25(spark, data_dir), built_on_the_way)
+
+
 def test_selective_neighbors_find_most_true_ones(spark):
     data_dir = sample_data("sf0.1")
     weights = run_sql(TFIDF_WEIGHTS, data_dir).select(["offering_id", "term", "weight"])
@@ -160,7 +182,7 @@ def test_selective_neighbors_find_most_true_ones(spark):
 def test_the_share_of_places_scored_falls_as_places_grow(spark):
     def scored_share(scale: str) -> float:
         index = Inputs(spark, sample_data(scale)).tfidf_index()
-        search = SelectiveSearch(neighbor_search(index), 5)
-        return search.scored_share(search.sufficient_effort(Tolerance(share=0.8, absolute=1e-7)))
+        tolerance = Tolerance(share=0.8, absolute=1e-7)
+        return CandidateIndex.build(neighbor_search(index), 5, tolerance).scored_share
 
     assert scored_share("sf0.1") < scored_share("sf0.01") / 3
