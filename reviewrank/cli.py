@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -20,14 +20,15 @@ from reviewrank.plans import (
     reviews,
     text,
     tfidf,
+    wording,
 )
 from reviewrank.session import build_session
 from reviewrank.sources.scratch import scratch_scope
 from reviewrank.streaming import intake, measurements, search
 
 _JOB_MODULES = (
-    *(evaluation, ingest, reviews, text, profiles, bm25, tfidf, models, reports, places, learning),
-    *(intake, search, measurements),
+    *(evaluation, ingest, reviews, text, wording, profiles, bm25, tfidf, models, reports, places),
+    *(learning, intake, search, measurements),
 )
 
 
@@ -59,13 +60,17 @@ def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Argum
     return parser
 
 
-def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    settings: Mapping[str, str] | None = None,
+) -> None:
     """Run one job, and save its result or show the first rows."""
     arguments = vars(build_parser(modules).parse_args(argv))
     job, destination = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reviewrank").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings)
     with scratch_scope(spark):
         result = job(spark, **arguments)
         if destination:
@@ -79,6 +84,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     option = "--" + parameter.name.replace("_", "-")
     if default is parameter.empty:
         command.add_argument(parameter.name)
+    elif isinstance(default, bool):
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     elif default is None:
         command.add_argument(option)
     else:

@@ -45,6 +45,11 @@ def whitespace_terms(text: Column | str) -> Column:
     return _matches(text, rf"[^{_SPACE}]+")
 
 
+def spaced_terms(text: Column | str) -> Column:
+    """The same pieces, each with the white space that follows it."""
+    return _matches(text, rf"[^{_SPACE}]++[{_SPACE}]*+")
+
+
 def text_pieces(text: Column | str, n_chars: int = 65_536) -> Column:
     """The text in pieces, each cut at the first white space after ``n_chars`` characters."""
     return _matches(text, rf"(?s).{{1,{n_chars}}}+[^{_SPACE}]*+")

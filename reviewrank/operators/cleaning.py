@@ -71,7 +71,7 @@ class Cleaner:
         nouns = lexicon.where("word != ''").selectExpr("word AS lemma", "true AS is_noun")
         listed = lookup(exceptions.dropna(), nouns, "lemma", "left", bound=lexicon)
         candidates = (
-            _own_and_regular_forms(nouns)
+            own_and_regular_forms(nouns)
             .union(listed.selectExpr("form", "if(is_noun, lemma, NULL)", "'irregular'"))
             .union(stop_words.selectExpr("word", "''", "'stop word'"))
         )
@@ -130,7 +130,7 @@ class Cleaner:
         return joined.withColumn("lemma", F.expr("coalesce(lemma, word)"))
 
 
-def _own_and_regular_forms(nouns: DataFrame) -> DataFrame:
+def own_and_regular_forms(nouns: DataFrame) -> DataFrame:
     """``(word, lemma, kind)`` for each noun itself and each word that an ending turns into it."""
     endings = ", ".join(f"'{plural}', '{singular}'" for plural, singular in NOUN_ENDINGS)
     return (

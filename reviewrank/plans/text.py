@@ -5,9 +5,10 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewrank.functions.text import keep_alphabetic, tokens, word_terms, words
+from reviewrank.functions.text import keep_alphabetic, tokens, word_terms
 from reviewrank.operators.cleaning import Cleaner, default_stop_words, remove_stop_words
 from reviewrank.operators.joins import bucket, lookup
+from reviewrank.operators.plurals import exceptions_from, weigh_plurals
 from reviewrank.operators.statistics import summarize_groups
 from reviewrank.plans.inputs import Inputs
 from reviewrank.sources.scratch import output_folder, stage
@@ -31,7 +32,7 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every content word of the reviews to its noun lemma, and count its uses."""
     inputs = Inputs(spark, data_dir)
-    return inputs.cleaner().lemmatize(_vocabulary(inputs)).select("word", "lemma", "n_uses")
+    return inputs.cleaner().lemmatize(inputs.vocabulary()).select("word", "lemma", "n_uses")
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +49,16 @@ def derive_word_lists(
 ) -> DataFrame:
     """Create the three word lists under ``output_dir``, for a corpus that comes without them.
 
-    The stop words are common English ones, and there are no irregular forms. In place of a
-    dictionary, the lexicon has every other word that the reviews use ``min_uses`` times, so it can
-    merge too much: ``news`` becomes ``new``. Lists that exist are kept. Returns the lexicon.
+    The stop words are common English ones. In place of a dictionary, the lexicon has every other
+    word that the reviews use ``min_uses`` times. The exceptions keep a frequent word from a
+    singular whose contexts it does not share, so ``rooms`` becomes ``room`` but ``news`` stays.
+    Lists that exist are kept. Returns the lexicon.
     """
-    output_dir = output_folder(spark, output_dir)
+    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
     stop_words = ensure_table(default_stop_words(spark), output_dir, "stop_words")
-    no_forms = stop_words.selectExpr("word AS form", "word AS lemma").limit(0)
-    ensure_table(no_forms, output_dir, "noun_exceptions")
-    common = _vocabulary(Inputs(spark, data_dir)).where(F.col("n_uses") >= min_uses)
+    evidence = weigh_plurals(inputs.content_words(stop_words))
+    ensure_table(exceptions_from(evidence), output_dir, "noun_exceptions")
+    common = inputs.vocabulary().where(F.col("n_uses") >= min_uses)
     nouns = Cleaner.from_stop_words(stop_words).lemmatize(common).select("word")
     return ensure_table(nouns, output_dir, "noun_lexicon")
 
@@ -110,9 +112,3 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, share: float = 0.0
     stop_words = inputs.table("stop_words").selectExpr("word AS term", "true AS is_stop_word")
     marked = lookup(frequent, stop_words.distinct(), "term", "left", bound=stop_words)
     return marked.fillna({"is_stop_word": False})
-
-
-def _vocabulary(inputs: Inputs) -> DataFrame:
-    """``(word, n_uses)`` over all reviews, stop words included."""
-    each_word = inputs.reviews().select(F.explode(words("text")).alias("word"))
-    return each_word.groupBy("word").agg(F.count("*").alias("n_uses"))

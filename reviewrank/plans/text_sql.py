@@ -1,9 +1,9 @@
 """DuckDB SQL for the jobs in ``text``. Names ending in ``_CTES`` are parts of WITH clauses."""
 
-_SPACE = r"\t-\r\x1c-\x20\x85\p{Z}"
+SPACE = r"\t-\r\x1c-\x20\x85\p{Z}"
 
 # Expressions over a column named text.
-WHITESPACE_TERMS = f"regexp_extract_all(coalesce(text, ''), '[^{_SPACE}]+')"
+WHITESPACE_TERMS = f"regexp_extract_all(coalesce(text, ''), '[^{SPACE}]+')"
 WORD_TERMS = r"regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]{2,}')"
 
 TOKEN_CTES = rf"""
@@ -11,8 +11,8 @@ unpunctuated AS (
     SELECT id, lower(text)
         .regexp_replace('\.{{2,}}|--|[;@#$%&?!*()\[\]{{}}<>"`«»“”‘’„]', ' ', 'g')
         .regexp_replace('[:,]([^0-9]|$)', ' \1', 'g')
-        .regexp_replace($re$\.'*([{_SPACE}]|$)$re$, ' ', 'g')
-        .regexp_replace($re$(n't|'s|'m|'d|'ll|'re|'ve|')([{_SPACE}]|$)$re$, ' ', 'g') AS text
+        .regexp_replace($re$\.'*([{SPACE}]|$)$re$, ' ', 'g')
+        .regexp_replace($re$(n't|'s|'m|'d|'ll|'re|'ve|')([{SPACE}]|$)$re$, ' ', 'g') AS text
     FROM texts),
 tokenized AS (
     SELECT id, {WHITESPACE_TERMS} AS tokens,

@@ -26,6 +26,8 @@ from reviewrank.plans import (
     text_sql,
     tfidf,
     tfidf_sql,
+    wording,
+    wording_sql,
 )
 from reviewrank.streaming import (
     intake,
@@ -48,11 +50,17 @@ SQL = {
     text.tokenize_reviews: text_sql.TOKENIZED_REVIEWS,
     text.lemmatize_vocabulary: text_sql.LEMMATIZED_VOCABULARY,
     text.clean_reviews: text_sql.CLEANED_REVIEWS,
+    wording.learn_abbreviations: wording_sql.LEARNED_ABBREVIATIONS,
+    wording.split_review_sentences: wording_sql.REVIEW_SENTENCES,
+    wording.correct_review_spelling: wording_sql.CORRECTED_REVIEWS,
+    wording.plural_evidence: wording_sql.PLURAL_EVIDENCE,
+    wording.aspect_opinion_terms: wording_sql.ASPECT_OPINION_TERMS,
     profiles.aspect_means: profiles_sql.ASPECT_MEANS,
     profiles.build_place_profiles: profiles_sql.RAW_PROFILES,
     profiles.materialize_profiles: profiles_sql.CLEANED_PROFILES,
     profiles.refresh_profiles: profiles_sql.REFRESHED_PROFILES,
     profiles.place_profile_parts: profiles_sql.PROFILE_PARTS,
+    profiles.export_profile_pieces: profiles_sql.PROFILE_PIECES,
     profiles.expire_old_reviews: profiles_sql.PLACES_AFTER_EXPIRY,
     bm25.build_bm25_index: bm25_sql.BM25_INDEX,
     bm25.corpus_term_stats: bm25_sql.CORPUS_TERM_STATS,
@@ -61,6 +69,7 @@ SQL = {
     bm25.bm25_scores: bm25_sql.BM25_SCORES,
     bm25.recommend_bm25: bm25_sql.BM25_RECOMMENDATIONS,
     bm25.top_places_bm25: bm25_sql.BM25_TOP_PLACES,
+    bm25.search_bm25_index: bm25_sql.BM25_TOP_PLACES,
     bm25.explain_bm25_match: bm25_sql.BM25_MATCH_EXPLANATIONS,
     bm25.evaluate_all_reviews_bm25: bm25_sql.BM25_FOR_ALL_REVIEWS,
     bm25.bm25_parameter_sweep: bm25_sql.BM25_PARAMETER_SWEEP,
@@ -72,6 +81,7 @@ SQL = {
     tfidf.cosine_scores: tfidf_sql.COSINE_SCORES,
     tfidf.recommend_tfidf: tfidf_sql.TFIDF_RECOMMENDATIONS,
     tfidf.top_places_tfidf: tfidf_sql.TFIDF_TOP_PLACES,
+    tfidf.search_tfidf_index: tfidf_sql.TFIDF_TOP_PLACES,
     tfidf.recommend_all_reviews_tfidf: tfidf_sql.TFIDF_FOR_ALL_REVIEWS,
     tfidf.evaluate_all_reviews_tfidf: tfidf_sql.TFIDF_REFITTED_FOR_ALL_REVIEWS,
     evaluation.evaluate_bm25_resumable: evaluation_sql.RESULTS_AFTER_BM25,
@@ -79,6 +89,7 @@ SQL = {
     evaluation.resume_from_results_csv: evaluation_sql.RESULTS_AFTER_BOTH,
     evaluation.pending_queries: evaluation_sql.PENDING_QUERIES,
     evaluation.upsert_results: evaluation_sql.UPSERTED_RESULTS,
+    evaluation.upsert_recent_results: evaluation_sql.RECENTLY_MEASURED_RESULTS,
     evaluation.append_results: evaluation_sql.APPENDED_RESULTS,
     evaluation.add_model_column: evaluation_sql.WIDENED_RESULTS,
     evaluation.attach_query_ratings: evaluation_sql.QUERY_RATINGS,
@@ -97,6 +108,7 @@ SQL = {
     models.recommendation_exposure: models_sql.RECOMMENDATION_EXPOSURE,
     models.model_lift: models_sql.MODEL_LIFT,
     models.recommend_from_profiles_csv: models_sql.RECOMMENDATIONS_OF_BOTH,
+    models.recommend_from_profile_pieces: models_sql.RECOMMENDATIONS_OF_BOTH,
     models.score_error_correlation: models_sql.SCORE_ERROR_CORRELATIONS,
     places.similar_places: places_sql.SIMILAR_PLACES,
     places.similar_place_groups: places_sql.SIMILAR_PLACE_GROUPS,
@@ -133,6 +145,14 @@ ALSO_WITHOUT_ROWS = [
     places.similar_place_groups,
     search.stream_term_index,
     measurements.stream_results_upsert,
+    evaluation.upsert_recent_results,
+    bm25.search_bm25_index,
+    tfidf.search_tfidf_index,
+    models.recommend_from_profile_pieces,
+    wording.split_review_sentences,
+    wording.correct_review_spelling,
+    wording.plural_evidence,
+    wording.aspect_opinion_terms,
 ]
 
 CASES = [(job, data) for data in ("generated", "odd_rows") for job in SQL]
