@@ -25,6 +25,14 @@ _UNREAD = _names(
 )
 _PAGE = _names("body html main")
 _FURNITURE = _names("aside dialog footer menu nav search")
+_FURNITURE_ROLES = _FURNITURE | _names("alert banner complementary contentinfo navigation toolbar")
+
+# The weights of an element that is named as furniture, like ``left-sidebar``, and of one whose name
+# only mentions some, like ``related-work``.
+NAMED_WEIGHT, _MENTIONED_WEIGHT = 1 / 64, 0.7
+
+# The weight of a header that may be the site's or the article's.
+_HEADER_WEIGHT = 1 / 16
 
 # Elements whose end tag may be left out, by the start tags that imply it.
 _IMPLIED_ENDS = {
@@ -36,17 +44,16 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark page furniture, that mark an article, that cast doubt on
-# a mark of furniture, that leave no doubt if they come first, and that make a name a mere state.
+# Words in a class or id that hint at page furniture, that do so whatever follows them, and that
+# mark an article; and the forms that make a name a mere state.
 _FURNITURE_WORDS = _names(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe toolbar widget"
+    "consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
+    "sponsored subscribe toolbar widget"
 )
+_CERTAIN_WORDS = _names("ad ads advert comment comments cookie cookies newsletter sponsored")
 _STORY_WORDS = _names("article entry post story")
-_CONTENT_WORDS = _STORY_WORDS | _names("body container content layout main page wrapper")
-_CERTAIN_WORDS = _names("comment comments cookie cookies")
 _STATE = re.compile(
     r"(?<![a-z])(?:(?:category|has|no|tag|with)[-_]\S*|[a-z]+[-_](?:closed|enabled|free|open)\b)"
 )
@@ -61,11 +68,15 @@ class TagPath:
 
     tag: str
     parent: "TagPath | None"
-    # How many of these elements are probably furniture, but could also wrap the whole page.
-    doubt: int = 0
+    has_class: bool = False
+    has_id: bool = False
+    # How far the last element's tag and names speak for content, and the least such on the path.
+    own_weight: float = 1.0
+    weight: float = 1.0
     in_content: bool = False
+    in_article: bool = False
     is_story: bool = False
-    children: dict[tuple[str, str], "TagPath"] = field(default_factory=dict)
+    children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
 
 class Block(NamedTuple):
@@ -79,6 +90,8 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     path: TagPath
+    # The path of the element's own text leaves its id out, so that numbered paragraphs share one.
+    text_path: TagPath
     # The stack position of the nearest block-level element, which may be this one.
     block: int = 0
     # Why the text inside is left out: "hidden" or "furniture". Empty if it is read.
@@ -89,13 +102,13 @@ class _Element(NamedTuple):
 class BlockParser(HTMLParser):
     """Collects ``blocks``, and all ``paths`` with parents first. Broken markup is tolerated.
 
-    Text that is never shown, or that the markup itself calls furniture, gives no block.
+    Text that is never shown, or that is furniture by its tag or role, gives no block.
     """
 
     def __init__(self, html: str):
         super().__init__()
         self.paths, self.blocks = [TagPath("", None)], []
-        self._stack, self._n_open = [_Element("", self.paths[0])], Counter()
+        self._stack, self._n_open = [_Element("", *self.paths * 2)], Counter()
         self._pieces, self._link_chars = [], 0
         self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
@@ -113,16 +126,21 @@ class BlockParser(HTMLParser):
             self._close_down_to(self._stack[-1].block)
 
         parent, attributes = self._stack[-1], dict(attrs)
-        # Names in highlighted code and on headings describe the text, not its place on the page.
-        is_described = tag in HEADINGS or self._n_open["pre"] or self._n_open["code"]
-        words = _label_words(attributes) if attrs and not is_described else []
         element = parent._replace(
             tag=tag,
-            skipped=self._why_skipped(tag, attributes, words),
+            skipped=self._why_skipped(tag, attributes),
             in_link=parent.in_link or "href" in attributes,
         )
         if is_block:
-            element = element._replace(path=self._path_to(tag, words), block=len(self._stack))
+            # Names in highlighted code and on headings describe the text, not its place.
+            is_described = tag in HEADINGS or self._n_open["pre"] or self._n_open["code"]
+            labels = {} if is_described else attributes
+            classes, ids = _label_names(labels.get("class")), _label_names(labels.get("id"))
+            step = "main" if attributes.get("role") == "main" and tag != "article" else tag
+            path, text_path = self._path_to(step, classes, ids), self._path_to(step, classes, ())
+            if path.own_weight < 1:
+                text_path = path
+            element = element._replace(path=path, text_path=text_path, block=len(self._stack))
         self._stack.append(element)
         self._n_open[tag] += 1
 
@@ -152,28 +170,28 @@ class BlockParser(HTMLParser):
             return False
         return current.tag in ("head", "p") or current.tag in _IMPLIED_ENDS.get(tag, ())
 
-    def _why_skipped(self, tag: str, attributes: dict, words: list[str]) -> str:
+    def _why_skipped(self, tag: str, attributes: dict) -> str:
         inherited = self._stack[-1].skipped
         invisible = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         if inherited == "hidden" or tag in _UNREAD or invisible:
             return "hidden"
         if tag in _PAGE or attributes.get("role") == "main":
             return ""
-        if tag in _FURNITURE or attributes.get("role") in _FURNITURE:
-            return "furniture"
-        is_certain = _CONTENT_WORDS.isdisjoint(words) or words[0] in _CERTAIN_WORDS
-        return "furniture" if is_certain and _names_furniture(words) else inherited
+        is_furniture = tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES
+        return "furniture" if is_furniture else inherited
 
-    def _path_to(self, tag: str, words: list[str]) -> TagPath:
-        parent, step = self._stack[-1].path, (tag, " ".join(words))
+    def _path_to(self, tag: str, classes: tuple, ids: tuple) -> TagPath:
+        parent, step = self._stack[-1].path, (tag, classes, ids)
         if step not in parent.children:
-            is_header = "header" in (tag, *words[:1]) or words[:2] == ["site", "header"]
-            heads_page = is_header and not (parent.in_content or parent.is_story)
-            is_doubtful = tag == "form" or heads_page or _names_furniture(words)
-            doubt = 0 if tag in _PAGE else parent.doubt + is_doubtful
-            in_content = parent.in_content or tag in ("article", "main")
-            is_story = tag not in _PAGE and not _STORY_WORDS.isdisjoint(words)
-            parent.children[step] = TagPath(tag, parent, doubt, in_content, is_story)
+            names = () if tag in _PAGE else classes + ids
+            own = _weigh(tag, names, parent)
+            parent.children[step] = TagPath(
+                *(tag, parent, bool(classes), bool(ids), own),
+                weight=1.0 if tag in _PAGE else min(own, parent.weight),
+                in_content=parent.in_content or tag in ("article", "main"),
+                in_article=parent.in_article or tag == "article",
+                is_story=any(not _STORY_WORDS.isdisjoint(words) for words in names),
+            )
             self.paths.append(parent.children[step])
         return parent.children[step]
 
@@ -186,16 +204,23 @@ class BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             link_share = self._link_chars and self._link_chars / sum(map(len, words))
-            self.blocks.append(Block(" ".join(words), self._stack[-1].path, link_share))
+            self.blocks.append(Block(" ".join(words), self._stack[-1].text_path, link_share))
         self._pieces, self._link_chars = [], 0
 
 
-def _label_words(attributes: dict) -> list[str]:
-    """The words of an element's class, id and role, without state markers."""
-    label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    spaced = re.sub("(?<=[a-z])(?=[A-Z])", "-", label).lower()
-    return re.findall(r"[a-z][a-z\d]*", _STATE.sub("", spaced))
+def _label_names(label: str | None) -> tuple[tuple[str, ...], ...]:
+    """The words of each name in a class or id, without state markers."""
+    if not label:
+        return ()
+    names = _STATE.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", label).lower()).split()
+    return tuple(filter(None, (tuple(re.findall(r"[^\W\d_][^\W_]*", name)) for name in names)))
 
 
-def _names_furniture(words: list[str]) -> bool:
-    return any(word.rstrip(digits) in _FURNITURE_WORDS for word in words)
+def _weigh(tag: str, names: tuple[tuple[str, ...], ...], parent: TagPath) -> float:
+    names = [[word.rstrip(digits) for word in words] for words in names]
+    if tag == "form" or any(w[-1] in _FURNITURE_WORDS or w[0] in _CERTAIN_WORDS for w in names):
+        return NAMED_WEIGHT
+    is_header = tag == "header" or any(w[0] == "header" or w == ["site", "header"] for w in names)
+    if is_header and not (parent.in_article or parent.is_story):
+        return _HEADER_WEIGHT if parent.in_content else NAMED_WEIGHT
+    return 1.0 if all(map(_FURNITURE_WORDS.isdisjoint, names)) else _MENTIONED_WEIGHT

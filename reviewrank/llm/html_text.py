@@ -2,7 +2,7 @@
 
 An article's blocks share a few tag paths that carry long, punctuated text, while menus and teasers
 spread short text over many. So paths are judged, not blocks, and a two-word paragraph stays because
-its siblings are prose.
+its siblings are prose. Class names only weigh on the ratios, which can outvote them.
 """
 
 import re
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.llm.html_blocks import HEADINGS, Block, BlockParser, TagPath
+from reviewrank.llm.html_blocks import HEADINGS, NAMED_WEIGHT, Block, BlockParser, TagPath
 from reviewrank.llm.words import map_texts
 from reviewrank.operators.joins import spread
 
@@ -30,8 +30,8 @@ _CONTENT_BONUS, _HEADED_BONUS = 8.0, 3.0
 # The nearest headline is kept up to two steps away from its article.
 _HEADLINE_BONUS = _DECAY**-2
 
-# A block this long is more than a label.
-_PROSE_CHARS = 80
+# A block this long is more than a label, and a path this long more than an advert.
+_PROSE_CHARS, _ARTICLE_CHARS = 80, 240
 
 # A path with less text than this outside links is a list of links, wherever it stands.
 _LEAST_OWN_SHARE = 0.3
@@ -42,7 +42,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     ``text`` is the content blocks in page order, with character references decoded and single
     spaces between words and blocks. It is empty for null or empty ``html`` and for a page of
-    furniture only. Rows are handled one by one, whatever their id. Other columns are ignored.
+    furniture only. Paths that tie are all kept. Rows are handled one by one and whole, whatever
+    their id and length. Other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -56,10 +57,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.8) -> DataFrame:
 def main_text(html: str, threshold: float = 0.8) -> str:
     """The blocks of one page whose path scores at least ``threshold`` times the best path."""
     page = BlockParser(html)
-    # Doubtful elements are furniture, unless all that looks like content lies inside them.
-    doubt = min((block.path.doubt for block in page.blocks if _is_telling(block)), default=0)
-    blocks = [block for block in page.blocks if block.path.doubt <= doubt]
-    by_path = defaultdict(list)
+    blocks, by_path = page.blocks, defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
     own_shares = {path: _own_share(along) for path, along in by_path.items()}
@@ -72,27 +70,29 @@ def main_text(html: str, threshold: float = 0.8) -> str:
     fused = {
         path: _fused_ratios(along) * own_shares[path] * _prior(path, headed, teasers)
         for path, along in by_path.items()
+        if _may_lead(path, along)
     }
     if not any(fused.values()):
         return ""
-    smoothed, least = _smooth(fused, page.paths, blocks, headed), threshold * max(fused.values())
-    chosen = {
-        path
-        for path, share in own_shares.items()
-        if smoothed[path] >= least and (share >= _LEAST_OWN_SHARE or path.tag == "h1")
-    }
+    smoothed, least = _smooth(fused, by_path, page, headed), threshold * max(fused.values())
+    passing = {path for path in by_path if smoothed[path] >= least}
+    chosen = {path for path in passing if own_shares[path] >= _LEAST_OWN_SHARE or path.tag == "h1"}
+    containers = {path.parent for path in chosen}
+    chosen |= {path for path in passing if path.tag in HEADINGS and path.parent in containers}
     return " ".join(block.text for block in blocks if block.path in chosen)
 
 
-def _is_telling(block: Block) -> bool:
-    return block.path.in_content or len(block.text) * (1 - block.link_share) >= _PROSE_CHARS
+def _may_lead(path: TagPath, blocks: list[Block]) -> bool:
+    """What is named as furniture is the article only with more to show than a lack of rivals."""
+    is_long = sum(len(block.text) for block in blocks) >= _ARTICLE_CHARS
+    return path.weight > NAMED_WEIGHT or path.in_content or is_long
 
 
 def _prior(path: TagPath, headed: set[TagPath], teasers: set[TagPath]) -> float:
     """What the markup says for a path. Teasers, under linked headings, only look like articles."""
     is_headed = path.parent in headed
     in_content = path.in_content and (is_headed or path.parent not in teasers)
-    return _CONTENT_BONUS**in_content * _HEADED_BONUS**is_headed
+    return path.weight * _CONTENT_BONUS**in_content * _HEADED_BONUS**is_headed
 
 
 def _own_share(blocks: list[Block]) -> float:
@@ -109,36 +109,57 @@ def _fused_ratios(blocks: list[Block]) -> float:
     return (length * marks * text_ratio * punctuation_ratio) ** 0.25
 
 
+def _text_ratio(blocks: list[Block]) -> float:
+    return sum(len(block.text) * (1 - block.link_share) for block in blocks) / len(blocks)
+
+
 def _smooth(
-    fused: dict, paths: list[TagPath], blocks: list[Block], headed: set[TagPath]
+    fused: dict, by_path: dict, page: BlockParser, headed: set[TagPath]
 ) -> dict[TagPath, float]:
-    """Spread the paths' scores along the tree, and along the page.
-
-    A path lends its score in full to the paths in its container, which is the whole ``article`` if
-    it lies in one, and less with each step further away. The sections of a ``div`` with a headline
-    are one container. The best path also lends its score to the paths that occur only between its
-    own blocks, as subheadings do, but not to text straight in a ``div``, as adverts are.
-    """
-    container, article = {}, {None: None}
-    for path in paths:
-        article[path] = path if path.tag == "article" else article[path.parent]
-        is_chapter = path.tag == "section" and path.parent in headed and path.parent.tag == "div"
-        enclosing = container[path.parent] if path.tag in _TEXT_TAGS or is_chapter else path
-        container[path] = article[path] or enclosing
-
-    lent = defaultdict(float)
-    for path, score in fused.items():
-        lent[container[path]] = max(lent[container[path]], score)
-    for path in reversed(paths[1:]):
-        lent[path.parent] = max(lent[path.parent], _DECAY * lent[path])
-    for path in paths[1:]:
-        is_apart = path.tag in ("article", "div", "section") and container[path] is path
-        lent[path] = max(lent[path], lent[path.parent] * (_DECAY if is_apart else 1))
-
-    order, best = [block.path for block in blocks], max(fused, key=fused.get)
+    """Spread the paths' scores up the tree and down again, losing some at each border."""
+    order, best = [block.path for block in page.blocks], max(fused, key=fused.get)
     before, after = (side[: side.index(best)] for side in (order, order[::-1]))
-    lent |= {path: fused[best] for path in fused.keys() - {*before, *after} if path.tag != "div"}
+    lent = defaultdict(float, fused)
+    # Per subtree: its highest text ratio, and whether it begins before the best path has ended.
+    ratios = defaultdict(float, {path: _text_ratio(along) for path, along in by_path.items()})
+    early = set(order[: len(order) - len(after)])
+    for path in reversed(page.paths[1:]):
+        is_paragraphs = path.tag in _TEXT_TAGS or len(by_path.get(path, ())) > 1
+        in_story = path.parent.in_article and path.tag != "article"
+        in_story |= path.parent in headed and path.parent.tag in ("div", "main", "section")
+        kept = 1 if is_paragraphs or in_story else _DECAY
+        lent[path.parent] = max(lent[path.parent], kept * lent[path])
+        ratios[path.parent] = max(ratios[path.parent], ratios[path])
+        if path in early:
+            early.add(path.parent)
+    for path in page.paths[1:]:
+        kept = _kept_on_entering(path, ratios[path], ratios[best], path in early)
+        lent[path] = max(lent[path], kept * lent[path.parent])
+
+    # Headings that occur only between the best path's blocks are its subheadings.
+    for path in by_path.keys() - {*before, *after}:
+        if path.tag in HEADINGS and path.weight >= best.weight and not path.parent.has_class:
+            lent[path] = fused[best]
     # Of equally near headlines, the last one before the article is its own.
     headlines = (path for path in [*reversed(before), *after] if path.tag == "h1")
     lent[max(headlines, key=lent.get, default=None)] *= _HEADLINE_BONUS
     return lent
+
+
+def _kept_on_entering(path: TagPath, ratio: float, best_ratio: float, is_early: bool) -> float:
+    """The share of its parent's score that an element gets.
+
+    One that is set apart gets little, unless its text ratio is like the article's. That is not
+    enough for a box or list after the article's end, since readers' comments are prose too.
+    """
+    if path.own_weight < _DECAY or path.tag == "article":
+        return min(path.own_weight, _DECAY)
+    if path.tag == "div":
+        is_apart = path.has_class or path.has_id or not path.in_article
+    else:
+        is_apart = path.has_class and not is_early and path.tag in ("ol", "p", "section", "ul")
+    if is_early or not is_apart:
+        likeness = ratio / min(best_ratio, _PROSE_CHARS)
+    else:
+        likeness = (path.tag in ("p", "section")) * ratio / max(best_ratio / 2, _PROSE_CHARS)
+    return (path.own_weight * _DECAY**is_apart) ** max(1 - likeness, 0)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reviewrank.llm import jobs
+from reviewrank.llm import html_blocks, jobs
 from reviewrank.llm.html_text import extract_main_text, main_text
 from tests.llm.texts import with_clashing_columns
 from tests.support import as_rows, assert_same_rows, frame, read_rows, sample_data
@@ -100,6 +100,47 @@ LAYOUTS = {
         f"<article>{STORY}<div role=search>Find</div><div role=dialog>{SENTENCES}</div>",
         STORY_TEXT,
     ),
+    "an article with a topic named like furniture": (
+        f"<article class='news topic-social-media'>{STORY}</article>",
+        STORY_TEXT,
+    ),
+    "an article in wrappers named like furniture": (
+        f"<div class='site sidebar-right'><div id=right-sidebar><article>{STORY}",
+        STORY_TEXT,
+    ),
+    "inline names": (
+        f"{STORY}<p>It closed at <span class=share-price>9</span> today.",
+        f"{STORY_TEXT} It closed at 9 today.",
+    ),
+    "sections that mention furniture": (
+        f"<article>{STORY}<section id=related-work><h2>Work</h2><p>{SENTENCES}</section>"
+        f"<section id=social-impact><p>{SENTENCES}</section><section id=share-this>Share",
+        f"{STORY_TEXT} Work {SENTENCES} {SENTENCES}",
+    ),
+    "linked headings": (
+        f"<article><h2><a href=#m>Why</a></h2>{STORY}<h2><a href=#n>How</a></h2>{STORY}",
+        f"Why {STORY_TEXT} How {STORY_TEXT}",
+    ),
+    "a lead in a division of its own": (
+        f"<div><h1>Flood</h1><div class=a><p>{SENTENCES}</div><div class=b>{STORY * 3}</div></div>",
+        " ".join(["Flood", SENTENCES, *[STORY_TEXT] * 3]),
+    ),
+    "paragraphs as divisions with ids": (
+        f"<div><div id=p1>{SENTENCES}</div><div id=p2>Yes</div><div id=p3>{SENTENCES}</div></div>",
+        f"{SENTENCES} Yes {SENTENCES}",
+    ),
+    "unlisted adverts and comments in the article": (
+        f"<article>{STORY}<div class=adsbygoogle><p>Buy two, pay one.</div>{STORY}"
+        f"<ol class=commentlist><li>{SENTENCES}</ol><div class=kommentare><p>{SENTENCES}</div>",
+        f"{STORY_TEXT} {STORY_TEXT}",
+    ),
+    "the site's header in main, and small print": (
+        f"<main><header><h1>Site</h1><p>All the news.</header><h1>Flood</h1>{STORY}"
+        "<p class=copyright>Copyright 2024 Example Ltd. All rights reserved.",
+        f"Flood {STORY_TEXT}",
+    ),
+    "tied paths": (f"<div class=a>{STORY}</div><div class=b>{STORY}", f"{STORY_TEXT} {STORY_TEXT}"),
+    "an advert beside an empty article": (f"<div class=ad>{SENTENCES}</div><article><p>", ""),
     "stray end tags": ("<article><p>a</br>b<div>c</div>d</p>e", "a b c d e"),
     "furniture only": (f"<title>T</title><nav>{LINKS}</nav><footer>{SENTENCES}</footer>", ""),
     "deep and long": ("<div>" * 20_000 + STORY * 2000, " ".join([STORY_TEXT] * 2000)),
@@ -112,6 +153,24 @@ def test_only_the_article_is_left(layout):
     assert main_text(page) == text
 
 
+NEED_NAMES = {
+    "comments longer than the article",
+    "furniture inside and around",
+    "headers of the site and of the story",
+    "a short article above long comments",
+    "sections that mention furniture",
+    "an advert beside an empty article",
+}
+
+
+@pytest.mark.parametrize("layout", [name for name in LAYOUTS if name not in NEED_NAMES])
+def test_the_ratios_decide_without_any_word_list(layout, monkeypatch):
+    for words in ("_FURNITURE_WORDS", "_CERTAIN_WORDS", "_STORY_WORDS"):
+        monkeypatch.setattr(html_blocks, words, frozenset())
+    page, text = LAYOUTS[layout]
+    assert main_text(page) == text
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from("< > </ <![ <!-- <? & &#x p a li form class= ' x . /".split(" "))))
 def test_broken_markup_never_raises(pieces):
