@@ -22,6 +22,12 @@ _UTF8_WIDTH = np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right") + 1
 # A term has no parameters unless this many examples hold it, and is common from this share on.
 _LEAST_EXAMPLES, _COMMON_SHARE = 2, 0.005
 
+# A term's examples are unexplained if their errors reach this mean and this total.
+_UNEXPLAINED_MEAN, _UNEXPLAINED_TOTAL = 0.25, 2.5
+
+# The factors of such a term are penalized and slowed by only this share of the usual amounts.
+_RARE_RESTRAINT = 0.01
+
 # A term's tie to the labels counts only beyond this many standard errors.
 _NOISE = 2.5
 
@@ -42,6 +48,7 @@ class ToxicityModel(NamedTuple):
         """How likely a whole text is toxic, from 0 to 1.
 
         A null or blank text gets the score of the bias alone, which is 0.5 without any example.
+        Equal texts get equal scores, and no text is too long.
         """
         shared = SparkSession.active().sparkContext.broadcast(tuple(self))
         return map_texts(lambda texts: ToxicityModel(*shared.value).predict(texts), text, "double")
@@ -96,21 +103,61 @@ def fit_toxicity(
     """Learn a model from labelled documents. With ``rank`` 0 it is a logistic regression.
 
     ``max_rows`` and ``max_bytes`` bound the sample (see ``sample_examples``), and thereby the
-    model, which has a row for no term but the sample's.
+    model, which has a row for no term but the sample's. Other columns are ignored.
     """
     return train(sample_examples(docs, labels, max_rows, max_bytes), rank, n_steps)
 
 
 def train(examples: Examples, rank: int, n_steps: int) -> ToxicityModel:
-    """Minimize the log loss by Adam on seeded mini-batches, with an L2 penalty."""
+    """Fit the common and the telling terms, then also the rare ones that they leave unexplained.
+
+    Factors for every rare term at once would mostly learn the examples by heart.
+    """
     texts, labels = examples
     if not len(labels):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, rank)), 0.0)
-    terms, scales, bags = _choose_terms(examples)
+    runs = [(run.start, *hashed_terms(texts[run])) for run in text_runs(texts)]
+    owners = np.concatenate([start + owners for start, owners, _ in runs])
+    hashes = np.concatenate([terms for _, _, terms in runs])
+    terms, n_holders, scales = _weigh_terms(hashes, labels[owners] == 1, labels)
+
+    def fit(chosen: np.ndarray, restraint: np.ndarray) -> tuple[ToxicityModel, _Bags]:
+        bags = _Bags.of(owners, hashes, len(labels), terms[chosen])
+        described = terms[chosen], scales[chosen], restraint[chosen]
+        return _descend(*described, bags, labels, rank, n_steps), bags
+
+    is_common = n_holders >= _COMMON_SHARE * len(labels)
+    model, bags = fit(is_common | (scales > 0), np.ones(len(terms)))
+    errors = np.abs(_sigmoid(_logits(model, bags)) - labels)
+    missed = np.flatnonzero((errors >= _UNEXPLAINED_MEAN)[owners])
+    holders = _Bags.of(owners[missed], hashes[missed], len(labels), terms)
+    totals = np.bincount(holders.terms, errors[holders.owners], len(terms))
+    unexplained = totals >= np.maximum(_UNEXPLAINED_MEAN * n_holders, _UNEXPLAINED_TOTAL)
+    if not rank or not (is_added := unexplained & ~is_common).any():
+        return model
+    return fit(is_common | (scales > 0) | is_added, np.where(is_added, _RARE_RESTRAINT, 1))[0]
+
+
+def _logits(model: ToxicityModel, bags: _Bags) -> np.ndarray:
+    batches = np.array_split(np.arange(len(bags.damping)), len(bags.damping) // _BATCH_ROWS + 1)
+    return np.concatenate([model.forward(bags.take(rows))[0] for rows in batches])
+
+
+def _descend(
+    terms: np.ndarray,
+    scales: np.ndarray,
+    restraint: np.ndarray,
+    bags: _Bags,
+    labels: np.ndarray,
+    rank: int,
+    n_steps: int,
+) -> ToxicityModel:
+    """Minimize the log loss by Adam on seeded mini-batches, with an L2 penalty."""
     random = np.random.default_rng(0)
     # A row per term holds its weight and factors; the last row holds the bias.
     values = random.normal(0, 0.01, (len(terms) + 1, 1 + rank))
-    mean, square = np.zeros_like(values), np.zeros_like(values)
+    mean, square, brake = np.zeros_like(values), np.zeros_like(values), np.ones_like(values)
+    brake[:-1, 1:] = restraint[:, None]
 
     def model() -> ToxicityModel:
         return ToxicityModel(terms, scales * values[:-1, 0], values[:-1, 1:], float(values[-1, 0]))
@@ -125,7 +172,7 @@ def train(examples: Examples, rank: int, n_steps: int) -> ToxicityModel:
         def per_term(per_text: np.ndarray) -> np.ndarray:
             return np.bincount(batch.terms, per_text[batch.owners], len(terms))
 
-        gradient = values * [_WEIGHT_PENALTY, *[_FACTOR_PENALTY] * rank]
+        gradient = brake * values * [_WEIGHT_PENALTY, *[_FACTOR_PENALTY] * rank]
         gradient[-1] = errors.sum()
         gradient[:-1, 0] += scales * per_term(errors)
         gradient[:-1, 1:] -= per_term(damped)[:, None] * values[:-1, 1:]
@@ -133,31 +180,25 @@ def train(examples: Examples, rank: int, n_steps: int) -> ToxicityModel:
             gradient[:-1, 1 + dimension] += per_term(damped * sums[:, dimension])
         mean += (gradient - mean) * max(0.1, 1 / step)
         square += (gradient**2 - square) * max(0.01, 1 / step)
-        values -= _STEP_SIZE * (1 - step / n_steps) * mean / (np.sqrt(square) + _LEAST_SLOPE)
+        slope = np.sqrt(square) + brake * _LEAST_SLOPE
+        values -= _STEP_SIZE * (1 - step / n_steps) * mean / slope
     return model()
 
 
-def _choose_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray, _Bags]:
-    """The terms that get parameters, the scale of each one's weight, and the examples as bags.
+def _weigh_terms(hashes: np.ndarray, in_toxic: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    """The terms that recur in the examples, their holders, and the scale of each one's weight.
 
     The scale is the term's log ratio between the classes, less its noise (after Wang and Manning,
-    2012), so the thousands of neutral words of a long text add nothing to its logit. A term without
-    any scale keeps its factors if it is common enough for its pairs to be learned.
+    2012), so the thousands of neutral words of a long text add nothing to its logit.
     """
-    texts, labels = examples
-    runs = [(run.start, *hashed_terms(texts[run])) for run in text_runs(texts)]
-    owners = np.concatenate([start + owners for start, owners, _ in runs])
-    hashes = np.concatenate([terms for _, _, terms in runs])
     terms, n_holders = np.unique(hashes, return_counts=True)
-    toxic = np.sort(hashes[labels[owners] == 1])
+    toxic = np.sort(hashes[in_toxic])
     n_toxic = np.searchsorted(toxic, terms, "right") - np.searchsorted(toxic, terms)
     share = (labels.sum() + 1) / (len(labels) + 2)
     ratio = np.log((n_toxic / share + 1) / ((n_holders - n_toxic) / (1 - share) + 1))
     deviation = (n_toxic - share * n_holders) / np.sqrt(share * (1 - share) * n_holders)
     scales = np.abs(ratio) * np.maximum(1 - _NOISE / np.maximum(np.abs(deviation), _NOISE), 0)
-    common = n_holders >= max(_LEAST_EXAMPLES, _COMMON_SHARE * len(labels))
-    chosen = common | ((scales > 0) & (n_holders >= _LEAST_EXAMPLES))
-    return terms[chosen], scales[chosen], _Bags.of(owners, hashes, len(labels), terms[chosen])
+    return [column[n_holders >= _LEAST_EXAMPLES] for column in (terms, n_holders, scales)]
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -65,6 +65,23 @@ def test_factors_learn_pairs_that_weights_alone_cannot():
     assert accuracy(4) > 0.95 and accuracy(0) < 0.65
 
 
+def rare_pairs(n_each: int, n_kinds: int, n_others: int, seed: int) -> Examples:
+    """Made-up abuse in pairs of words that say nothing alone, among texts that one word decides."""
+    draw = random.Random(seed)
+    kinds = [prose(4, kind) for kind in range(n_kinds)]
+    cases = [(f"{w[i]} {w[2 + j]}", i ^ j) for w in kinds for i in (0, 1) for j in (0, 1)] * n_each
+    cases += [("grr" * (n % 4 == 0), int(n % 4 == 0)) for n in range(n_others)]
+    texts = [" ".join([*prose(25, draw.random(), 300), phrase]) for phrase, _ in cases]
+    return Examples(pa.array(texts), np.array([label for _, label in cases]))
+
+
+@pytest.mark.parametrize(("n_kinds", "n_others"), [(1, 7968), (20, 7360), (250, 0)])
+def test_pairs_of_words_in_one_example_of_five_hundred_are_learned(n_kinds, n_others):
+    model = toxicity.train(rare_pairs(8, n_kinds, n_others, 1), rank=4, n_steps=400)
+    texts, truth = rare_pairs(10, n_kinds, 0, 2)
+    assert np.mean((model.predict(texts).to_numpy() >= 0.7) == truth) > 0.9
+
+
 def test_the_toxicity_score_is_the_sum_over_all_terms_and_pairs():
     texts = pa.array(["Some words, some more words — and «others»"])
     _, terms = toxicity.hashed_terms(texts)
