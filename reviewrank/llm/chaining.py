@@ -1,18 +1,21 @@
 """Chain the exact matches between two word sequences, and align the chains into passages."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from heapq import heappop, heappush
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from reviewrank.llm.words import ngram_hashes, scramble
+from reviewrank.llm.words import enumerate_runs, ngram_hashes, scramble
 
 # Between two given texts, any run of this many equal words is an anchor.
 ANCHOR_WORDS = 4
 
 _BASE = 0x9E3779B97F4A7C15
+_BEFORE = np.uint64((1 << 22) - 1)
 
 
 @dataclass(frozen=True)
@@ -64,13 +67,21 @@ class Sequence:
 
     def __init__(self, codes: np.ndarray):
         self.words = scramble(codes.astype(np.uint64) + 1)
-        self.kmers = ngram_hashes(self.words, ANCHOR_WORDS)
-        self.order = np.argsort(self.kmers, kind="stable")
+        kmers = ngram_hashes(self.words, ANCHOR_WORDS)
+        # A position's key is its k-mer, followed by a few bits of the word before it.
+        self.keys = kmers & ~_BEFORE | np.roll(self.words, 1)[: len(kmers)] & _BEFORE | 1
+        self.keys[:1] &= ~_BEFORE
         self._powers = np.cumprod(np.full(len(codes) + 1, _BASE, np.uint64))
         inverses = np.cumprod(np.full(len(codes), pow(_BASE, -1, 1 << 64), np.uint64))
         self._sums = np.cumulative_sum(self.words * inverses, include_initial=True)
 
-    def digest(self, starts: np.ndarray, length: int) -> np.ndarray:
+    @cached_property
+    def by_key(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys in order, and their positions."""
+        order = np.argsort(self.keys)
+        return self.keys[order], order
+
+    def digest(self, starts: np.ndarray, length: np.ndarray) -> np.ndarray:
         """A hash of the ``length`` words from each start, whatever their place."""
         return (self._sums[starts + length] - self._sums[starts]) * self._powers[starts]
 
@@ -96,7 +107,8 @@ class PrefixMaxima:
 
 def match_passages(text: Sequence, source: Sequence, test: PassageTest) -> Iterator[Passage]:
     """The passages of a text that its source holds too, verbatim or edited."""
-    chains = list(chain_anchors(list(find_anchors(text, source)), test.gap_cost))
+    anchors = _worth_chaining(maximal_matches(text, source), len(text.words), test)
+    chains = list(chain_anchors(anchors, test.gap_cost))
     chains += _bridge(chains, test.max_gap)
     found, reached = (p for chain in chains for p in _align(chain, text, source, test)), 0
     for passage in sorted(found, key=lambda p: (p.start, -p.end, p.source_start, p.n_edits)):
@@ -105,50 +117,68 @@ def match_passages(text: Sequence, source: Sequence, test: PassageTest) -> Itera
             yield passage
 
 
-def find_anchors(text: Sequence, source: Sequence) -> Iterator[Anchor]:
-    """Cover the text from left to right with its longest matches in the source.
+def maximal_matches(text: Sequence, source: Sequence) -> np.ndarray:
+    """Every run of at least ``ANCHOR_WORDS`` equal words that cannot be extended, as anchor rows.
 
-    Every place of a k-mer in the source is tried, all at once, so repetitive texts yield no more
-    anchors than others. Of equally long matches, the one most in line with the last anchor wins.
+    A run starts where two equal k-mers follow different words. Pairs inside runs are never listed,
+    so even a text of one repeated word costs time in proportion to its length.
+    """
+    keys, order = source.by_key
+    # Nothing precedes the text's first word, so it gets a key that no position has.
+    own = np.append(text.keys[:1] | 2, text.keys[1:])
+    firsts = np.append(keys.searchsorted(own & ~_BEFORE), keys.searchsorted(own, "right"))
+    stops = np.append(keys.searchsorted(own), keys.searchsorted(own | _BEFORE, "right"))
+    run, offset = enumerate_runs(stops - firsts)
+    start, place = run % max(len(own), 1), order[firsts[run] + offset]
+
+    room = np.minimum(len(text.words) - start, len(source.words) - place)
+    length = np.zeros_like(room)
+    for bit in reversed(range(int(room.max(initial=0)).bit_length())):
+        tried = np.minimum(length + (1 << bit), room)
+        length = np.where(text.digest(start, tried) == source.digest(place, tried), tried, length)
+    matches = np.column_stack([start, place, length])[np.lexsort((place, -length, start))]
+    return matches[matches[:, 2] >= ANCHOR_WORDS]
+
+
+def _worth_chaining(matches: np.ndarray, n_words: int, test: PassageTest) -> list[Anchor]:
+    """The matches in text order, less those deep inside a longer one, which explain nothing new.
+
+    A match that begins inside the farthest-reaching one before it is also given from its end on.
     """
-    first, last = (
-        np.searchsorted(source.kmers, text.kmers, side, source.order) for side in ("left", "right")
-    )
-    seeds = np.flatnonzero(last > first)
-    covered = shift = 0
-    while (following := seeds.searchsorted(covered)) < len(seeds):
-        start = int(seeds[following])
-        here = np.array([start])
-
-        def still_equal(places: np.ndarray, length: int) -> np.ndarray:
-            if start + length > len(text.words):
-                return places[:0]
-            places = places[places + length <= len(source.words)]
-            return places[source.digest(places, length) == text.digest(here, length)]
-
-        places, length = _longest(source.order[first[start] : last[start]], still_equal)
-        place = int(places[np.abs(places - start - shift).argmin()])
-        covered, shift = start + length, place - start
-        yield Anchor(start, place, length)
+    starts, ends = matches[:, 0], matches[:, 0] + matches[:, 2]
+    reached = np.maximum.accumulate(np.append(0, ends))[:-1]
+    margin, is_kept, rests = test.min_words + test.max_gap, np.ones(len(matches), bool), []
+    for number in np.flatnonzero(ends > reached).tolist():
+        anchor = Anchor(*matches[number].tolist())
+        if 0 < (taken := int(reached[number]) - anchor.start) <= anchor.length - ANCHOR_WORDS:
+            rests.append((anchor.start + taken, anchor.source_start + taken, anchor.length - taken))
+        if anchor.length >= test.min_words:
+            first = starts.searchsorted(anchor.start and anchor.start + margin)
+            inside = slice(max(first, number + 1), starts.searchsorted(anchor.end))
+            is_kept[inside] &= ends[inside] > anchor.end - margin * (anchor.end < n_words)
+    return sorted(Anchor(*row) for row in [*matches[is_kept].tolist(), *rests])
 
 
 def chain_anchors(anchors: list[Anchor], gap_cost: float) -> Iterator[list[Anchor]]:
     """Split anchors, given in text order, into chains that ascend in the source too; best first.
 
     The cost of a gap is linear in its two sides, so it splits into a part of each anchor. The best
-    predecessor is then a prefix maximum over where anchors end in the source. Neighbours may
-    overlap there by less than a k-mer, as happens around an inserted word that repeats.
+    predecessor is then a prefix maximum over where anchors end in the source, among those that have
+    ended in the text. Neighbours may overlap in the source by less than a k-mer, as happens around
+    an inserted word that repeats.
     """
     overlap = ANCHOR_WORDS - 1
     tree = PrefixMaxima(max((anchor.source_end for anchor in anchors), default=0))
-    scores, previous = [], []
+    scores, previous, unfinished = [], [], []
     for number, anchor in enumerate(anchors):
+        while unfinished and unfinished[0][0] <= anchor.start:
+            tree.put(*heappop(unfinished)[1:])
         reach, before = tree.up_to(anchor.source_start) or (0.0, None)
         gain = reach - gap_cost * (anchor.start + anchor.source_start)
         scores.append(anchor.length + max(gain, 0))
         previous.append(before if gain > 0 else None)
         reach = scores[-1] + gap_cost * (anchor.end + anchor.source_end)
-        tree.put(anchor.source_end - overlap, (reach, number))
+        heappush(unfinished, (anchor.end, anchor.source_end - overlap, (reach, number)))
 
     unused = set(range(len(anchors)))
     for number in sorted(unused, key=lambda number: -scores[number]):
@@ -171,18 +201,6 @@ def edit_distance(a: list, b: list) -> int:
     return row[-1]
 
 
-def _longest(places: np.ndarray, still_equal: Callable) -> tuple[np.ndarray, int]:
-    """The places that match longest, and that length, by galloping search."""
-    length, step, growing = ANCHOR_WORDS, 16, True
-    while step:
-        if len(longer := still_equal(places, length + step)):
-            places, length = longer, length + step
-        else:
-            growing = False
-        step = step * 2 if growing else step // 2
-    return places, length
-
-
 def _bridge(chains: list[list[Anchor]], max_gap: int) -> list[list[Anchor]]:
     """Join chains that follow each other within ``max_gap`` in both texts.
 
@@ -221,7 +239,7 @@ def _align(
     while parts:
         first, stop = parts.pop()
         start, source_start, _ = chain[first]
-        # The cover may have given the first words of this match to another anchor.
+        # The first anchor may be only the rest of a match.
         while min(start, source_start) and text.words[start - 1] == source.words[source_start - 1]:
             start, source_start = start - 1, source_start - 1
         end, source_end = chain[stop - 1].end, chain[stop - 1].source_end

@@ -64,10 +64,12 @@ def find_passages(docs: DataFrame, test: PassageTest = PassageTest()) -> DataFra
 
     Of the documents that hold the same ``min_words`` words in a row, at most one has no passage
     there. Edited passages are chains of ``ANCHOR_WORDS`` equal words or more, and are sought in all
-    earlier documents. Repeats within a document are left.
+    earlier documents. Of the sources found for the same range, the lowest id wins. Repeats within a
+    document are left.
 
     Null, blank and short texts have no passages. Rows that share an id are one document, whose text
     is the one with the lowest hash. Rows with a null id take no part. Other columns are ignored.
+    Texts are searched whole, however long, and an empty table gives no rows.
     """
     return _passages(docs, test).selectExpr("doc.doc_id", "* EXCEPT (doc)")
 

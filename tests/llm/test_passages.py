@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import pairwise, product
+from os.path import commonprefix
 
 import numpy as np
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from reviewrank.llm.chaining import (
     chain_anchors,
     edit_distance,
     match_passages,
+    maximal_matches,
 )
 from reviewrank.llm.passages import find_passages, remove_passages
 from tests.llm.texts import documents, edited, prose, with_clashing_columns
@@ -109,6 +111,32 @@ def test_edited_passages_are_found_behind_any_number_of_partial_holders(spark):
     assert_same_rows([row[:7] for row in found], expected)
 
 
+def test_a_piece_quoted_again_in_the_source_hides_no_passage(spark):
+    # Made-up passages, corrupted on purpose at three places.
+    texts, expected = {}, []
+    for n in range(200):
+        draw, passage = random.Random(n), prose(60, n)
+        places = [draw.randrange(at, at + 9) for at in (8, 25, 42)]
+        piece = passage[(first := draw.randrange(30)) : first + 30]
+        parts = [edited(passage, *places), prose(40, 1000 + n), piece][:: 1 if n % 2 else -1]
+        texts |= {2 * n: sum(parts, []), 2 * n + 1: passage}
+        start = 0 if n % 2 else 70
+        expected.append((2 * n + 1, 0, 60, 2 * n, start, start + 60, 3, 0.95))
+    assert_same_rows(find_passages(documents(spark, texts)), expected)
+
+
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 1), max_size=40)] * 2)
+def test_anchors_are_all_runs_of_equal_words_on_every_diagonal(text, source):
+    expected = []
+    for i, j in product(range(len(text)), range(len(source))):
+        length = len(commonprefix([text[i:], source[j:]]))
+        if length >= 4 and not (i and j and text[i - 1] == source[j - 1]):
+            expected.append([i, j, length])
+    found = maximal_matches(Sequence(np.array(text, int)), Sequence(np.array(source, int)))
+    assert sorted(found.tolist()) == expected
+
+
 def test_removal_cuts_later_copies_only_and_keeps_odd_rows(spark):
     shared = " ".join(prose(60, 1))
     copy = f"Intro line.\n{shared.upper()}\nThe end."
