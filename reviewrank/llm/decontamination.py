@@ -2,7 +2,8 @@
 
 1. Texts become shingles of lower-cased words, weighted by their rarity among the items.
 2. Every window of an item's size that could reach the threshold gets a 64-bit SimHash. The others
-   are ruled out without loss: they hold none of an item's heaviest shingles.
+   are ruled out without loss: they hold none of that item's heaviest shingles. A window meets no
+   other item, so its cost does not grow with the benchmark.
 3. Fingerprints are cut into blocks. Two within the Hamming radius differ in some block by at most
    ``radius // n_blocks`` bits, and the index lists all such variants of the items' blocks, so an
    equi-join finds every such pair (multi-index hashing; Norouzi et al., 2012).
@@ -11,7 +12,8 @@
 Only built-in DataFrame functions are used.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate, combinations, pairwise
 from math import acos, ceil, comb, log, pi
@@ -20,12 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.llm.corpus import document_key, look_up_groups, with_findings
+from reviewrank.llm.words import UNSPACED
 from reviewrank.operators.joins import bucket, lookup_skewed, spread
 from reviewrank.session import shuffle_partitions
 from reviewrank.sources.scratch import stage, stage_and_count, stage_and_measure
 
 _BITS = 64
 
+# A run of letters and digits, or a single character of a script without spaces.
+_SPACED = rf"(?=[^\x00-\x7f])[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]"
+_TOKEN = rf"(?:[a-z0-9]++|{_SPACED})++|\p{{L}}\p{{M}}*+"
+
+# The windows of one document that are held against one item.
+_LANE = ("doc", "item", "size")
+
 
 @dataclass(frozen=True)
 class LeakTest:
@@ -38,7 +48,7 @@ class LeakTest:
     threshold: float = 0.6
     shingle_words: int = 3
     radius: int | None = None
-    n_blocks: int = 6
+    n_blocks: int = 12
     # The most shingles broadcast at once. A larger benchmark takes several passes over the corpus.
     probes_per_pass: int = 2_000_000
 
@@ -72,10 +82,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest(
 
     The row describes the most similar window, the earliest on ties: the number of its first word,
     from 0, and its Hamming distance from the item. Words are runs of letters and digits, so case,
-    punctuation and spacing do not matter. Windows may overhang either end of the document.
+    punctuation and spacing do not matter; in scripts without spaces, each character is a word.
+    Windows may overhang either end of the document. An item shorter than a shingle is one shingle.
 
-    Null texts, and documents and items shorter than a shingle, match nothing. Repeated rows count
-    once; null ids are reported as they are. Other columns are ignored.
+    Texts without words, null ones too, match nothing, and others are searched whole. Repeated rows
+    count once; null ids are reported as they are. Other columns are ignored. If either table is
+    empty, there are no rows.
     """
     return _leaks(docs, benchmark, test).selectExpr("doc.doc_id", "* EXCEPT (doc)")
 
@@ -99,8 +111,10 @@ def radius_for(threshold: float, miss_rate: float = 0.01) -> int:
     return sum(within < 1 - miss_rate for within in accumulate(chances))
 
 
-def within_radius(queries: DataFrame, items: DataFrame, radius: int, n_blocks: int) -> DataFrame:
-    """All pairs of equal ``size`` whose ``fingerprint`` differs by a ``distance`` within radius."""
+def within_radius(
+    queries: DataFrame, items: DataFrame, radius: int, n_blocks: int, on: Sequence[str] = ("size",)
+) -> DataFrame:
+    """All pairs that agree ``on`` some columns and whose ``fingerprint`` is within the radius."""
     cuts = [_BITS * block // n_blocks for block in range(n_blocks + 1)]
     blocks = [[1 << bit for bit in range(start, stop)] for start, stop in pairwise(cuts)]
     slack = radius // n_blocks
@@ -117,7 +131,7 @@ def within_radius(queries: DataFrame, items: DataFrame, radius: int, n_blocks: i
         .withColumnRenamed("fingerprint", "wanted")
     )
     probing = queries.selectExpr("*", each_block).selectExpr("*", "fingerprint & mask AS bits")
-    met = lookup_skewed(probing, index, ["size", "block", "bits"], bound=index)
+    met = lookup_skewed(probing, index, [*on, "block", "bits"], bound=index)
     # A pair meets in every block that is close enough, and is kept in the first of them.
     close = (f"bit_count(differing & {masks}[{block}]) <= {slack}" for block in range(n_blocks))
     return (
@@ -131,7 +145,17 @@ def within_radius(queries: DataFrame, items: DataFrame, radius: int, n_blocks: i
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest) -> DataFrame:
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
-    items, n_items = stage_and_count(benchmark.select(item, "text").dropDuplicates(["item"]))
+    width = F.least(F.regexp_count(F.lower("text"), F.lit(_TOKEN)), F.lit(test.shingle_words))
+    items = benchmark.select(item, "text", width.alias("width")).dropDuplicates(["item"])
+    items, seen = stage_and_measure(items, "count(*) AS n", "collect_set(width) AS widths")
+    found = (
+        _leaks_of(docs, items.where(f"width = {n}"), seen.n, replace(test, shingle_words=n))
+        for n in {test.shingle_words, *seen.widths} - {0}
+    )
+    return reduce(DataFrame.union, found)
+
+
+def _leaks_of(docs: DataFrame, items: DataFrame, n_items: int, test: LeakTest) -> DataFrame:
     item_shingles, weights = _weigh_shingles(items, n_items, test.shingle_words)
     item_shingles, longest = stage_and_measure(item_shingles, "coalesce(max(size), 0) AS size")
     rarest = round(100 * (1 + log(max(n_items, 1))))
@@ -141,11 +165,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest) -> DataFrame:
     weighted = lookup_skewed(near, weights.drop("n_rows"), ["shingle"], "left", bound=weights)
     weighted = weighted.withColumn("known", F.col("weight")).fillna({"known": 0, "weight": rarest})
     # All later steps keep this partitioning, so neither votes nor window contents are shuffled.
-    shingles = stage(weighted).repartition(shuffle_partitions(docs.sparkSession), "doc", "size")
+    shingles = stage(weighted).repartition(shuffle_partitions(docs.sparkSession), *_LANE)
     windows = _window_fingerprints(shingles, simhash, test.threshold)
     wanted = _item_fingerprints(item_shingles, simhash)
     radius = radius_for(test.threshold) if test.radius is None else test.radius
-    pairs = within_radius(windows, wanted, radius, test.n_blocks)
+    pairs = within_radius(windows, wanted, radius, test.n_blocks, on=["item", "size"])
     best = F.expr("min(struct(-similarity AS negated, start, distance)) AS best")
     return (
         _verify(pairs, shingles, item_shingles)
@@ -161,7 +185,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest) -> DataFrame:
 
 def _positions(texts: DataFrame, key: str, width: int) -> DataFrame:
     """One row per text and position ``at`` of a shingle, with the text's ``words`` beside it."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
     every = f"if(size(words) >= {width}, sequence(0, size(words) - {width}), NULL)"
     return texts.select(key, words.alias("words")).selectExpr("*", f"explode({every}) AS at")
 
@@ -197,17 +221,18 @@ def _weigh_shingles(items: DataFrame, n_items: int, width: int) -> tuple[DataFra
 
 
 def _probes(item_shingles: DataFrame, threshold: float) -> DataFrame:
-    """``(shingle, size)``: so much of each item that the rest cannot reach the threshold."""
+    """``(shingle, item, size)``: so much of each item that the rest cannot reach the threshold."""
     lightest_first = "PARTITION BY item ORDER BY weight, n_letters, shingle"
     share = F.expr(f"sum(mass) OVER ({lightest_first}) / sum(mass) OVER (PARTITION BY item)")
     heavy = item_shingles.withColumn("share", share).where(F.col("share") >= threshold)
-    return heavy.select("shingle", "size").distinct()
+    return heavy.select("shingle", "item", "size")
 
 
 def _shingles_near_probes(docs: DataFrame, probes: DataFrame, test: LeakTest) -> DataFrame:
-    """``(doc, size, at, shingle, is_probe)`` for all windows that hold a probe of their size.
+    """``(doc, item, size, at, shingle, is_probe)`` for all windows that hold a probe.
 
-    The corpus is only scanned: nothing but the surroundings of a hit is shuffled.
+    The corpus is only scanned: nothing but the surroundings of a hit is shuffled. Each pass is
+    staged before the next, so that only one share of the probes is in use at a time.
     """
     probes, n_probes = stage_and_count(probes)
     n_passes, width = max(1, ceil(n_probes / test.probes_per_pass)), test.shingle_words
@@ -217,13 +242,14 @@ def _shingles_near_probes(docs: DataFrame, probes: DataFrame, test: LeakTest) ->
     )
     around = f"sequence(greatest(hit - size + 1, 0), least(hit + size - 1, size(words) - {width}))"
     passes = (
-        scanned.join(F.broadcast(probes.where(bucket("shingle", n_passes) == number)), "shingle")
-        .selectExpr("doc", "words", "size", "hit", f"explode({around}) AS at")
-        .selectExpr("doc", "size", "at", _shingle(width), "int(at = hit) AS is_probe")
+        scanned.join(F.broadcast(probes.where(bucket("item", n_passes) == number)), "shingle")
+        .selectExpr(*_LANE, "words", "hit", f"explode({around}) AS at")
+        .selectExpr(*_LANE, "at", _shingle(width), "int(at = hit) AS is_probe")
+        .groupBy(*_LANE, "at", "shingle")
+        .agg(F.expr("max(is_probe) AS is_probe"))
         for number in range(n_passes)
     )
-    near = reduce(DataFrame.union, passes).groupBy("doc", "size", "at", "shingle")
-    return near.agg(F.expr("max(is_probe) AS is_probe"))
+    return reduce(DataFrame.union, map(stage, passes))
 
 
 def _item_fingerprints(item_shingles: DataFrame, simhash: _SimHash) -> DataFrame:
@@ -238,13 +264,13 @@ def _window_fingerprints(shingles: DataFrame, simhash: _SimHash, threshold: floa
     A window is left out if too little of it is in any item for it to reach the threshold.
     """
     events = shingles.selectExpr("*", "stack(2, at - size + 1, 1, at + 1, -1) AS (start, sign)")
-    order = "PARTITION BY doc, size ORDER BY start"
+    order = "PARTITION BY doc, item, size ORDER BY start"
 
     def running(value: str) -> str:
         return f"sum(sign * {value}) OVER ({order} ROWS UNBOUNDED PRECEDING)"
 
     windows = events.selectExpr(
-        *("doc", "size", "start", f"lead(start) OVER ({order}) > start AS is_complete"),
+        *(*_LANE, "start", f"lead(start) OVER ({order}) > start AS is_complete"),
         *(f"{running('known')} AS known", f"{running('weight')} AS weight"),
         *(f"{running('1')} AS n_inside", f"{running('-int(sign < 0)')} AS n_passed"),
         f"{running('is_probe')} AS n_probes",
@@ -252,17 +278,17 @@ def _window_fingerprints(shingles: DataFrame, simhash: _SimHash, threshold: floa
     )
     possible = f"is_complete AND n_probes > 0 AND try_divide(known, weight) >= {threshold!r}D"
     return windows.where(possible).selectExpr(
-        *("doc", "size", "start", "n_passed", "n_inside"),
+        *(*_LANE, "start", "n_passed", "n_inside"),
         *("weight AS window_weight", simhash.fingerprint()),
     )
 
 
 def _verify(pairs: DataFrame, shingles: DataFrame, item_shingles: DataFrame) -> DataFrame:
     """Add ``similarity``: the weight that window and item share, over the weight of their union."""
-    pair = ("doc", "size", "item", "start", "distance", "window_weight", "item_weight")
+    pair = (*_LANE, "start", "distance", "window_weight", "item_weight")
     in_order = F.expr("sort_array(collect_list((at, shingle))).shingle AS shingles")
     contents = (
-        pairs.join(shingles.groupBy("doc", "size").agg(in_order).hint("merge"), ["doc", "size"])
+        pairs.join(shingles.groupBy(*_LANE).agg(in_order).hint("merge"), list(_LANE))
         .selectExpr(*pair, "explode(slice(shingles, int(n_passed) + 1, int(n_inside))) AS shingle")
         .groupBy(*pair, "shingle")
         .agg(F.expr("count(*) AS n_in_window"))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A word, for both Java and Python: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The inside of a Java character class: the scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsKhmer}\p{IsLao}\p{IsMyanmar}\p{IsThai}"
+
 # Which UTF-8 bytes belong to words, by ``WORD`` and when ASCII punctuation splits words as well.
 NON_SPACE = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 ALPHANUMERIC = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])

@@ -81,6 +81,20 @@ def test_items_with_one_window_just_over_the_threshold_are_found(spark):
     assert len(found) >= 198
 
 
+def test_unspaced_and_short_items_are_found_at_their_earliest_place(spark):
+    items = {1: "今天天气很好。我们去公园吧。", 2: "Lorem ipsum", 3: prose(10, 1)}
+    texts = {
+        1: items[1],
+        2: "他说今天天气很好，我们去公园吧，然后就走了",
+        3: "so lorem, IPSUM and lorem ipsum",
+        4: "ipsum lorem 今天天气",
+        5: prose(7, 2) + items[3] + prose(30, 3) + items[3],
+    }
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    expected = [(1, 1, 0), (2, 1, 2), (3, 2, 1), (5, 3, 7)]
+    assert_same_rows(found, [(*row, 0, 1.0) for row in expected])
+
+
 def test_blocks_find_every_fingerprint_within_the_radius_once(spark):
     draw = random.Random(0)
     wanted = [draw.getrandbits(64) for _ in range(20)]
@@ -100,7 +114,7 @@ def test_only_leaking_rows_go_whatever_their_ids_and_columns(spark):
     leaking = [(1, prose(30_000, 2) + item), (2, item), (2, item), (None, "!, ".join(item).upper())]
     clean = [(2, "same id, other text"), (3, None), (4, ""), (None, "no id")]
     docs = with_clashing_columns(documents(spark, leaking + clean))
-    items = benchmark(spark, [(None, item), (None, item), (1, None), (2, "no id")])
+    items = benchmark(spark, [(None, item), (None, item), (1, None), (2, "?!")])
     kept = drop_contaminated(docs, with_clashing_columns(items))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), clean)
