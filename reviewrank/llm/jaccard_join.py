@@ -3,7 +3,8 @@
 1. Identical texts are merged, so any number of copies costs as much as one.
 2. Texts that agree on a band of their MinHash signatures are candidates. Each text joins the
    *family* of the lowest-ranking text that it shares a band with. Candidates are then in the same
-   family or in neighbouring ones, and meet once however many bands they share.
+   family or in neighbouring ones, and meet once however many bands they share. Where a band is
+   crowded, as by a template, texts whose rarest shingles are all their own are set aside first.
 3. Families are cut into blocks of bounded size, and each *tile* of two blocks is one unit of work.
    It compares signatures step by step, drops the pairs whose posterior chance of reaching the
    threshold falls below the tolerance, and verifies the rest on their shingle sets.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from reviewrank.llm.components import connected_components
 from reviewrank.llm.corpus import document_key, join_groups, with_findings
 from reviewrank.llm.minhash import JaccardTest, prune
+from reviewrank.llm.prefix_filter import may_have_links
 from reviewrank.llm.words import map_texts
 from reviewrank.operators.joins import spread
 from reviewrank.session import shuffle_partitions
@@ -47,7 +49,8 @@ def near_duplicate_classes(
 
     A text shorter than a shingle is one shingle. A text without words is linked to its copies only,
     and null is the empty text. Rows that share an id are one document, whose text is the one with
-    the lowest digest. Rows with a null id take no part. Other columns are ignored.
+    the lowest digest. Rows with a null id take no part. Other columns are ignored. Texts of any
+    length are compared whole, and an empty table gives no rows.
     """
     members, _ = _members(docs, test)
     return _classes(docs, members, test, block_bytes).drop("doc")
@@ -95,6 +98,10 @@ def _classes(docs: DataFrame, members: DataFrame, test: JaccardTest, block_bytes
     by_text = members.groupBy("digest").agg(first_copy, F.expr("count(*) AS n_docs"))
     texts = stage(by_text.select("digest", "n_docs", "first.*"))
     candidates = _candidates(texts, test)
+    crowded = candidates.where(f"crowd > {block_bytes // _LEAST_TEXT_BYTES}")
+    if not crowded.isEmpty():
+        linkable = may_have_links(_with_texts(docs, candidates), _with_texts(docs, crowded), test)
+        candidates = stage(candidates.join(linkable, "text_id", "semi"), replaces=candidates)
     found = stage(_compare_tiles(_tiles(docs, candidates, block_bytes), test))
     release(candidates)
 
@@ -120,7 +127,10 @@ def _classes(docs: DataFrame, members: DataFrame, test: JaccardTest, block_bytes
 
 
 def _candidates(texts: DataFrame, test: JaccardTest) -> DataFrame:
-    """The texts that share a band with another, with the ``leaders`` of those bands."""
+    """The texts that share a band with another, with the ``leaders`` of those bands.
+
+    ``crowd`` counts the texts in the fullest of them.
+    """
     width = 2 * test.band_values
     values = f"substr(signature, 1 + band * {width}, {width})"
     banded = (
@@ -136,13 +146,23 @@ def _candidates(texts: DataFrame, test: JaccardTest) -> DataFrame:
     leaders = (
         join_groups(banded, shared, "key", "text_id")
         .groupBy("text_id")
-        .agg(F.expr("collect_set(leader) AS leaders"), F.expr("min(leader) AS family"))
+        .agg(
+            F.expr("collect_set(leader) AS leaders"),
+            F.expr("min(leader) AS family"),
+            F.expr("max(n_rows) AS crowd"),
+        )
     )
     candidates = stage(texts.drop("digest").join(leaders, "text_id"))
     release(shared)
     return candidates
 
 
+def _with_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(doc, text_id, text)`` of the candidates, once for every row that repeats one."""
+    wanted = with_findings(docs.select("doc_id", "text"), candidates.select("doc"), "semi")
+    return wanted.selectExpr("doc", "doc.doc_id AS text_id", "row.text")
+
+
 def _routes(candidates: DataFrame, block_bytes: int) -> DataFrame:
     """Per family, the ``hosts`` whose tiles it enters: itself and its lower-ranking neighbours.
 
@@ -171,8 +191,8 @@ def _routes(candidates: DataFrame, block_bytes: int) -> DataFrame:
 
 def _tiles(docs: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
     """Each candidate with its text, once per tile ``(host, low, high)`` that its block is in."""
-    wanted = with_findings(docs.select("doc_id", "text"), candidates.select("doc"), "semi")
-    texts = wanted.select("doc", "row.text").dropDuplicates(["doc"]).join(candidates, "doc")
+    texts = _with_texts(docs, candidates).drop("text_id").dropDuplicates(["doc"])
+    texts = texts.join(candidates, "doc")
     routed = join_groups(texts, _routes(candidates, block_bytes), "family", "text_id")
     block = "if(host = family, pmod(hash(doc), n_own), n_own + pmod(hash(doc), n_guest))"
     partners = "sequence(0, n_own + if(host = family, n_guest, 0) - 1)"

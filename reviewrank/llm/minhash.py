@@ -75,7 +75,7 @@ class JaccardTest:
 
     def similarities(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """The exact Jaccard similarity of each left text to each right one. All have words."""
-        left_sets, right_sets = (_sorted_sets(*self.shingles(side)) for side in (left, right))
+        left_sets, right_sets = (sorted_sets(*self.shingles(side)) for side in (left, right))
         shared = _shared_counts(left_sets, right_sets, (len(left), len(right)))
         sizes = np.add.outer(np.bincount(left_sets[1]), np.bincount(right_sets[1]))
         return shared / (sizes - shared)
@@ -103,7 +103,7 @@ def prune(
     return alive
 
 
-def _sorted_sets(shingles: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sorted_sets(shingles: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by shingle, and keep each shingle once per text."""
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
@@ -112,7 +112,7 @@ def _sorted_sets(shingles: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _shared_counts(left: tuple, right: tuple, shape: tuple[int, int]) -> np.ndarray:
-    """The intersection sizes of two blocks of ``_sorted_sets``."""
+    """The intersection sizes of two blocks of ``sorted_sets``."""
     (shingles, owner), (their_shingles, their_owner) = left, right
     _, n_ours = _find(shingles, shingles)
     first, n_theirs = _find(their_shingles, shingles)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reviewrank.llm import jobs
+from reviewrank.llm import jaccard_join, jobs
 from reviewrank.llm.components import connected_components
 from reviewrank.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from reviewrank.llm.minhash import JaccardTest, prune
@@ -57,6 +57,22 @@ def test_large_groups_chains_and_odd_texts_lose_no_link_in_small_tiles(spark):
     assert_same_rows(found, all_pairs(corpus))
 
 
+def test_texts_that_share_only_a_template_reach_no_tile(spark, monkeypatch):
+    in_tiles, compare = set(), jaccard_join._compare_tiles
+
+    def watched(tiles, test):
+        in_tiles.update(key for (key,) in as_rows(tiles.select("text_id")))
+        return compare(tiles, test)
+
+    monkeypatch.setattr(jaccard_join, "_compare_tiles", watched)
+    words = {n: prose(100, 0) + prose(60, n) for n in range(1, 500)}
+    words |= {1000: edited(words[7], 130), 1001: words[8][:129], 1002: words[9][:128]}
+    corpus = {key: " ".join(text) for key, text in words.items()}
+    found = near_duplicate_classes(documents(spark, corpus), block_bytes=60_000)
+    assert_same_rows(found, all_pairs(corpus))
+    assert {7, 8, 1000, 1001} <= in_tiles <= {7, 8, 9, 1000, 1001, 1002}
+
+
 def test_one_row_of_each_group_stays_despite_odd_ids_and_columns(spark):
     a, b = prose(100, 1), prose(100, 2)
     rows = [(1, a), (1, a), (2, edited(a, 0)), (3, b), (None, b), (4, None), (5, "")]
