@@ -5,7 +5,7 @@ Term weights and the mean length come from the whole corpus. A document goes to
 about as often as their weighted vocabularies overlap.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewrank.functions.scoring import saturated_tf
 from reviewrank.llm.words import ALPHANUMERIC, map_texts, split_words, text_runs
+from reviewrank.session import parallelism
 
 # Terms are counted in a count-min sketch of this many slots, which no vocabulary makes larger.
 SLOTS = 1 << 20
@@ -32,8 +33,11 @@ SCORE_UNITS = 1024
 _DOCUMENT_BITS = 16
 MOST_DOCUMENTS = 1 << _DOCUMENT_BITS
 
-# The counts that follow those of the slots.
-_DOCUMENTS, _WORDS, _BYTES = range(SLOTS, SLOTS + 3)
+# The numbers of documents, words and bytes follow the slots' counts. All travel in blocks.
+_TOTALS = slice(SLOTS, SLOTS + 3)
+_BLOCK_SLOTS = 256
+_BLOCKS = SLOTS // _BLOCK_SLOTS + 1
+_COUNTS = "block bigint, counts binary"
 
 # The holders of a frequent anchor are split into cells, of which a shard has at least this many.
 _CELLS_PER_SHARD = 4
@@ -54,11 +58,11 @@ class TermStatistics:
     @classmethod
     def of(cls, docs: DataFrame) -> "TermStatistics":
         """Count over every whole ``text``."""
-        partial_counts = docs.select("text").mapInArrow(_count_terms, "slot int, n bigint")
-        found = partial_counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(_BYTES + 1, np.int64)
-        counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-        return cls(counts[:SLOTS].astype(np.float32), *counts[SLOTS:].tolist())
+        of_tasks = docs.select("text").mapInArrow(_count_terms, _COUNTS)
+        n_tasks = min(_BLOCKS, parallelism(docs.sparkSession))
+        totals = of_tasks.repartition(n_tasks, "block").mapInArrow(_merge_counts, _COUNTS)
+        counts = _add_up(totals.toArrow().to_batches())
+        return cls(counts[:SLOTS].astype(np.float32), *counts[_TOTALS].tolist())
 
     def holders(self, terms: np.ndarray) -> np.ndarray:
         """How many documents hold each term; more if it shares both its slots with others."""
@@ -105,13 +109,15 @@ class ShardIndex:
         weight = SCORE_UNITS * corpus.idf(corpus.holders(terms[firsts]))
         avgdl = max(corpus.n_words, 1) / max(corpus.n_documents, 1)
         impact = np.rint(np.repeat(weight, df) * saturated_tf(tf, lengths[holder], avgdl, k1, b))
-        self.holder, self.impact = holder, impact
+        self.holder, self.impact = holder.astype(np.uint16), impact.astype(np.float32)
 
         term = np.repeat(np.arange(len(df)), df)
         is_common = df > max(1, _COMMON_SHARE * self.n)
         common, self.common_edges = self._by_document(is_common[term])
         self.dense_row = (np.cumsum(is_common) - 1)[term[common]]
-        self.dense = np.zeros((is_common.sum(), self.n), np.int32)
+        self.columns = np.arange(self.n)
+        cell_type = np.min_scalar_type(int(impact.max(initial=0)))
+        self.dense = np.zeros((is_common.sum(), self.n), cell_type)
         self.dense[self.dense_row, holder[common]] = impact[common]
         self.sum_type = np.int32 if self.dense.sum(axis=0).max(initial=0) < 2**31 else np.int64
 
@@ -119,15 +125,19 @@ class ShardIndex:
         rare, self.rare_edges = self._by_document((~is_common & (df > 1))[term])
         self.list_start, self.list_size = firsts[term[rare]], df[term[rare]]
 
-    def search(self, document: int) -> np.ndarray:
-        """The score of every other document for the query made of this one's distinct terms."""
+    def search(self, document: int, is_used: np.ndarray) -> np.ndarray:
+        """Each unused document's score for this one's distinct terms. Used ones must stay used."""
+        if 4 * (self.n - np.count_nonzero(is_used)) < 3 * len(self.columns):
+            stays = ~is_used[self.columns]
+            self.columns, self.dense = self.columns[stays], self.dense.compress(stays, axis=1)
         rows = self.dense_row[self.common_edges[document] : self.common_edges[document + 1]]
         lists = slice(self.rare_edges[document], self.rare_edges[document + 1])
         sizes = self.list_size[lists]
         postings = (self.list_start[lists] + sizes - sizes.cumsum()).repeat(sizes)
         postings += np.arange(len(postings))
-        from_rare = np.bincount(self.holder[postings], self.impact[postings], self.n)
-        return from_rare + self.dense[rows].sum(axis=0, dtype=self.sum_type)
+        scores = np.zeros(self.n)
+        scores[self.columns] = self.dense.take(rows, axis=0).sum(axis=0, dtype=self.sum_type)
+        return scores + np.bincount(self.holder.take(postings), self.impact.take(postings), self.n)
 
     def _by_document(self, is_chosen: np.ndarray) -> tuple[np.ndarray, list[int]]:
         """Some postings in the order of their documents, and where each document's begin."""
@@ -158,15 +168,33 @@ def _slots(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_BYTES + 1, np.int64)
+    counts = np.zeros(_BLOCKS * _BLOCK_SLOTS, np.int64)
     for batch in batches:
         for run in text_runs(batch["text"]):
             texts = batch["text"][run]
             terms, _, tf = _postings(texts)
             np.add.at(counts, np.concatenate(_slots(terms)), 1)
-            counts[_DOCUMENTS:] += len(texts), tf.sum(), document_bytes(texts).sum()
-    slots = np.flatnonzero(counts)
-    yield pa.record_batch([slots.astype(np.int32), counts[slots]], ["slot", "n"])
+            counts[_TOTALS] += len(texts), tf.sum(), document_bytes(texts).sum()
+    return _in_blocks(counts)
+
+
+def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _in_blocks(_add_up(batches))
+
+
+def _in_blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    blocks = counts.astype("<i8", copy=False).reshape(_BLOCKS, -1)
+    used = np.flatnonzero(blocks.any(axis=1))
+    packed = pa.array([blocks[number].tobytes() for number in used], pa.binary())
+    yield pa.record_batch({"block": used, "counts": packed})
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    counts = np.zeros((_BLOCKS, _BLOCK_SLOTS), np.int64)
+    for batch in batches:
+        for number, block in zip(batch["block"].to_pylist(), batch["counts"]):
+            counts[number] += np.frombuffer(block.as_buffer(), "<i8")
+    return counts.ravel()
 
 
 def _anchors(texts: pa.Array, corpus: TermStatistics) -> pa.StructArray:

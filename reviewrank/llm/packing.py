@@ -121,7 +121,7 @@ def _fill(index: ShardIndex, lengths: np.ndarray, window: int) -> tuple[np.ndarr
     order, scores, room = [], [], 0
     while len(order) < index.n:
         # Where a document ends with its window, nothing is left over, and the lowest id opens one.
-        ranking = index.search(order[-1]) if room else np.zeros(index.n)
+        ranking = index.search(order[-1], is_used) if room else np.zeros(index.n)
         ranking[is_used] = -1
         while len(order) < index.n:
             order.append(best := int(ranking.argmax()))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reviewrank.llm.words import NON_SPACE, text_runs
 
@@ -23,7 +24,10 @@ _IDS = pa.list_(pa.uint32())
 
 # The words that a worker remembers, and those that go to the tokenizer in one call.
 _REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 64
+
+# A word that the tokenizer's own pattern would leave in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 _ASCII_WORD = np.array([byte < 128 and chr(byte).isalnum() for byte in range(256)])
 
@@ -78,6 +82,15 @@ class _WordEncoder:
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.words, self.ids = pa.array([], pa.string()), pa.array([], _IDS)
 
+        # Plain words need no splitting, if a byte that is part of no merge can keep them apart.
+        self.merger = Tokenizer(tokenizer.model)
+        self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        spell = self.merger.pre_tokenizer.pre_tokenize_str
+        merged = set("".join(token for token in vocabulary if len(token) > 1))
+        unmerged = (byte for byte in map(chr, range(32)) if spell(byte)[0][0] not in merged)
+        only_merges = not getattr(tokenizer.model, "ignore_merges", True)
+        self.divider = next(unmerged, None) if only_merges else None
+
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         texts = texts.cast(pa.string()).fill_null("")
         # An added token, such as an end-of-text mark, may span several words.
@@ -86,19 +99,33 @@ class _WordEncoder:
             is_marked |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         if not is_marked.any():
             return self._by_words(texts)
-        plain = self._by_words(texts.filter(~is_marked))
-        both = pa.concat_arrays([plain, _encode_whole(self.tokenizer, texts.filter(is_marked))])
-        return both.take(np.argsort(np.argsort(is_marked, kind="stable")))
+        return _either(texts, is_marked, partial(_encode_whole, self.tokenizer), self._by_words)
 
     def _by_words(self, texts: pa.Array) -> pa.ListArray:
         words, first_words = _cut_after_words(texts)
         n_known = len(self.words)
         coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self.ids, self._encode_each(coded.dictionary[n_known:])])
+        ids = pa.concat_arrays([self.ids, self._encode_new(coded.dictionary[n_known:])])
         self.words, self.ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         found = ids.take(coded.indices[n_known:])
         return pa.ListArray.from_arrays(found.offsets.take(first_words), found.values)
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        if self.divider is None:
+            return self._encode_each(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        return _either(words, is_plain, self._merge_each, self._encode_each)
+
+    def _merge_each(self, words: pa.Array) -> pa.ListArray:
+        """Encode many plain words as one, with the divider after each."""
+        encode = self.merger.encode_batch_fast
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        found = (encode([self.divider.join([*some, ""])])[0].ids for some in calls)
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        ends = np.flatnonzero(ids == encode([self.divider])[0].ids[0])
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, and tell their ids apart by the bytes that they spell."""
         encode = partial(self.tokenizer.encode_batch_fast, is_pretokenized=True)
@@ -110,6 +137,17 @@ class _WordEncoder:
         return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
 
 
+def _either(texts: pa.Array, test: np.ndarray, if_so: Callable, if_not: Callable) -> pa.ListArray:
+    """The ids of all texts in their order, each from one of two encoders."""
+    both = pa.concat_arrays([if_not(texts.filter(~test)), if_so(texts.filter(test))])
+    return both.take(np.argsort(np.argsort(test, kind="stable")))
+
+
+def _classify(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]``, without widening every byte to a 64-bit index."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), bool)
+
+
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts in pieces that end where a word surely does, and the number of each text's first.
 
@@ -119,13 +157,13 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    in_word, is_visible = _ASCII_WORD.take(data), data > 0x20
+    in_word, is_visible = _classify(data, _ASCII_WORD), data > 0x20
     # All white space beyond ASCII starts with byte C2, or has three bytes and starts with E1 to E3.
     is_visible[1:] &= data[:-1] != 0xC2
     is_visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = in_word[:-1] & ~in_word[1:] & (data[1:] < 0x80)
-    is_cut[1:-1] |= is_visible[:-1] & ~NON_SPACE.take(data[1:])
+    is_cut[1:-1] |= is_visible[:-1] & ~_classify(data[1:], NON_SPACE)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
