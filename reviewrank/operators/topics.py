@@ -1,30 +1,35 @@
 """Topics of the reviews: latent Dirichlet allocation, fitted by expectation maximization.
 
 The model is a table with each term's expected uses per topic, so it can hold any vocabulary.
-Reviews are hashed into blocks of bounded size. In each pass a block takes the rows of its terms,
-runs a few steps on them while the other blocks' uses stay fixed, and returns its own uses, which
-add up to the next model (after Newman et al., 2009). Every pass reads every review.
+In each pass every review fits its mix to the current topics, and the uses that follow add up to the
+next model. Reviews are worked on in blocks of bounded size, but each on its own, so the size of the
+blocks does not change the model. Passes go on until the likelihood has stopped rising.
 """
 
+import logging
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reviewrank.functions.text import word_terms
 from reviewrank.operators.joins import bucket, lookup
 from reviewrank.operators.matrices import TALL, as_batch, as_matrix
 from reviewrank.operators.ordering import top_k
-from reviewrank.session import setting, shuffle_partitions
+from reviewrank.session import parallelism, setting, shuffle_partitions
 from reviewrank.sources.scratch import release, stage, stage_and_count, stage_and_measure
 
-_PASSES = 5
+# The fit has converged once a pass raises the log-likelihood of an average word by less than this.
+_TOLERANCE = 0.002
 
-# A block's steps per pass. The first few only fit the reviews' mixes to the given topics.
-_STEPS, _SETTLING_STEPS = 16, 3
+# The steps in which a review's mix is fitted to given topics.
+_STEPS = 16
+
+# Blocks are not made smaller than this just to occupy idle cores.
+_LEAST_BLOCK_TERMS = 25_000
 
 # Imaginary uses of each topic: by every term, and by every review or place.
 _TERM_PRIOR, _MIX_PRIOR = 0.01, 0.1
@@ -34,7 +39,12 @@ _DISTINCTIVENESS = 0.6
 
 
 def topic_mixes(
-    texts: DataFrame, places: DataFrame, n_topics: int, n_words: int = 8, seed: int = 42
+    texts: DataFrame,
+    places: DataFrame,
+    n_topics: int,
+    n_words: int = 8,
+    seed: int = 42,
+    tolerance: float = _TOLERANCE,
 ) -> DataFrame:
     """``(offering_id, topic, share, top_words)`` for every topic and each of the ``places``.
 
@@ -43,32 +53,38 @@ def topic_mixes(
     """
     each_term = texts.withColumn("term", F.explode(word_terms("text"))).drop("text")
     counts, n_counts = stage_and_count(each_term.groupBy(*each_term.columns).count())
-    n_blocks = max(1, ceil(n_counts / setting(texts.sparkSession, "topicBlockTerms")))
+    spark = texts.sparkSession
+    to_fill_cores = min(parallelism(spark), n_counts // _LEAST_BLOCK_TERMS)
+    n_blocks = max(1, to_fill_cores, ceil(n_counts / setting(spark, "topicBlockTerms")))
     counts = counts.withColumns({"block": bucket("review_id", n_blocks), "id": F.xxhash64("term")})
     needed = stage(counts.select("block", "id", "term").distinct())
-    topics = range(n_topics)
+    topics, n_tasks = range(n_topics), min(2 * n_blocks - 1, shuffle_partitions(spark))
 
-    def run_pass(model: DataFrame, totals: list[float], per: str) -> DataFrame:
-        given = lookup(needed.drop("term"), model, "id", bound=model)
-        n_tasks = max(1, min(4 * n_blocks, shuffle_partitions(texts.sparkSession)))
+    def run_pass(model: DataFrame, totals: Row, per: str) -> DataFrame:
+        given = lookup(needed.drop("term"), model.select("id", "vector"), "id", bound=model)
         ours, theirs = (rows.repartition(n_tasks, "block") for rows in (counts.drop("term"), given))
-        fit = partial(_fit_block, totals=np.array(totals), per=per)
+        fit = partial(_fit_block, totals=np.array(totals[:n_topics]), per=per)
         blocks = ours.groupBy("block").cogroup(theirs.groupBy("block"))
-        sums = F.array(*(F.sum(F.col("vector")[topic]) for topic in topics)).alias("vector")
-        return blocks.applyInArrow(lambda a, b: fit(a, b), TALL).groupBy("id").agg(sums)
+        *uses, fitness = (F.sum(F.col("vector")[at]) for at in range(n_topics + 1))
+        fitted = blocks.applyInArrow(lambda a, b: fit(a, b), TALL)
+        return fitted.groupBy("id").agg(F.array(*uses).alias("vector"), fitness.alias("fitness"))
 
-    def staged(model: DataFrame) -> tuple[DataFrame, list[float]]:
+    def staged(model: DataFrame) -> tuple[DataFrame, Row]:
         sums = (f"coalesce(sum(vector[{topic}]), 0) AS uses_{topic}" for topic in topics)
-        return stage_and_measure(model, *sums)
+        return stage_and_measure(model, *sums, "coalesce(sum(fitness), 0) AS fitness")
 
     noise = (f"xxhash64({seed}, {topic}, id) / pow(2, 63)" for topic in topics)
     noisy = (f"sum(count) * (1 + {draw}) / {n_topics}" for draw in noise)
-    model, totals = staged(counts.groupBy("id").agg(F.array(*map(F.expr, noisy)).alias("vector")))
-    for _ in range(_PASSES):
+    start = F.array(*map(F.expr, noisy)).alias("vector"), F.lit(0.0).alias("fitness")
+    model, totals = staged(counts.groupBy("id").agg(*start))
+    likelihoods = []
+    while n_counts and not _has_converged(likelihoods, tolerance):
         earlier, (model, totals) = model, staged(run_pass(model, totals, per="id"))
+        likelihoods.append(totals.fitness / sum(totals[:n_topics]))
         release(earlier)
+    logging.getLogger(__name__).info("The topics converged in %d passes", len(likelihoods))
 
-    uses = run_pass(model, totals, per="offering_id").toDF("offering_id", "uses")
+    uses = run_pass(model, totals, per="offering_id").selectExpr("id offering_id", "vector uses")
     smoothed = [f"(coalesce(uses[{topic}], 0) + {_MIX_PRIOR})" for topic in topics]
     top_words = _leading_words(model.join(needed.drop("block").distinct(), "id"), n_topics, n_words)
     return (
@@ -79,32 +95,33 @@ def topic_mixes(
     )
 
 
+def _has_converged(likelihoods: list[float], tolerance: float) -> bool:
+    """Gains are also small while the topics are still alike, but then they are growing."""
+    gains = np.diff(likelihoods).round(9)
+    return len(gains) > 1 and gains[-1] <= min(tolerance, max(gains[-2], 0))
+
+
 def _fit_block(counts: pa.Table, model: pa.Table, totals: np.ndarray, per: str) -> pa.Table:
-    """A block's expected uses of each topic, added up by its column ``per``."""
+    """A block's expected uses of each topic, then its log-likelihood, added up by ``per``."""
     counts = counts.sort_by([("review_id", "ascending"), ("id", "ascending")])
     model = model.sort_by("id")
     term = np.searchsorted(model["id"].to_numpy(), counts["id"].to_numpy())
-    _, review = np.unique(counts["review_id"].to_numpy(), return_inverse=True)
-    n_uses, by_term = counts["count"].to_numpy(), as_matrix(model).T.copy()
-    own_share = np.bincount(term, n_uses, len(model)) / by_term.sum(0)
-    elsewhere = by_term * np.maximum(1 - own_share, 0)
-    of_other_terms = np.maximum(totals - by_term.sum(1), 0) + 1
-
-    def add_up(uses: np.ndarray, by: np.ndarray, size: int = 0) -> np.ndarray:
-        return np.stack([np.bincount(by, of_topic, size) for of_topic in uses])
-
-    by_review = np.zeros((len(totals), review.max() + 1))
-    for step in range(_STEPS):
-        chances = (by_term + _TERM_PRIOR) / (by_term.sum(1) + of_other_terms)[:, None]
-        uses = chances.take(term, 1) * (by_review + _MIX_PRIOR).take(review, 1)
-        uses *= n_uses / uses.sum(0)
-        by_review = add_up(uses, review)
-        if per == "id" and step >= _SETTLING_STEPS:
-            by_term = elsewhere + add_up(uses, term, len(model))
+    _, firsts = np.unique(counts["review_id"].to_numpy(), return_index=True)
+    n_uses, n_terms = counts["count"].to_numpy(), np.diff(firsts, append=len(counts))
+    chances = ((as_matrix(model) + _TERM_PRIOR) / (totals + 1)).T.take(term, 1)
+
+    mixes = np.ones((len(totals), len(firsts)))
+    for _ in range(_STEPS):
+        uses = (mixes / mixes.sum(0)).repeat(n_terms, 1)
+        uses *= chances
+        likelihood = uses.sum(0)
+        uses *= n_uses / likelihood
+        mixes = np.add.reduceat(uses, firsts, 1) + _MIX_PRIOR
 
     known = counts[per].is_valid().to_numpy()
     ids, owner = np.unique(counts[per].drop_null().to_numpy(), return_inverse=True)
-    return pa.table(as_batch(ids, add_up(uses[:, known], owner).T.astype(np.float64)))
+    sums = [np.bincount(owner, row[known]) for row in (*uses, n_uses * np.log(likelihood))]
+    return pa.table(as_batch(ids, np.column_stack(sums).astype(np.float64)))
 
 
 def _leading_words(model: DataFrame, n_topics: int, n_words: int) -> Column:

@@ -127,6 +127,12 @@ def test_topics_recover_the_themes(spark, themed):
         assert sum(row.share for row in on_theme) > 0.9
 
 
+def test_topics_do_not_depend_on_the_size_of_the_blocks(spark, themed, set_limits):
+    in_one_block = as_rows(learning.place_topics(spark, themed, n_topics=3))
+    set_limits(topicBlockTerms=500)
+    assert_same_rows(learning.place_topics(spark, themed, n_topics=3), in_one_block, 1e-6)
+
+
 def test_uncommon_words_alone_predict_stars(spark, long_tailed):
     estimates = learning.predict_ratings_from_text(spark, long_tailed)
     assert error_against_the_mean(estimates, "overall") <= 0.7
