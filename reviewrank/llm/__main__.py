@@ -4,4 +4,4 @@ from reviewrank.cli import main
 from reviewrank.llm import jobs
 
 if __name__ == "__main__":
-    main(modules=[jobs])
+    main(modules=[jobs], settings={jobs.REQUIRE_KEY_SETTING: "true"})

@@ -64,8 +64,10 @@ def join_groups(
     return salted_join(rows, groups, [key], how, counts, _ROWS_PER_SALT, [deal_by])
 
 
-def look_up_groups(rows: DataFrame, groups: DataFrame, key: str, deal_by: str) -> DataFrame:
+def look_up_groups(
+    rows: DataFrame, groups: DataFrame, key: str, deal_by: str, how: str = "inner"
+) -> DataFrame:
     """``join_groups`` for groups that are usually few: they are broadcast if their files are."""
     if is_small(groups):
-        return rows.join(F.broadcast(groups), key)
-    return join_groups(rows, groups, key, deal_by)
+        return rows.join(F.broadcast(groups), key, how)
+    return join_groups(rows, groups, key, deal_by, how)

@@ -30,6 +30,9 @@ TOXIC_FROM, GOOD_FROM = 0.7, 0.5
 # Spark hides the values of settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.reviewrank.surrogateSecret"
 
+# With this set to true, as on the command line, personal data is not replaced without that key.
+REQUIRE_KEY_SETTING = "spark.reviewrank.requireSurrogateKey"
+
 # Decisions on parts of the web that override a host's reputation.
 URL_RULES = {
     "org/": "allow",
@@ -148,6 +151,8 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. Without one, anybody can test a guess of a real value."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, "")
+    if not key and spark.conf.get(REQUIRE_KEY_SETTING, "false").lower() == "true":
+        raise ValueError(f"Set {SURROGATE_KEY_SETTING} to the key for surrogates")
     if not key:
         logging.getLogger(__name__).warning("Set %s to keep surrogates safe", SURROGATE_KEY_SETTING)
     return key

@@ -5,15 +5,17 @@ Only built-in DataFrame functions are used.
 
 from functools import reduce
 from hashlib import sha256
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.llm import pii_patterns, pii_surrogates
+from reviewrank.llm import pii_names, pii_patterns, pii_surrogates
 from reviewrank.llm.corpus import document_key, join_groups, with_findings, with_new_text
 from reviewrank.operators.joins import spread
-from reviewrank.sources.scratch import stage, stage_and_measure
+from reviewrank.sources.scratch import stage, stage_and_measure, stage_result
+
+# Only IPv4 addresses cannot grow longer, and so can run out. After this many attempts they have.
+_MOST_ATTEMPTS = 200
 
 
 def replace_pii(docs: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
@@ -22,49 +24,37 @@ def replace_pii(docs: DataFrame, key: str, count_as: str | None = None) -> DataF
     Entities are names, email and IP addresses, phone, card, bank and social security numbers, and
     secrets. A surrogate keeps the kind, the format and check digits, and for a name the gender and
     script. Across the whole corpus, one entity has one surrogate however it is spelled, no two
-    entities share one, and none equals a real entity. A name that is recognized once in a document
-    is replaced everywhere in it. The same key and corpus give the same result.
+    entities share one, and none equals a real entity. ``pii_names`` tells which words are names.
+    The same key and corpus give the same result.
 
     The key must stay secret, as must Spark's logs of the plan, which hold a digest of it. Texts
-    without mentions, null ones too, and all other columns are unchanged, but ``n_chars`` follows a
-    changed text. Null and repeated ids do no harm. ``count_as`` names a column to set to the number
-    of replacements.
+    without mentions, null and empty ones too, and all other columns are unchanged, but ``n_chars``
+    follows a changed text. Texts are read whole, however long. Repeated rows stay and change alike,
+    null and repeated ids do no harm, and an empty table gives no rows. ``count_as`` names a column
+    to set to the number of replacements.
     """
-    mentions = stage(find_mentions(docs))
+    mentions = stage_result(docs.sparkSession, lambda: find_mentions(docs))
     surrogates = stage(assign_surrogates(mentions, key))
     fitted = pii_surrogates.fit_to(F.col("entity.kind"), F.col("surface"), F.col("surrogate"))
     edit = F.struct("place", F.concat("label", fitted).alias("text"))
-    edits = (
-        join_groups(mentions, surrogates, "entity", "doc")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(edit))["text"].alias("replacements"))
-    )
-
-    found, text = with_findings(docs, edits), F.col("row.text")
+    edits = join_groups(mentions, surrogates, "entity", "doc").groupBy("doc")
+    found = with_findings(docs, edits.agg(F.sort_array(F.collect_set(edit)).alias("edits")))
     if count_as:
-        n_replaced = F.coalesce(F.array_size("replacements"), F.lit(0))
+        n_replaced = F.coalesce(F.array_size("edits"), F.lit(0))
         found = found.withColumn("row", F.col("row").withField(count_as, n_replaced))
-    between = F.split(text, pii_patterns.mention_pattern(pii_patterns.names_in(text)))
-    pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new))
-    rewritten = F.when(F.isnull("replacements"), text).otherwise(F.array_join(pieces, ""))
-    return with_new_text(found, rewritten)
+    text = F.col("row.text")
+    return with_new_text(found, F.when(F.isnull("edits"), text).otherwise(_edited(text)))
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """``(doc, place, entity, label, surface)`` for each mention, numbered within its document."""
-    text, names = F.col("text"), F.col("names")
-    matches = F.regexp_extract_all(text, pii_patterns.mention_pattern(names), 0)
-    mentions = F.transform(matches, lambda match: pii_patterns.describe_mention(match, names))
+    """``(doc, place, entity, label, surface)`` of each mention; places count all candidates."""
+    texts = spread(docs.select("doc_id", "text"), "doc_id")
+    candidates = stage(_candidates(texts))
+    formatted = candidates.where("format IS NOT NULL").select("doc", "place", "format.*")
+    names = pii_names.find_names(candidates.where("format IS NULL").drop("format"), texts)
+    mentions = formatted.unionByName(names.withColumn("label", F.lit("")))
     value = pii_surrogates.canonical(F.col("kind"), F.col("label"), F.col("surface"))
-    return (
-        spread(docs.select("doc_id", "text"), "doc_id")
-        .where(pii_patterns.has_mentions(text))
-        .select(document_key(), text, pii_patterns.names_in(text).alias("names"))
-        .select("doc", F.posexplode(mentions).alias("place", "mention"))
-        .select("doc", "place", "mention.*")
-        .withColumn("entity", F.struct("kind", value.alias("value")))
-        .drop("kind")
-    )
+    return mentions.withColumn("entity", F.struct("kind", value.alias("value"))).drop("kind")
 
 
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
@@ -76,7 +66,7 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     entities = stage(mentions.groupBy("entity").agg(F.expr("count(*) AS n_rows")))
     kind, value = F.col("entity.kind"), F.col("entity.value")
     pending, taken, granted = entities, entities.select(value.alias("surrogate")), []
-    for attempt in count():
+    for attempt in range(_MOST_ATTEMPTS):
         secret = sha256(f"{attempt} {key}".encode()).hexdigest()
         seed = F.sha2(F.concat_ws(" ", F.lit(secret), kind, value), 256)
         surrogate = pii_surrogates.make_up(kind, value, F.col("seed"), attempt)
@@ -91,3 +81,48 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
             return reduce(DataFrame.union, granted)
         pending = outcome.where("surrogate IS NULL").drop("surrogate")
         taken = taken.union(granted[-1].select("surrogate"))
+    raise ValueError("The corpus holds too many IPv4 addresses to give each an unused one")
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """A row per formatted value and capitalized word, in the texts that may hold personal data."""
+    pattern, found, gaps = pii_patterns.CANDIDATE, F.col("found"), F.col("gaps")
+
+    def in_context(surface: Column, at: Column) -> Column:
+        earlier = F.get(found, at - 2), F.get(gaps, at - 1), F.get(found, at - 1), gaps[at]
+        return F.struct(
+            at.alias("place"),
+            F.right(F.concat_ws("", *earlier), F.lit(pii_patterns.CONTEXT)).alias("lead_up"),
+            F.get(found, at - 1).alias("previous"),
+            F.right(gaps[at], F.lit(pii_patterns.CONTEXT)).alias("before"),
+            surface.alias("surface"),
+            F.left(gaps[at + 1], F.lit(pii_patterns.CONTEXT)).alias("after"),
+            F.get(found, at + 1).alias("following"),
+        )
+
+    context = "lead_up", "previous", "before", "after", "following"
+    lead_up, previous, before, after, following, surface = map(F.col, (*context, "surface"))
+    described = pii_patterns.surroundings(lead_up, before, after) | {
+        "format": pii_patterns.as_formatted(surface),
+        "joins_previous": pii_patterns.are_joined(previous, before, surface),
+        "joins_next": pii_patterns.are_joined(surface, after, following),
+    }
+    matches = F.regexp_extract_all("text", F.lit(pattern), 0)
+    return (
+        texts.where(pii_patterns.may_have_mentions(F.col("text")))
+        .select(document_key(), matches.alias("found"), F.split("text", pattern).alias("gaps"))
+        .select("doc", F.inline(F.transform(found, in_context)))
+        .withColumns(described)
+        .drop(*context)
+    )
+
+
+def _edited(text: Column) -> Column:
+    """A text with the ordered ``edits`` in place of some of its candidates."""
+    n_skipped = "edit.place - coalesce(get(edits, at - 1).place, -1) - 1"
+    padded = f"array_append(array_repeat(string(NULL), {n_skipped}), edit.text)"
+    by_place = F.expr(f"flatten(transform(edits, (edit, at) -> {padded}))")
+    found = F.regexp_extract_all(text, F.lit(pii_patterns.CANDIDATE), 0)
+    chosen = F.zip_with(by_place, found, lambda new, old: F.coalesce(new, old))
+    gaps = F.split(text, pii_patterns.CANDIDATE)
+    return F.array_join(F.zip_with(gaps, chosen, lambda kept, new: F.concat_ws("", kept, new)), "")

@@ -1,8 +1,13 @@
-"""Where personal data stands in a text, and which entity each mention of it means."""
+"""Where personal data may stand in a text, and what its surroundings tell about it."""
+
+from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewrank.llm.words import UNSPACED
+
 # Common given names by script and gender, without those that are ordinary words too.
 GIVEN_NAMES = {
     ("Latin", "female"): """
@@ -35,9 +40,35 @@ INTRODUCTIONS = (
     *("my name is", "меня зовут"),
 )
 
+# Words that mostly have a person right after them, and those that have one right before them.
+LEAD_INS = (
+    *("according to", "asked", "dear", "dijo", "interviewed", "married", "met", "replied", "sagte"),
+    *("said", "says", "thanked", "told", "traf", "written by", "wrote"),
+)
+FOLLOW_UPS = (
+    *("a dit", "asked", "died", "dijo", "married", "meets", "met", "replied", "sagte", "said"),
+    *("says", "schrieb", "thanked", "told", "traf", "was born", "wrote", "сказал", "сказала"),
+)
+
+# Words inside a name, between two names, and before the name of a thing.
+PARTICLES = "al bin da de del della den der di dos du ibn la le ten ter van von zu".split()
+CONJUNCTIONS = "& and et und y и και".split()
+ARTICLES = "a an das der die el la le les the this".split()
+
+# Words that are written with a capital also where they name nobody.
+CALENDAR_WORDS = """
+    january february march april may june july august september october november december
+    monday tuesday wednesday thursday friday saturday sunday
+""".split()
+
 # Countries whose bank account numbers may hold letters.
 _LETTERED_ACCOUNTS = "BG|CH|CY|FR|GB|GI|GR|IE|IT|LI|LU|LV|MC|NL|RO|SM"
 
+# Personal data may touch the words of these scripts, so only other letters continue a word.
+_ATTACHED = rf"[{UNSPACED}\p{{IsHangul}}ー]"
+_LETTER = rf"[\p{{L}}&&[^{_ATTACHED}]]"
+
+_DOMAIN = r"@(?:[\p{L}\d-]{1,63}+\.){1,8}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"(?::\p{XDigit}{1,4})"
 _YEARS = r"(?:(?:19|20)\d\d[ -]){3}"
@@ -51,7 +82,8 @@ _AFTER_TRUNK_CODE = r"[1-9](?:(?:[ .]\d\d){4}|\d{1,3}[ /]\d{3,4} ?\d{4})(?![ .]\
 
 # Each format is a kind, the pattern of a label that stays, and that of the value to replace.
 FORMATS = (
-    ("email", "", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    ("email", "", rf"[a-z\d{_LETTER}][\w.%+\-{_LETTER}]{{0,63}}+{_DOMAIN}{_LETTER}{{2,24}}"),
+    ("email", "", rf"(?<!\p{{L}}){_ATTACHED}{{1,64}}+{_DOMAIN}(?:{_LETTER}{{2,24}}|\p{{L}}{{2}})"),
     ("secret", _SECRET_NAME + _ASSIGNMENT, _SECRET_VALUE),
     ("secret", "AKIA|ASIA|AIza|gh[pousr]_|[sr]k_live_|sk-|xox[abp]-", r"\p{Alnum}[\w-]{15,}+"),
     ("secret", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
@@ -64,72 +96,72 @@ FORMATS = (
     ("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     ("phone", r"(?:\+1[ .-]?|1[.-])?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
     ("phone", r"\+(?:[17]|\d{2,3}(?=\D)|\d\d)", r"(?:\)?[ .-]?\(?\d){7,12}"),
+    ("phone", "", r"(?<!\d[ .,])[2-9]\d\d [2-9]\d\d[ -]\d{4}(?![ .,]\d)"),
     ("phone", r"0(?<!\d[ .,:]0)", _AFTER_TRUNK_CODE),
 )
 
-# A mention starts a word. Plain lower-case words are ruled out at once, before any format is tried.
-_START = r"(?<![a-z])(?![a-z]++[ ,][^=:]|\s)(?<![\p{L}\d])"
-_END = r"(?![\p{L}\d])"
-_FORMATTED = "|".join(f"(?:{label}){value}" for _, label, value in FORMATS)
-
-_ALL_TITLES = [title for titles in TITLES.values() for title in titles]
-_TITLE = rf"(?:{'|'.join(_ALL_TITLES)})\.? "
-_GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}) "
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
-_ADDRESSED = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,3}}(?:{_NAME} )?|(?:{_GIVEN}){{1,2}})"
-)
-_INTRODUCED = rf"(?<=\p{{Ll}} )(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )(?:{_NAME} )?"
-_PERSON = rf"(?=\p{{Lu}})(?:{_ADDRESSED}|{_INTRODUCED})(?:\p{{Lu}}\. )?{_NAME}"
-
-
-def has_mentions(text: Column) -> Column:
-    """Whether a text holds any personal data."""
-    return text.rlike(f"{_START}(?:{_FORMATTED}|{_PERSON}){_END}")
-
 
-def names_in(text: Column) -> Column:
-    """The distinct ``(name, kind)`` of a text's people.
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(words)})"
 
-    People have a title or a known given name, or introduce themselves. The kind is ``family``, or
-    the gender of a given name.
-    """
 
-    def parts_of(person: Column) -> Column:
-        words = F.regexp_extract_all(person, F.lit(_NAME), 0)
-        titled = (F.when(words[0].isin(titles), gender) for gender, titles in TITLES.items())
-        gender = F.coalesce(*titled, F.lit("unknown"))
-
-        def describe(name: Column) -> Column:
-            listed = (F.when(name.isin(names), kind) for (_, kind), names in GIVEN_NAMES.items())
-            kind = F.coalesce(*listed, F.when(person.endswith(name), "family"), gender)
-            return F.struct(name.alias("name"), kind.alias("kind"))
-
-        return F.transform(F.filter(words, lambda word: ~word.isin(_ALL_TITLES)), describe)
+# A mention starts a word. Plain lower-case words are ruled out at once, before any format is tried.
+_START = rf"(?<![a-z])(?![a-z]++[ ,][^=:]|\s)(?<![\d{_LETTER}])"
+_END = rf"(?![\d{_LETTER}])"
+_FORMATTED = "|".join(f"(?:{label}){value}" for _, label, value in FORMATS)
 
-    people = F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_START}{_PERSON}{_END}"), 0))
-    return F.array_distinct(F.flatten(F.transform(people, parts_of)))
+_TITLE = rf"{_any_of(chain(*TITLES.values()))}\.? "
+# The second half of a double name must not be the label of a secret, as in ``Auth-Token: ...``.
+_NAME = r"""\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{IsLC}*+(?:-\p{Lu}\p{Ll}++(?![\w-]*+["']? ?[=:]))?"""
+_WITHIN_NAME = rf" (?:\p{{Lu}}\. ?){{0,3}}(?:{_any_of(PARTICLES)} ){{0,2}}"
+_INTRODUCTION = f"(?iu:{_any_of(INTRODUCTIONS)}) "
+_MAYBE_PERSON = (
+    rf"(?=\p{{Lu}})(?:{_NAME}{_WITHIN_NAME}{_NAME}|{_TITLE}\p{{Lu}}"
+    rf"|(?<=\p{{Ll}} )(?<={_INTRODUCTION}))"
+)
 
+# All that may be replaced: the formats, and any word with a capital that is no title.
+CANDIDATE = rf"{_START}(?:{_FORMATTED}|(?=\p{{Lu}})(?!{_TITLE})(?:{_NAME}|\p{{Lu}}{{2,}}+)){_END}"
 
-def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text with these ``names_in``, also bare or in capitals."""
-    spellings = F.concat(names["name"], F.transform(names["name"], F.upper))
-    longest_first = F.sort_array(spellings, asc=False)
-    choices = F.concat_ws("|", F.lit(_FORMATTED), longest_first)
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+# What stands this many characters before or after a word can tell that it is a name.
+CONTEXT = 32
 
 
-def describe_mention(mention: Column, names: Column) -> Column:
-    """A mention as ``(kind, label, surface)``, where ``surface`` is the part to replace."""
+def may_have_mentions(text: Column) -> Column:
+    """Whether a text has formatted data, a title, an introduction or two capitals in a row."""
+    return text.rlike(f"{_START}(?:(?:{_FORMATTED}){_END}|{_MAYBE_PERSON})")
 
-    def described(kind: Column, label: Column, surface: Column) -> Column:
-        return F.struct(kind.alias("kind"), label.alias("label"), surface.alias("surface"))
 
+def as_formatted(candidate: Column) -> Column:
+    """``(kind, label, surface)``, where ``surface`` is the part to replace; null for a word."""
     readings = []
     for kind, label, value in FORMATS:
         whole = f"^({label})({value})$"
-        parts = (F.regexp_extract(mention, whole, group) for group in (1, 2))
-        readings.append(F.when(mention.rlike(whole), described(F.lit(kind), *parts)))
-    named = F.get(F.filter(names, lambda known: F.upper(known["name"]) == F.upper(mention)), 0)
-    return F.coalesce(*readings, described(named["kind"], F.lit(""), mention))
+        stays, surface = (F.regexp_extract(candidate, whole, group) for group in (1, 2))
+        parts = F.lit(kind).alias("kind"), stays.alias("label"), surface.alias("surface")
+        readings.append(F.when(candidate.rlike(whole), F.struct(*parts)))
+    return F.coalesce(*readings)
+
+
+def are_joined(left: Column, between: Column, right: Column) -> Column:
+    """Whether two candidates, with this text between them, could be words of one name."""
+    are_words = left.rlike(rf"^{_NAME}\z") & right.rlike(rf"^{_NAME}\z")
+    return F.coalesce(between.rlike(rf"^{_WITHIN_NAME}\z") & are_words, F.lit(False))
+
+
+def surroundings(lead_up: Column, before: Column, after: Column) -> dict[str, Column]:
+    """What the text that leads up to a word tells about it, and its gaps to other candidates."""
+
+    def follows(pattern: str) -> Column:
+        return lead_up.rlike(rf"(?<!{_LETTER}){pattern}\z")
+
+    titles = {who: rf"{_any_of(forms)}\.? (?:{_TITLE})*" for who, forms in TITLES.items()}
+    acts = after.rlike(rf"^ {_any_of(FOLLOW_UPS)}(?!\p{{L}})")
+    return {
+        "title": F.coalesce(*(F.when(follows(title), who) for who, title in titles.items())),
+        "is_introduced": follows(_INTRODUCTION),
+        "acts": acts | follows(f"(?i){_any_of(LEAD_INS)} "),
+        "has_article": follows(f"(?i){_any_of(ARTICLES)} "),
+        "continues_list": before.rlike(rf"^(?:,|,? {_any_of(CONJUNCTIONS)}) \z"),
+        "opens_sentence": before.rlike(r"(?:^|[.!?\n]\P{L}*)\z"),
+    }

@@ -130,11 +130,11 @@ def _span(first: str, last: str) -> list[str]:
 
 
 def _address(value: Column, seed: Column, n_extra: int) -> Column:
-    """An IPv4 address whose parts have as many digits as before, while attempts keep lengths."""
+    """A valid IPv4 address, with parts as long as before while attempts keep lengths."""
 
     def octet(old: Column, place: Column) -> Column:
         if n_extra:
-            return _draw(128 << n_extra, seed, place).cast("string")
+            return _draw(256, seed, place).cast("string")
         least, count = (F.lit(table)[F.length(old) - 1] for table in ([1, 10, 100], [9, 90, 155]))
         return (least + _draw(count, seed, place)).cast("string")
 
