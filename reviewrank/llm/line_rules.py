@@ -89,6 +89,7 @@ def clean_lines(
 
     Lines that stay are unchanged, and blank lines stay. A null text is empty: all its counts are 0
     and it is not kept. Rows are judged one by one, whatever their id. Other columns are ignored.
+    Texts are read whole, however long, and an empty table gives no rows.
     """
     texts = spread(docs.selectExpr("doc_id", "coalesce(text, '') AS text"), "doc_id")
     counts = map_texts(_count_words, F.col("text"), ", ".join(f"{n} bigint" for n in _COUNTS))

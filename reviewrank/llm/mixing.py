@@ -61,7 +61,8 @@ def plan_mix(docs: DataFrame, weigh: Weigher, max_epochs: float = 3.0, seed: int
     words within half a document of its target. The result does not depend on partitioning.
 
     Null is a source like any other. A null or blank text has size 0 and no copies. Repeated rows
-    each count, and are drawn together. Other columns are ignored.
+    each count, and are drawn together. A text is counted and taken whole, however long. Other
+    columns are ignored, and an empty table gives no rows.
     """
     sized = _sized(docs, seed)
     quotas = _quotas(sized, weigh, max_epochs)

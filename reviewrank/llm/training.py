@@ -56,6 +56,10 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
 
 def predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
-    """``(doc_id, held_out, score, predicted)`` for every row. A null id is not held out."""
+    """``(doc_id, held_out, score, predicted)`` for every row. A null id is not held out.
+
+    A score equal to the threshold predicts 1. Texts are scored whole, however long, and repeated
+    rows each get the same score. Other columns are ignored, and an empty table gives no rows.
+    """
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -44,7 +44,8 @@ def judge_urls(
     page; see ``host_reputation``.
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows are each judged.
-    Without any outcome, only rules block. Other columns are ignored.
+    Without any outcome, only rules block. URLs are read whole, however long. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not set(rules.values()) <= {"allow", "block"}:
         raise ValueError("A rule's verdict is 'allow' or 'block'")

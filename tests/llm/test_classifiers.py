@@ -21,6 +21,11 @@ def labels_of(spark, labels: list[tuple]):
     return frame(spark, labels, "doc_id bigint, label bigint")
 
 
+def scored_on_spark(spark, model, texts: pa.Array) -> list[float]:
+    docs = documents(spark, list(enumerate(texts.to_pylist())))
+    return [row[2] for row in sorted(as_rows(predictions(docs, model.score(F.col("text")), 0.5)))]
+
+
 @pytest.mark.parametrize(
     ("job", "column", "threshold", "least_recall"),
     [(jobs.quality_scores, 1, 0.5, 0.98), (jobs.toxicity_scores, 2, 0.7, 0.85)],
@@ -82,7 +87,7 @@ def test_pairs_of_words_in_one_example_of_five_hundred_are_learned(n_kinds, n_ot
     assert np.mean((model.predict(texts).to_numpy() >= 0.7) == truth) > 0.9
 
 
-def test_the_toxicity_score_is_the_sum_over_all_terms_and_pairs():
+def test_the_toxicity_score_is_the_sum_over_all_terms_and_pairs(spark):
     texts = pa.array(["Some words, some more words — and «others»"])
     _, terms = toxicity.hashed_terms(texts)
     values = np.random.default_rng(0).normal(0, 0.3, (len(terms), 4))
@@ -90,6 +95,7 @@ def test_the_toxicity_score_is_the_sum_over_all_terms_and_pairs():
     pairs = sum(a @ b for a, b in combinations(model.factors, 2)) / len(terms) ** 0.5
     logit = model.bias + model.weights.sum() + pairs
     assert model.predict(texts)[0].as_py() == pytest.approx(1 / (1 + np.exp(-logit)))
+    assert scored_on_spark(spark, model, texts) == pytest.approx([1 / (1 + np.exp(-logit))])
 
 
 def test_the_quality_score_is_the_weighted_vote_of_the_nearest_with_ties(spark):
@@ -97,7 +103,7 @@ def test_the_quality_score_is_the_weighted_vote_of_the_nearest_with_ties(spark):
     labels = labels_of(spark, [(n, int(n % 3 == 0)) for n in texts])
     model = neighbour_quality.fit_quality(documents(spark, texts), labels, n_neighbours=4)
     asked = pa.array([" ".join(prose(30, 100 + n, 40)) for n in range(20)])
-    for vector, score in zip(model.embed(asked), model.vote(asked).to_pylist()):
+    for vector, score in zip(model.embed(asked), scored_on_spark(spark, model, asked), strict=True):
         cosines = model.vectors.astype(float) @ vector
         voters = cosines >= sorted(cosines)[-4]
         assert score == pytest.approx(np.average(model.labels[voters], weights=cosines[voters]))

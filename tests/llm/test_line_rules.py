@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 from reviewrank.llm import jobs
-from reviewrank.llm.line_rules import clean_lines
+from reviewrank.llm.line_rules import BOILERPLATE_PHRASES, NAVIGATION_LABELS, clean_lines
 from reviewrank.llm.words import WORD
 from tests.llm.texts import documents, prose, with_clashing_columns
 from tests.support import as_rows, assert_same_rows, read_rows, sample_data
@@ -21,11 +21,30 @@ def base_counts(doc_id: int | None, text: str | None) -> tuple:
     return (doc_id, *counts, len(words) < 50 or 2 * n_repeat > len(words))
 
 
+def line_fails(line: str) -> bool:
+    n_separators = sum(map(line.count, "|•·›")) + len(re.findall(" [>»/] ", line))
+    n_symbols = sum(map(line.count, "#*$%&|<>{}~^")) + len("".join(re.findall("[!?]{2,}", line)))
+    return (
+        n_separators >= 2 and 25 * n_separators > len(line)
+        or line.strip(" .…:<>«»[]") in NAVIGATION_LABELS
+        or len(line) <= 200 and any(phrase in line for phrase in BOILERPLATE_PHRASES)
+        or not 20 <= len(line) <= 600 and set(line).isdisjoint(".,;:!?…。，、！？؟،।")
+        or 10 * n_symbols > len(line)
+    )
+
+
+def counts_and_verdict(doc_id: int | None, text: str | None) -> tuple:
+    counts = base_counts(doc_id, text)
+    lines = [line.strip(" \t\v\f\r").lower() for line in (text or "").split("\n")]
+    n_lost = sum(len(line) for line in lines if line_fails(line))
+    return (*counts, not counts[-1] and 5 * n_lost <= 2 * sum(map(len, lines)))
+
+
 def test_generated_documents_have_exact_counts_and_verdicts_that_match_their_labels(spark):
     data_dir = sample_data("sf0.01")
     rows = as_rows(jobs.line_quality(spark, data_dir))
-    expected = [base_counts(*row[:2]) for row in read_rows(data_dir, "documents")]
-    assert_same_rows([row[:7] for row in rows], expected)
+    expected = [counts_and_verdict(*row[:2]) for row in read_rows(data_dir, "documents")]
+    assert_same_rows([row[:8] for row in rows], expected)
     quality = {row[0]: row[1] for row in read_rows(data_dir, "labels")}
     agreeing = [row[7] == (quality[row[0]] and not row[6]) for row in rows if row[0] in quality]
     assert sum(agreeing) >= 0.99 * len(agreeing)
@@ -36,8 +55,8 @@ def test_odd_rows_have_exact_counts(spark):
     texts += [" ".join(prose(200_000, 1, 40)), " ".join(prose(30, 2) + prose(15, 3) * 2)]
     rows = [*enumerate(texts), (5, "a b c"), (None, "|")]
     docs = with_clashing_columns(documents(spark, rows))
-    found = [row[:7] for row in as_rows(clean_lines(docs))]
-    assert_same_rows(found, [base_counts(*row) for row in rows])
+    found = [row[:8] for row in as_rows(clean_lines(docs))]
+    assert_same_rows(found, [counts_and_verdict(*row) for row in rows])
     assert as_rows(clean_lines(docs.limit(0))) == []
 
 
@@ -50,3 +69,9 @@ def test_failing_lines_go_first_and_the_document_only_if_they_were_much_of_it(sp
     faults = ("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines")
     found = clean_lines(docs).select("doc_id", "base_failed", "kept", *faults, "text")
     assert_same_rows(found, [(1, False, True, 2, 1, 2, body), (2, False, False, 0, 0, 60, body)])
+
+
+def test_a_loss_exactly_at_the_limit_is_still_kept(spark):
+    body = " ".join(prose(80, 1))[:598] + "s."
+    docs = documents(spark, {size: f"{body}\n{'#' * size}" for size in (400, 401)})
+    assert_same_rows(clean_lines(docs).select("doc_id", "kept"), [(400, True), (401, False)])

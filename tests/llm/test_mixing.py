@@ -61,3 +61,15 @@ def test_odd_rows_keep_their_columns_and_blank_or_unweighted_ones_go(spark):
 
 def test_an_empty_table_gives_an_empty_plan(spark):
     assert as_rows(plan_mix(frame(spark, [], SCHEMA), cycled_weights([1]))) == []
+
+
+def test_the_plan_lists_every_odd_row_and_an_input_epoch_is_replaced(spark):
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (2, None, ""), (3, "b", "w " * 8)]
+    docs = with_clashing_columns(frame(spark, rows, SCHEMA)).selectExpr("*", "'old' AS epoch")
+    weigh = named_weights({"a": 1})
+    expected = [(1, 2, 4, 12.0, 6)] * 2 + [(None, 0, 4, 12.0, 0), (2, 0, 0, 0.0, 0)]
+    plan = plan_mix(docs, weigh).drop("copies", "source")
+    assert_same_rows(plan, [*expected, (3, 8, 8, 0.0, 0)])
+    mixed = mix_sources(docs, weigh)
+    assert mixed.columns == docs.columns
+    assert_same_rows(mixed.select("epoch"), [(0,), (1,), (2,)] * 2)

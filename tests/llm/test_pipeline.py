@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from reviewrank.llm.corpus import TABLES
 from reviewrank.sources.scratch import stage
-from tests.llm.texts import edited, with_clashing_columns
+from tests.llm.texts import edited, prose, with_clashing_columns
 from tests.support import as_rows, frame, read_rows, sample_data
 
 
@@ -51,3 +51,12 @@ def test_every_stage_passes_an_empty_table_on(spark, data_dir):
     for _, apply in corpus_pipeline.STAGES:
         docs = stage(apply(spark, docs, data_dir))
     assert as_rows(docs) == []
+
+
+@pytest.mark.parametrize("name", ["near_duplicates", "decontamination", "pii", "mixing"])
+def test_later_stages_take_blank_and_very_long_texts_on_their_own(spark, data_dir, name):
+    texts = {1: None, 2: "", 3: " ".join(prose(100_000, 1))}
+    docs = frame(spark, [(*row, None, None, None) for row in texts.items()], TABLES["documents"])
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), data_dir)
+    kept = {"near_duplicates": [1, 3], "mixing": [3]}.get(name, [1, 2, 3])
+    assert sorted(as_rows(result.select("doc_id", "text"))) == [(key, texts[key]) for key in kept]

@@ -1,5 +1,8 @@
 """URL rules by worked cases, and host reputation against the beta-binomial model."""
 
+import re
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -37,6 +40,27 @@ def test_the_longest_fitting_rule_decides_also_for_odd_and_repeated_rows(spark):
     assert_same_rows(judged.select("host", "path", "rule", "verdict"), 2 * list(RULED.values()))
 
 
+def ruled_by_hand(url: str, rules: dict[str, str]) -> tuple:
+    location = re.split("[?#]", url.partition("://")[2])[0]
+    host, slash, rest = location.partition("/")
+    host, labels = host.encode().lower().decode(), host.lower().split(".")
+    places = [".".join(labels[at:]) + slash + rest for at in range(len(labels))]
+    fitting = (rule for rule in rules if any(place.startswith(rule) for place in places))
+    rule = max(fitting, key=len, default=None)
+    return host, slash + rest, rule, rules.get(rule, "allow")
+
+
+def test_all_combinations_of_url_parts_get_the_rule_of_a_plain_search(spark):
+    rules = jobs.URL_RULES | {"a.com/": "block", "com/en": "allow"}
+    hosts = ["", "org", "Example.ORG", "x.example.org", "anexample.org", "a.com", "É.com", "org.uk"]
+    paths = ["", "/", "/es", "/es/", "/en/10", "/EN/1", "/de/x", "/fr/" + "long/" * 20_000]
+    parts = product(["http://", "://", ""], hosts, paths, ["", "?to=/de/", "#a://com/de/"])
+    urls = list(map("".join, parts))
+    judged = judge_urls(pages_at(spark, urls), outcomes_of(spark, {}), rules)
+    expected = [(number, *ruled_by_hand(url, rules)) for number, url in enumerate(urls)]
+    assert_same_rows(judged.select("page_id", "host", "path", "rule", "verdict"), expected)
+
+
 @pytest.mark.parametrize("limits", [{}, LARGE_DATA_LIMITS])
 def test_hosts_inherit_from_relatives_and_are_blocked_only_on_evidence(spark, set_limits, limits):
     set_limits(**limits)
