@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the labelled documents and the
 benchmark, and works on all that the stage before it kept. All but the last return the columns of
 ``docs``.
+
+Every stage reads texts whole, however long, passes extra columns on whatever their names, and gives
+no rows for an empty table. Repeated rows share their fate, until the second stage keeps only one.
 """
 
 from functools import partial
@@ -23,7 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of each group of copies and near copies."""
+    """Keep one row, that with the lowest id, of each group of copies and near copies.
+
+    A null text is a copy of an empty one, and a blank text is grouped with its copies only.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -33,12 +39,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with surrogates in place of its personal data."""
+    """Keep every row, with surrogates in place of its personal data. Null and blank texts stay."""
     return pii.replace_pii(docs, jobs.surrogate_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, numbered by ``epoch``, to meet the source weights."""
+    """Take each document up to three times, numbered by ``epoch``, to meet the source weights.
+
+    Null and blank texts have no words to give, and go.
+    """
     return mixing.mix_sources(docs, mixing.cycled_weights(jobs.SOURCE_WEIGHTS))
 
 
