@@ -35,8 +35,7 @@ def find_names(words: DataFrame, texts: DataFrame) -> DataFrame:
     each ``joins_previous`` and ``joins_next``. The kind is ``family`` or a given name's gender.
     """
     words = words.withColumn("word", F.lower("surface"))
-    known = look_up_groups(words, _lexicon(words, texts), "word", "doc", "left").drop("n_rows")
-    parts = stage(_full_names(known.fillna(False, ["is_ordinary", "is_given"])))
+    parts = stage(_full_names(look_up_groups(words, _lexicon(words, texts), "word", "doc")))
     judged = look_up_groups(parts.where("n_parts > 1"), _people(parts), "name", "doc", "left")
     judged = judged.unionByName(parts.where("n_parts = 1"), allowMissingColumns=True)
 
@@ -52,14 +51,15 @@ def find_names(words: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _lexicon(words: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(word, n_rows, is_ordinary, is_given, gender)`` of the capitalized words, staged."""
+    """``(word, n_rows, is_ordinary, is_given, gender)`` of the words that may be names, staged."""
     counts = (
         "count(*) AS n_rows",
         "count_if(joins_next) AS n_leading",
         "count_if(joins_next AND (title IS NOT NULL OR is_introduced)) AS n_given",
         _VOTES.format("joins_next"),
+        "any(joins_previous OR joins_next OR title IS NOT NULL OR is_introduced) AS may_be_name",
     )
-    capitalized = stage(words.groupBy("word").agg(*map(F.expr, counts)))
+    capitalized = stage(words.groupBy("word").agg(*map(F.expr, counts)).where("may_be_name"))
     uses = texts.select(F.explode(F.regexp_extract_all("text", F.lit(_INSIDE_SENTENCE))).alias("w"))
     uses = uses.select("w", F.lower("w").alias("word"))
     if is_small(capitalized):
@@ -91,11 +91,12 @@ def _full_names(words: DataFrame) -> DataFrame:
     is_awaited = previous("is_given OR is_introduced OR title IS NOT NULL")
     fits = f"NOT (is_ordinary OR {previous('is_ordinary')} OR is_given AND joins_next)"
     continues = F.expr(f"joins_previous AND ({is_awaited} OR {fits})")
+    continues_list = f"continues_list AND place - 1 <=> {previous('place')}"
     distinct = words.repartition("doc").dropDuplicates(["doc", "place"])
     grouped = distinct.withColumn("continues", continues).selectExpr(
         "*",
         f"count_if(NOT continues) {_IN_ORDER} AS mention",
-        f"count_if(NOT (continues OR continues_list)) {_IN_ORDER} AS list",
+        f"count_if(NOT (continues OR {continues_list})) {_IN_ORDER} AS list",
     )
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     mention = f"OVER (PARTITION BY doc, mention ORDER BY place {whole})"

@@ -6,8 +6,6 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewrank.llm.words import UNSPACED
-
 # Common given names by script and gender, without those that are ordinary words too.
 GIVEN_NAMES = {
     ("Latin", "female"): """
@@ -64,9 +62,8 @@ CALENDAR_WORDS = """
 # Countries whose bank account numbers may hold letters.
 _LETTERED_ACCOUNTS = "BG|CH|CY|FR|GB|GI|GR|IE|IT|LI|LU|LV|MC|NL|RO|SM"
 
-# Personal data may touch the words of these scripts, so only other letters continue a word.
-_ATTACHED = rf"[{UNSPACED}\p{{IsHangul}}ー]"
-_LETTER = rf"[\p{{L}}&&[^{_ATTACHED}]]"
+# Scripts without case may put no space before personal data, so only cased letters continue a word.
+_LETTER, _UNCASED = r"\p{IsLC}", r"[\p{Lo}\p{Lm}\p{M}]"
 
 _DOMAIN = r"@(?:[\p{L}\d-]{1,63}+\.){1,8}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -82,8 +79,8 @@ _AFTER_TRUNK_CODE = r"[1-9](?:(?:[ .]\d\d){4}|\d{1,3}[ /]\d{3,4} ?\d{4})(?![ .]\
 
 # Each format is a kind, the pattern of a label that stays, and that of the value to replace.
 FORMATS = (
-    ("email", "", rf"[a-z\d{_LETTER}][\w.%+\-{_LETTER}]{{0,63}}+{_DOMAIN}{_LETTER}{{2,24}}"),
-    ("email", "", rf"(?<!\p{{L}}){_ATTACHED}{{1,64}}+{_DOMAIN}(?:{_LETTER}{{2,24}}|\p{{L}}{{2}})"),
+    ("email", "", rf"[\d{_LETTER}][\w.%+\-{_LETTER}]{{0,63}}+{_DOMAIN}{_LETTER}{{2,24}}"),
+    ("email", "", rf"(?<!\p{{L}}){_UNCASED}{{1,64}}+{_DOMAIN}(?:{_LETTER}{{2,24}}|\p{{L}}{{2}})"),
     ("secret", _SECRET_NAME + _ASSIGNMENT, _SECRET_VALUE),
     ("secret", "AKIA|ASIA|AIza|gh[pousr]_|[sr]k_live_|sk-|xox[abp]-", r"\p{Alnum}[\w-]{15,}+"),
     ("secret", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
@@ -106,9 +103,10 @@ def _any_of(words: Iterable[str]) -> str:
 
 
 # A mention starts a word. Plain lower-case words are ruled out at once, before any format is tried.
-_START = rf"(?<![a-z])(?![a-z]++[ ,][^=:]|\s)(?<![\d{_LETTER}])"
+_START = rf"(?<![a-z])(?![a-z]++(?:[ ,][^=:]|\.\s)|\s)(?<![\d{_LETTER}])"
 _END = rf"(?![\d{_LETTER}])"
-_FORMATTED = "|".join(f"(?:{label}){value}" for _, label, value in FORMATS)
+_EACH_FORMAT = "|".join(f"(?:{label}){value}" for _, label, value in FORMATS)
+_FORMATTED = rf"(?!\p{{Lu}}?+\p{{Ll}}++[ ,][^=:])(?:{_EACH_FORMAT})"
 
 _TITLE = rf"{_any_of(chain(*TITLES.values()))}\.? "
 # The second half of a double name must not be the label of a secret, as in ``Auth-Token: ...``.
@@ -140,7 +138,7 @@ def as_formatted(candidate: Column) -> Column:
         stays, surface = (F.regexp_extract(candidate, whole, group) for group in (1, 2))
         parts = F.lit(kind).alias("kind"), stays.alias("label"), surface.alias("surface")
         readings.append(F.when(candidate.rlike(whole), F.struct(*parts)))
-    return F.coalesce(*readings)
+    return F.when(~candidate.rlike(r"^\p{Lu}\p{Ll}+\z"), F.coalesce(*readings))
 
 
 def are_joined(left: Column, between: Column, right: Column) -> Column:
