@@ -14,6 +14,6 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_takes_its_options_and_saves_its_result(spark, worked_example, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     cli.main(["sample_queries", worked_example, "--size", "3", "--save", f"{tmp_path}/sample"])
     assert spark.read.parquet(f"{tmp_path}/sample").count() == 3
