@@ -108,11 +108,13 @@ def salted_join(
     counts: DataFrame,
     rows_per_salt: int | None = None,
     deal_by: Sequence[str] = (),
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Deal each hot key's rows out over several salts, and copy its table rows to all of them.
 
     ``counts`` has one row per key, with the ``count`` of rows to expect. A row's salt follows from
-    its ``deal_by`` columns, by default all of them.
+    its ``deal_by`` columns, by default all of them. Columns ``also_on`` must be equal too, but are
+    not counted.
     """
     spark = rows.sparkSession
     rows_per_salt = rows_per_salt or setting(spark, "rowsPerSalt")
@@ -127,7 +129,7 @@ def salted_join(
     every_salt = F.expr("explode(sequence(0, coalesce(n_salts, 1) - 1))")
     salted_rows = rows.join(hot, keys, "left").withColumn("salt", one_salt).drop("n_salts")
     copies = table.join(hot, keys, "left").withColumn("salt", every_salt).drop("n_salts")
-    return salted_rows.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted_rows.join(copies, [*keys, *also_on, "salt"], how).drop("salt")
 
 
 def _fills_cores(table: DataFrame) -> bool:

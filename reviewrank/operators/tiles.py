@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.operators.essential_terms import EssentialTerms
-from reviewrank.operators.joins import bucket, lookup, lookup_skewed, partition_by
+from reviewrank.operators.joins import (
+    bucket,
+    is_small,
+    lookup,
+    partition_by,
+    salted_join,
+    with_key_in,
+)
 from reviewrank.operators.ranking import PAIR
 from reviewrank.operators.tile_kernel import best_of_tile
 from reviewrank.session import parallelism, setting
@@ -100,11 +107,17 @@ class TileSearch:
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """The exact scores of a few ``(row_id, candidate_id)`` per query that share a term."""
-        chosen = pairs.groupBy("row_id").agg(F.collect_list("candidate_id").alias("candidate_id"))
-        asked = partition_by(self.weights, "row_id").join(chosen, "row_id")
-        asked = asked.withColumn("candidate_id", F.explode("candidate_id"))
-        keys = ["candidate_id", "term"]
-        shared = lookup_skewed(asked, self.postings, keys, bound=self.postings, unique=True)
+        if is_small(self.postings):
+            held = F.broadcast(self.postings)
+            shared = self._terms_of(pairs).join(held, ["candidate_id", "term"])
+        else:
+            # The pairs alone tell which places' postings must be shuffled, and which are hot.
+            pairs = stage(pairs)
+            demand = stage(pairs.groupBy("candidate_id").count())
+            asked, held = self._terms_of(pairs), with_key_in(self.postings, demand, "candidate_id")
+            shared = salted_join(
+                asked, held, ["candidate_id"], "inner", demand, deal_by=["row_id"], also_on=["term"]
+            )
         score = F.sum(F.col("weight") * self.impact_in(shared))
         return shared.groupBy(*PAIR).agg(score.alias("score"))
 
@@ -118,6 +131,12 @@ class TileSearch:
         drawn = self.weights.select("row_id").distinct().orderBy(F.hash("row_id"), "row_id")
         return self._with_weights(self.weights.join(F.broadcast(drawn.limit(n_queries)), "row_id"))
 
+    def _terms_of(self, pairs: DataFrame) -> DataFrame:
+        """Each query's weights, once for each ``candidate_id`` that it is paired with."""
+        chosen = pairs.groupBy("row_id").agg(F.collect_list("candidate_id").alias("candidate_id"))
+        asked = partition_by(self.weights, "row_id").join(chosen, "row_id")
+        return asked.withColumn("candidate_id", F.explode("candidate_id"))
+
     def _with_weights(self, weights: DataFrame) -> "TileSearch":
         weights, n_entries = stage_and_count(weights)
         return replace(self, weights=weights, n_entries=n_entries)

@@ -123,6 +123,27 @@ def test_bounds_hold_for_negative_weights_and_values(spark, set_limits, in_tiles
     assert 0 < len(in_tiles) < 40
 
 
+def test_pairs_with_a_hot_place_are_scored_exactly_without_a_broadcast(spark, set_limits):
+    documents = dict(enumerate(random_texts(seed=5, n_texts=40, n_words=30, longest=40)))
+    search = neighbor_search(index_of(spark, documents, word_terms))
+    vectors = naive.unit_vectors(documents)
+    hot = max(vectors, key=lambda place: len(vectors[place]))
+    pairs = [(a, b) for a in vectors for b in vectors if b in (hot, a + 1)]
+    expected = [(a, a, b, score) for a, b in pairs if (score := naive.dot(vectors[a], vectors[b]))]
+    set_limits(broadcastBytes=-1, rowsPerSalt=5)
+    chosen = frame(spark, pairs, "row_id bigint, candidate_id bigint")
+    assert_same_rows(search.score_pairs(chosen), expected)
+
+
+def test_the_postings_of_hubs_are_limited_by_the_size_of_a_tile(spark, set_limits):
+    # Each place has ten terms, and a twin that a rare word leads to.
+    documents = {n: f"town{n // 2} aa bb cc dd ee ff gg hh ii" for n in range(600)}
+    search = neighbor_search(index_of(spark, documents, word_terms))
+    set_limits(tilePostings=125)
+    index = CandidateIndex.build(search, 1, Tolerance(share=0.9, absolute=1e-7))
+    assert (index.audit.effort, index.audit.n_hubs, index.audit.share) == (1, 12, 1.0)
+
+
 def test_selective_bm25_is_near_best_with_true_scores(spark):
     data_dir = sample_data("sf0.01")
     steps = f"{PROFILE_CTES}, {bm25_ctes(ALL_REVIEWS)}"
