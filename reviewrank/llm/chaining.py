@@ -1,10 +1,11 @@
 """Chain the exact matches between two word sequences, and align the chains into passages."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from reviewrank.llm.words import enumerate_runs, ngram_hashes, scramble
 ANCHOR_WORDS = 4
 
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _BEFORE = np.uint64((1 << 22) - 1)
 
 
@@ -71,9 +73,6 @@ class Sequence:
         # A position's key is its k-mer, followed by a few bits of the word before it.
         self.keys = kmers & ~_BEFORE | np.roll(self.words, 1)[: len(kmers)] & _BEFORE | 1
         self.keys[:1] &= ~_BEFORE
-        self._powers = np.cumprod(np.full(len(codes) + 1, _BASE, np.uint64))
-        inverses = np.cumprod(np.full(len(codes), pow(_BASE, -1, 1 << 64), np.uint64))
-        self._sums = np.cumulative_sum(self.words * inverses, include_initial=True)
 
     @cached_property
     def by_key(self) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +84,15 @@ class Sequence:
         """A hash of the ``length`` words from each start, whatever their place."""
         return (self._sums[starts + length] - self._sums[starts]) * self._powers[starts]
 
+    @cached_property
+    def _powers(self) -> np.ndarray:
+        return np.full(len(self.words) + 1, _BASE, np.uint64).cumprod()
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        inverses = np.full(len(self.words), _INVERSE_BASE, np.uint64).cumprod()
+        return np.cumulative_sum(self.words * inverses, include_initial=True)
+
 
 class PrefixMaxima:
     """A Fenwick tree over slots 1 to ``size``: the greatest entry up to any slot, in log time."""
@@ -106,15 +114,32 @@ class PrefixMaxima:
 
 
 def match_passages(text: Sequence, source: Sequence, test: PassageTest) -> Iterator[Passage]:
-    """The passages of a text that its source holds too, verbatim or edited."""
+    """The passages of a text that its source holds too, verbatim or edited.
+
+    One whose anchors all lie in the others is left out, as are the many shifts of a periodic text.
+    """
+    if not _shares_a_long_stretch(text, source, test):
+        return
     anchors = _worth_chaining(maximal_matches(text, source), len(text.words), test)
     chains = list(chain_anchors(anchors, test.gap_cost))
     chains += _bridge(chains, test.max_gap)
-    found, reached = (p for chain in chains for p in _align(chain, text, source, test)), 0
+    found, kept = (p for chain in chains for p in _align(chain, text, source, test)), []
     for passage in sorted(found, key=lambda p: (p.start, -p.end, p.source_start, p.n_edits)):
-        if passage.end > reached:
-            reached = passage.end
-            yield passage
+        if not kept or passage.end > kept[-1].end:
+            if len(kept) > 1 and passage.start + ANCHOR_WORDS <= kept[-2].end:
+                kept.pop()
+            kept.append(passage)
+    yield from kept
+
+
+def _shares_a_long_stretch(text: Sequence, source: Sequence, test: PassageTest) -> bool:
+    """Whether k-mers of the source span ``min_words`` of the text with no gap over ``max_gap``."""
+    keys, _ = source.by_key
+    firsts = keys.searchsorted(text.keys & ~_BEFORE)
+    at = np.flatnonzero(firsts < keys.searchsorted(text.keys | _BEFORE, "right"))
+    breaks = np.flatnonzero(at[1:] - at[:-1] > test.max_gap + ANCHOR_WORDS)
+    spans = np.concatenate([at[breaks], at[-1:]]) - np.concatenate([at[:1], at[breaks + 1]])
+    return bool((spans >= test.min_words - ANCHOR_WORDS).any())
 
 
 def maximal_matches(text: Sequence, source: Sequence) -> np.ndarray:
@@ -206,25 +231,35 @@ def _bridge(chains: list[list[Anchor]], max_gap: int) -> list[list[Anchor]]:
 
     A short anchor at either end does not earn back its gap, yet a passage may need its words.
     """
-    groups, near = [], []
+    # Groups are filed by the square in which they end, so a chain looks at four squares only.
+    groups, squares, side = [], defaultdict(set), max_gap + 1
+
+    def leads_to(last: Anchor, first: Anchor) -> bool:
+        gaps = first.start - last.end, first.source_start - last.source_end
+        return 0 <= gaps[0] <= max_gap and 0 <= gaps[1] <= max_gap
+
+    def square_of(last: Anchor) -> set[int]:
+        return squares[last.end // side, last.source_end // side]
+
     for chain in sorted(chains):
-        start, source_start, _ = chain[0]
-        near = [group for group in near if start - group[-1][-1].end <= max_gap]
-        for group in near:
-            last = group[-1][-1]
-            if last.end <= start and 0 <= source_start - last.source_end <= max_gap:
-                group.append(chain)
-                break
+        row, column = chain[0].start // side, chain[0].source_start // side
+        around = product((row - 1, row), (column - 1, column))
+        near = (number for square in around for number in squares.get(square, ()))
+        fitting = (number for number in near if leads_to(groups[number][-1][-1], chain[0]))
+        number = min(fitting, default=len(groups))
+        if number < len(groups):
+            square_of(groups[number][-1][-1]).remove(number)
+            groups[number].append(chain)
         else:
             groups.append([chain])
-            near.append(groups[-1])
+        square_of(chain[-1]).add(number)
     return [[anchor for chain in group for anchor in chain] for group in groups if len(group) > 1]
 
 
 def _align(
     chain: list[Anchor], text: Sequence, source: Sequence, test: PassageTest
 ) -> Iterator[Passage]:
-    """Align the gaps of a chain. Where the whole is too unlike, split it at its worst gap."""
+    """Align the gaps of a chain. Where the whole is too unlike, take its longest alike parts."""
     costs, cuts = [], [0]
     for number, (a, b) in enumerate(pairwise(chain), 1):
         ours, theirs = text.words[a.end : b.start], source.words[a.source_end : b.source_start]
@@ -235,20 +270,45 @@ def _align(
             inserted = max(a.source_end - b.source_start, 0)
             costs.append(edit_distance(ours.tolist(), theirs.tolist()) + inserted)
 
-    costs, parts = np.array(costs, np.int64), list(pairwise([*cuts, len(chain)]))
-    while parts:
-        first, stop = parts.pop()
+    edits = np.cumsum([0, *costs])
+
+    def between(first: int, last: int) -> Passage | None:
         start, source_start, _ = chain[first]
         # The first anchor may be only the rest of a match.
-        while min(start, source_start) and text.words[start - 1] == source.words[source_start - 1]:
-            start, source_start = start - 1, source_start - 1
-        end, source_end = chain[stop - 1].end, chain[stop - 1].source_end
-        if end - start < test.min_words:
-            continue
-        n_edits = int(costs[first : stop - 1].sum())
+        n_before = _common_ending(text.words[:start], source.words[:source_start])
+        start, source_start = start - n_before, source_start - n_before
+        end, source_end = chain[last].end, chain[last].source_end
+        n_edits = int(edits[last] - edits[first])
         identity = 1 - n_edits / max(end - start, source_end - source_start)
-        if identity >= test.min_identity:
-            yield Passage(start, end, source_start, source_end, n_edits, identity)
-        else:
-            cut = first + int(costs[first : stop - 1].argmax()) + 1
-            parts += [(first, cut), (cut, stop)]
+        if end - start < test.min_words or identity < test.min_identity:
+            return None
+        return Passage(start, end, source_start, source_end, n_edits, identity)
+
+    for first, stop in pairwise([*cuts, len(chain)]):
+        if whole := between(first, stop - 1):
+            yield whole
+        elif stop - first > 1:
+            parts = _alike_parts(chain[first:stop], edits[first:stop], test.min_identity)
+            yield from filter(None, (between(first + a, first + b) for a, b in parts))
+
+
+def _alike_parts(chain: list[Anchor], edits: np.ndarray, identity: float) -> Iterator[tuple]:
+    """The first and last anchor of each part that reaches the identity and is inside no other.
+
+    ``edits`` counts those before each anchor. A part may have a share of its length in either text.
+    """
+    anchors, lasts = np.array(chain), np.arange(len(chain))
+    for starts in anchors.T[:2]:
+        ending, opening = (edits - (1 - identity) * at for at in (starts + anchors[:, 2], starts))
+        lowest_ahead = np.minimum.accumulate(ending[::-1])[::-1]
+        lasts = np.maximum(lasts, lowest_ahead.searchsorted(opening + 1e-6) - 1)
+    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(lasts), prepend=-1))
+    return zip(firsts.tolist(), lasts[firsts].tolist())
+
+
+def _common_ending(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values two arrays end with in common."""
+    n = min(len(a), len(b))
+    if not n or a[-1] != b[-1]:
+        return 0
+    return n - 1 - int(np.flatnonzero(a[-n:] != b[-n:]).max(initial=-1))

@@ -3,6 +3,8 @@
 import hashlib
 import re
 from collections import defaultdict
+from functools import cache
+from itertools import combinations, product
 
 
 def sha(*parts: str) -> str:
@@ -85,3 +87,40 @@ def trie_nodes(conversations: dict[int, list[tuple]]) -> list[tuple]:
         counts = len(ids), len(children[prefix]), n_leaves, sum(map(saved, subtree))
         nodes.append((ids[0], len(prefix), parent, *counts, sha(ends)))
     return nodes
+
+
+@cache
+def word_edits(a: tuple, b: tuple) -> int:
+    if not a or not b:
+        return len(a) + len(b)
+    replaced = word_edits(a[1:], b[1:]) + (a[0] != b[0])
+    return min(replaced, word_edits(a[1:], b) + 1, word_edits(a, b[1:]) + 1)
+
+
+def words_in_passages(texts: dict[int, list[str]]) -> set[tuple[int, int]]:
+    """``(id, position)`` in any chain of equal 4-grams with an earlier text that is a passage."""
+    covered = set()
+    for (_, source), (key, text) in combinations(sorted(texts.items()), 2):
+        pairs = product(range(len(text) - 3), range(len(source) - 3))
+        pairs = [(i, j) for i, j in pairs if text[i] == source[j]]
+        seeds = [(i, j) for i, j in pairs if text[i : i + 4] == source[j : j + 4]]
+        # For each seed, the fewest edits since every seed that a chain can begin with.
+        edits = {seed: {seed: 0} for seed in seeds}
+        for (i, j), (k, m) in combinations(seeds, 2):
+            if (k - i, m - j) == (1, 1):
+                cost = 0
+            elif 4 <= k - i <= 24 and 1 <= m - j <= 24 and (i + 1, j + 1) not in edits:
+                gaps = tuple(text[i + 4 : k]), tuple(source[j + 4 : m])
+                cost = word_edits(*gaps) + max(j + 4 - m, 0)
+            else:
+                continue
+            for first, n in edits[i, j].items():
+                edits[k, m][first] = min(edits[k, m].get(first, n + cost), n + cost)
+        spans = {
+            (i, k + 4)
+            for (k, m), since in edits.items()
+            for (i, j), n in since.items()
+            if k + 4 - i >= 50 and 5 * n <= max(k - i, m - j) + 4
+        }
+        covered |= {(key, at) for span in spans for at in range(*span)}
+    return covered
