@@ -1,7 +1,7 @@
 """Find passages that repeat across documents, verbatim or edited, by collinear chaining.
 
 1. ``seeding`` takes every anchor-sized run of words as a *seed*, and keeps the regions in which
-   enough of them repeat to make a passage.
+   enough of them, and of their seven-word extensions, repeat to make a passage.
 2. A quick pass joins a sample of k-mers (minimizers) of those documents to the first one that holds
    them. A passage in n documents thus gives n matches per k-mer, not n * n.
 3. Where matches lie close together, an excerpt goes to each of their sources. There ``chaining``
@@ -29,7 +29,17 @@ from reviewrank.llm.corpus import (
     with_findings,
     with_new_text,
 )
-from reviewrank.llm.seeding import choose_probes, passage_regions, repeated_runs, unexplained
+from reviewrank.llm.seeding import (
+    ASKED,
+    HELD,
+    choose_probes,
+    for_role,
+    passage_regions,
+    positions,
+    remaining_roles,
+    seed_roles,
+    unexplained,
+)
 from reviewrank.llm.words import (
     WORD,
     map_texts,
@@ -53,6 +63,8 @@ _CODE_BYTES = 4
 # Each turn tries about this many times as many holders of a seed as the turn before.
 _TURN_GROWTH = 16
 _ROWS_PER_BATCH = 100_000
+# Copies send equal excerpts to the same source, so the latest few results are kept.
+_REMEMBERED_EXCERPTS = 8
 
 
 def find_passages(docs: DataFrame, test: PassageTest = PassageTest()) -> DataFrame:
@@ -89,15 +101,14 @@ def _passages(docs: DataFrame, test: PassageTest) -> DataFrame:
         raise ValueError("min_words must leave room for two seed windows")
     texts = spread(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), "doc_id")
     with short_lived_shuffles(docs.sparkSession):
-        runs = stage(repeated_runs(texts, test))
-        texts = with_key_in(texts, stage(runs.select("doc_id")), "doc_id")
-        coded = _code_words(texts)
+        roles = stage(seed_roles(texts, test))
+        texts = with_key_in(texts, stage(roles.select("doc_id")), "doc_id")
+        coded = stage(_code_words(texts).join(roles.hint("merge"), "doc_id"), replaces=roles)
         seeds = texts.mapInArrow(partial(_minimizers, test=test), _SEEDS)
         hits = stage(_in_regions(_join_to_first(seeds), test))
         found = stage(_align(_surroundings(hits, test), coded, test))
         release(hits)
-        found = _add_remaining(runs, coded, found, test)
-    release(runs, coded)
+        found = _add_remaining(coded, found, test)
     widest_first = "PARTITION BY doc ORDER BY start, end DESC, source_doc_id, source_start, n_edits"
     reached = f"max(end) OVER ({widest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     ranked = found.withColumn("reached", F.expr(f"coalesce({reached}, 0)"))
@@ -149,7 +160,7 @@ def _code_words(texts: DataFrame) -> DataFrame:
     """``(doc_id, doc, words)``: the documents in four bytes per word."""
     coded = F.struct(document_key(), map_texts(_word_codes, F.col("text"), "binary").alias("words"))
     rows = texts.select("doc_id", coded.alias("coded"))
-    return stage(rows.groupBy("doc_id").agg(F.expr("min(coded) AS one")).select("doc_id", "one.*"))
+    return rows.groupBy("doc_id").agg(F.expr("min(coded) AS one")).select("doc_id", "one.*")
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
@@ -185,10 +196,15 @@ def _align(requests: DataFrame, coded: DataFrame, test: PassageTest) -> DataFram
     def match(excerpt: pa.Array, source: pa.Array) -> pa.Array:
         # Rows arrive ordered by source, so each source is prepared once.
         prepare = lru_cache(1)(_sequence)
-        pairs = ((_sequence(a.as_py()), prepare(b.as_py())) for a, b in zip(excerpt, source))
+
+        @lru_cache(_REMEMBERED_EXCERPTS)
+        def matched(ours: bytes, theirs: Sequence) -> list[Passage]:
+            return list(match_passages(_sequence(ours), theirs, test))
+
+        found = [matched(a.as_py(), prepare(b.as_py())) for a, b in zip(excerpt, source)]
         kinds = {int: pa.int32(), float: pa.float64()}
         passage = pa.struct({name: kinds[kind] for name, kind in Passage.__annotations__.items()})
-        return pa.array([list(match_passages(*pair, test)) for pair in pairs], pa.list_(passage))
+        return pa.array(found, pa.list_(passage))
 
     passages = F.arrow_udf(match, f"array<struct<{', '.join(fields)}>>")("excerpt", "words")
     return (
@@ -205,13 +221,13 @@ def _sequence(words: bytes) -> Sequence:
     return Sequence(np.frombuffer(words, "<u4"))
 
 
-def _add_remaining(
-    runs: DataFrame, coded: DataFrame, found: DataFrame, test: PassageTest
-) -> DataFrame:
-    """Add the passages that have a seed outside all those ``found``."""
-    asked, held = _candidate_seeds(runs.join(coded.drop("doc"), "doc_id"), found, test)
+def _add_remaining(coded: DataFrame, found: DataFrame, test: PassageTest) -> DataFrame:
+    """Add the passages that have a seed outside all those ``found``, and release ``coded``."""
+    roles = stage(remaining_roles(_with_spans(coded.drop("doc"), found), test))
+    coded = stage(coded.drop("roles").join(roles.hint("merge"), "doc_id"), replaces=coded)
+    asked, held = _candidate_seeds(coded.drop("doc"), found, test)
     holders, last_turn = _in_turns(held)
-    release(held)
+    release(roles, held)
 
     def probe(row: dict) -> Iterator[dict]:
         wanted = unexplained(row["at"], row["spans"])
@@ -228,41 +244,43 @@ def _add_remaining(
         if n_requests:
             found = stage(found.union(_align(requests, coded, test)), replaces=found)
         release(probes, sources, requests)
-    release(asked, holders)
+    release(asked, holders, coded)
     return found
 
 
 def _candidate_seeds(
-    runs: DataFrame, found: DataFrame, test: PassageTest
+    coded: DataFrame, found: DataFrame, test: PassageTest
 ) -> tuple[DataFrame, DataFrame]:
     """The seeds that may be in a new passage, listed per document, and those of possible sources.
 
     Each side needs the other, so they thin each other out for as long as that pays.
     """
 
-    def seeds(row: dict) -> Iterator[dict]:
-        kmers = ngram_hashes(np.frombuffer(row["words"], "<u4").astype(np.uint64), ANCHOR_WORDS)
-        at = row["at"][row["at"] < len(kmers)]
-        return possible(row | {"at": at, "seed": kmers[at].view(np.int64)})
+    def seeds(role: int, row: dict) -> Iterator[dict]:
+        words = np.frombuffer(row["words"], "<u4").astype(np.uint64)
+        kmers, at = ngram_hashes(words, ANCHOR_WORDS), positions(row["roles"], role, len(words))
+        return possible(role, row | {"at": at, "seed": kmers[at].view(np.int64)})
 
-    def possible(row: dict) -> Iterator[dict]:
-        kept = passage_regions(row["at"], test, unexplained(row["at"], row.get("spans"))) >= 0
+    def possible(role: int, row: dict) -> Iterator[dict]:
+        wanted = unexplained(row["at"], row.get("spans"))
+        kept = passage_regions(row["at"], for_role(test, role), wanted) >= 0
         yield {"seed": row["seed"][kept], "at": row["at"][kept]}
 
-    later = runs.where("size(asked) > 0").selectExpr("doc_id", "words", "asked AS at")
-    asked, n_asked = stage_and_count(_expand(_with_spans(later, found), seeds, _SEEDS))
-    held = _expand(runs.selectExpr("doc_id", "words", "held AS at"), seeds, _SEEDS)
+    asking = _expand(_with_spans(coded, found), partial(seeds, ASKED), _SEEDS)
+    asked, n_asked = stage_and_count(asking)
+    held = _expand(coded, partial(seeds, HELD), _SEEDS)
     while True:
         askers = _seed_groups(asked)
         needed = look_up_groups(held, askers, "seed", "doc_id").where("doc_id < last")
-        held = stage(_expand(_per_document(needed), possible, _SEEDS), replaces=held)
+        held = stage(_expand(_per_document(needed), partial(possible, HELD), _SEEDS), replaces=held)
         holders = _seed_groups(held)
         answered = look_up_groups(asked, holders, "seed", "doc_id").where("doc_id > first")
         listed, n_left = stage_and_measure(_per_document(answered), "sum(size(at)) AS n")
         release(askers, holders, asked)
         if not n_left.n or n_left.n > 0.75 * n_asked:
             return listed, held
-        asked, n_asked = stage_and_count(_expand(_with_spans(listed, found), possible, _SEEDS))
+        asking = _expand(_with_spans(listed, found), partial(possible, ASKED), _SEEDS)
+        asked, n_asked = stage_and_count(asking)
         release(listed)
 
 

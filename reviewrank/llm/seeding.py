@@ -1,10 +1,16 @@
 """Take every run of ``ANCHOR_WORDS`` words as a seed, and rule out what cannot be in a passage.
 
 A passage is a chain of such runs, so these seeds miss none. Most that two documents share are
-chance. They are told apart without loss: they lie too thinly to reach ``min_identity``.
+chance, and in a large corpus nearly all seeds repeat. They are told apart without loss by their
+*extensions*: a seed with three of the four words after it. Seven words seldom repeat by chance,
+yet an alignment of ``n`` words with ``e`` edits shares extensions at ``n - 4e - 6`` seeds or more.
+
+A seed has up to two roles. It is ``ASKED`` if it may be in a passage of an earlier document, and
+``HELD`` if it may be in the source of a later one's passage.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,51 +19,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.llm.chaining import ANCHOR_WORDS, PassageTest
-from reviewrank.llm.words import ngram_hashes, split_words, text_runs, within_text
+from reviewrank.llm.packs import PACKS, all_bytes, cut_bytes, from_packs, to_packs
+from reviewrank.llm.words import ngram_hashes, scramble, split_words, text_runs, within_text
 from reviewrank.session import shuffle_partitions
 
-_PACKED = "bucket int, keys array<int>, ids array<bigint>, ats array<int>"
-_TEXT_BYTES_PER_BUCKET = 2 << 20
+ASKED, HELD = 1, 2
+
+_ROLE_BITS, _BOTH_ROLES = 2, ASKED | HELD
+_BYTES_PER_BUCKET = 2 << 20
 # A seed that one run of texts holds more often than this is known to repeat without a comparison.
 _HOT_COUNT = 16
 _KNOWN_TO_REPEAT = 0
+# A key is the hash of a seed, followed by one byte for each of the next words.
+_NEXT_WORDS = 4
+_NEXT_BITS = 8 * _NEXT_WORDS
+_EXTENSION_WORDS = ANCHOR_WORDS + _NEXT_WORDS - 1
 
 
-def repeated_runs(texts: DataFrame, test: PassageTest) -> DataFrame:
-    """Per document, the positions of the seeds that could be part of a passage.
+def seed_roles(texts: DataFrame, test: PassageTest) -> DataFrame:
+    """``(doc_id, roles)`` of the documents that may share a passage, with one byte per position.
 
-    Those in ``held`` occur elsewhere too, and those in ``asked`` in a document of lower id. Either
-    may list a position too many, but lacks none. Seeds are shuffled in packs, not as a row each.
+    A position may have a role too many, but lacks none.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, 4 * shuffle_partitions(texts.sparkSession))
+    n_buckets = _n_buckets(texts, "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in text_runs(batch["text"]):
-                yield _pack(batch["doc_id"][run].to_numpy(), batch["text"][run], n_buckets)
+                words = split_words(pc.utf8_lower(batch["text"][run]))
+                roles = np.zeros(len(words.starts), np.uint8)
+                roles[within_text(words.owners(), ANCHOR_WORDS)] = _BOTH_ROLES
+                yield _pack(batch["doc_id"][run], words.hashes(), words.bounds, roles, n_buckets)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = {"held": [], "asked": []}
-            for row in batch["marks"]:
-                at, is_later = np.divmod(np.sort(row.values.to_numpy()), 2)
-                for name, hits in (("held", at), ("asked", at[is_later == 1])):
-                    hits = np.unique(hits)
-                    lists[name].append(hits[passage_regions(hits, test) >= 0])
-            columns = {name: pa.array(rows, pa.list_(pa.int32())) for name, rows in lists.items()}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
+    return _confirm_roles(texts.mapInArrow(pack, PACKS), n_buckets, test)
+
+
+def remaining_roles(docs: DataFrame, test: PassageTest) -> DataFrame:
+    """``seed_roles`` among the regions that known passages do not explain, and their sources.
+
+    ``docs`` has ``doc_id``, the four-byte codes of its ``words``, the ``roles`` so far, and the
+    ``spans`` of its passages.
+    """
+    n_buckets = _n_buckets(docs, "words")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[run] for batch in batches for run in text_runs(batch["words"])):
+            codes = all_bytes(rows["words"]).view("<u4")
+            sizes = pc.binary_length(rows["words"]).to_numpy() // codes.itemsize
+            known = zip(rows["roles"].to_pylist(), rows["spans"].to_pylist(), sizes.tolist())
+            roles = np.concatenate([_open_roles(*row, test) for row in known])
+            bounds = np.cumulative_sum(sizes, include_initial=True)
+            yield _pack(rows["doc_id"], codes.astype(np.uint64), bounds, roles, n_buckets)
+
+    return _confirm_roles(docs.mapInArrow(pack, PACKS), n_buckets, test)
+
+
+def positions(roles: bytes, role: int, n_words: int) -> np.ndarray:
+    """Where the seeds that have a role begin, in a text of ``n_words`` words."""
+    n_seeds = max(n_words - ANCHOR_WORDS + 1, 0)
+    return np.flatnonzero(np.frombuffer(roles, np.uint8)[:n_seeds] & role).astype(np.int32)
 
-    return (
-        texts.mapInArrow(pack, _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(_mark_repeats, "doc_id bigint, mark int")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.expr("collect_list(mark) AS marks"))
-        .mapInArrow(thin_out, "doc_id bigint, held array<int>, asked array<int>")
-        .where("size(held) > 0")
-    )
+
+def for_role(test: PassageTest, role: int) -> PassageTest:
+    """The test for one side of a passage. A source may lack all words that count as edits."""
+    shortest_source = max(int(test.min_words * test.min_identity), ANCHOR_WORDS)
+    return replace(test, min_words=shortest_source) if role == HELD else test
 
 
 def passage_regions(
@@ -71,7 +97,7 @@ def passage_regions(
     span = test.min_words - ANCHOR_WORDS
     if not len(at) or at[-1] - at[0] < span:
         return np.full(len(at), -1)
-    region = np.cumulative_sum(np.diff(at) > test.max_gap + ANCHOR_WORDS, include_initial=True)
+    region = _number_regions(at, test)
     # A word that only the source has costs one seed less, but makes the passage count as longer.
     per_edit = max(ANCHOR_WORDS, (ANCHOR_WORDS - 1) / max(test.min_identity, 0.5))
     density = max(1 - per_edit * (1 - test.min_identity), 0)
@@ -113,35 +139,125 @@ def choose_probes(
             left = left[~rarest]
 
 
-def _pack(doc_ids: np.ndarray, texts: pa.Array, n_buckets: int) -> pa.RecordBatch:
-    """One row per bucket of seeds. Hot seeds are dealt out, and leave a stand-in in their own."""
-    words = split_words(pc.utf8_lower(texts))
-    owners = words.owners()
-    starts = within_text(owners, ANCHOR_WORDS)
-    seeds, owners = ngram_hashes(words.hashes(), ANCHOR_WORDS)[starts], owners[starts]
+def _n_buckets(docs: DataFrame, column: str) -> int:
+    n_bytes = docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return max(n_bytes // _BYTES_PER_BUCKET, 4 * shuffle_partitions(docs.sparkSession))
+
+
+def _number_regions(at: np.ndarray, test: PassageTest) -> np.ndarray:
+    return np.cumulative_sum(np.diff(at) > test.max_gap + ANCHOR_WORDS, include_initial=True)
+
+
+def _open_roles(
+    roles: bytes, spans: list[list[int]] | None, n_words: int, test: PassageTest
+) -> np.ndarray:
+    """A document's roles, without the asking in regions that its passages explain."""
+    left = np.zeros(n_words, np.uint8)
+    left[positions(roles, HELD, n_words)] = HELD
+    asked = positions(roles, ASKED, n_words)
+    if (wanted := unexplained(asked, spans)).any():
+        left[asked[passage_regions(asked, test, wanted) >= 0]] |= ASKED
+    return left
+
+
+def _pack(
+    doc_ids: pa.Array, words: np.ndarray, bounds: np.ndarray, roles: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    """The seeds that have a role, by bucket. Hot ones are dealt out, and leave a stand-in."""
+    starts = np.flatnonzero(roles)
+    owners = np.repeat(np.arange(len(doc_ids)), np.diff(bounds))[starts]
+    ids, at = doc_ids.to_numpy()[owners], starts - bounds[owners]
+    seeds = ngram_hashes(words, ANCHOR_WORDS)[starts]
+    low_bytes = np.pad(words.astype(np.uint8), (0, ANCHOR_WORDS + _NEXT_WORDS))
+    next_words = np.ndarray(len(words), "<u4", low_bytes, ANCHOR_WORDS, (1,))[starts]
+
     values, counts = np.unique(seeds, return_counts=True)
     hot = values[counts > _HOT_COUNT]
     dealt = np.flatnonzero(pc.is_in(pa.array(seeds), pa.array(hot)))
-    seeds = np.append(seeds, hot)
-    ids = np.append(doc_ids[owners], np.full(len(hot), doc_ids.min()))
-    ats = np.append(starts - words.bounds[owners], np.full(len(hot), -1)).astype(np.int32)
-    buckets, keys = ((seeds >> 32) % n_buckets).astype(np.int32), seeds.astype(np.int32)
+    keys = np.append(seeds << _NEXT_BITS | next_words, hot << _NEXT_BITS)
+    buckets = ((np.append(seeds, hot) >> _NEXT_BITS) % n_buckets).astype(np.int32)
     buckets[dealt], keys[dealt] = (buckets[dealt] + dealt) % n_buckets, _KNOWN_TO_REPEAT
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    cuts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-    offsets = pa.array(np.append(cuts, len(order)), pa.int32())
-    columns = {"keys": keys, "ids": ids, "ats": ats}
-    packs = {name: pa.ListArray.from_arrays(offsets, x[order]) for name, x in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[cuts]], **packs})
-
-
-def _mark_repeats(packs: pa.Table) -> pa.Table:
-    """A ``mark`` per repeated seed: twice its position, plus 1 if a lower id holds it."""
-    keys, ids, ats = (pc.list_flatten(packs[name]).to_numpy() for name in ("keys", "ids", "ats"))
-    order = np.argsort(keys)
-    keys, ids, ats = keys[order], ids[order], ats[order]
+    # A stand-in is a record without a role.
+    ids, marks = (np.pad(x, (0, len(hot))) for x in (ids, at << _ROLE_BITS | roles[starts]))
+    return to_packs(buckets, ids, marks, keys)
+
+
+def _confirm_roles(packs: DataFrame, n_buckets: int, test: PassageTest) -> DataFrame:
+    """Bring equal seeds together, and what they learn there back to their documents."""
+    return (
+        packs.groupBy("bucket")
+        .applyInArrow(lambda seeds: _mark_repeats(seeds, n_buckets), PACKS)
+        .groupBy("bucket")
+        .applyInArrow(lambda marks: _thin_out(marks, test), "doc_id bigint, roles binary")
+    )
+
+
+def _mark_repeats(packs: pa.Table, n_buckets: int) -> pa.Table:
+    """Packs by document. A mark is a position, the roles of its extensions, and of its seed."""
+    ids, marks, keys = from_packs(packs)
+    seeds, roles = keys >> _NEXT_BITS, (marks & _BOTH_ROLES).astype(np.uint8)
+    is_hot = np.isin(seeds, np.append(seeds[roles == 0], np.uint64(_KNOWN_TO_REPEAT)))
+    roles = np.where(is_hot, roles, _with_partner(seeds, ids, roles))
+    kept = np.flatnonzero(roles)
+    kept = kept[np.argsort(ids[kept])]
+    ids, at, keys, roles = ids[kept], marks[kept] >> _ROLE_BITS, keys[kept], roles[kept]
+
+    extensions = np.concatenate([_without_next_word(keys, n) for n in range(_NEXT_WORDS)])
+    shared = _with_partner(extensions, np.tile(ids, _NEXT_WORDS), np.tile(roles, _NEXT_WORDS))
+    extended = np.where(is_hot[kept], roles, np.bitwise_or.reduce(shared.reshape(_NEXT_WORDS, -1)))
+    marks = (at << _ROLE_BITS | extended) << _ROLE_BITS | roles
+    return pa.Table.from_batches([to_packs(scramble(ids.view(np.uint64)) % n_buckets, ids, marks)])
+
+
+def _without_next_word(keys: np.ndarray, n: int) -> np.ndarray:
+    before = (1 << 8 * n) - 1
+    return keys >> 8 * (n + 1) << 8 * n | keys & before
+
+
+def _with_partner(keys: np.ndarray, ids: np.ndarray, roles: np.ndarray) -> np.ndarray:
+    """The roles that a record of the same key answers: an earlier holder, or a later asker."""
+    if not len(keys):
+        return roles
+    order, limits = np.argsort(keys), np.iinfo(np.int64)
+    keys, ids, roles = keys[order], ids[order], roles[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    counts, known = np.diff(starts, append=len(keys)), keys == _KNOWN_TO_REPEAT
-    is_later = known | (ids > np.minimum.reduceat(ids, starts).repeat(counts))
-    kept = (known | (counts > 1).repeat(counts)) & (ats >= 0)
-    return pa.table({"doc_id": ids[kept], "mark": (2 * ats + is_later)[kept]})
+    sizes = np.diff(starts, append=len(keys))
+    first = np.minimum.reduceat(np.where(roles & HELD, ids, limits.max), starts).repeat(sizes)
+    last = np.maximum.reduceat(np.where(roles & ASKED, ids, limits.min), starts).repeat(sizes)
+    answered = np.empty_like(roles)
+    answered[order] = roles & ((ids > first) * np.uint8(ASKED) | (ids < last) * np.uint8(HELD))
+    return answered
+
+
+def _thin_out(packs: pa.Table, test: PassageTest) -> pa.Table:
+    """The roles of the marks that lie thickly enough. Documents are laid end to end, with gaps."""
+    ids, marks, _ = from_packs(packs)
+    doc_ids, doc = np.unique(ids, return_inverse=True)
+    last = np.zeros(len(doc_ids), np.int64)
+    np.maximum.at(last, doc, marks >> 2 * _ROLE_BITS)
+    origins = np.cumulative_sum(last + test.max_gap + ANCHOR_WORDS + 1, include_initial=True)
+    marks = np.sort(marks + (origins[doc] << 2 * _ROLE_BITS))
+    roles = np.zeros(origins[-1], np.uint8)
+    for role in (ASKED, HELD):
+        own, side = marks[marks & role > 0], for_role(test, role)
+        at = _among_extensions(own >> 2 * _ROLE_BITS, own >> _ROLE_BITS & role > 0, side)
+        at = at[np.diff(at, prepend=-1) > 0]
+        roles[at[passage_regions(at, side) >= 0]] |= role
+    docs = pa.table({"doc_id": doc_ids, "roles": cut_bytes(roles, origins)})
+    return docs.filter(np.maximum.reduceat(roles, origins[:-1]) > 0)
+
+
+def _among_extensions(at: np.ndarray, is_extended: np.ndarray, test: PassageTest) -> np.ndarray:
+    """Those of the ascending seeds that lie in a long stretch with enough repeated extensions."""
+    if not len(at):
+        return at
+    density = max(1 - ANCHOR_WORDS * (1 - test.min_identity), 0)
+    # Each region lies below all before it, so no stretch begins in an earlier one.
+    drop = 2.0 * (at[-1] + len(at) + _EXTENSION_WORDS) * _number_regions(at, test)
+    surplus = np.cumsum(is_extended) - density * at - drop
+    lowest = np.minimum.accumulate(surplus - is_extended)
+    allowance = _EXTENSION_WORDS - 1 - density * ANCHOR_WORDS + 0.01
+    first = (-lowest).searchsorted(-surplus - allowance)
+    ends = np.flatnonzero(at - at[first] >= test.min_words - ANCHOR_WORDS)
+    opened, closed = (np.bincount(x, minlength=len(at) + 1) for x in (first[ends], ends + 1))
+    return at[np.cumsum(opened - closed)[:-1] > 0]

@@ -20,6 +20,7 @@ from reviewrank.llm.chaining import (
     maximal_matches,
 )
 from reviewrank.llm.passages import find_passages, remove_passages
+from tests.llm import plain
 from tests.llm.texts import documents, edited, prose, with_clashing_columns
 from tests.support import as_rows, assert_same_rows, read_rows, sample_data
 
@@ -125,6 +126,33 @@ def test_a_piece_quoted_again_in_the_source_hides_no_passage(spark):
     assert_same_rows(find_passages(documents(spark, texts)), expected)
 
 
+def test_the_words_in_passages_equal_those_of_aligning_all_pairs(spark):
+    # Made-up texts: a few passages, corrupted on purpose, with pieces of them quoted again.
+    texts = {}
+    for key in range(60):
+        draw, fresh = random.Random(key), iter(prose(200, 1000 + key))
+        passage = prose(42 + 6 * (key % 10), key % 10)
+        piece = passage[(first := draw.randrange(20)) : first + draw.randrange(8, 30)]
+        for at in sorted(draw.sample(range(4, len(passage) - 4), draw.randrange(9)), reverse=True):
+            passage[at : at + draw.randrange(2)] = [next(fresh) for _ in range(draw.randrange(3))]
+        parts = [passage, [next(fresh) for _ in range(25)], piece]
+        texts[key] = sum(parts[:: draw.choice([1, -1])], [])
+    short = prose(44, 99)
+    texts |= {100: short, 101: [*short[:20], *prose(6, 98), *short[20:]]}
+
+    found = as_rows(find_passages(documents(spark, texts)))
+    expected = plain.words_in_passages(texts)
+    assert 20 < len({key for key, _ in expected}) < 50 and (101, 0) in expected
+    assert {(key, at) for key, start, end, *_ in found for at in range(start, end)} == expected
+
+
+def test_a_periodic_text_is_covered_by_few_passages():
+    text, source = (Sequence(np.arange(n) % 2) for n in (3000, 600))
+    found = list(match_passages(text, source, PassageTest()))
+    assert len(found) <= 7 and (found[0].start, found[-1].end) == (0, 3000)
+    assert all(later.start < earlier.end for earlier, later in pairwise(found))
+
+
 @settings(deadline=None, database=None)
 @given(*[st.lists(st.integers(0, 1), max_size=40)] * 2)
 def test_anchors_are_all_runs_of_equal_words_on_every_diagonal(text, source):
