@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heappop, heappush
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -98,31 +99,45 @@ class PrefixMaxima:
     """A Fenwick tree over slots 1 to ``size``: the greatest entry up to any slot, in log time."""
 
     def __init__(self, size: int):
-        self._size, self._nodes = size, {}
-
-    def put(self, slot: int, entry: tuple) -> None:
-        while slot <= self._size:
-            self._nodes[slot] = max(self._nodes.get(slot, ()), entry)
+        self._values, self._owners = [-inf] * (size + 1), [None] * (size + 1)
+
+    def put(self, slot: int, value: float, owner: int) -> None:
+        """Enter a value. Of equal values, that of the higher owner counts as greater."""
+        values, owners, size = self._values, self._owners, len(self._values)
+        # A node is never below those that it covers, so the first greater one ends the climb.
+        while slot < size and (value, owner) > (values[slot], owners[slot]):
+            values[slot], owners[slot] = value, owner
             slot += slot & -slot
 
-    def up_to(self, slot: int) -> tuple:
-        best = ()
-        while slot > 0:
-            best = max(best, self._nodes.get(slot, ()))
-            slot -= slot & -slot
-        return best
+    def up_to(self, slot: int) -> tuple[float, int | None]:
+        """The greatest value up to a slot, and its owner."""
+        values, owners, best, owner = self._values, self._owners, -inf, None
+        while slot:
+            if values[slot] > best or values[slot] == best > -inf and owners[slot] > owner:
+                best, owner = values[slot], owners[slot]
+            slot &= slot - 1
+        return best, owner
 
 
-def match_passages(text: Sequence, source: Sequence, test: PassageTest) -> Iterator[Passage]:
+def match_passages(
+    text: Sequence, source: Sequence, test: PassageTest, wanted: np.ndarray | None = None
+) -> Iterator[Passage]:
     """The passages of a text that its source holds too, verbatim or edited.
 
     One whose anchors all lie in the others is left out, as are the many shifts of a periodic text.
+    With ``wanted``, a flag per k-mer, only stretches that share a wanted k-mer are searched.
     """
-    if not _shares_a_long_stretch(text, source, test):
+    starts, ends = _shared_stretches(text, source, test, wanted)
+    if not len(starts):
         return
-    anchors = _worth_chaining(maximal_matches(text, source), len(text.words), test)
-    chains = list(chain_anchors(anchors, test.gap_cost))
+    matches = maximal_matches(text, source)
+    inside = starts.searchsorted(matches[:, 0], "right") > ends.searchsorted(matches[:, 0])
+    anchors = _worth_chaining(matches[inside], len(text.words), test)
+    is_linked = _has_neighbour(anchors, test.max_gap)
+    chains = list(chain_anchors([*map(Anchor._make, anchors[is_linked].tolist())], test.gap_cost))
     chains += _bridge(chains, test.max_gap)
+    alone = anchors[~is_linked & (anchors[:, 2] >= test.min_words)]
+    chains += [[Anchor(*row)] for row in alone[_reach(alone) < alone[:, 0] + alone[:, 2]].tolist()]
     found, kept = (p for chain in chains for p in _align(chain, text, source, test)), []
     for passage in sorted(found, key=lambda p: (p.start, -p.end, p.source_start, p.n_edits)):
         if not kept or passage.end > kept[-1].end:
@@ -132,14 +147,21 @@ def match_passages(text: Sequence, source: Sequence, test: PassageTest) -> Itera
     yield from kept
 
 
-def _shares_a_long_stretch(text: Sequence, source: Sequence, test: PassageTest) -> bool:
-    """Whether k-mers of the source span ``min_words`` of the text with no gap over ``max_gap``."""
+def _shared_stretches(
+    text: Sequence, source: Sequence, test: PassageTest, wanted: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last shared k-mers that span ``min_words`` with no gap over ``max_gap``."""
     keys, _ = source.by_key
-    firsts = keys.searchsorted(text.keys & ~_BEFORE)
-    at = np.flatnonzero(firsts < keys.searchsorted(text.keys | _BEFORE, "right"))
+    following = np.append(keys, np.uint64(0))[keys.searchsorted(text.keys & ~_BEFORE)]
+    at = np.flatnonzero(following ^ text.keys <= _BEFORE)
+    if not len(at):
+        return at, at
     breaks = np.flatnonzero(at[1:] - at[:-1] > test.max_gap + ANCHOR_WORDS)
-    spans = np.concatenate([at[breaks], at[-1:]]) - np.concatenate([at[:1], at[breaks + 1]])
-    return bool((spans >= test.min_words - ANCHOR_WORDS).any())
+    firsts, lasts = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [-1]])
+    is_kept = at[lasts] - at[firsts] >= test.min_words - ANCHOR_WORDS
+    if wanted is not None:
+        is_kept &= np.logical_or.reduceat(wanted[at], firsts)
+    return at[firsts[is_kept]], at[lasts[is_kept]]
 
 
 def maximal_matches(text: Sequence, source: Sequence) -> np.ndarray:
@@ -165,23 +187,43 @@ def maximal_matches(text: Sequence, source: Sequence) -> np.ndarray:
     return matches[matches[:, 2] >= ANCHOR_WORDS]
 
 
-def _worth_chaining(matches: np.ndarray, n_words: int, test: PassageTest) -> list[Anchor]:
+def _worth_chaining(matches: np.ndarray, n_words: int, test: PassageTest) -> np.ndarray:
     """The matches in text order, less those deep inside a longer one, which explain nothing new.
 
     A match that begins inside the farthest-reaching one before it is also given from its end on.
     """
-    starts, ends = matches[:, 0], matches[:, 0] + matches[:, 2]
-    reached = np.maximum.accumulate(np.append(0, ends))[:-1]
-    margin, is_kept, rests = test.min_words + test.max_gap, np.ones(len(matches), bool), []
-    for number in np.flatnonzero(ends > reached).tolist():
-        anchor = Anchor(*matches[number].tolist())
-        if 0 < (taken := int(reached[number]) - anchor.start) <= anchor.length - ANCHOR_WORDS:
-            rests.append((anchor.start + taken, anchor.source_start + taken, anchor.length - taken))
-        if anchor.length >= test.min_words:
-            first = starts.searchsorted(anchor.start and anchor.start + margin)
-            inside = slice(max(first, number + 1), starts.searchsorted(anchor.end))
-            is_kept[inside] &= ends[inside] > anchor.end - margin * (anchor.end < n_words)
-    return sorted(Anchor(*row) for row in [*matches[is_kept].tolist(), *rests])
+    starts, lengths, margin = matches[:, 0], matches[:, 2], test.min_words + test.max_gap
+    ends, taken = starts + lengths, _reach(matches) - starts
+    has_rest = (taken > 0) & (taken <= lengths - ANCHOR_WORDS)
+    rests = matches[has_rest] + taken[has_rest, None] * [1, 1, -1]
+
+    long = np.flatnonzero((taken < lengths) & (lengths >= test.min_words))
+    deep_from = starts[long] + margin * (starts[long] > 0)
+    deep_until = np.concatenate([[0], ends[long] - margin * (ends[long] < n_words)])
+    is_kept = ends > deep_until[deep_from.searchsorted(starts, "right")]
+    is_kept[long] = True
+    anchors = np.concatenate([matches[is_kept], rests])
+    return anchors[np.lexsort(anchors.T[::-1])]
+
+
+def _reach(anchors: np.ndarray) -> np.ndarray:
+    """How far in the text the anchors before each one reach."""
+    return np.maximum.accumulate(np.concatenate([[0], anchors[:, 0] + anchors[:, 2]]))[:-1]
+
+
+def _has_neighbour(anchors: np.ndarray, max_gap: int) -> np.ndarray:
+    """Whether, in both texts, anchors end shortly before each one, or begin shortly after it."""
+
+    def any_between(values: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+        values = np.sort(values)
+        return values.searchsorted(lowest) < values.searchsorted(highest, "right")
+
+    follows = leads = True
+    for starts, overlap in ((anchors[:, 0], 0), (anchors[:, 1], ANCHOR_WORDS - 1)):
+        ends = starts + anchors[:, 2]
+        follows = follows & any_between(ends, starts - max_gap, starts + overlap)
+        leads = leads & any_between(starts, ends - overlap, ends + max_gap)
+    return follows | leads
 
 
 def chain_anchors(anchors: list[Anchor], gap_cost: float) -> Iterator[list[Anchor]]:
@@ -195,15 +237,16 @@ def chain_anchors(anchors: list[Anchor], gap_cost: float) -> Iterator[list[Ancho
     overlap = ANCHOR_WORDS - 1
     tree = PrefixMaxima(max((anchor.source_end for anchor in anchors), default=0))
     scores, previous, unfinished = [], [], []
-    for number, anchor in enumerate(anchors):
-        while unfinished and unfinished[0][0] <= anchor.start:
+    for number, (start, source_start, length) in enumerate(anchors):
+        end, source_end = start + length, source_start + length
+        while unfinished and unfinished[0][0] <= start:
             tree.put(*heappop(unfinished)[1:])
-        reach, before = tree.up_to(anchor.source_start) or (0.0, None)
-        gain = reach - gap_cost * (anchor.start + anchor.source_start)
-        scores.append(anchor.length + max(gain, 0))
+        reach, before = tree.up_to(source_start)
+        gain = reach - gap_cost * (start + source_start)
+        scores.append(length + max(gain, 0))
         previous.append(before if gain > 0 else None)
-        reach = scores[-1] + gap_cost * (anchor.end + anchor.source_end)
-        heappush(unfinished, (anchor.end, anchor.source_end - overlap, (reach, number)))
+        reach = scores[-1] + gap_cost * (end + source_end)
+        heappush(unfinished, (end, source_end - overlap, reach, number))
 
     unused = set(range(len(anchors)))
     for number in sorted(unused, key=lambda number: -scores[number]):
@@ -221,8 +264,8 @@ def edit_distance(a: list, b: list) -> int:
     row = list(range(len(b) + 1))
     for i, ours in enumerate(a, 1):
         above, row = row, [i]
-        for j, theirs in enumerate(b):
-            row.append(min(above[j] + (ours != theirs), above[j + 1] + 1, row[j] + 1))
+        for theirs, diagonal, up in zip(b, above, above[1:]):
+            row.append(diagonal if ours == theirs else 1 + min(diagonal, up, row[-1]))
     return row[-1]
 
 
@@ -260,6 +303,12 @@ def _align(
     chain: list[Anchor], text: Sequence, source: Sequence, test: PassageTest
 ) -> Iterator[Passage]:
     """Align the gaps of a chain. Where the whole is too unlike, take its longest alike parts."""
+    start, source_start, length = chain[0]
+    if len(chain) == 1 and not _common_ending(text.words[:start], source.words[:source_start]):
+        if length >= test.min_words:
+            yield Passage(start, start + length, source_start, source_start + length, 0, 1.0)
+        return
+
     costs, cuts = [], [0]
     for number, (a, b) in enumerate(pairwise(chain), 1):
         ours, theirs = text.words[a.end : b.start], source.words[a.source_end : b.source_start]
@@ -270,7 +319,7 @@ def _align(
             inserted = max(a.source_end - b.source_start, 0)
             costs.append(edit_distance(ours.tolist(), theirs.tolist()) + inserted)
 
-    edits = np.cumsum([0, *costs])
+    edits = list(accumulate(costs, initial=0))
 
     def between(first: int, last: int) -> Passage | None:
         start, source_start, _ = chain[first]
@@ -278,7 +327,7 @@ def _align(
         n_before = _common_ending(text.words[:start], source.words[:source_start])
         start, source_start = start - n_before, source_start - n_before
         end, source_end = chain[last].end, chain[last].source_end
-        n_edits = int(edits[last] - edits[first])
+        n_edits = edits[last] - edits[first]
         identity = 1 - n_edits / max(end - start, source_end - source_start)
         if end - start < test.min_words or identity < test.min_identity:
             return None
@@ -292,7 +341,7 @@ def _align(
             yield from filter(None, (between(first + a, first + b) for a, b in parts))
 
 
-def _alike_parts(chain: list[Anchor], edits: np.ndarray, identity: float) -> Iterator[tuple]:
+def _alike_parts(chain: list[Anchor], edits: list[int], identity: float) -> Iterator[tuple]:
     """The first and last anchor of each part that reaches the identity and is inside no other.
 
     ``edits`` counts those before each anchor. A part may have a share of its length in either text.

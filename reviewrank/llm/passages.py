@@ -7,8 +7,8 @@
 3. Where matches lie close together, an excerpt goes to each of their sources. There ``chaining``
    orders the exact matches into chains, and aligns these into passages.
 4. That misses much edited passages, and those behind earlier documents that each hold a piece. So
-   regions that remain unexplained try the earlier holders of their rarest seeds, the first one and
-   then ever more at a time, until they are explained or no holder is left.
+   regions that remain unexplained try the earlier holders of their ``probing`` keys, the first one
+   and then ever more at a time, until they are explained or no holder is left.
 """
 
 import re
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.llm.chaining import ANCHOR_WORDS, Passage, PassageTest, Sequence, match_passages
+from reviewrank.llm.chaining import Passage, PassageTest, Sequence, match_passages
 from reviewrank.llm.corpus import (
     document_key,
     join_groups,
@@ -29,19 +29,12 @@ from reviewrank.llm.corpus import (
     with_findings,
     with_new_text,
 )
-from reviewrank.llm.seeding import (
-    ASKED,
-    HELD,
-    choose_probes,
-    for_role,
-    passage_regions,
-    positions,
-    remaining_roles,
-    seed_roles,
-    unexplained,
-)
+from reviewrank.llm.packs import all_bytes
+from reviewrank.llm.probing import Seeds, probes, seeds_at, source_keys
+from reviewrank.llm.seeding import ASKED, HELD, positions, remaining_roles, seed_roles, unexplained
 from reviewrank.llm.words import (
     WORD,
+    enumerate_runs,
     map_texts,
     ngram_hashes,
     split_words,
@@ -58,7 +51,8 @@ from reviewrank.sources.scratch import (
 )
 
 _SEEDS = "seed bigint, doc_id bigint, at int"
-_PROBES = "seed bigint, doc_id bigint, offset int, stop int"
+_PROBES = "seed bigint, doc_id bigint, region bigint, offset bigint, stop bigint"
+_SEED_ARRAYS = (*Seeds._fields, "role")
 _CODE_BYTES = 4
 # Each turn tries about this many times as many holders of a seed as the turn before.
 _TURN_GROWTH = 16
@@ -76,8 +70,8 @@ def find_passages(docs: DataFrame, test: PassageTest = PassageTest()) -> DataFra
 
     Of the documents that hold the same ``min_words`` words in a row, at most one has no passage
     there. Edited passages are chains of ``ANCHOR_WORDS`` equal words or more, and are sought in all
-    earlier documents. Of the sources found for the same range, the lowest id wins. Repeats within a
-    document are left.
+    earlier documents, unless all those words lie in passages already found. Of the sources found
+    for the same range, the lowest id wins. Repeats within a document are left.
 
     Null, blank and short texts have no passages. Rows that share an id are one document, whose text
     is the one with the lowest hash. Rows with a null id take no part. Other columns are ignored.
@@ -104,9 +98,9 @@ def _passages(docs: DataFrame, test: PassageTest) -> DataFrame:
         roles = stage(seed_roles(texts, test))
         texts = with_key_in(texts, stage(roles.select("doc_id")), "doc_id")
         coded = stage(_code_words(texts).join(roles.hint("merge"), "doc_id"), replaces=roles)
-        seeds = texts.mapInArrow(partial(_minimizers, test=test), _SEEDS)
+        seeds = coded.drop("doc").mapInArrow(partial(_minimizers, test=test), _SEEDS)
         hits = stage(_in_regions(_join_to_first(seeds), test))
-        found = stage(_align(_surroundings(hits, test), coded, test))
+        found = stage(_align(_surroundings(hits, test), coded, None, test))
         release(hits)
         found = _add_remaining(coded, found, test)
     widest_first = "PARTITION BY doc ORDER BY start, end DESC, source_doc_id, source_start, n_edits"
@@ -116,20 +110,21 @@ def _passages(docs: DataFrame, test: PassageTest) -> DataFrame:
 
 
 def _minimizers(batches: Iterator[pa.RecordBatch], test: PassageTest) -> Iterator[pa.RecordBatch]:
-    """The k-mer with the lowest hash in every window of every text, the first of equal ones."""
-    for batch in batches:
-        for run in text_runs(batch["text"]):
-            words = split_words(pc.utf8_lower(batch["text"][run]))
-            owners, kmers = words.owners(), ngram_hashes(words.hashes(), test.seed_words)
-            windows = within_text(owners, test.seed_words + test.seed_window - 1)
-            if not len(windows):
-                continue
-            views = np.lib.stride_tricks.sliding_window_view(kmers, test.seed_window)
-            lowest = windows + views.argmin(1)[windows]
-            chosen = lowest[np.diff(lowest, prepend=-1) > 0]
-            ids = batch["doc_id"][run].take(owners[chosen])
-            at = (chosen - words.bounds[owners[chosen]]).astype(np.int32)
-            yield pa.record_batch({"seed": kmers[chosen].view(np.int64), "doc_id": ids, "at": at})
+    """The first k-mer with the lowest hash in every window of every text, if it has a role."""
+    for rows in (batch[run] for batch in batches for run in text_runs(batch["words"])):
+        sizes = pc.binary_length(rows["words"]).to_numpy() // _CODE_BYTES
+        owners, at = enumerate_runs(sizes)
+        windows = within_text(owners, test.seed_words + test.seed_window - 1)
+        if not len(windows):
+            continue
+        kmers = ngram_hashes(all_bytes(rows["words"]).view("<u4"), test.seed_words)
+        views = np.lib.stride_tricks.sliding_window_view(kmers, test.seed_window)
+        lowest = windows + views.argmin(1)[windows]
+        roles = (own[:n].ljust(n, b"\0") for own, n in zip(rows["roles"].to_pylist(), sizes))
+        has_role = np.frombuffer(b"".join(roles), np.uint8) > 0
+        chosen = lowest[(np.diff(lowest, prepend=-1) > 0) & has_role[lowest]]
+        ids, at = rows["doc_id"].take(owners[chosen]), at[chosen].astype(np.int32)
+        yield pa.record_batch({"seed": kmers[chosen].view(np.int64), "doc_id": ids, "at": at})
 
 
 def _join_to_first(seeds: DataFrame) -> DataFrame:
@@ -186,30 +181,40 @@ def _surroundings(hits: DataFrame, test: PassageTest) -> DataFrame:
     )
 
 
-def _align(requests: DataFrame, coded: DataFrame, test: PassageTest) -> DataFrame:
-    """Send each requested excerpt to its source, and match passages there."""
+def _align(
+    requests: DataFrame, coded: DataFrame, known: DataFrame | None, test: PassageTest
+) -> DataFrame:
+    """Send each requested excerpt to its source, and match what the ``known`` passages leave."""
     asked = requests.groupBy("source").agg(F.expr("count(*) AS n_rows"))
     sources = stage(asked.join(coded.selectExpr("doc_id AS source", "words"), "source"))
-    excerpts = requests.join(coded, "doc_id").select("doc", "source", "offset", _excerpt())
+    spans = F.expr("CAST(NULL AS array<array<int>>) AS spans")
+    if known is not None:
+        requests, nearby = _with_spans(requests, known), "s -> s[0] < stop AND s[1] > offset"
+        shifted = "s -> array(s[0] - offset, s[1] - offset)"
+        spans = F.expr(f"transform(filter(spans, {nearby}), {shifted}) AS spans")
+    excerpts = requests.join(coded, "doc_id").select("doc", "source", "offset", _excerpt(), spans)
     fields = (f"{name} {'double' if name == 'identity' else 'int'}" for name in Passage._fields)
 
-    def match(excerpt: pa.Array, source: pa.Array) -> pa.Array:
+    def match(excerpt: pa.Array, source: pa.Array, spans: pa.Array) -> pa.Array:
         # Rows arrive ordered by source, so each source is prepared once.
         prepare = lru_cache(1)(_sequence)
 
         @lru_cache(_REMEMBERED_EXCERPTS)
-        def matched(ours: bytes, theirs: Sequence) -> list[Passage]:
-            return list(match_passages(_sequence(ours), theirs, test))
+        def matched(ours: bytes, theirs: Sequence, *spans: tuple[int, int]) -> list[Passage]:
+            text = _sequence(ours)
+            wanted = unexplained(np.arange(len(text.keys)), spans) if spans else None
+            return list(match_passages(text, theirs, test, wanted))
 
-        found = [matched(a.as_py(), prepare(b.as_py())) for a, b in zip(excerpt, source)]
+        rows = zip(excerpt, source, spans.to_pylist())
+        found = [matched(a.as_py(), prepare(b.as_py()), *map(tuple, s or ())) for a, b, s in rows]
         kinds = {int: pa.int32(), float: pa.float64()}
         passage = pa.struct({name: kinds[kind] for name, kind in Passage.__annotations__.items()})
         return pa.array(found, pa.list_(passage))
 
-    passages = F.arrow_udf(match, f"array<struct<{', '.join(fields)}>>")("excerpt", "words")
+    passages = F.arrow_udf(match, f"array<struct<{', '.join(fields)}>>")
     return (
         join_groups(excerpts, sources, "source", "doc")
-        .select("doc", "source", "offset", F.inline(passages))
+        .select("doc", "source", "offset", F.inline(passages("excerpt", "words", "spans")))
         .selectExpr(
             *("doc", "start + offset AS start", "end + offset AS end", "source AS source_doc_id"),
             *("source_start", "source_end", "n_edits", "identity"),
@@ -225,101 +230,105 @@ def _add_remaining(coded: DataFrame, found: DataFrame, test: PassageTest) -> Dat
     """Add the passages that have a seed outside all those ``found``, and release ``coded``."""
     roles = stage(remaining_roles(_with_spans(coded.drop("doc"), found), test))
     coded = stage(coded.drop("roles").join(roles.hint("merge"), "doc_id"), replaces=coded)
-    asked, held = _candidate_seeds(coded.drop("doc"), found, test)
-    holders, last_turn = _in_turns(held)
-    release(roles, held)
+    shared, first_spans = _shared_seeds(coded.drop("doc")), stage(_spans(found, "first_spans"))
 
-    def probe(row: dict) -> Iterator[dict]:
-        wanted = unexplained(row["at"], row["spans"])
-        for chosen, offset, stop in choose_probes(row["at"], row["n_rows"], wanted, test):
-            yield {"seed": row["seed"][chosen], "offset": offset, "stop": stop}
+    def offer(row: dict) -> Iterator[dict]:
+        yield {"seed": source_keys(_with_role(row, HELD), test)}
 
+    def probe(row: dict) -> Iterator[dict]:
+        seeds = _with_role(row, ASKED)
+        wanted = (unexplained(seeds.at, row[name]) for name in ("spans", "first_spans"))
+        return probes(seeds, *wanted, test)
+
+    def open_probes(docs: DataFrame) -> DataFrame:
+        docs = _with_spans(docs.join(first_spans, "doc_id", "left"), found)
+        return _expand(docs, probe, _PROBES)
+
+    asking = stage(open_probes(shared))
+    keys = stage(with_key_in(_expand(shared, offer, "seed bigint, doc_id bigint"), asking, "seed"))
+    holders, last_turn = _in_turns(keys)
+    release(roles, keys)
+    extent = F.expr("int(min(offset)) AS offset"), F.expr("int(max(stop)) AS stop")
     for turn in range(last_turn + 1):
-        probes, n_probes = stage_and_count(_expand(_with_spans(asked, found), probe, _PROBES))
-        if not n_probes:
-            break
-        sources = stage(holders.where(f"turn = {turn}").drop("turn"))
-        met = lookup_skewed(probes, sources, ["seed"], bound=sources).where("source < doc_id")
-        requests, n_requests = stage_and_count(met.drop("seed").distinct())
+        sources = holders.where(f"turn = {turn}").drop("turn")
+        met = lookup_skewed(asking, sources, ["seed"], bound=holders).where("source < doc_id")
+        pairs = met.groupBy("doc_id", "source", "region").agg(*extent)
+        requests, n_requests = stage_and_count(pairs)
         if n_requests:
-            found = stage(found.union(_align(requests, coded, test)), replaces=found)
-        release(probes, sources, requests)
-    release(asked, holders, coded)
+            found = stage(found.union(_align(requests, coded, found, test)), replaces=found)
+        if n_requests and turn < last_turn:
+            asking = stage(open_probes(with_key_in(shared, asking, "doc_id")), replaces=asking)
+        release(requests)
+    release(shared, first_spans, asking, holders, coded)
     return found
 
 
-def _candidate_seeds(
-    coded: DataFrame, found: DataFrame, test: PassageTest
-) -> tuple[DataFrame, DataFrame]:
-    """The seeds that may be in a new passage, listed per document, and those of possible sources.
+def _shared_seeds(coded: DataFrame) -> DataFrame:
+    """Staged, the arrays ``at``, ``seed``, ``n_rows`` and ``role`` of each document, in text order.
 
-    Each side needs the other, so they thin each other out for as long as that pays.
+    A seed keeps a role only if another document answers it.
     """
 
-    def seeds(role: int, row: dict) -> Iterator[dict]:
-        words = np.frombuffer(row["words"], "<u4").astype(np.uint64)
-        kmers, at = ngram_hashes(words, ANCHOR_WORDS), positions(row["roles"], role, len(words))
-        return possible(role, row | {"at": at, "seed": kmers[at].view(np.int64)})
-
-    def possible(role: int, row: dict) -> Iterator[dict]:
-        wanted = unexplained(row["at"], row.get("spans"))
-        kept = passage_regions(row["at"], for_role(test, role), wanted) >= 0
-        yield {"seed": row["seed"][kept], "at": row["at"][kept]}
-
-    asking = _expand(_with_spans(coded, found), partial(seeds, ASKED), _SEEDS)
-    asked, n_asked = stage_and_count(asking)
-    held = _expand(coded, partial(seeds, HELD), _SEEDS)
-    while True:
-        askers = _seed_groups(asked)
-        needed = look_up_groups(held, askers, "seed", "doc_id").where("doc_id < last")
-        held = stage(_expand(_per_document(needed), partial(possible, HELD), _SEEDS), replaces=held)
-        holders = _seed_groups(held)
-        answered = look_up_groups(asked, holders, "seed", "doc_id").where("doc_id > first")
-        listed, n_left = stage_and_measure(_per_document(answered), "sum(size(at)) AS n")
-        release(askers, holders, asked)
-        if not n_left.n or n_left.n > 0.75 * n_asked:
-            return listed, held
-        asking = _expand(_with_spans(listed, found), partial(possible, ASKED), _SEEDS)
-        asked, n_asked = stage_and_count(asking)
-        release(listed)
-
-
-def _in_turns(held: DataFrame) -> tuple[DataFrame, int]:
-    """``(seed, source, turn)``: when each holder of a seed is tried; and the last turn.
-
-    After the first holder, the order is that of hashed ids, so no seed's holders need sorting.
+    def with_roles(row: dict) -> Iterator[dict]:
+        words, roles = np.frombuffer(row["words"], "<u4"), np.frombuffer(row["roles"], np.int8)
+        at = positions(row["roles"], ASKED | HELD, len(words))
+        yield {"seed": seeds_at(words, at), "at": at, "role": roles[at]}
+
+    seeds = _expand(coded, with_roles, f"{_SEEDS}, role tinyint")
+    groups = seeds.groupBy("seed").agg(
+        F.expr(f"min(if(role & {HELD} > 0, doc_id, NULL)) AS first"),
+        F.expr(f"max(if(role & {ASKED} > 0, doc_id, NULL)) AS last"),
+        F.expr("count(*) AS n_rows"),
+    )
+    groups = stage(groups.where("first < last"))
+    answered = F.expr(f"role & (if(doc_id > first, {ASKED}, 0) | if(doc_id < last, {HELD}, 0))")
+    listed = stage(
+        look_up_groups(seeds, groups, "seed", "doc_id")
+        .withColumn("role", answered)
+        .where("role > 0")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.expr("sort_array(collect_list(struct(at, seed, n_rows, role))) AS hits"))
+        .select("doc_id", *(f"hits.{name}" for name in _SEED_ARRAYS))
+    )
+    release(groups)
+    return listed
+
+
+def _with_role(row: dict, role: int) -> Seeds:
+    return Seeds(*(row[name][row["role"] & role > 0] for name in Seeds._fields))
+
+
+def _in_turns(keys: DataFrame) -> tuple[DataFrame, int]:
+    """``(seed, source, turn)``: when each holder of a key is tried; and the last turn.
+
+    After the first holder, the order is that of hashed ids, so no key's holders need sorting.
     """
+    described = F.expr("min(doc_id) AS first"), F.expr("count(*) AS n_rows")
+    groups = stage(keys.groupBy("seed").agg(*described))
     rank = "pmod(xxhash64(doc_id), 1048576) / 1048576 * n_rows"
     turn = f"if(doc_id = first, 0, 1 + int(log({_TURN_GROWTH}, 1 + {rank}))) AS turn"
-    ranked = look_up_groups(held, _seed_groups(held), "seed", "doc_id")
-    turns = ranked.selectExpr("seed", "doc_id AS source", turn).distinct()
+    ranked = look_up_groups(keys, groups, "seed", "doc_id")
+    turns = ranked.selectExpr("seed", "doc_id AS source", turn)
     holders, last = stage_and_measure(turns, "coalesce(max(turn), -1) AS turn")
+    release(groups)
     return holders, last.turn
 
 
-def _seed_groups(seeds: DataFrame) -> DataFrame:
-    described = ("min(doc_id) AS first", "max(doc_id) AS last", "count(*) AS n_rows")
-    return stage(seeds.groupBy("seed").agg(*map(F.expr, described)))
-
-
-def _per_document(seeds: DataFrame) -> DataFrame:
-    """The arrays ``at``, ``seed`` and ``n_rows`` of each document, in text order."""
-    in_order = F.expr("sort_array(collect_list(struct(at, seed, n_rows))) AS hits")
-    listed = seeds.repartition("doc_id").groupBy("doc_id").agg(in_order)
-    return listed.select("doc_id", "hits.at", "hits.seed", "hits.n_rows")
+def _spans(found: DataFrame, name: str) -> DataFrame:
+    return found.groupBy("doc.doc_id").agg(F.expr(f"collect_set(array(start, end)) AS {name}"))
 
 
 def _with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Add the ``spans`` of each document's passages, or null."""
-    explained = found.groupBy("doc.doc_id").agg(F.expr("collect_set(array(start, end)) AS spans"))
-    return docs.join(explained, "doc_id", "left")
+    return docs.join(_spans(found, "spans"), "doc_id", "left")
 
 
 def _expand(docs: DataFrame, select: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
     """Rows from the columns that ``select`` yields per document, with ``doc_id`` as the second."""
 
     def value(name: str, cell: pa.Scalar):
-        return cell.values.to_numpy() if name in ("at", "seed", "n_rows") else cell.as_py()
+        return cell.values.to_numpy() if name in _SEED_ARRAYS else cell.as_py()
 
     def joined(parts: list[dict]) -> pa.RecordBatch:
         return pa.record_batch({key: np.concatenate([p[key] for p in parts]) for key in parts[0]})

@@ -113,30 +113,14 @@ def passage_regions(
 
 
 def unexplained(at: np.ndarray, spans: list[list[int]] | None) -> np.ndarray:
-    """Whether each of the ascending seeds lies inside none of the ranges of words."""
-    outside = np.ones(len(at), bool)
-    for start, end in spans or ():
-        outside[at.searchsorted(start) : at.searchsorted(end - ANCHOR_WORDS, "right")] = False
-    return outside
-
-
-def choose_probes(
-    at: np.ndarray, n_holders: np.ndarray, wanted: np.ndarray, test: PassageTest
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of the seeds that can be the rarest of a passage, with the words that it can span.
-
-    A frequent seed is left out unless seeds about as frequent could make a passage by themselves.
-    So the holders of a common line that is too short are not compared because of it.
-    """
-    levels, left = np.log2(n_holders).astype(int), np.arange(len(at))
-    while len(left):
-        region = passage_regions(at[left], test, wanted[left])
-        left, region = left[region >= 0], region[region >= 0]
-        if len(left):
-            rarest = levels[left] == levels[left].min()
-            first, stop = (region.searchsorted(region[rarest], side) for side in ("left", "right"))
-            yield left[rarest], at[left[first]], at[left[stop - 1]] + ANCHOR_WORDS
-            left = left[~rarest]
+    """Whether each seed has a word outside all the ranges of words."""
+    if not spans:
+        return np.ones(len(at), bool)
+    # Sorting starts and ends apart leaves the union of the ranges as it is.
+    starts, ends = np.sort(spans, axis=0).T
+    is_apart = starts[1:] > ends[:-1]
+    starts, ends = starts[np.append(True, is_apart)], ends[np.append(is_apart, True)]
+    return at + ANCHOR_WORDS > np.append(0, ends)[starts.searchsorted(at, "right")]
 
 
 def _n_buckets(docs: DataFrame, column: str) -> int:
