@@ -12,6 +12,7 @@ from reviewrank.llm.chaining import PassageTest
 from reviewrank.llm.packs import from_packs, to_packs
 from reviewrank.llm.seeding import ASKED, HELD, seed_roles
 from tests.llm.texts import documents, prose
+from tests.support import traffic
 
 RECORDS = st.tuples(
     st.integers(0, 3),
@@ -63,3 +64,17 @@ def test_texts_whose_seeds_nearly_all_repeat_by_chance_are_ruled_out(spark):
     assert len(set(seeds)) < len(seeds) / 2
     roles = seed_roles(documents(spark, texts), PassageTest()).collect()
     assert sum(np.count_nonzero(list(row.roles)) for row in roles) < len(seeds) / 20
+
+
+def test_more_shuffle_partitions_do_not_multiply_the_packs(spark):
+    docs = documents(spark, {n: prose(200, n // 2) for n in range(200)})
+    usual, n_rows = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n_partitions in (4, 50):
+            spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+            with traffic(spark) as moved:
+                assert len(seed_roles(docs, PassageTest()).collect()) == 200
+            n_rows.append(moved["rows"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert n_rows[0] == n_rows[1] > 0

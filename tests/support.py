@@ -3,7 +3,10 @@
 import io
 import math
 import os
-from contextlib import redirect_stdout
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -114,6 +117,26 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """The ``rows`` and ``bytes`` that the jobs inside this block shuffle or write."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark forgets skipped stages first, and those moved nothing.
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals["rows"] += stage.shuffleWriteRecords() + stage.outputRecords()
+            totals["bytes"] += stage.shuffleWriteBytes() + stage.outputBytes()
+
+
 def as_rows(table: DataFrame | pa.Table | list) -> list[tuple]:
     """Any kind of table as a list of tuples."""
     if isinstance(table, DataFrame):
