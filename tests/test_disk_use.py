@@ -4,8 +4,9 @@ import pytest
 
 from reviewrank.functions.text import word_terms
 from reviewrank.operators.ranking import top_match
-from reviewrank.operators.vectors import text_search
+from reviewrank.operators.vectors import neighbor_search, text_search
 from reviewrank.schemas import TABLES
+from tests import naive
 from tests.corpora import random_texts
 from tests.support import as_rows, assert_same_rows, frame, index_of, traffic
 
@@ -35,3 +36,15 @@ def assert_tiles_cost_no_disk(search, k: int, set_limits) -> None:
 
 def test_the_search_for_texts_writes_no_tiles(index, queries, set_limits):
     assert_tiles_cost_no_disk(text_search(index, queries), 1, set_limits)
+
+
+def test_scoring_pairs_copies_no_terms_for_them(spark, index, set_limits):
+    search, vectors = neighbor_search(index), naive.unit_vectors(DOCUMENTS)
+    pairs = [(a, b) for a in vectors for b in vectors if (a - b) % 4 == 1]
+    expected = [(a, a, b, score) for a, b in pairs if (score := naive.dot(vectors[a], vectors[b]))]
+    chosen = frame(spark, [*pairs, (-1, 0), (0, -1)], "row_id bigint, candidate_id bigint")
+    set_limits(broadcastBytes=-1, tilePlaces=50, tileQueryTerms=search.n_entries // 2)
+    with traffic(spark) as moved:
+        assert_same_rows(search.score_pairs(chosen), expected)
+    assert moved["rows"] <= 2 * search.n_entries + chosen.count() + search.n_shards
+    assert search.score_pairs(chosen.where("row_id < 0")).collect() == []
