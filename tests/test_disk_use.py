@@ -4,6 +4,7 @@ import pytest
 
 from reviewrank.functions.text import word_terms
 from reviewrank.operators.ranking import top_match
+from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, text_search
 from reviewrank.schemas import TABLES
 from tests import naive
@@ -48,3 +49,11 @@ def test_scoring_pairs_copies_no_terms_for_them(spark, index, set_limits):
         assert_same_rows(search.score_pairs(chosen), expected)
     assert moved["rows"] <= 2 * search.n_entries + chosen.count() + search.n_shards
     assert search.score_pairs(chosen.where("row_id < 0")).collect() == []
+
+
+def test_shortlists_make_no_row_per_listed_place_and_term(spark, index, queries, set_limits):
+    expected = as_rows(TfIdf(index).top_matches(queries, 10))
+    set_limits(broadcastBytes=-1)
+    with traffic(spark) as moved:
+        assert_same_rows(TfIdf(index).bulk_top_matches(queries, 10), expected)
+    assert moved["rows"] < 60 * index.totals.n_postings
