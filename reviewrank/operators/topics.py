@@ -3,24 +3,29 @@
 The model is a table with each term's expected uses per topic, so it can hold any vocabulary.
 In each pass every review fits its mix to the current topics, and the uses that follow add up to the
 next model. Reviews are worked on in blocks of bounded size, but each on its own, so the size of the
-blocks does not change the model. Passes go on until the likelihood has stopped rising.
+blocks does not change the model. The blocks are stored once; a pass reads the model past them, and
+shuffles only their sums per term. Passes go on until the likelihood has stopped rising.
 """
 
 import logging
+from collections.abc import Iterator
 from functools import partial
+from itertools import batched, pairwise
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reviewrank.functions.text import word_terms
-from reviewrank.operators.joins import bucket, lookup
+from reviewrank.operators.blocks import each_row, from_block, stream_past, to_block
 from reviewrank.operators.matrices import TALL, as_batch, as_matrix
 from reviewrank.operators.ordering import top_k
-from reviewrank.session import parallelism, setting, shuffle_partitions
-from reviewrank.sources.scratch import release, stage, stage_and_count, stage_and_measure
+from reviewrank.session import parallelism, setting
+from reviewrank.sources.scratch import release, stage, stage_and_measure
 
 # The fit has converged once a pass raises the log-likelihood of an average word by less than this.
 _TOLERANCE = 0.002
@@ -31,6 +36,12 @@ _STEPS = 16
 # Blocks are not made smaller than this just to occupy idle cores.
 _LEAST_BLOCK_TERMS = 25_000
 
+# Whole reviews of about this many words are fitted at a time, which keeps them in the CPU's cache.
+_WORDS_AT_ONCE = 8192
+
+# The model is read past the blocks in pieces of this many Arrow batches.
+_BATCHES_PER_PIECE = 25
+
 # Imaginary uses of each topic: by every term, and by every review or place.
 _TERM_PRIOR, _MIX_PRIOR = 0.01, 0.1
 
@@ -51,22 +62,28 @@ def topic_mixes(
     ``texts`` has any number of cleaned ``(review_id, offering_id, text)`` per review. A place's
     shares sum to 1, and are all equal if it has no terms.
     """
-    each_term = texts.withColumn("term", F.explode(word_terms("text"))).drop("text")
-    counts, n_counts = stage_and_count(each_term.groupBy(*each_term.columns).count())
-    spark = texts.sparkSession
-    to_fill_cores = min(parallelism(spark), n_counts // _LEAST_BLOCK_TERMS)
-    n_blocks = max(1, to_fill_cores, ceil(n_counts / setting(spark, "topicBlockTerms")))
-    counts = counts.withColumns({"block": bucket("review_id", n_blocks), "id": F.xxhash64("term")})
-    needed = stage(counts.select("block", "id", "term").distinct())
-    topics, n_tasks = range(n_topics), min(2 * n_blocks - 1, shuffle_partitions(spark))
+    spark, topics = texts.sparkSession, range(n_topics)
+    texts = stage(texts.select("review_id", "offering_id", word_terms("text").alias("terms")))
+    each_term = texts.selectExpr("explode(terms) AS term").groupBy("term").count()
+    terms, (n_uses,) = stage_and_measure(
+        each_term.withColumn("id", F.xxhash64("term")), "coalesce(sum(count), 0) AS n_uses"
+    )
+    to_fill_cores = min(parallelism(spark), n_uses // _LEAST_BLOCK_TERMS)
+    n_blocks = max(1, to_fill_cores, ceil(n_uses / setting(spark, "topicBlockTerms")))
+    reviews = (
+        texts.where("size(terms) > 0")
+        .repartition(n_blocks, "review_id")
+        .sortWithinPartitions("review_id")
+        .withColumn("terms", F.expr("transform(terms, term -> xxhash64(term))"))
+    )
+    blocks = reviews.mapInArrow(_pack_reviews, "first bigint, ids binary, reviews binary")
+    blocks = stage(blocks, replaces=texts)
 
     def run_pass(model: DataFrame, totals: Row, per: str) -> DataFrame:
-        given = lookup(needed.drop("term"), model.select("id", "vector"), "id", bound=model)
-        ours, theirs = (rows.repartition(n_tasks, "block") for rows in (counts.drop("term"), given))
-        fit = partial(_fit_block, totals=np.array(totals[:n_topics]), per=per)
-        blocks = ours.groupBy("block").cogroup(theirs.groupBy("block"))
+        pieces = model.select("id", "vector").coalesce(1).mapInArrow(_pack_model, "piece binary")
+        fit = partial(_fit_blocks, totals=np.array(totals[:n_topics]), per=per)
         *uses, fitness = (F.sum(F.col("vector")[at]) for at in range(n_topics + 1))
-        fitted = blocks.applyInArrow(lambda a, b: fit(a, b), TALL)
+        fitted = stream_past(pieces, blocks).mapInArrow(fit, TALL)
         return fitted.groupBy("id").agg(F.array(*uses).alias("vector"), fitness.alias("fitness"))
 
     def staged(model: DataFrame) -> tuple[DataFrame, Row]:
@@ -76,9 +93,9 @@ def topic_mixes(
     noise = (f"xxhash64({seed}, {topic}, id) / pow(2, 63)" for topic in topics)
     noisy = (f"sum(count) * (1 + {draw}) / {n_topics}" for draw in noise)
     start = F.array(*map(F.expr, noisy)).alias("vector"), F.lit(0.0).alias("fitness")
-    model, totals = staged(counts.groupBy("id").agg(*start))
+    model, totals = staged(terms.groupBy("id").agg(*start))
     likelihoods = []
-    while n_counts and not _has_converged(likelihoods, tolerance):
+    while n_uses and not _has_converged(likelihoods, tolerance):
         earlier, (model, totals) = model, staged(run_pass(model, totals, per="id"))
         likelihoods.append(totals.fitness / sum(totals[:n_topics]))
         release(earlier)
@@ -86,7 +103,7 @@ def topic_mixes(
 
     uses = run_pass(model, totals, per="offering_id").selectExpr("id offering_id", "vector uses")
     smoothed = [f"(coalesce(uses[{topic}], 0) + {_MIX_PRIOR})" for topic in topics]
-    top_words = _leading_words(model.join(needed.drop("block").distinct(), "id"), n_topics, n_words)
+    top_words = _leading_words(model.join(terms.drop("count"), "id"), n_topics, n_words)
     return (
         places.join(uses, "offering_id", "left")
         .selectExpr("*", f"posexplode(array({', '.join(smoothed)})) AS (topic, weight)")
@@ -101,27 +118,72 @@ def _has_converged(likelihoods: list[float], tolerance: float) -> bool:
     return len(gains) > 1 and gains[-1] <= min(tolerance, max(gains[-2], 0))
 
 
-def _fit_block(counts: pa.Table, model: pa.Table, totals: np.ndarray, per: str) -> pa.Table:
+def _pack_reviews(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's reviews as one block, named by the first. Terms become positions in its ``ids``."""
+    ids, parts = pd.Index([], np.int64), []
+    for batch in batches:
+        numbers, used = pd.factorize(pc.list_flatten(batch["terms"]).to_numpy())
+        ids = ids.append(pd.Index(used[ids.get_indexer(used) < 0]))
+        edges = np.append(0, pc.list_value_length(batch["terms"])).cumsum().astype(np.int32)
+        terms = pa.ListArray.from_arrays(edges, ids.get_indexer(used).astype(np.int32)[numbers])
+        parts.append(batch.drop_columns("terms").append_column("terms", terms))
+    if parts:
+        tables = {"ids": pa.table({"id": ids.to_numpy()}), "reviews": pa.Table.from_batches(parts)}
+        packed = {name: [to_block(table, "zstd")] for name, table in tables.items()}
+        yield pa.record_batch({"first": parts[0]["review_id"][:1], **packed})
+
+
+def _pack_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in batched(batches, _BATCHES_PER_PIECE):
+        yield pa.record_batch({"piece": [to_block(pa.Table.from_batches(piece), None)]})
+
+
+def _fit_blocks(
+    batches: Iterator[pa.RecordBatch], totals: np.ndarray, per: str
+) -> Iterator[pa.RecordBatch]:
+    """Fit a task's blocks, once each has picked its own terms from all pieces of the model."""
+    held = {}
+    for first, ids, reviews, piece in each_row(batches, "first", "ids", "reviews", "piece"):
+        if first not in held:
+            ids = pd.Index(from_block(ids)["id"].to_numpy())
+            held[first] = pa.scalar(reviews.as_py()), ids, np.zeros((len(ids), len(totals)))
+        (_, ids, chances), model = held[first], from_block(piece)
+        at = ids.get_indexer(model["id"].to_numpy())
+        chances[at[at >= 0]] = (as_matrix(model)[at >= 0] + _TERM_PRIOR) / (totals + 1)
+    for reviews, ids, chances in held.values():
+        yield _fit_block(from_block(reviews), ids.to_numpy(), chances, per)
+
+
+def _fit_block(reviews: pa.Table, ids: np.ndarray, chances: np.ndarray, per: str) -> pa.RecordBatch:
     """A block's expected uses of each topic, then its log-likelihood, added up by ``per``."""
-    counts = counts.sort_by([("review_id", "ascending"), ("id", "ascending")])
-    model = model.sort_by("id")
-    term = np.searchsorted(model["id"].to_numpy(), counts["id"].to_numpy())
-    _, firsts = np.unique(counts["review_id"].to_numpy(), return_index=True)
-    n_uses, n_terms = counts["count"].to_numpy(), np.diff(firsts, append=len(counts))
-    chances = ((as_matrix(model) + _TERM_PRIOR) / (totals + 1)).T.take(term, 1)
-
-    mixes = np.ones((len(totals), len(firsts)))
+    owner = term = pc.list_flatten(reviews["terms"]).to_numpy()
+    sizes, ids = pc.list_value_length(reviews["terms"]).to_numpy(), pa.array(ids)
+    if per != "id":
+        coded = pc.dictionary_encode(reviews[per].combine_chunks(), null_encoding="encode")
+        ids, owner = coded.dictionary, coded.indices.to_numpy().repeat(sizes)
+    _, first_rows = np.unique(reviews["review_id"].to_numpy(), return_index=True)
+    edges = np.append((np.cumsum(sizes) - sizes)[first_rows], len(term))
+    cuts = np.flatnonzero(np.diff(edges[:-1] // _WORDS_AT_ONCE, prepend=-1, append=-1))
+
+    sums = np.zeros((chances.shape[1] + 1, len(ids)))
+    for first, stop in pairwise(cuts):
+        words = slice(edges[first], edges[stop])
+        fitted = _fit_reviews(chances[term[words]].T.copy(), np.diff(edges[first : stop + 1]))
+        for total, per_word in zip(sums, fitted):
+            np.add.at(total, owner[words], per_word)
+    return as_batch(ids, sums.T).drop_null()
+
+
+def _fit_reviews(chances: np.ndarray, n_words: np.ndarray) -> list[np.ndarray]:
+    """Each word's share in each topic, then its log-likelihood, for reviews of these lengths."""
+    firsts, mixes = np.cumsum(n_words) - n_words, np.ones((len(chances), len(n_words)))
     for _ in range(_STEPS):
-        uses = (mixes / mixes.sum(0)).repeat(n_terms, 1)
+        uses = (mixes / mixes.sum(0)).repeat(n_words, 1)
         uses *= chances
         likelihood = uses.sum(0)
-        uses *= n_uses / likelihood
+        uses *= 1 / likelihood
         mixes = np.add.reduceat(uses, firsts, 1) + _MIX_PRIOR
-
-    known = counts[per].is_valid().to_numpy()
-    ids, owner = np.unique(counts[per].drop_null().to_numpy(), return_inverse=True)
-    sums = [np.bincount(owner, row[known]) for row in (*uses, n_uses * np.log(likelihood))]
-    return pa.table(as_batch(ids, np.column_stack(sums).astype(np.float64)))
+    return [*uses, np.log(likelihood)]
 
 
 def _leading_words(model: DataFrame, n_topics: int, n_words: int) -> Column:

@@ -3,6 +3,7 @@
 import pytest
 
 from reviewrank.functions.text import word_terms
+from reviewrank.operators import topics
 from reviewrank.operators.ranking import top_match
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, text_search
@@ -57,3 +58,18 @@ def test_shortlists_make_no_row_per_listed_place_and_term(spark, index, queries,
     with traffic(spark) as moved:
         assert_same_rows(TfIdf(index).bulk_top_matches(queries, 10), expected)
     assert moved["rows"] < 60 * index.totals.n_postings
+
+
+def test_a_pass_of_the_topic_model_moves_no_reviews(spark, monkeypatch):
+    rows = [(n, n % 9 or None, text) for n, text in DOCUMENTS.items()]
+    texts = frame(spark, rows, "review_id bigint, offering_id bigint, text string")
+    places = spark.range(9).toDF("offering_id")
+
+    def rows_moved(n_passes: int) -> int:
+        monkeypatch.setattr(topics, "_has_converged", lambda so_far, _: len(so_far) == n_passes)
+        with traffic(spark) as moved:
+            assert len(topics.topic_mixes(texts, places, 3).collect()) == 27
+        return moved["rows"]
+
+    n_counts = sum(len(set(text.split())) for text in DOCUMENTS.values())
+    assert 0 < rows_moved(2) - rows_moved(1) < n_counts / 2
