@@ -117,7 +117,7 @@ def word_space(texts: DataFrame, size: int, seed: int = 42) -> DataFrame:
     if not totals.n_words:
         return ids.withColumn("vector", F.array(F.lit(0.0)))
     # The matrix is symmetric, so two more products weigh each direction by its singular value.
-    return stage(matrix.times(matrix.times(scaled_left_vectors(matrix, matrix, ids, size, seed))))
+    return stage(matrix.times(scaled_left_vectors(matrix, matrix, ids, size, seed), first=matrix))
 
 
 def _unit_entries(rows: DataFrame, key: str, embedded: DataFrame, size: int) -> DataFrame:

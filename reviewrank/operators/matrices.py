@@ -4,6 +4,7 @@ A tall matrix is ``(id, vector)`` with one short array per row. Only square matr
 width are ever collected.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
 
@@ -13,9 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.operators.joins import bucket, is_small
+from reviewrank.operators.blocks import (
+    each_row,
+    from_block,
+    matching_rows,
+    runs_by,
+    stream_past,
+    to_block,
+)
+from reviewrank.operators.joins import bucket
 from reviewrank.session import parallelism, setting
-from reviewrank.sources.scratch import stage
+from reviewrank.sources.scratch import release, stage
 
 # Entries are multiplied out this many at a time, which keeps the products in the CPU's cache.
 _ENTRIES_AT_ONCE = 2048
@@ -23,39 +32,60 @@ _ENTRIES_AT_ONCE = 2048
 # Blocks are not made smaller than this just to occupy idle cores.
 _MIN_BLOCK_CELLS = 8_000_000
 
-_MAX_SALTS = 256
-
 TALL = "id bigint, vector array<double>"
 
+# A tall matrix in pieces, each with rows of one hashed ``part``. Rows of the same id add up.
+_PIECES = "part int, piece binary"
+
 
 class SparseMatrix:
     """A matrix of ``(row, column, value)`` entries with 64-bit ids, laid out for repeated products.
 
-    Rows are hashed into blocks, and a column's entries within a block are packed into one run. A
-    product joins each run to its column's vector, so a vector travels once per block that needs
-    it, not once per entry. One row may have an entry in every column, so in a wide matrix each
-    block is shared among several tasks.
+    Rows and columns are hashed into parts, and the entries of two parts are stored as one tile. In
+    a product each task keeps some tiles and reads the tall matrix past them, part by part, so
+    neither the entries nor a copy of a vector for each task that needs it are shuffled.
     """
 
     def __init__(self, entries: DataFrame, n_rows: int, n_columns: int):
         spark = entries.sparkSession
         block_rows = setting(spark, "matrixBlockRows")
         to_fill_cores = min(parallelism(spark), n_rows * n_columns // _MIN_BLOCK_CELLS)
-        self.n_blocks = max(1, to_fill_cores, ceil(n_rows / block_rows))
-        self.n_salts = min(_MAX_SALTS, max(1, ceil(n_columns / setting(spark, "rowsPerSalt"))))
-        task = bucket("target", self.n_blocks) * self.n_salts + bucket("id", self.n_salts)
-        runs = entries.toDF("target", "id", "value").groupBy("id", task.cast("int").alias("task"))
-        packed = runs.agg(F.expr("collect_list((target, value)) AS run"))
-        self.runs = stage(packed.select("id", "task", "run.target", "run.value"))
-
-    def times(self, tall: DataFrame) -> DataFrame:
-        """The product with a tall matrix whose ids are columns. Rows that meet none are absent."""
-        # Spark underrates the size of arrays, so it is never left to broadcast the vectors.
-        runs = self.runs.hint("broadcast" if is_small(self.runs) else "merge")
-        joined = tall.join(runs, "id").drop("id")
-        by_task = joined.repartitionById(self.n_blocks * self.n_salts, "task")
-        sums = by_task.mapInArrow(_add_up_block, TALL)
-        return sums if self.n_salts == 1 else _add_up(sums, self.n_blocks)
+        self.n_blocks, self.n_parts = (
+            max(1, to_fill_cores, ceil(n / block_rows)) for n in (n_rows, n_columns)
+        )
+        block, part = bucket("target", self.n_blocks), bucket("id", self.n_parts)
+        self.tiles = stage(
+            entries.toDF("target", "id", "value")
+            .withColumns({"block": block.cast("int"), "column_part": part.cast("int")})
+            .repartitionById(self.n_blocks, "block")
+            .groupBy("block", "column_part")
+            .applyInArrow(_pack_tile, "block int, column_part int, tile binary")
+        )
+        self._factors = []
+
+    def times(self, tall: DataFrame, first: "SparseMatrix | None" = None) -> DataFrame:
+        """The product with a tall matrix whose ids are columns. Rows that meet none are absent.
+
+        The tall matrix may ``first`` be multiplied by another, whose rows are this one's columns.
+        """
+        if first and first.n_blocks != self.n_parts:
+            raise ValueError("The rows of the first matrix must be the columns of the second")
+        n_parts = (first or self).n_parts
+        parted = tall.withColumn("part", bucket("id", n_parts).cast("int"))
+        parts = parted.repartitionById(n_parts, "part").groupBy("part")
+        pieces = stage(parts.applyInArrow(_pack_piece, _PIECES))
+        if first:
+            pieces = stage(first._meet(pieces).mapInArrow(_as_pieces, _PIECES), replaces=pieces)
+        self._factors.append(pieces)
+        return _add_up(self._meet(pieces).mapInArrow(_as_rows, TALL), self.n_blocks)
+
+    def release_products(self) -> None:
+        """Remove what the products so far read from. They cannot be used afterwards."""
+        release(*self._factors)
+        self._factors.clear()
+
+    def _meet(self, pieces: DataFrame) -> DataFrame:
+        return stream_past(pieces, self.tiles).where("part = column_part")
 
 
 def times_local(tall: DataFrame, matrix: np.ndarray) -> DataFrame:
@@ -87,26 +117,64 @@ def _add_up(shares: DataFrame, *n_tasks: int) -> DataFrame:
 
 
 def _add_up_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum ``value * vector`` by ``target``, holding one batch and one sum per target in memory."""
-    ids, sums = np.empty(0, np.int64), None
+    sums = _Sums()
     for batch in batches:
-        vectors = as_matrix(batch)
-        target = pc.list_flatten(batch["target"]).to_numpy()
+        sums.add(batch)
+    if len(sums.ids):
+        yield as_batch(sums.ids, sums.vectors)
+
+
+def _pack_tile(entries: pa.Table) -> pa.Table:
+    tile = to_block(runs_by(entries.select(["id", "target", "value"]), "id"), "zstd")
+    return entries[:1].select(["block", "column_part"]).append_column("tile", [[tile]])
+
+
+def _pack_piece(rows: pa.Table) -> pa.Table:
+    piece = to_block(rows.select(["id", "vector"]).combine_chunks(), None)
+    return rows[:1].select(["part"]).append_column("piece", [[piece]])
+
+
+def _multiply(batches: Iterator[pa.RecordBatch]) -> dict[int, pa.RecordBatch]:
+    """What a task's tiles add to the product, by their block of rows."""
+    blocks = defaultdict(_Sums)
+    for block, tile, piece in each_row(batches, "block", "tile", "piece"):
+        if runs := matching_rows(from_block(tile), from_block(piece), "id"):
+            blocks[block.as_py()].add(runs)
+    return {block: as_batch(sums.ids, sums.vectors) for block, sums in blocks.items()}
+
+
+def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _multiply(batches).values()
+
+
+def _as_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, rows in _multiply(batches).items():
+        piece = to_block(pa.Table.from_batches([rows]), None)
+        yield pa.record_batch({"part": pa.array([block], pa.int32()), "piece": [piece]})
+
+
+class _Sums:
+    """The sums of ``value * vector`` by ``target`` over the runs so far."""
+
+    def __init__(self):
+        self.ids, self.vectors = np.empty(0, np.int64), np.empty((0, 1))
+
+    def add(self, runs: pa.RecordBatch | pa.Table) -> None:
+        vectors = as_matrix(runs)
+        target = pc.list_flatten(runs["target"]).to_numpy()
         order = np.argsort(target, kind="stable")
-        source = pc.list_parent_indices(batch["target"]).to_numpy()[order]
-        value = pc.list_flatten(batch["value"]).to_numpy()[order]
-
-        known, ids = ids, np.union1d(ids, target)
-        grown = np.zeros((len(ids), vectors.shape[1]))
-        if sums is not None:
-            grown[np.searchsorted(ids, known)] = sums
-        sums, slot = grown, np.searchsorted(ids, target[order])
+        source = np.arange(len(runs)).repeat(pc.list_value_length(runs["target"]).to_numpy())[order]
+        value = pc.list_flatten(runs["value"]).to_numpy()[order]
+
+        if len(ids := np.union1d(self.ids, target)) > len(self.ids):
+            grown = np.zeros((len(ids), vectors.shape[1]))
+            grown[np.searchsorted(ids, self.ids)] = self.vectors
+            self.ids, self.vectors = ids, grown
+        sums, slot = self.vectors, np.searchsorted(ids, target[order])
         for start in range(0, len(slot), _ENTRIES_AT_ONCE):
             part = slice(start, start + _ENTRIES_AT_ONCE)
             slots, firsts = np.unique(slot[part], return_index=True)
             sums[slots] += np.add.reduceat(vectors[source[part]] * value[part, None], firsts)
-    if sums is not None:
-        yield as_batch(ids, sums)
 
 
 def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:

@@ -39,9 +39,10 @@ def scaled_left_vectors(
     projected, extended = np.zeros((0, 0)), None
     for n_blocks in count(1):
         newest = basis.selectExpr("id", f"slice(vector, -{n_new}, {n_new}) AS vector")
-        image = matrix.times(transpose.times(newest)).toDF("id", "image").hint("merge")
+        image = matrix.times(newest, first=transpose).toDF("id", "image").hint("merge")
         joined = basis.join(image, "id").selectExpr("id", "vector || image AS vector")
         extended = stage(joined, replaces=extended)
+        matrix.release_products()
         products = gram(extended, width + n_new)
         projected = np.pad(projected, (0, n_new))
         projected[:, -n_new:] = products[:width, width:]

@@ -1,9 +1,11 @@
 """What bulk jobs shuffle and write does not multiply with their blocks, pairs or passes."""
 
+import numpy as np
 import pytest
 
 from reviewrank.functions.text import word_terms
 from reviewrank.operators import topics
+from reviewrank.operators.matrices import SparseMatrix
 from reviewrank.operators.ranking import top_match
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, text_search
@@ -73,3 +75,16 @@ def test_a_pass_of_the_topic_model_moves_no_reviews(spark, monkeypatch):
 
     n_counts = sum(len(set(text.split())) for text in DOCUMENTS.values())
     assert 0 < rows_moved(2) - rows_moved(1) < n_counts / 2
+
+
+def test_a_matrix_product_writes_no_vector_once_per_block(spark, set_limits):
+    set_limits(matrixBlockRows=10)
+    entries = spark.range(100 * 100).selectExpr("id div 100", "id % 100", "sin(id)")
+    matrix, dense = SparseMatrix(entries, 100, 100), np.sin(np.arange(100 * 100)).reshape(100, 100)
+    tall = spark.range(100).selectExpr("id", "array(double(id), 1D) AS vector")
+    expected = dense @ np.column_stack([np.arange(100), np.ones(100)])
+    with traffic(spark) as moved:
+        assert np.allclose([row[1] for row in sorted(as_rows(matrix.times(tall)))], expected)
+    assert moved["rows"] < 3 * 100
+    twice = matrix.times(tall, first=matrix)
+    assert np.allclose([row[1] for row in sorted(as_rows(twice))], dense @ expected)
