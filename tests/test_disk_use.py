@@ -6,6 +6,7 @@ import pytest
 from reviewrank.functions.text import word_terms
 from reviewrank.operators import topics
 from reviewrank.operators.matrices import SparseMatrix
+from reviewrank.operators.ordering import mean_ranks
 from reviewrank.operators.ranking import top_match
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, text_search
@@ -88,3 +89,14 @@ def test_a_matrix_product_writes_no_vector_once_per_block(spark, set_limits):
     assert moved["rows"] < 3 * 100
     twice = matrix.times(tall, first=matrix)
     assert np.allclose([row[1] for row in sorted(as_rows(twice))], dense @ expected)
+
+
+def test_mean_ranks_move_their_rows_once(spark, set_limits):
+    set_limits(rowsPerSalt=100)
+    rows = spark.range(9000).selectExpr("id", "id % 2 AS side", "if(id % 5 = 0, 0, id div 3) AS x")
+    expected = rows.toPandas()
+    expected["rank"] = expected.groupby("side")["x"].rank()
+    with traffic(spark) as moved:
+        ranked = mean_ranks(rows, ["side"], "x", "rank").select(*expected.columns)
+        assert_same_rows(ranked, list(expected.itertuples(index=False)))
+    assert moved["rows"] < 1.5 * len(expected)
