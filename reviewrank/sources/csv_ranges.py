@@ -175,7 +175,7 @@ def _parse(
     as_text = csv.ConvertOptions(
         column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
     )
-    for chunk in (row for batch in batches for row in batch.to_pylist()):
+    for chunk in (rows[n : n + 1].to_pylist()[0] for rows in batches for n in range(len(rows))):
         # The empty line in front keeps a field's leading U+FEFF from passing for a byte order mark.
         text, first = b"\n" + chunk["text"], chunk["first"]
         whole = csv.ReadOptions(column_names=names, block_size=len(text) + 1, use_threads=False)

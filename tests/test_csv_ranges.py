@@ -3,8 +3,10 @@
 import csv
 import io
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from reviewrank.sources import csv_ranges
@@ -114,3 +116,16 @@ def test_a_broken_file_fails_the_job(spark, tmp_path, second, message):
     (tmp_path / "2.csv").write_text(second)
     with pytest.raises(Exception, match=message):
         scan_csv(spark, str(tmp_path), SCHEMA, "n").collect()
+
+
+def test_parsing_copies_one_piece_at_a_time():
+    piece = {"file": "f", "in_others": 0, "first": 1, "n": 100, "text": (b"x" * 999 + b"\n") * 100}
+    batch = pa.RecordBatch.from_pylist([piece] * 200)
+    tracemalloc.start()
+    try:
+        n_records = sum(map(len, csv_ranges._parse([batch], ["a"], [0])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_records == 200 * 100
+    assert peak < batch.nbytes / 10
