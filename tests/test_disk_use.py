@@ -100,3 +100,7 @@ def test_mean_ranks_move_their_rows_once(spark, set_limits):
         ranked = mean_ranks(rows, ["side"], "x", "rank").select(*expected.columns)
         assert_same_rows(ranked, list(expected.itertuples(index=False)))
     assert moved["rows"] < 1.5 * len(expected)
+
+
+def test_the_search_for_neighbors_writes_no_tiles(index, set_limits):
+    assert_tiles_cost_no_disk(neighbor_search(index), 5, set_limits)
