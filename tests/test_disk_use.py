@@ -5,6 +5,7 @@ import pytest
 
 from reviewrank.functions.text import word_terms
 from reviewrank.operators import topics
+from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.matrices import SparseMatrix
 from reviewrank.operators.ordering import mean_ranks
 from reviewrank.operators.ranking import top_match
@@ -104,3 +105,8 @@ def test_mean_ranks_move_their_rows_once(spark, set_limits):
 
 def test_the_search_for_neighbors_writes_no_tiles(index, set_limits):
     assert_tiles_cost_no_disk(neighbor_search(index), 5, set_limits)
+
+
+def test_ten_best_places_leave_a_lane_once_not_once_per_shard(index, queries, set_limits):
+    set_limits(tilePlaces=12, tileQueryTerms=2000)
+    assert Bm25(index).tile_search(queries, 10).contenders(10).count() == 10 * len(QUERIES)
