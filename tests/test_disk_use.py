@@ -110,3 +110,7 @@ def test_the_search_for_neighbors_writes_no_tiles(index, set_limits):
 def test_ten_best_places_leave_a_lane_once_not_once_per_shard(index, queries, set_limits):
     set_limits(tilePlaces=12, tileQueryTerms=2000)
     assert Bm25(index).tile_search(queries, 10).contenders(10).count() == 10 * len(QUERIES)
+
+
+def test_the_bm25_search_writes_no_tiles(index, queries, set_limits):
+    assert_tiles_cost_no_disk(Bm25(index).tile_search(queries), 1, set_limits)
