@@ -11,10 +11,11 @@ from reviewrank.operators.ordering import mean_ranks
 from reviewrank.operators.ranking import top_match
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, text_search
+from reviewrank.plans.places import place_centrality
 from reviewrank.schemas import TABLES
 from tests import naive
 from tests.corpora import random_texts
-from tests.support import as_rows, assert_same_rows, frame, index_of, traffic
+from tests.support import as_rows, assert_same_rows, frame, index_of, review, traffic, write_tables
 
 DOCUMENTS = dict(enumerate(random_texts(seed=7, n_texts=120, n_words=400, longest=400)))
 QUERIES = [(place + 1000, place, text) for place, text in DOCUMENTS.items()]
@@ -114,3 +115,20 @@ def test_ten_best_places_leave_a_lane_once_not_once_per_shard(index, queries, se
 
 def test_the_bm25_search_writes_no_tiles(index, queries, set_limits):
     assert_tiles_cost_no_disk(Bm25(index).tile_search(queries), 1, set_limits)
+
+
+def assert_links_cost_no_disk(job, spark, folder, set_limits) -> None:
+    # Made-up words, in letters so that cleaning keeps them.
+    letters = str.maketrans("0123456789", "bcdfghjklm")
+    reviews = [review(n, n, text.translate(letters)) for n, text in DOCUMENTS.items()]
+    data_dir = write_tables(folder, reviews=reviews)
+    with traffic(spark) as in_one_tile:
+        expected = as_rows(job(spark, data_dir))
+    set_limits(tilePlaces=12, tileQueryTerms=1000)
+    with traffic(spark) as in_many_tiles:
+        assert_same_rows(job(spark, data_dir), expected, 1e-6)
+    assert 0 < in_many_tiles["rows"] < 1.2 * in_one_tile["rows"]
+
+
+def test_centrality_writes_no_tiles(spark, tmp_path, set_limits):
+    assert_links_cost_no_disk(place_centrality, spark, tmp_path, set_limits)
