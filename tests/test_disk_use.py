@@ -11,7 +11,7 @@ from reviewrank.operators.ordering import mean_ranks
 from reviewrank.operators.ranking import top_match
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, text_search
-from reviewrank.plans.places import place_centrality
+from reviewrank.plans.places import place_centrality, similar_place_groups
 from reviewrank.schemas import TABLES
 from tests import naive
 from tests.corpora import random_texts
@@ -132,3 +132,7 @@ def assert_links_cost_no_disk(job, spark, folder, set_limits) -> None:
 
 def test_centrality_writes_no_tiles(spark, tmp_path, set_limits):
     assert_links_cost_no_disk(place_centrality, spark, tmp_path, set_limits)
+
+
+def test_groups_of_places_write_no_tiles(spark, tmp_path, set_limits):
+    assert_links_cost_no_disk(similar_place_groups, spark, tmp_path, set_limits)
