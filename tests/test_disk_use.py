@@ -6,6 +6,7 @@ import pytest
 from reviewrank.functions.text import word_terms
 from reviewrank.operators import topics
 from reviewrank.operators.bm25 import Bm25
+from reviewrank.operators.embeddings import EmbeddingSearch
 from reviewrank.operators.matrices import SparseMatrix
 from reviewrank.operators.ordering import mean_ranks
 from reviewrank.operators.ranking import top_match
@@ -136,3 +137,13 @@ def test_centrality_writes_no_tiles(spark, tmp_path, set_limits):
 
 def test_groups_of_places_write_no_tiles(spark, tmp_path, set_limits):
     assert_links_cost_no_disk(similar_place_groups, spark, tmp_path, set_limits)
+
+
+def test_the_latent_space_moves_about_as_many_rows_in_many_blocks(spark, set_limits):
+    search = EmbeddingSearch(index_of(spark, {n: DOCUMENTS[n % 3] for n in range(160)}, word_terms))
+    with traffic(spark) as in_one_block:
+        search.latent_space(2)
+    set_limits(matrixBlockRows=20)
+    with traffic(spark) as in_many_blocks:
+        search.latent_space(2)
+    assert 0 < in_many_blocks["rows"] < in_one_block["rows"] + 4 * search.shape[1]
