@@ -10,6 +10,7 @@ from reviewrank.operators.embeddings import EmbeddingSearch
 from reviewrank.operators.matrices import SparseMatrix
 from reviewrank.operators.ordering import mean_ranks
 from reviewrank.operators.ranking import top_match
+from reviewrank.operators.selective import CandidateIndex, Tolerance
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, text_search
 from reviewrank.plans.places import place_centrality, similar_place_groups
@@ -32,6 +33,14 @@ def queries(spark):
     return frame(spark, QUERIES, TABLES["eval_queries"])
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Keep Spark from broadcasting tables just because they are small here."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def assert_tiles_cost_no_disk(search, k: int, set_limits) -> None:
     spark = search.weights.sparkSession
     with traffic(spark) as in_one_tile:
@@ -46,7 +55,7 @@ def test_the_search_for_texts_writes_no_tiles(index, queries, set_limits):
     assert_tiles_cost_no_disk(text_search(index, queries), 1, set_limits)
 
 
-def test_scoring_pairs_copies_no_terms_for_them(spark, index, set_limits):
+def test_scoring_pairs_copies_no_terms_for_them(spark, index, set_limits, no_broadcasts):
     search, vectors = neighbor_search(index), naive.unit_vectors(DOCUMENTS)
     pairs = [(a, b) for a in vectors for b in vectors if (a - b) % 4 == 1]
     expected = [(a, a, b, score) for a, b in pairs if (score := naive.dot(vectors[a], vectors[b]))]
@@ -147,3 +156,12 @@ def test_the_latent_space_moves_about_as_many_rows_in_many_blocks(spark, set_lim
     with traffic(spark) as in_many_blocks:
         search.latent_space(2)
     assert 0 < in_many_blocks["rows"] < in_one_block["rows"] + 4 * search.shape[1]
+
+
+def test_approximate_neighbors_make_no_row_per_lead_and_term(spark, index, set_limits, no_broadcasts):
+    search = neighbor_search(index)
+    candidates = CandidateIndex.build(search, 5, Tolerance(share=0.0))
+    set_limits(broadcastBytes=-1)
+    with traffic(spark) as moved:
+        assert len(candidates.top_matches(search).collect()) > 4 * len(DOCUMENTS)
+    assert moved["rows"] < 8 * search.n_entries
