@@ -1,5 +1,8 @@
 """What bulk jobs shuffle and write does not multiply with their blocks, pairs or passes."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -13,6 +16,7 @@ from reviewrank.operators.ranking import top_match
 from reviewrank.operators.selective import CandidateIndex, Tolerance
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, text_search
+from reviewrank.plans.bm25 import evaluate_all_reviews_bm25
 from reviewrank.plans.places import place_centrality, similar_place_groups
 from reviewrank.schemas import TABLES
 from tests import naive
@@ -165,3 +169,41 @@ def test_approximate_neighbors_make_no_row_per_lead_and_term(spark, index, set_l
     with traffic(spark) as moved:
         assert len(candidates.top_matches(search).collect()) > 4 * len(DOCUMENTS)
     assert moved["rows"] < 8 * search.n_entries
+
+
+def test_blocks_and_shards_are_not_shuffled_as_a_row_per_entry(spark, index, queries, set_limits):
+    search = Bm25(index).tile_search(queries)
+    set_limits(tilePlaces=40, tileQueryTerms=search.n_entries // 3)
+    with traffic(spark) as moved:
+        found = as_rows(top_match(search.contenders(1)))
+    assert_same_rows(found, Bm25(index).top_matches(queries))
+    assert moved["rows"] < search.n_entries / 10
+
+
+def test_query_words_that_no_place_holds_are_not_shuffled(
+    spark, index, queries, set_limits, no_broadcasts
+):
+    unknown = " ".join(f"Unknown{n}" for n in range(500))
+    wordy = queries.selectExpr("row_id", "offering_id", f"text || ' {unknown}' AS text")
+    expected = as_rows(Bm25(index).query_weights(queries))
+    set_limits(broadcastBytes=2000)
+    with traffic(spark) as plain:
+        assert_same_rows(Bm25(index).query_weights(queries), expected)
+    with traffic(spark) as padded:
+        assert_same_rows(Bm25(index).query_weights(wordy), expected)
+    assert padded["rows"] - plain["rows"] < 500 * len(QUERIES) / 20
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
+def test_evaluating_all_reviews_keeps_no_shuffles_of_finished_steps(spark, worked_example):
+    before = shuffle_files(spark)
+    evaluate_all_reviews_bm25(spark, worked_example)
+    # Files are removed in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
