@@ -10,6 +10,7 @@ from reviewrank.functions.text import word_terms
 from reviewrank.operators import topics
 from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.embeddings import EmbeddingSearch
+from reviewrank.operators.learning import place_tones
 from reviewrank.operators.matrices import SparseMatrix
 from reviewrank.operators.ordering import mean_ranks
 from reviewrank.operators.ranking import top_match
@@ -17,8 +18,10 @@ from reviewrank.operators.selective import CandidateIndex, Tolerance
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, text_search
 from reviewrank.plans.bm25 import evaluate_all_reviews_bm25
+from reviewrank.plans.learning import rerank_learned
 from reviewrank.plans.places import place_centrality, similar_place_groups
 from reviewrank.schemas import TABLES
+from reviewrank.sources.scratch import shared_folder
 from tests import naive
 from tests.corpora import random_texts
 from tests.support import as_rows, assert_same_rows, frame, index_of, review, traffic, write_tables
@@ -207,3 +210,24 @@ def test_evaluating_all_reviews_keeps_no_shuffles_of_finished_steps(spark, worke
     while shuffle_files(spark) - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
+
+
+def test_learning_tones_shuffles_no_gradient_per_small_partition(spark):
+    lemmas = "array(string(id % 5), 'a' || id % 37, 'b' || id % 11) AS lemmas"
+    reviews = spark.range(400, numPartitions=16).selectExpr(
+        "id % 5 AS offering_id", "1D + id % 5 AS overall", "false AS held_out", lemmas
+    )
+    with traffic(spark) as moved:
+        tones = place_tones(reviews)
+    assert [row.offering_id for row in tones.orderBy("tone").collect()] == list(range(5))
+    # Per partition, only a count and a sum per place move.
+    assert moved["rows"] < 16 * (1 + 5 + 1)
+
+
+def test_reranking_keeps_only_its_shortlists_and_tones_on_disk(spark, worked_example):
+    def staged() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("*/stage-*"))
+
+    before = staged()
+    assert rerank_learned(spark, worked_example).collect()
+    assert len(staged() - before) == 2
