@@ -10,13 +10,14 @@ from reviewrank.functions.text import word_terms
 from reviewrank.operators import topics
 from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.embeddings import EmbeddingSearch
+from reviewrank.operators.joins import stored_bytes
 from reviewrank.operators.learning import place_tones
 from reviewrank.operators.matrices import SparseMatrix
 from reviewrank.operators.ordering import mean_ranks
 from reviewrank.operators.ranking import top_match
 from reviewrank.operators.selective import CandidateIndex, Tolerance
 from reviewrank.operators.tfidf import TfIdf
-from reviewrank.operators.vectors import neighbor_search, text_search
+from reviewrank.operators.vectors import neighbor_search, place_vectors, text_search
 from reviewrank.plans.bm25 import evaluate_all_reviews_bm25
 from reviewrank.plans.learning import rerank_learned
 from reviewrank.plans.places import place_centrality, similar_place_groups
@@ -231,3 +232,17 @@ def test_reranking_keeps_only_its_shortlists_and_tones_on_disk(spark, worked_exa
     before = staged()
     assert rerank_learned(spark, worked_example).collect()
     assert len(staged() - before) == 2
+
+
+def test_a_large_vocabulary_shuffles_only_the_postings_of_rare_terms(
+    spark, set_limits, no_broadcasts
+):
+    common = " ".join(f"common{n}" for n in range(100))
+    documents = {n: f"{common} rare{n} odd{n} pair{n // 2}" for n in range(150)}
+    index = index_of(spark, documents, word_terms)
+    expected = as_rows(place_vectors(index).select("offering_id", "term", "df", "weight"))
+    set_limits(broadcastBytes=stored_bytes(index.terms) - 1)
+    with traffic(spark) as moved:
+        vectors = place_vectors(index).select("offering_id", "term", "df", "weight")
+        assert_same_rows(vectors, expected)
+    assert moved["rows"] < index.totals.n_postings / 4
