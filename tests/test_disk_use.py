@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from reviewrank.functions.text import word_terms
-from reviewrank.operators import topics
+from reviewrank.operators import tiles, topics
 from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.embeddings import EmbeddingSearch
+from reviewrank.operators.essential_terms import EssentialTerms
 from reviewrank.operators.joins import stored_bytes
 from reviewrank.operators.learning import place_tones
 from reviewrank.operators.matrices import SparseMatrix
@@ -246,3 +247,21 @@ def test_a_large_vocabulary_shuffles_only_the_postings_of_rare_terms(
         vectors = place_vectors(index).select("offering_id", "term", "df", "weight")
         assert_same_rows(vectors, expected)
     assert moved["rows"] < index.totals.n_postings / 4
+
+
+def test_a_trial_of_pruning_packs_only_the_places_that_it_lists(spark, monkeypatch):
+    # Each place has a twin that a rare word leads to.
+    documents = {n: f"town{n // 2} aa bb cc" for n in range(400)}
+    search = neighbor_search(index_of(spark, documents, word_terms))
+    n_packed, packed = [], tiles._packed
+
+    def counting(entries, *layout):
+        n_packed.append(entries.count())
+        return packed(entries, *layout)
+
+    monkeypatch.setattr(tiles, "_packed", counting)
+    essential = EssentialTerms(search, 1)
+    settled = essential.settle(search.sample(5)).collect()
+    assert [row.row_id ^ row.candidate_id for row in settled] == [1] * 5
+    assert sum(n_packed) < search.n_postings / 10
+    assert essential.settle(search.sample(0)).collect() == []
