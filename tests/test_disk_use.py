@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from reviewrank.functions.text import word_terms
-from reviewrank.operators import tiles, topics
+from reviewrank.operators import selective, tiles, topics
 from reviewrank.operators.bm25 import Bm25
 from reviewrank.operators.embeddings import EmbeddingSearch
 from reviewrank.operators.essential_terms import EssentialTerms
@@ -16,7 +16,7 @@ from reviewrank.operators.learning import place_tones
 from reviewrank.operators.matrices import SparseMatrix
 from reviewrank.operators.ordering import mean_ranks
 from reviewrank.operators.ranking import top_match
-from reviewrank.operators.selective import CandidateIndex, Tolerance
+from reviewrank.operators.selective import CandidateIndex, Tolerance, approximate_top_matches
 from reviewrank.operators.tfidf import TfIdf
 from reviewrank.operators.vectors import neighbor_search, place_vectors, text_search
 from reviewrank.plans.bm25 import evaluate_all_reviews_bm25
@@ -265,3 +265,20 @@ def test_a_trial_of_pruning_packs_only_the_places_that_it_lists(spark, monkeypat
     assert [row.row_id ^ row.candidate_id for row in settled] == [1] * 5
     assert sum(n_packed) < search.n_postings / 10
     assert essential.settle(search.sample(0)).collect() == []
+
+
+def test_approximate_neighbors_never_move_a_row_per_posting(
+    spark, set_limits, no_broadcasts, monkeypatch
+):
+    # As in a large corpus, the audited sample, whose terms are staged, is a small part of it.
+    monkeypatch.setattr(selective, "AUDIT_QUERIES", 50)
+    # Most words are rare, as in real text, and lead to a place's twin.
+    common = " ".join(f"common{n}" for n in range(100))
+    documents = {n: f"{common} town{n // 2} road{n // 2} park{n // 2}" for n in range(1000)}
+    index = index_of(spark, documents, word_terms)
+    search = neighbor_search(index)
+    set_limits(broadcastBytes=stored_bytes(index.terms) // 2)
+    with traffic(spark) as moved:
+        found = approximate_top_matches(search, 1, Tolerance(share=0.8, absolute=1e-7))
+        assert_same_rows(found.select("row_id", "match_id"), [(n, n ^ 1) for n in documents])
+    assert moved["rows"] < search.n_postings / 2
