@@ -22,7 +22,7 @@ from reviewrank.llm.chaining import (
 from reviewrank.llm.passages import find_passages, remove_passages
 from tests.llm import plain
 from tests.llm.texts import documents, edited, prose, with_clashing_columns
-from tests.support import as_rows, assert_same_rows, read_rows, sample_data
+from tests.support import as_rows, assert_same_rows, read_rows, sample_data, traffic
 
 
 def assert_sound_and_complete(texts: dict[int, list[str]], passages: list[tuple]) -> None:
@@ -204,3 +204,20 @@ def test_a_verbatim_run_is_found_amid_repetitive_text(before, after, earlier, la
     text, source = (Sequence(np.array(x)) for x in (before + run + after, earlier + run + later))
     found = match_passages(text, source, PassageTest())
     assert any(p.start < len(before) + 50 and p.end > len(before) for p in found)
+
+
+def test_words_are_not_shuffled_again_when_joins_outgrow_broadcasts(spark):
+    # Pairs of long texts share one short passage.
+    texts = {n: prose(8000, n) + prose(60, 1000 + n // 2) for n in range(40)}
+    docs = documents(spark, texts)
+    with traffic(spark) as broadcast:
+        expected = as_rows(find_passages(docs))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with traffic(spark) as shuffled:
+            assert_same_rows(find_passages(docs), expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(expected) == 20
+    assert shuffled["bytes"] - broadcast["bytes"] < sum(map(len, texts.values()))
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]

@@ -8,9 +8,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reviewrank.llm import seeding
 from reviewrank.llm.chaining import PassageTest
 from reviewrank.llm.packs import from_packs, to_packs
 from reviewrank.llm.seeding import ASKED, HELD, seed_roles
+from reviewrank.sources.scratch import stage
 from tests.llm.texts import documents, prose
 from tests.support import traffic
 
@@ -78,3 +80,20 @@ def test_more_shuffle_partitions_do_not_multiply_the_packs(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert n_rows[0] == n_rows[1] > 0
+
+
+def test_a_large_corpus_shuffles_half_of_its_seeds_at_a_time(spark, set_limits, monkeypatch):
+    docs = documents(spark, {n: prose(500, n % 190) for n in range(200)})
+    with traffic(spark) as at_once:
+        expected = dict(seed_roles(docs, PassageTest()).collect())
+    passes = []
+
+    def measured(marks):
+        with traffic(spark) as moved:
+            passes.append(moved)
+            return stage(marks)
+
+    monkeypatch.setattr(seeding, "stage", measured)
+    set_limits(seedPassBytes=1000)
+    assert dict(seed_roles(docs, PassageTest()).collect()) == expected != {}
+    assert [0 < moved["bytes"] < 0.6 * at_once["bytes"] for moved in passes] == [True, True]
